@@ -9,7 +9,7 @@ from wordmill.analysis.keywords import tfidf_weights
 from wordmill.operators.catalogue import with_known
 from wordmill.operators.counts import merge_counts, word_totals
 from wordmill.operators.joins import lookup, overall
-from wordmill.operators.line_order import scan_lines, sum_before, sum_over_file
+from wordmill.operators.line_order import scan_lines, sum_before, sum_over_file, word_lines
 from wordmill.operators.ranking import (
     REPORT_LENGTH,
     frequency_order,
@@ -77,9 +77,10 @@ def _runs_opened(lines: DataFrame, tokenizer: Tokenizer, run_length: int) -> Dat
     Summed up, that is the distinct words of all runs, though no run is ever built. It depends only
     on the word's previous place within a run's reach, so a file is handled in overlapping stretches.
     """
-    arrays = tokenizer.word_arrays(lines, "file_name", "line_no")
     size = F.size("words")
-    placed = scan_lines(arrays, offset=sum_before(size), n_words=sum_over_file(size))
+    placed = scan_lines(
+        lines, word_lines(tokenizer), offset=sum_before(size), n_words=sum_over_file(size)
+    )
     words = placed.select("*", F.posexplode_outer("words").alias("index", "word")).select(
         "file_name", "n_words", "word", (F.col("offset") + F.col("index")).alias("place")
     )

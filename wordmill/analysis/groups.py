@@ -43,7 +43,7 @@ def _with_section_no(lines: DataFrame) -> DataFrame:
 def section_top_words(lines: DataFrame, tokenizer: Tokenizer, k: int = REPORT_LENGTH) -> DataFrame:
     """The top words below each heading of a file; section 0 is what precedes the first heading."""
     section = ["file_name", "section_no"]
-    body = _with_section_no(lines.dropna(subset="text")).where(~_is_heading())
+    body = _with_section_no(lines).where(~_is_heading())
     ranked = top_terms_by(count_words(body, tokenizer, *section), *section, k=k)
     headings = _with_section_no(lines.where(_is_heading()))
     return ranked.join(headings, section, "left").select(
@@ -56,10 +56,13 @@ def speaker_top_words(lines: DataFrame, tokenizer: Tokenizer, k: int = REPORT_LE
 
     A speech runs from a speaker tag to the next tag or heading. Stage directions add nothing.
     """
-    tagged = lines.dropna(subset="text").withColumn("tag", F.regexp_extract("text", SPEAKER_TAG, 1))
     # A heading has the empty tag, which hands the floor to nobody.
     new_speaker = F.when((F.col("tag") != "") | _is_heading(), F.col("tag"))
-    attributed = scan_lines(tagged, previous_speaker=last_before(new_speaker))
+    attributed = scan_lines(
+        lines,
+        lambda rows: rows.withColumn("tag", F.regexp_extract("text", SPEAKER_TAG, 1)),
+        previous_speaker=last_before(new_speaker),
+    )
     speeches = attributed.where(~F.col("text").startswith(STAGE_DIRECTION_PREFIX)).select(
         "file_name",
         F.coalesce(new_speaker, "previous_speaker").alias("speaker"),

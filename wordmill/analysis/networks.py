@@ -10,7 +10,7 @@ from wordmill.analysis.search import watched_words
 from wordmill.operators.counts import count_words
 from wordmill.operators.joins import lookup
 from wordmill.operators.ranking import top_per_group
-from wordmill.session import ROWS_PER_KEY
+from wordmill.session import ROWS_PER_KEY, busy_tasks
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
@@ -27,37 +27,45 @@ def word_graph_rank(
     which receives a copy of the hub's score.
     """
     links = both_ways(materialize(meetings(lines, tokenizer, span=1)))
-    words = materialize(
-        links.groupBy("word").agg(
-            F.count("*").alias("n_links"), F.sum("cnt").alias("strength")
-        )
+    degrees = links.groupBy("word").agg(
+        F.count("*").alias("n_links"), F.sum("cnt").alias("strength")
     )
-    n_words, most_links = words.agg(F.count("*"), F.max("n_links")).first()
-    scores = words.select("word", "n_links", F.lit(1 / max(n_words, 1)).alias("score"))
-    if not n_words:
-        return scores
-
-    links_per_part = ROWS_PER_KEY.of(lines.sparkSession)
-    n_parts = F.ceil(F.col("n_links") / links_per_part)
-    key = ["word", "part"] if most_links > links_per_part else ["word"]
-    shares = lookup(links, words, "word").select(
-        "word",
-        F.pmod(F.xxhash64("partner"), n_parts).alias("part"),
-        "partner",
-        (F.col("cnt") / F.col("strength")).alias("share"),
+    words = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+    targets = words.selectExpr("word AS partner", "id AS target")
+    edges = lookup(lookup(links, words, "word"), targets, "partner").selectExpr(
+        "id", "n_links", "target", "cnt / strength AS share"
     )
-    shares = materialize(shares).repartition(*key)
+    scores = _page_rank(words, edges, iterations, damping)
+    return words.join(scores.drop("n_links"), "id").select("word", "n_links", "score")
 
-    for iteration in range(1, iterations + 1):
-        if "part" in key:
-            scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        flows = shares.join(scores.select(*key, "score").hint("shuffle_hash"), key)
-        score = (1 - damping) / n_words + damping * F.sum(F.col("score") * F.col("share"))
-        scores = flows.groupBy(F.col("partner").alias("word")).agg(
-            F.count("*").alias("n_links"), score.alias("score")
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+
+def _page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """``(id, n_links, score)`` for an undirected graph in which every node has a link."""
+    spark = nodes.sparkSession
+    n_nodes, most_links = nodes.agg(F.count("*"), F.max("n_links")).first()
+    scores = nodes.select("id", "n_links", F.lit(1 / max(n_nodes, 1)).alias("score"))
+    if not n_nodes:
+        return scores
+
+    n_parts = F.ceil(F.col("n_links") / ROWS_PER_KEY.of(spark))
+    key = ["id", "part"] if most_links > ROWS_PER_KEY.of(spark) else ["id"]
+    parted = edges.withColumn("part", F.pmod(F.xxhash64("target"), n_parts))
+    shares = parted.select(*key, "target", "share").repartition(busy_tasks(spark), *key).persist()
+    score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
+    try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        shares.count()
+        for iteration in range(1, iterations + 1):
+            if "part" in key:
+                scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+            flows = shares.join(scores.select(*key, "score").hint("shuffle_hash"), key)
+            scores = flows.groupBy(F.col("target").alias("id")).agg(
+                F.count("*").alias("n_links"), score.alias("score")
+            )
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
+    finally:
+        shares.unpersist()
     return scores
 
 

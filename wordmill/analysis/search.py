@@ -99,7 +99,8 @@ def concordance(
 
     tokens = F.col("words")
     surrounded = scan_lines(
-        token_lines(lines, tokenizer),
+        lines,
+        token_lines(tokenizer),
         offset=sum_before(F.size(tokens)),
         before=tokens_before(tokens, context),
         after=tokens_after(tokens, longest - 1 + context),

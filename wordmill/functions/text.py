@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,15 @@ def scrub_patterns(text: Column, regexes: Iterable[str]) -> Column:
     return text
 
 
+def count_matches(text: Column, regex: str) -> Column:
+    """The number of matches. For a rule about a few characters, a byte search spares most lines."""
+    matches = F.regexp_count(text, F.lit(regex))
+    characters = patterns.blanked_characters(regex)
+    if not characters:
+        return matches
+    return F.when(reduce(or_, map(text.contains, characters)), matches).otherwise(0)
+
+
 def strip_punctuation(text: Column) -> Column:
     """Blank each ASCII punctuation mark. Typographic quotes and dashes stay."""
     return scrub_patterns(text, [patterns.any_of(patterns.PUNCTUATION)])

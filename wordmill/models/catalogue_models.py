@@ -39,7 +39,7 @@ def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
 def _profiles(vectors: DataFrame) -> DataFrame:
     """The sum of each label's unit vectors, in which a long work weighs no more than a short one."""
     training = vectors.dropna(subset="label").groupBy("group", F.col("label").alias("item"), "feature")
-    return training.agg(F.sum("weight").alias("weight"))
+    return materialize(training.agg(F.sum("weight").alias("weight")))
 
 
 def _predictions(files: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def classify_genres(document_counts: DataFrame, catalogue: DataFrame) -> DataFra
     files = _labelled_files(document_counts, catalogue.select("file_name", "genre"), "genre")
     files = files.withColumn("group", F.lit(0))
     vectors = _file_vectors(document_counts, files)
-    cosines = inner_products(vectors, unit_vectors(materialize(_profiles(vectors)), "item"))
+    cosines = inner_products(vectors, unit_vectors(_profiles(vectors), "item"))
     matches = top_per_group(cosines, ["item"], best_score_first("cosine", "match"), k=1)
     return _predictions(files, matches).select(
         "file_name", "held_out", "genre", F.col("predicted").alias("predicted_genre")

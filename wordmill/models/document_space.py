@@ -18,9 +18,12 @@ log = logging.getLogger(__name__)
 
 
 def document_matrix(document_counts: DataFrame, min_files: int = 5) -> DataFrame:
-    """Stored entries ``(row, column, weight)``: a unit TF-IDF vector of words for each file."""
+    """Stored entries ``(row, column, weight)``: a unit TF-IDF vector for each file.
+
+    Columns are 64-bit hashes of the words, since the models join on them many times.
+    """
     weights = tfidf_weights(document_counts, min_files)
-    entries = weights.selectExpr("file_name AS row", "word AS column", "weight")
+    entries = weights.selectExpr("file_name AS row", "xxhash64(word) AS column", "weight")
     return materialize(unit_vectors(entries, "row"))
 
 

@@ -2,7 +2,8 @@
 
 One collected edition can hold a third of the corpus, so no window here spans a file's lines. Each
 file is cut into blocks of consecutive line numbers. A window inside each block gives the local part
-of a value, and a second window over one summary row per block gives what the other blocks add.
+of a value. For the few files of several blocks, a second window over one summary row per block gives
+what the other blocks add.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wordmill.functions.periods import floor_to
+from wordmill.operators.joins import lookup
 from wordmill.session import BLOCK_LINES
+from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
 
@@ -31,29 +34,41 @@ class Scan:
     merge: Callable[[Column, Column], Column]
 
 
-def scan_lines(lines: DataFrame, **scans: Scan) -> DataFrame:
-    """Add one column per scan to ``lines``, which are unique in ``(file_name, line_no)``."""
+def scan_lines(
+    lines: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows, **scans: Scan
+) -> DataFrame:
+    """Add one column per scan to stored ``lines``, which are unique in ``(file_name, line_no)``.
+
+    ``prepare`` derives, line by line, the columns that the scans use. It runs after the shuffle,
+    because text is smaller than the tokens made from it.
+    """
     block = floor_to(F.col("line_no"), BLOCK_LINES.of(lines.sparkSession))
-    blocked = lines.withColumn("_block", block)
-    along_block = Window.partitionBy("file_name", "_block").orderBy("line_no")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return prepare(rows.repartition("file_name", block)).withColumn("_block", block)
+
+    spans = lines.groupBy("file_name").agg((F.min(block) < F.max(block)).alias("is_long"))
+    long_files = materialize(spans.where("is_long").select("file_name"))
+    summaries = (
+        in_blocks(lookup(lines, long_files, "file_name", "left_semi"))
+        .groupBy("file_name", "_block")
+        .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
+    )
     along_file = Window.partitionBy("file_name").orderBy("_block")
+    folds = [scan.over(F.col(name), along_file).alias(name) for name, scan in scans.items()]
+    carried = summaries.select("file_name", "_block", F.struct(*folds).alias("_carried"))
 
-    local = blocked.withColumns(
+    along_block = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    local = in_blocks(lines).withColumns(
         {name: scan.over(scan.value, along_block) for name, scan in scans.items()}
     )
-    summaries = blocked.groupBy("file_name", "_block").agg(
-        *[scan.summary.alias(name) for name, scan in scans.items()]
-    )
-    carried = summaries.select(
-        "file_name",
-        "_block",
-        *[scan.over(F.col(name), along_file).alias(f"_{name}") for name, scan in scans.items()],
-    )
+    merged = {
+        name: F.coalesce(scan.merge(F.col("_carried")[name], F.col(name)), name)
+        for name, scan in scans.items()
+    }
     # The window has already partitioned and sorted the lines by the join key.
-    return local.join(carried.hint("merge"), ["file_name", "_block"]).select(
-        *lines.columns,
-        *[scan.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, scan in scans.items()],
-    )
+    joined = local.join(carried.hint("merge"), ["file_name", "_block"], "left")
+    return joined.withColumns(merged).drop("_block", "_carried")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -128,18 +143,21 @@ def _joined_in_line_order(arrays: Column) -> Column:
     return F.flatten(in_order["tokens"])
 
 
-def token_lines(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(file_name, line_no, words)`` with all tokens, for the lines that have any."""
-    arrays = tokenizer.unfiltered().word_arrays(lines, "file_name", "line_no")
+def word_lines(tokenizer: Tokenizer) -> Callable[[DataFrame], DataFrame]:
+    """A ``prepare`` step that turns each line's text into its array of ``words``."""
+    return lambda lines: tokenizer.word_arrays(lines, "file_name", "line_no")
+
+
+def token_lines(tokenizer: Tokenizer) -> Callable[[DataFrame], DataFrame]:
+    """Like :func:`word_lines`, but with all tokens, and only for the lines that have any."""
     # A filter would be pushed below the projection and tokenise each line twice.
-    if_any = F.when(F.size("words") > 0, F.array("words"))
-    return arrays.select("file_name", "line_no", F.explode(if_any).alias("words"))
+    if_any = F.explode(F.when(F.size("words") > 0, F.array("words")))
+    return lambda lines: word_lines(tokenizer.unfiltered())(lines).withColumn("words", if_any)
 
 
 def number_words(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``(file_name, word_no, line_no, word)``, numbering each file's words from 1 in text order."""
-    arrays = tokenizer.word_arrays(lines, "file_name", "line_no")
-    placed = scan_lines(arrays, words_before=sum_before(F.size("words")))
+    placed = scan_lines(lines, word_lines(tokenizer), words_before=sum_before(F.size("words")))
     words = placed.select("*", F.posexplode_outer("words").alias("place", "word"))
     word_no = F.col("words_before") + F.col("place") + 1
     return words.where(F.col("word").isNotNull()).select(

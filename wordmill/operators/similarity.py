@@ -41,7 +41,8 @@ def unit_vectors(entries: DataFrame, *keys: str) -> DataFrame:
 def most_similar(queries: DataFrame, k: int, candidates: DataFrame | None = None) -> DataFrame:
     """``(group, item, match, cosine, rank)``: each item's ``k`` best matches with a cosine above 0.
 
-    Without ``candidates``, the items of a group are matched with each other. Weights are not zero.
+    Without ``candidates``, the items of a group are matched with each other. Both sides are read
+    more than once, and hold no zero weights.
     """
     skip_self = candidates is None
     left = _prepare(queries)
@@ -70,7 +71,6 @@ def inner_products(entries: DataFrame, few: DataFrame) -> DataFrame:
 
 
 def _prepare(entries: DataFrame) -> _Vectors:
-    entries = materialize(entries)
     items = materialize(
         entries.groupBy("group", "item").agg(
             F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),

@@ -21,7 +21,7 @@ _LINKS = f"""(
 def phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of two to four tokens that occur five times or more."""
     library = Library(spark, folder)
-    return phrases.phrase_counts(library.lines(), library.tokenizer())
+    return phrases.phrase_counts(library.table("corpus_lines"), library.tokenizer())
 
 
 PHRASE_COUNTS_SQL = f"""
@@ -94,7 +94,8 @@ SELECT * FROM {sql.ranked("scores", "list_id", k=10, order="round(score, 9) DESC
 def concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Every occurrence of a watched word or phrase, with five tokens on either side."""
     library = Library(spark, folder)
-    return search.concordance(library.lines(), library.table("watch_terms"), Tokenizer.standard())
+    lines, watch_terms = library.table("corpus_lines"), library.table("watch_terms")
+    return search.concordance(lines, watch_terms, Tokenizer.standard())
 
 
 CONCORDANCE_SQL = f"""

@@ -92,7 +92,7 @@ FROM cells GROUP BY file_name"""
 def lexical_richness(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each file's vocabulary, some of which are comparable across lengths."""
     library = Library(spark, folder)
-    return documents.lexical_richness(library.lines(), library.tokenizer())
+    return documents.lexical_richness(library.table("corpus_lines"), library.tokenizer())
 
 
 LEXICAL_RICHNESS_SQL = f"""

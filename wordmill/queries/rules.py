@@ -55,7 +55,7 @@ FROM plain"""
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table of all kept words with their positions, for later jobs to reuse."""
     library = Library(spark, folder)
-    words = number_words(library.lines(), library.tokenizer())
+    words = number_words(library.table("corpus_lines"), library.tokenizer())
     return write_table(words, scratch_path(spark, "words"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordmill.plans.incremental import corpus_counts
 from wordmill.queries import sql
@@ -65,7 +64,7 @@ def stream_watch_list_windows(spark: SparkSession, folder: str) -> DataFrame:
     library = Library(spark, folder)
     watch_terms = library.table("watch_terms")
     store = _caught_up(library, feed.keep_watch_list_windows, "line_feed", watch_terms)
-    return store.read("windows").withColumn("n_terms", F.size("terms").cast("long")).drop("terms")
+    return feed.watch_list_windows(store)
 
 
 STREAM_WATCH_LIST_WINDOWS_SQL = f"""

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from wordmill.functions.formats import base_name, decode_uri, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
 from wordmill.operators.joins import lookup
-from wordmill.session import WHOLE_FILE_BYTES
+from wordmill.session import WHOLE_FILE_BYTES, batched_listing
 from wordmill.storage.files import SharedPath
 from wordmill.storage.scratch import materialize
 
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``(file_name, text)`` for every line below ``paths``; a path given twice is read once."""
+    """``(file_name, text)`` for every line below ``paths``; no file is read twice."""
     listed = [paths] if isinstance(paths, str) else paths
-    distinct = sorted({_existing(spark, path) for path in listed})
-    return _documents(spark.read.text(distinct, recursiveFileLookup=True))
+    distinct = {_existing(spark, path) for path in listed}
+    outermost = [path for path in distinct if distinct.isdisjoint(_ancestors(path))]
+    with batched_listing(spark):
+        return _documents(spark.read.text(sorted(outermost), recursiveFileLookup=True))
 
 
 def stream_documents(
@@ -39,6 +41,10 @@ def stream_documents(
     return _documents(reader.text(_existing(spark, folder), recursiveFileLookup=True))
 
 
+def _ancestors(path: str) -> list[str]:
+    return [path[:place] for place, character in enumerate(path) if character == "/"]
+
+
 def _existing(spark: SparkSession, path: str) -> str:
     shared = SharedPath(spark, path)
     if not shared.exists():
@@ -56,10 +62,11 @@ def _documents(raw_lines: DataFrame) -> DataFrame:
 def _scan_folder(spark: SparkSession, folder: str, source: str, **options) -> DataFrame:
     """Scan the visible files, adding their metadata and their path relative to ``folder``."""
     reader = spark.read.format(source).options(recursiveFileLookup=True, **options)
-    files = reader.load(_existing(spark, folder)).where(~is_hidden(F.col("_metadata.file_name")))
+    with batched_listing(spark):
+        files = reader.load(_existing(spark, folder))
     path = decode_uri(F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", ""))
     prefix = SharedPath(spark, folder).absolute().rstrip("/") + "/"
-    return files.select(
+    return files.where(~is_hidden(F.col("_metadata.file_name"))).select(
         "*",
         F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("_metadata.file_size").alias("n_bytes"),
@@ -114,9 +121,10 @@ def _number_split_files(raw_lines: DataFrame) -> DataFrame:
 
 def read_reports_by(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """``(key, rank, report_line)`` from a folder of per-key reports, compressed or not."""
-    lines = spark.read.schema(f"value string, `{key}` string").text(folder, lineSep="\n")
-    return lines.select(
-        F.coalesce(key, F.lit("")).alias(key),
+    # Spark escapes the key in its folder's name, and has a name of its own for the empty key.
+    escaped = F.regexp_extract("file_path", "=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1)
+    return _scan_folder(spark, folder, "text", lineSep="\n").select(
+        decode_uri(escaped).alias(key),
         F.substring_index("value", ":", 1).cast("long").alias("rank"),
         F.col("value").alias("report_line"),
     )

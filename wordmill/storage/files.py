@@ -56,6 +56,8 @@ class SharedPath:
 
     def move_to(self, target: str, replace: bool = False) -> None:
         """Rename in one step. An existing target is an error unless ``replace`` is set."""
+        if not replace and SharedPath(self._spark, target).exists():
+            raise FileExistsError(target)
         option = self._java("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE if replace else option.NONE

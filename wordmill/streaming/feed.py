@@ -184,6 +184,11 @@ def keep_watch_list_windows(
     return job.maintain(_once(feed.select("event_id", "written_at", "text").dropna()), add_hits)
 
 
+def watch_list_windows(store: Store) -> DataFrame:
+    """The stored windows, with the number of different terms in place of the terms."""
+    return store.read("windows").withColumn("n_terms", F.size("terms").cast("long")).drop("terms")
+
+
 def keep_writing_sessions(
     job: StreamJob, feed: DataFrame, tokenizer: Tokenizer, gap: timedelta = timedelta(minutes=30)
 ) -> StreamJob:

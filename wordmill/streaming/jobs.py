@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordmill.session import batched_listing
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 
@@ -23,7 +24,8 @@ class StreamJob:
     spark: SparkSession
     out: str
     interval: str | None = None
-    queries: list[StreamingQuery] = field(default_factory=list)
+    queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    _create_tables: Callable[[Store], object] | None = field(default=None, init=False)
 
     def maintain(self, updates: DataFrame, apply: Callable[[Store, DataFrame], object]) -> StreamJob:
         """Call ``apply`` on each batch of new or changed rows, inside one store transaction.
@@ -41,6 +43,9 @@ class StreamJob:
             with store.transaction(batch_id=batch_id):
                 apply(store, materialize(batch, self.spark))
 
+        self._create_tables = lambda store: apply(
+            store, materialize(self.spark.createDataFrame([], updates.schema))
+        )
         self._start(updates.writeStream.outputMode("update").foreachBatch(on_batch), "tables")
         return self
 
@@ -53,16 +58,24 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-        self.queries.append(writer.trigger(**trigger).start())
+        with batched_listing(self.spark):
+            self.queries.append(writer.trigger(**trigger).start())
 
     def wait(self) -> Store:
-        """Wait for the end of the job, raise its failure if any, and return its tables."""
+        """Wait for the end of the job, raise its failure if any, and return its tables.
+
+        If no input has arrived yet, the tables are there but empty.
+        """
         try:
             for query in self.queries:
                 query.awaitTermination()
         finally:
             self.stop()
-        return Store(self.spark, self.out)
+        store = Store(self.spark, self.out)
+        if self._create_tables and "batch_id" not in store.notes:
+            with store.transaction(batch_id=-1):
+                self._create_tables(store)
+        return store
 
     def stop(self) -> None:
         """Stop now. A batch in progress is done again when the job resumes."""
