@@ -17,4 +17,5 @@ def run_together(check: Callable[[str], object], names: Iterable[str]) -> dict[s
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
     """The ``name`` parameters of the selected tests that use the requesting fixture."""
     items = [item for item in request.session.items if item.module is request.module]
-    return [item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames]
+    users = [item for item in items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users))

@@ -18,6 +18,7 @@ TIGHT_LIMITS = {
     session.ROWS_PER_KEY.key: "20",
     session.BLOCK_LINES.key: "4",
     session.WHOLE_FILE_BYTES.key: "16",
+    session.CLUSTER_BYTES.key: "0",
     session.TILE_VECTORS.key: "4",
     session.VECTOR_ENTRIES.key: "60",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -44,6 +45,8 @@ def spark() -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, on which the optimising JIT compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     started = session.build_session("local[*]", conf)

@@ -23,7 +23,7 @@ ARROW_TYPES = {
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 COMMON_WORDS = ["the", "king", "of", "queen", "and", "castle", "Crown", "it", "élan", "𐐨𐐩𐐪"]
-RARE_WORDS = ["".join(parts) for parts in product("bdfgk", ["ar", "el", "on"], "mnst", ["a", "ie", "o"])]
+RARE_WORDS = list(map("".join, product("bdfgk", ["ar", "el", "on"], "mnst", ["a", "ie", "o"])))
 ODD_LINES = [
     None,
     "",
@@ -31,7 +31,7 @@ ODD_LINES = [
     "... 1603 !!",
     "The KING's men, and the king!",
     "it’s 𐐪the the𐐪 theé the—end «the» ｋｉｎｇ 𐐀𐐁𐐂",
-    "no break vertical\x0btab form\x0cfeed zero​width line separator élan",
+    "no\u00a0break vertical\x0btab form\x0cfeed zero\u200bwidth line\u2028separator e\u0301lan",
     "== ACT ONE ==",
     "==no heading",
     "KING\tthe old king of the old castle",
@@ -43,6 +43,7 @@ ODD_LINES = [
     "long" * 40,
     "long" * 40 + " " + "long" * 39 + "lung",
 ]
+PHRASES = ["of the", "of the old", "the old king", "la la", "king ", "(of)"]
 ODD_NAMES = ["a-b.txt", "ab.txt", "-.txt", "a+b c%20é#=.v2.txt", "no extension", "𐐨.txt", "ｋ.txt"]
 
 
@@ -121,19 +122,23 @@ def odd_tables() -> dict[str, list[tuple]]:
     """Nulls, repeats, ties, gaps, clashing names and awkward Unicode, with one dominant file."""
     draw = random.Random(7)
     names = [f"work-{number}.txt" for number in range(20)] + ODD_NAMES
-    count_lines = _numbered(1, ["king\t2000000000", "king\t007", " King \t1", '"q"\t9', "word\tcnt"])
-    count_lines += _numbered(2, ["king\t2000000000", None, "", "\t4", "a\tb\t4", "a\t0", "a\t-1"])
-    count_lines += _numbered(3, ["a\t+1", "a\t1.0", "a\t 1", "a\t12345678901", "a\t1\n", "a\t１"])
-    subtotals = [(1, name, word, 3) for name in ODD_NAMES for word in ("king", "King", "of", "gone")]
-    subtotals += [(2, "big.txt", word, draw.randint(1, 4)) for word in RARE_WORDS]
-    subtotals += [(3, None, "king", 1), (3, "x", None, 1), (3, "x", "king", None), (4, "x", "king", 0)]
+    count_lines = [
+        *_numbered(1, ["king\t2000000000", "king\t007", " King \t1", '"q"\t9', "word\tcnt"]),
+        *_numbered(2, ["king\t2000000000", None, "", "\t4", "a\tb\t4", "a\t0", "a\t-1"]),
+        *_numbered(3, ["a\t+1", "a\t1.0", "a\t 1", "a\t12345678901", "a\t1\n", "a\t１"]),
+    ]
+    subtotals = [
+        *[(1, name, word, 3) for name in ODD_NAMES for word in ("king", "King", "of", "gone")],
+        *[(2, "big.txt", word, draw.randint(1, 4)) for word in RARE_WORDS],
+        *[(3, None, "king", 1), (3, "x", None, 1), (3, "x", "king", None), (4, "x", "king", 0)],
+    ]
     contents = {
         "one/play-1.txt": b"\xef\xbb\xbfThe king\r\nand the queen\rof the castle\n\nking",
         "two/play-1.txt": b"king king\n",
         "one/a-b.txt": b"crown\r",
         "two/ab.txt": b"queen\r\n\r\n",
         "one/-.txt": b"castle",
-        "x=1/a+b c%20é#.txt": b"caf\xe9 \xe2\x82 \xed\xa0\x80 \xf0\x90\x90 form\x0cfeed\xe2\x80\xa8end",
+        "x=1/a+b c%20é#.txt": b"caf\xe9 \xe2\x82 \xed\xa0\x80 \xf0\x90\x90 a\x0cb\xe2\x80\xa8c",
         "one/_hidden=1.txt": b"secret",
         "one/.swap": None,
         "one/unreadable.txt": None,
@@ -174,12 +179,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         "stop_words": [
             *_numbered("standard", ["the", "and", None, "it", "", "the", "Crown", 'odd"', "of"]),
             *_numbered("archaic", ["the", "it’s", "queen"]),
-            *_numbered("phrases", ["of the", "of the old", "the old king", "la la", "king ", "(of)"]),
+            *_numbered("phrases", PHRASES),
         ],
         "watch_terms": [
             *[(1, term) for term in ("king", "KING", " king", None, "", "the", "nowhere", "comet")],
-            *[(2, term) for term in ("king", "queen", "la la", "old king of the old castle", "𐐀𐐁𐐂")],
-            (3, "..."),
+            *[(2, term) for term in ("king", "queen", "la la", "old king of the old castle")],
+            *[(3, term) for term in ("...", "𐐀𐐁𐐂")],
         ],
         "documents": [
             (number, draw.choice([None, f"{_line(draw)}\n{_line(draw)}"]), source)

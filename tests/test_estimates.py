@@ -38,7 +38,7 @@ def assert_top_words_within(ranking, exact, k, error):
     assert_is_ranking(ranking)
     listed = {word: estimate for _, word, estimate in ranking}
     assert len(listed) == min(k, len(exact))
-    assert all(max(1, exact[word] - error) <= count <= exact[word] for word, count in listed.items())
+    assert all(max(1, exact[word] - error) <= listed[word] <= exact[word] for word in listed)
     best_omitted = max((count for word, count in exact.items() if word not in listed), default=0)
     assert best_omitted <= min(exact[word] for word in listed) + 2 * error
 
@@ -69,7 +69,8 @@ def test_vocabulary_sizes(spark, folder):
 
 
 def test_vocabulary_overlap(spark, folder):
-    decades = {key: set(words) for key, words in words_by(folder, "decade", sql.DATED_LINES).items()}
+    by_decade = words_by(folder, "decade", sql.DATED_LINES)
+    decades = {decade: set(words) for decade, words in by_decade.items()}
     result = rows(estimates.approx_vocabulary_overlap(spark, folder))
     assert [row[:2] for row in result] == list(combinations(sorted(decades), 2))
     for a, b, union, shared in result:
@@ -92,7 +93,8 @@ def test_watch_term_counts(spark, folder):
 
 def test_file_length_quantiles(spark, folder):
     by_file = words_by(folder, "file_name", "corpus_lines")
-    files = [by_file[name] for (name,) in fetch(folder, "SELECT DISTINCT file_name FROM corpus_lines")]
+    names = fetch(folder, "SELECT DISTINCT file_name FROM corpus_lines")
+    files = [by_file[name] for (name,) in names]
     exact = {"words": list(map(len, files)), "distinct_words": [len(set(words)) for words in files]}
     result = rows(estimates.approx_file_length_quantiles(spark, folder))
     assert [row[:2] for row in result] == [(m, p) for m in sorted(exact) for p in sketches.PERCENTS]

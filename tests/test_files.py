@@ -17,7 +17,10 @@ FILES = {
     "one/only-bom.txt": (b"\xef\xbb\xbf", []),
     "one/empty.txt": (b"", []),
     "one/blank": (b"\n", [""]),
-    "k=v/a+b c%20é#.txt": (b"caf\xe9 \xe2\x80\xa8 \x0c and more", ["caf\ufffd \u2028 \x0c and more"]),
+    "k=v/a+b c%20é#.txt": (
+        b"caf\xe9 \xe2\x80\xa8 \x0c and more",
+        ["caf\ufffd \u2028 \x0c and more"],
+    ),
     "two/ends.txt": (b"same name", ["same name"]),
     "two/packed.txt.gz": (gzip.compress(b"un\npacked"), ["un", "packed"]),
     "two/_hidden=1.txt": (b"skipped", []),
@@ -63,7 +66,8 @@ def test_ingest_adds_only_new_files_and_retries_unreadable_ones(spark, inbox, tm
 
     os.utime(write(inbox, "one/late.txt", b"at last"), (1_000, 1_000))
     store = ingest_folder(spark, str(inbox), out, expected)
-    assert rows(ingested_lines(store)) == sorted([*LINES, ("one/late.txt", 1, "late.txt", "at last")])
+    late = ("one/late.txt", 1, "late.txt", "at last")
+    assert rows(ingested_lines(store)) == sorted([*LINES, late])
     assert store.read("unreadable").isEmpty()
 
 

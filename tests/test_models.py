@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -96,7 +97,7 @@ def test_genres_of_held_out_files(spark, sample_library):
 
 
 def test_years_of_held_out_files(spark, sample_library):
-    dated = [row for row in models.year_estimator(spark, sample_library).collect() if row.year_written]
+    dated = models.year_estimator(spark, sample_library).dropna(subset="year_written").collect()
     mean_year = np.mean([row.year_written for row in dated if not row.held_out])
     errors = [abs(row.predicted_year - row.year_written) for row in dated if row.held_out]
     naive = [abs(mean_year - row.year_written) for row in dated if row.held_out]
@@ -162,7 +163,7 @@ def test_topics_recover_planted_themes(themed):
 def test_neighbours_come_from_the_same_theme(themed):
     vectors = embeddings.word_vectors(themed, Tokenizer.standard())
     result = rows(embeddings.nearest_words(vectors, k=3))
-    assert [row[:2] for row in result] == [(word, n) for word in sorted(THEME_OF) for n in (1, 2, 3)]
+    assert [row[:2] for row in result] == list(product(sorted(THEME_OF), (1, 2, 3)))
     assert all(word != other and THEME_OF[word] == THEME_OF[other] for word, _, other, _ in result)
 
 

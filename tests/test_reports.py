@@ -72,7 +72,8 @@ def test_clashing_and_empty_labels_get_no_file_but_keep_their_rows(spark, job_fi
         (tmp_path / "in" / name).write_text("castle")
     result = full_report(spark, folder, out, [marks], [stop], ReportOptions(k=2))
 
-    assert files_by_key(tmp_path / "out/document_reports") == {"playtwo2": b"1: fool, 3\n2: crown, 1\n"}
+    written = files_by_key(tmp_path / "out/document_reports")
+    assert written == {"playtwo2": b"1: fool, 3\n2: crown, 1\n"}
     assert rows(spark.read.parquet(f"{out}/label_errors")) == [
         ("-.txt", "", "empty label"),
         ("play-one-1.txt", "playone1", "shared label"),
@@ -111,9 +112,10 @@ def test_each_shelf_has_one_compressed_file_in_rank_order(spark, corpus, tmp_pat
     words = [letter * 3 for letter in "abcdefghijkl"]
     lines = corpus({**PLAYS, "long.txt": [" ".join(words[:n]) for n in range(1, 13)]})
     catalogue = frame(spark, "corpus_files", [("long.txt", "a/b")])
-    shelf_reports(lines, catalogue, str(tmp_path / "out"), TOKENIZER, ReportOptions(compression="gzip"))
-    long_report = "".join(f"{n}: {word}, {13 - n}\n" for n, word in enumerate(words, start=1))
-    assert files_by_key(tmp_path / "out") == {"unshelved": CORPUS_REPORT, "a/b": long_report.encode()}
+    options = ReportOptions(compression="gzip")
+    shelf_reports(lines, catalogue, str(tmp_path / "out"), TOKENIZER, options)
+    long_report = "".join(f"{n}: {word}, {13 - n}\n" for n, word in enumerate(words, 1)).encode()
+    assert files_by_key(tmp_path / "out") == {"unshelved": CORPUS_REPORT, "a/b": long_report}
     assert len(list(tmp_path.glob("out/*/part-*.gz"))) == 2
 
 
@@ -134,7 +136,8 @@ def test_count_files_hold_one_plain_line_per_word(corpus, tmp_path):
 
 def test_bad_count_lines_are_quarantined_once(spark, tmp_path):
     # Made-up count files, with a header, an unreadable line and lines that were copied twice.
-    raw = [(1, 1, "word\tcount"), (1, 2, "big\t2000000000"), (2, 1, "big\t2000000000"), (2, 2, None)]
+    big = "big\t2000000000"
+    raw = [(1, 1, "word\tcount"), (1, 2, big), (2, 1, big), (2, 2, None)]
     stages.rank_count_lines(frame(spark, "count_lines", raw * 2), str(tmp_path))
     assert (tmp_path / "corpus_report.txt").read_text() == "1: big, 4000000000\n"
     assert rows(spark.read.parquet(str(tmp_path / "rejected"))) == [raw[0], raw[3]]

@@ -58,11 +58,12 @@ def test_one_huge_file_is_numbered_by_many_tasks(spark, corpus, odd_library, tig
     with settings(spark, UNCOALESCED):
         words = number_words(lines, Library(spark, odd_library).tokenizer())
         assert largest_task_share(words) < 0.25
-        assert rows(words.select("word_no", "line_no")) == [(n + 1, n // 2 + 1) for n in range(1_600)]
+        places = rows(words.select("word_no", "line_no"))
+    assert places == [(n + 1, n // 2 + 1) for n in range(1_600)]
 
 
 def test_lists_longer_than_sparks_group_limit_are_ranked_alike(spark):
-    counts = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", "string(id) word", "id % 7 cnt")
+    counts = spark.range(300).selectExpr("nullif(id % 3, 0) key", "string(id) word", "id % 7 cnt")
     short = rows(ranking.top_terms_by(counts, "key", k=40))
     with settings(spark, {**UNCOALESCED, "spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         assert rows(ranking.top_terms_by(counts, "key", k=40)) == short
@@ -99,7 +100,7 @@ def test_document_lists_are_cut_before_they_are_shuffled(spark, sample_library,
 def test_dictionary_files_are_in_rank_order(spark, odd_library):
     with settings(spark, UNCOALESCED):
         files = sorted(vocabulary.frequency_dictionary(spark, odd_library).inputFiles())
-    ranks = [rank for file in files for rank in pq.read_table(urlparse(file).path)["rank"].to_pylist()]
+    ranks = pq.read_table([urlparse(file).path for file in files])["rank"].to_pylist()
     assert len(files) > 1 and ranks == list(range(1, len(ranks) + 1))
 
 
@@ -109,4 +110,5 @@ def test_an_index_lookup_reads_one_shard(spark, odd_library, tmp_path, plan_of):
     found = search.search_index(spark, path, "king")
     assert rows(found) == rows(index.where("word = 'king'")) != []
     plan = plan_of(found)
-    assert re.search(r"PartitionFilters: \[.*shard#\d+L = \d+", plan) and "EqualTo(word,king)" in plan
+    assert re.search(r"PartitionFilters: \[.*shard#\d+L = \d+", plan)
+    assert "EqualTo(word,king)" in plan

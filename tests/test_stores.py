@@ -23,8 +23,7 @@ FILES = {"one": ["king king queen"], "two": ["fool king"]}
 @pytest.fixture
 def table(spark):
     def build(*pairs):
-        cells = [F.struct(F.lit(key).alias("key"), F.lit(value).alias("value")) for key, value in pairs]
-        return spark.range(1).select(F.inline(F.array(*cells).cast("array<struct<key:int,value:int>>")))
+        return spark.sql(f"VALUES {', '.join(map(str, pairs))} AS pairs(key, value)")
 
     return build
 
@@ -74,6 +73,9 @@ def test_updates_and_compaction_agree_with_a_dictionary(spark, table, tmp_path,
                 store.replace("rows", table((kept, -step)), table((kept, 0), (removed, 0))[["key"]])
         assert rows(store.read("rows")) == sorted(expected.items())
     assert store.version == 13
+    files = [Path(uri.removeprefix("file://")) for uri in store.read("rows").inputFiles()]
+    read = {str(file.parent) for file in files}
+    assert read <= store.folders_in_use() < set(map(str, tmp_path.glob("rows/*")))
 
 
 def test_a_stopped_report_resumes_without_recounting(spark, corpus, tmp_path, monkeypatch):
@@ -105,7 +107,8 @@ def test_a_run_that_is_offered_again_is_not_doubled(spark, tmp_path):
     for offered in (first, first + second, second):
         stages.merge_runs(master, "count_lines", frame(spark, "count_lines", offered))
     subtotals = frame(spark, "archive_counts", [(1, "file", "king", 10)] * 2)
-    assert rows(stages.merge_runs(master, "subtotals", subtotals)) == [("fool", 1, 1), ("king", 25, 3)]
+    merged = stages.merge_runs(master, "subtotals", subtotals)
+    assert rows(merged) == [("fool", 1, 1), ("king", 25, 3)]
     assert rows(master.read("count_lines_rejected")) == [(1, 2, "broken")]
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.batches import run_together, selected_names
 from tests.compare import assert_matches_sql, fetch, rows
+from tests.conftest import settings
 from tests.libraries import arrow_table, at
 from wordmill import Library, Tokenizer, cli
 from wordmill.plans.incremental import corpus_counts
 from wordmill.queries import all_queries
+from wordmill.session import CLUSTER_BYTES
 from wordmill.storage.store import Store
 from wordmill.streaming import feed, files
 from wordmill.streaming.jobs import StreamJob
@@ -88,7 +90,8 @@ def in_three_deliveries(request, spark, odd_library, tmp_path_factory):
         assert store.notes["batch_id"] == 2
         return read(store), deliveries.out
 
-    return run_together(run, set(selected_names(request)))
+    with settings(spark, {CLUSTER_BYTES.key: "0"}):
+        return run_together(run, selected_names(request))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -109,11 +112,11 @@ def test_the_result_does_not_depend_on_batches_or_replays(in_three_deliveries, o
         ),
     ],
 )
-def test_each_rejected_line_is_quarantined_once(spark, in_three_deliveries, odd_library, name, reason):
+def test_rejects_are_quarantined_once(spark, in_three_deliveries, odd_library, name, reason):
     _, out = in_three_deliveries[name].result()
-    sql = f"SELECT DISTINCT event_id, {reason} AS why FROM line_feed WHERE why IS NOT NULL ORDER BY 1"
+    sql = f"SELECT DISTINCT event_id, {reason} AS why FROM line_feed WHERE why IS NOT NULL"
     quarantine = spark.read.parquet(str(out / "quarantine"))
-    assert rows(quarantine.select("event_id", "reason")) == fetch(odd_library, sql)
+    assert rows(quarantine.select("event_id", "reason")) == sorted(fetch(odd_library, sql))
 
 
 def events(*lines):

@@ -53,10 +53,12 @@ def brute_force(tokenizer, text):
         place += max(lengths, default=1)
     pieces = re.split(f"[{re.escape(tokenizer.separators)}]", kept)
     dropped = tokenizer.stop_words if tokenizer.stop_mode == "token" else ()
-    return [piece for piece in pieces if len(piece) >= tokenizer.min_length and piece not in dropped]
+    return [word for word in pieces if len(word) >= tokenizer.min_length and word not in dropped]
 
 
-@pytest.mark.parametrize("tokenizer", [Tokenizer.standard(STOP_WORDS), Tokenizer(MARKS, STOP_WORDS)])
+@pytest.mark.parametrize(
+    "tokenizer", [Tokenizer.standard(STOP_WORDS), Tokenizer(MARKS, STOP_WORDS)]
+)
 def test_cleans_splits_and_filters(corpus, tokenizer):
     assert words_of(corpus, tokenizer, CASES) == list(CASES.values())
     exploded = tokenizer.words(corpus({"file": list(CASES)})).collect()

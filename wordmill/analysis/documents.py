@@ -75,7 +75,7 @@ def _runs_opened(lines: DataFrame, tokenizer: Tokenizer, run_length: int) -> Dat
     """For each occurrence, the number of runs in which it is the first of its word.
 
     Summed up, that is the distinct words of all runs, though no run is ever built. It depends only
-    on the word's previous place within a run's reach, so a file is handled in overlapping stretches.
+    on the word's previous place within a run's reach, so a file is cut into overlapping stretches.
     """
     size = F.size("words")
     placed = scan_lines(
@@ -88,7 +88,8 @@ def _runs_opened(lines: DataFrame, tokenizer: Tokenizer, run_length: int) -> Dat
     place, reach = F.col("place"), run_length - 1
     stretch_length = max(BLOCK_LINES.of(lines.sparkSession), run_length)
     home, farthest = F.floor(place / stretch_length), F.floor((place + reach) / stretch_length)
-    copies = words.dropna(subset="word").withColumn("stretch", F.explode(F.sequence(home, farthest)))
+    stretches = F.explode(F.sequence(home, farthest))
+    copies = words.dropna(subset="word").withColumn("stretch", stretches)
     previous = F.lag(place).over(Window.partitionBy("word", "file_name", "stretch").orderBy(place))
     first_start = F.greatest(previous + 1, place - reach, F.lit(0))
     last_start = F.least(place, F.col("n_words") - run_length)

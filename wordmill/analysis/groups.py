@@ -26,8 +26,9 @@ def catalogue_top_words(
     attributes = catalogue.select("file_name", "author", "genre", century.alias("century"))
     dimensions = ["author", "genre", "century"]
     words = tokenizer.words(lookup(lines, attributes, "file_name", "left"), *dimensions)
-    grouped = words.unpivot("word", dimensions, "dimension", "group_name")
-    return top_terms_by(term_counts(grouped, "dimension", "group_name"), "dimension", "group_name", k=k)
+    group = ["dimension", "group_name"]
+    counts = term_counts(words.unpivot("word", dimensions, *group), *group)
+    return top_terms_by(counts, *group, k=k)
 
 
 def _is_heading() -> Column:

@@ -37,7 +37,7 @@ def tfidf_keywords(document_counts: DataFrame, k: int = 10) -> DataFrame:
 def group_keywords(
     counts: DataFrame, key: str, min_keyness: float = SIGNIFICANT_KEYNESS
 ) -> DataFrame:
-    """The words that a group, one of a few such as genres, uses significantly more than the rest."""
+    """The words that each of a few groups, such as genres, uses far more than the rest."""
     counts = materialize(counts)
     sizes = materialize(counts.groupBy(key).agg(F.sum("cnt").cast("double").alias("size")))
     cells = lookup(counts, sizes, key).withColumns(

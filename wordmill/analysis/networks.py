@@ -89,7 +89,7 @@ def expand_watch_lists(
     n_partners: int = 3,
     min_meetings: int = 2,
 ) -> DataFrame:
-    """``(list_id, word, hops)``: a breadth-first search from each list along the strongest bonds."""
+    """``(list_id, word, hops)``: a breadth-first search from each list along strong bonds."""
     counts = materialize(count_words(lines, tokenizer))
     pairs = meetings(lines, tokenizer, span=1)
     pointers = materialize(strongest_partners(pairs, counts, n_partners, min_meetings))

@@ -15,7 +15,7 @@ from wordmill.tokenizer import Tokenizer
 
 
 def token_funnel(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """For each file, how many tokens the stop list and the length limit remove, and what is left."""
+    """For each file, the tokens that the stop list and the length limit remove, and the rest."""
     arrays = tokenizer.unfiltered().word_arrays(lines, "file_name")
     tokens = arrays.select("file_name", F.posexplode_outer("words").alias("place", "token"))
     is_stop = tokenizer.is_stop_word(F.col("token"))

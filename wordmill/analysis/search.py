@@ -56,7 +56,7 @@ def search_index(spark: SparkSession, path: str, word: str) -> DataFrame:
 
 
 def watched_words(watch_terms: DataFrame) -> DataFrame:
-    """``(list_id, word)``: each list's distinct terms, lower-cased but neither trimmed nor split."""
+    """``(list_id, word)``: each list's distinct terms, lower-cased but not trimmed or split."""
     return watch_terms.select("list_id", F.lower("term").alias("word")).dropna().distinct()
 
 

@@ -49,7 +49,7 @@ def vocabulary_sizes(sketches: DataFrame, key: str) -> DataFrame:
         F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch")
     )
     scopes = corpus.unionByName(sketches.withColumn("scope", F.lit(key)))
-    return scopes.select("scope", key, "n_words", F.hll_sketch_estimate("sketch").alias("est_distinct"))
+    return scopes.withColumn("est_distinct", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def decade_overlap(words: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def decade_overlap(words: DataFrame) -> DataFrame:
 
 
 def _count_min_cells(word: Column) -> Column:
-    """The cell that a word counts into in each row of the sketch, the rows being laid end to end."""
+    """A word's cell in each row of the sketch, the rows being laid end to end."""
     return F.array(
         *[
             row * COUNT_MIN_WIDTH + F.pmod(F.xxhash64(F.lit(row), word), F.lit(COUNT_MIN_WIDTH))

@@ -48,8 +48,8 @@ def _best_neighbours(words: DataFrame) -> DataFrame:
     """``(id, up)``: the lowest id among each word's neighbours, where that is below its own.
 
     A word yields the patterns in which a space replaces one of its letters or is put between two.
-    Two words are neighbours exactly if they share a pattern, and only a pattern's best word matters,
-    so no pairs are formed. A pattern is shared by at most one word per letter of the alphabet.
+    Two words are neighbours exactly if they share a pattern. Only a pattern's best word matters, so
+    no pairs are formed, and at most one word per letter of the alphabet shares a pattern.
     """
     gaps = words.repartition(busy_tasks(words.sparkSession), "id").withColumn(
         "gap", F.explode(F.sequence(F.lit(0), 2 * F.length("word")))
@@ -57,7 +57,8 @@ def _best_neighbours(words: DataFrame) -> DataFrame:
     kept, skipped = F.shiftright("gap", 1), F.col("gap") % 2
     pattern = F.concat(F.left("word", kept), F.lit(" "), F.substr("word", kept + skipped + 1))
     is_short = F.length(pattern) <= LONGEST_PLAIN_PATTERN
-    keyed = gaps.select("id", F.when(is_short, pattern).otherwise(F.sha2(pattern, 256)).alias("key"))
+    key = F.when(is_short, pattern).otherwise(F.sha2(pattern, 256))
+    keyed = gaps.select("id", key.alias("key"))
     best = keyed.withColumn("up", F.min("id").over(Window.partitionBy("key")))
     return best.where(F.col("up") < F.col("id")).groupBy("id").agg(F.min("up").alias("up"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.joins import lookup, overall
 from wordmill.operators.ranking import frequency_order, rank_all
+from wordmill.session import busy_tasks
 from wordmill.storage.scratch import materialize
 
 # The ranks that one row expands to when the words of a tie are laid out for a regression.
@@ -53,7 +54,8 @@ def zipf_fit(counts: DataFrame, key: str) -> DataFrame:
     """
     first_rank, last_rank = F.col("words_kept") - F.col("n_words") + 1, F.col("words_kept")
     starts = F.explode(F.sequence(first_rank, last_rank, F.lit(RANKS_PER_ROW)))
-    stretches = frequency_spectrum(counts, key).withColumn("start", starts).repartition(key, "start")
+    stretches = frequency_spectrum(counts, key).withColumn("start", starts)
+    stretches = stretches.repartition(busy_tasks(counts.sparkSession), key, "start")
     ranks = F.sequence("start", F.least(last_rank, F.col("start") + RANKS_PER_ROW - 1))
     points = stretches.select(key, "cnt", F.explode(ranks).alias("rank"))
     y, x = F.log("cnt"), F.log("rank")

@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         if run in (_report, _watch):
             _add_report_settings(command)
         if run is _watch:
-            command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            command.add_argument("--every", help="keep running at an interval like '1 minute'")
     return parser
 
 

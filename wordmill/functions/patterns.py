@@ -65,6 +65,12 @@ def _longest_of(entries: list[str]) -> str:
     return f"{literal(prefix)}(?:{branches}){'?' if '' in endings else ''}"
 
 
+def only_plain_words(separators: str) -> str:
+    """Match a text of nothing but letters, digits, underscores and ``separators``."""
+    ascii_start = any_of(separators + string.ascii_letters)
+    return rf"\A(?>{ascii_start}*)(?>[{literal(separators)}{WORD_CHARACTERS}]*)\z"
+
+
 def blanked_characters(pattern: str) -> str | None:
     """The characters that ``pattern`` blanks wherever they stand; None for any other rule."""
     match = _CHARACTER_RULE.fullmatch(pattern) if pattern.isascii() else None

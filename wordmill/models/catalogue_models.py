@@ -37,9 +37,10 @@ def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _profiles(vectors: DataFrame) -> DataFrame:
-    """The sum of each label's unit vectors, in which a long work weighs no more than a short one."""
-    training = vectors.dropna(subset="label").groupBy("group", F.col("label").alias("item"), "feature")
-    return materialize(training.agg(F.sum("weight").alias("weight")))
+    """The sum of each label's unit vectors, so a long work weighs no more than a short one."""
+    training = vectors.dropna(subset="label").withColumn("item", F.col("label"))
+    sums = training.groupBy("group", "item", "feature").agg(F.sum("weight").alias("weight"))
+    return materialize(sums)
 
 
 def _predictions(files: DataFrame, matches: DataFrame) -> DataFrame:
@@ -77,10 +78,9 @@ def attribute_authors(token_counts: DataFrame, catalogue: DataFrame) -> DataFram
     vectors = _file_vectors(token_counts, files)
     is_open = F.col("label").isNull()
     matches = most_similar(vectors.where(is_open).drop("label"), 1, _profiles(vectors))
-    return (
-        _predictions(files, matches)
-        .where(is_open)
-        .selectExpr("file_name", "group AS shelf", "held_out", "author", "predicted AS predicted_author")
+    predictions = _predictions(files, matches).where(is_open)
+    return predictions.selectExpr(
+        "file_name", "group AS shelf", "held_out", "author", "predicted AS predicted_author"
     )
 
 
@@ -90,8 +90,8 @@ def estimate_years(
     """Estimate each file's year from the mean years of its words.
 
     A word's mean is shrunk towards the overall mean as if ``shrinkage`` more average works used it.
-    Averaging then pulls all files towards the middle, which a fitted line undoes. That line is fitted
-    on leave-one-out scores, as a training file's rare words would otherwise give its year away.
+    Averaging then pulls all files towards the middle, which a line undoes. That line is fitted on
+    leave-one-out scores, as a training file's rare words would otherwise give its year away.
     """
     years = catalogue.select("file_name", "year_written")
     files = _labelled_files(document_counts, years, "year_written")
@@ -123,5 +123,5 @@ def estimate_years(
         ),
     )
     year = line.mean_year + line.slope * (F.col("score") - line.mean_score)
-    within_range = F.round(F.least(F.greatest(year, line.earliest), line.latest), 2)
-    return scored.select("file_name", "held_out", "year_written", within_range.alias("predicted_year"))
+    year = F.round(F.least(F.greatest(year, line.earliest), line.latest), 2)
+    return scored.select("file_name", "held_out", "year_written", year.alias("predicted_year"))

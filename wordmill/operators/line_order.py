@@ -2,8 +2,8 @@
 
 One collected edition can hold a third of the corpus, so no window here spans a file's lines. Each
 file is cut into blocks of consecutive line numbers. A window inside each block gives the local part
-of a value. For the few files of several blocks, a second window over one summary row per block gives
-what the other blocks add.
+of a value. For the few files of several blocks, a second window over one summary row per block
+gives what the other blocks add.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ def sort_by_frequency(counts: DataFrame) -> DataFrame:
 
 
 def top_terms(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The ``k`` most frequent words. Each task keeps its own best ``k``; nothing is sorted whole."""
+    """The ``k`` most frequent words. Each task keeps its best ``k``; nothing is sorted whole."""
     return sort_by_frequency(counts).limit(k)
 
 
@@ -71,9 +71,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     per shuffle partition, are brought together and broadcast.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(places))
     ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     last_rank = F.sum("size").over(Window.orderBy("_range"))
     shifts = ranges.select("_range", (last_rank - F.col("last_id")).alias("_shift"))

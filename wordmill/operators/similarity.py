@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordmill.operators import kernels
@@ -24,11 +24,11 @@ LONG_VECTORS_PER_TILE = 10
 
 
 class _Vectors(NamedTuple):
-    """Unit vectors: the entries of all, the short ones packed, and the entries of the long ones."""
+    """Unit vectors: the entries of all, the short ones packed, and whether any is long."""
 
     entries: DataFrame
     packed: DataFrame
-    long: DataFrame | None
+    has_long: bool
 
 
 def unit_vectors(entries: DataFrame, *keys: str) -> DataFrame:
@@ -45,13 +45,14 @@ def most_similar(queries: DataFrame, k: int, candidates: DataFrame | None = None
     more than once, and hold no zero weights.
     """
     skip_self = candidates is None
-    left = _prepare(queries)
-    right = left if skip_self else _prepare(candidates)
-    matches = match_packed(left.packed, right.packed, k, skip_self)
-    if right.long is not None:
-        matches = matches.unionByName(inner_products(left.entries, right.long))
-    if left.long is not None:
-        mirrored = inner_products(right.entries.where(~F.col("is_long")), left.long)
+    left = _prepare(queries, k)
+    right = left if skip_self else _prepare(candidates, k)
+    matches = match_packed(left.packed, right.packed.where("can_win"), k, skip_self)
+    eligible = right.entries.where("can_win")
+    if right.has_long:
+        matches = matches.unionByName(inner_products(left.entries, eligible.where("is_long")))
+    if left.has_long:
+        mirrored = inner_products(eligible.where("NOT is_long"), left.entries.where("is_long"))
         matches = matches.unionByName(mirrored.toDF("group", "match", "item", "cosine"))
     if skip_self:
         matches = matches.where(F.col("item") != F.col("match"))
@@ -70,23 +71,33 @@ def inner_products(entries: DataFrame, few: DataFrame) -> DataFrame:
     )
 
 
-def _prepare(entries: DataFrame) -> _Vectors:
+def _prepare(entries: DataFrame, k: int) -> _Vectors:
+    """Scale and pack the vectors, and mark those that ``can_win`` a place among the ``k`` best.
+
+    Copies tie, and ties go to the first name. So only the first ``k + 1`` of a set of copies, which
+    a 128-bit digest identifies, need to be candidates, however many there are.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "feature", "weight")) for half in range(2)]
     items = materialize(
         entries.groupBy("group", "item").agg(
             F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
             (F.count("*") > VECTOR_ENTRIES.of(entries.sparkSession)).alias("is_long"),
+            F.array(*digest).alias("digest"),
         )
     )
-    unit = lookup(entries, items, ["group", "item"])
+    leading = top_per_group(items, ["group", "digest"], [F.asc("item")], k + 1)
+    marked = items.join(leading.select("group", "item", "rank"), ["group", "item"], "left")
+    items = marked.selectExpr("group", "item", "norm", "is_long", "rank IS NOT NULL AS can_win")
+    unit = lookup(entries, materialize(items), ["group", "item"])
     unit = unit.withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
     packed = (
-        unit.where(~F.col("is_long"))
-        .groupBy("group", "item")
+        unit.where("NOT is_long")
+        .groupBy("group", "item", "can_win")
         .agg(F.collect_list(F.struct("feature", "weight")).alias("cells"))
-        .selectExpr("group", "item", "cells.feature AS features", "cells.weight AS weights")
+        .withColumns({"features": F.col("cells.feature"), "weights": F.col("cells.weight")})
+        .select("group", "item", "can_win", "features", "weights", F.size("cells").alias("size"))
     )
-    long = None if items.where("is_long").isEmpty() else unit.where("is_long")
-    return _Vectors(unit, materialize(packed.withColumn("size", F.size("weights"))), long)
+    return _Vectors(unit, materialize(packed), not items.where("is_long").isEmpty())
 
 
 def match_packed(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
@@ -103,7 +114,7 @@ def match_packed(queries: DataFrame, candidates: DataFrame, k: int, skip_self: b
     columns = candidates.groupBy("group").agg(n_tiles.alias("n_column"))
     grids = materialize(rows.join(columns, "group"))
 
-    def tiled(vectors: DataFrame, own: str, other: str):
+    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
         places = {
             own: F.pmod(F.xxhash64("item"), F.col(f"n_{own}")),
             other: F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)),
@@ -114,7 +125,7 @@ def match_packed(queries: DataFrame, candidates: DataFrame, k: int, skip_self: b
         fresh = [F.col(name).alias(name) for name in [*tile, "item", "features", "weights"]]
         return copies.select(fresh).repartition(busy_tasks(spark), *tile).groupBy(*tile)
 
-    result = queries.select("group", "item", F.col("item").alias("match"), F.lit(0.0).alias("cosine"))
+    result = queries.selectExpr("group", "item", "item AS match", "0D AS cosine")
     tile_pairs = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
     return tile_pairs.applyInArrow(
         lambda left, right: kernels.best_matches(left, right, k, skip_self), result.schema

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.counts import count_words, merge_counts
+from wordmill.operators.joins import stored_bytes
 from wordmill.operators.ranking import top_per_group
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
+from wordmill.session import CLUSTER_BYTES
 from wordmill.sinks.reports import write_report
 from wordmill.sources.stored_counts import check
 from wordmill.storage.scratch import materialize
-from wordmill.storage.store import Store
+from wordmill.storage.store import Store, clustered
 from wordmill.tokenizer import Tokenizer
 
 PUT = "put"
@@ -28,8 +30,11 @@ def open_counts(
     """Open the count store in ``folder``, filling it from ``lines`` if it is new."""
     store = Store(lines.sparkSession, folder)
     if "document_counts" not in store:
+        counts = count_words(lines, tokenizer, "file_name")
+        if stored_bytes(lines) > CLUSTER_BYTES.of(store.spark):
+            counts = clustered(counts, ["file_name"])
         with store.transaction():
-            counts = store.overwrite("document_counts", count_words(lines, tokenizer, "file_name"))
+            counts = store.overwrite("document_counts", counts)
             if corpus_totals:
                 store.overwrite("corpus_counts", merge_counts(counts))
     return store

@@ -1,7 +1,7 @@
 """Ready-made queries over a library folder, each a function ``(spark, folder) -> DataFrame``.
 
 Jobs that write files put them in a scratch folder here; call the job itself to choose the place.
-Beside a query, ``<NAME>_SQL`` states the same result in DuckDB's SQL, and the tests compare the two.
+Beside a query, ``<NAME>_SQL`` states the same result in DuckDB's SQL; the tests compare the two.
 """
 
 from __future__ import annotations

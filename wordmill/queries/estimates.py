@@ -44,7 +44,7 @@ def approx_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_file_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The spread of file lengths and vocabulary sizes, to judge whether a top 100 suits them."""
+    """The spread of file lengths and vocabulary sizes, to see whether a top 100 suits them."""
     library = Library(spark, folder)
     return sketches.file_length_quantiles(library.lines(), library.tokenizer())
 

@@ -40,7 +40,8 @@ WITH pieces AS (
 def text_column_report(spark: SparkSession, folder: str) -> DataFrame:
     """Both rankings over the ``documents`` table, with its ``source`` standing in for the file."""
     tokenizer = Tokenizer.standard(BASIC_ENGLISH_STOP_WORDS)
-    return reports.text_column_report(Library(spark, folder).documents(), "text", "source", tokenizer)
+    documents = Library(spark, folder).documents()
+    return reports.text_column_report(documents, "text", "source", tokenizer)
 
 
 TEXT_COLUMN_REPORT_SQL = f"""

@@ -9,7 +9,8 @@ CATALOGUED_LINES = "(FROM corpus_lines LEFT JOIN corpus_files USING (file_name))
 DATED_LINES = f"""(
     SELECT *, (floor(year_written / 10) * 10)::INT AS decade FROM {CATALOGUED_LINES}
     WHERE year_written IS NOT NULL)"""
-VALID_SUBTOTALS = "(FROM archive_counts WHERE file_name IS NOT NULL AND word IS NOT NULL AND cnt > 0)"
+VALID_SUBTOTALS = """(
+    FROM archive_counts WHERE file_name IS NOT NULL AND word IS NOT NULL AND cnt > 0)"""
 WATCHED_WORDS = "(SELECT DISTINCT list_id, lower(term) AS word FROM watch_terms)"
 CHANGED_CORPUS = """(
     WITH latest AS (
@@ -115,7 +116,7 @@ def ruled_words(
     pattern_files: tuple[str, ...] = ("marks",),
     stop_files: tuple[str, ...] = ("standard",),
 ) -> str:
-    """``(file_name, word)`` per occurrence, under regex rules and single-word boundary stop lists."""
+    """``(file_name, word)`` per occurrence, under regexes and stop lists without phrases."""
     stops = list(stop_files)
     cleaned = scrubbed(text)
     return rf"""(

@@ -232,8 +232,8 @@ SINK_COUNTS_TSV_SQL = TERM_COUNTS_SQL
 
 def _report_file_lines(spark: SparkSession, folder: str, compression: str | None) -> DataFrame:
     report = ReportOptions().report(term_counts(spark, folder))
-    path = write_report(report, f"{scratch_path(spark, 'report')}/{CORPUS_REPORT_FILE}", compression)
-    return spark.read.text(path).toDF("report_line")
+    path = f"{scratch_path(spark, 'report')}/{CORPUS_REPORT_FILE}"
+    return spark.read.text(write_report(report, path, compression)).toDF("report_line")
 
 
 def sink_ranked_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,8 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 VOCABULARY_GROWTH_SQL = f"""
 WITH cells AS {sql.counts("year_written", of=sql.words(sql.DATED_LINES))},
-spans AS (SELECT word, min(year_written) AS born, max(year_written) AS died FROM cells GROUP BY ALL),
+spans AS (
+    SELECT word, min(year_written) AS born, max(year_written) AS died FROM cells GROUP BY ALL),
 years AS (
     SELECT year_written, sum(cnt)::BIGINT AS n_words, count(*) AS n_distinct,
            count(*) FILTER (year_written = born) AS n_new,

@@ -28,6 +28,8 @@ ROWS_PER_KEY = Setting("spark.wordmill.rowsPerKey", 250_000)
 BLOCK_LINES = Setting("spark.wordmill.blockLines", 16_384)
 # Files above this size are read in parallel splits when their lines are numbered.
 WHOLE_FILE_BYTES = Setting("spark.wordmill.wholeFileBytes", 8 << 20)
+# A stored table above this size is laid out by key, so that updates read only a part of it.
+CLUSTER_BYTES = Setting("spark.wordmill.clusterBytes", 1 << 30)
 # A similarity task compares at most about this many vectors from each side.
 TILE_VECTORS = Setting("spark.wordmill.tileVectors", 1_024)
 # Vectors with more entries than this are compared by a join instead of inside one task.

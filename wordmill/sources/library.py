@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wordmill.operators.counts import count_words, stored_document_counts
 from wordmill.operators.joins import spread
 from wordmill.sources.rules import PATTERN, STOP_WORD, ordered_rules, tokenizer_from_rules
+from wordmill.sources.text_files import ANY_FILE_AGE
 from wordmill.tokenizer import Tokenizer
 
 SCHEMAS = {
@@ -50,7 +51,7 @@ class Library:
     def stream(self, name: str, **options) -> DataFrame:
         """A table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` pace it."""
         # A stream source must be a folder or a glob; as a glob, a single file is accepted too.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE, **options)
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def lines(self) -> DataFrame:

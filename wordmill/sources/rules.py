@@ -54,7 +54,7 @@ def _read_rule_file(spark: SparkSession, path: str, kind: str, file_no: int) ->
 
 
 def _is_valid() -> Column:
-    """Let Java itself judge each regex, since Python's dialect differs."""
+    """Let Java itself compile each regex, since Python's dialect differs."""
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("rule"))
     return (F.col("kind") != PATTERN) | compiled.isNotNull()
 

@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.formats import base_name, decode_uri, is_hidden
+from wordmill.functions.formats import decode_uri, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
 from wordmill.operators.joins import lookup
 from wordmill.session import WHOLE_FILE_BYTES, batched_listing
 from wordmill.storage.files import SharedPath
 from wordmill.storage.scratch import materialize
 
+# A moved file keeps its modification time, and by default a stream ignores files over a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(file_name, text)`` for every line below ``paths``; no file is read twice."""
@@ -29,15 +32,12 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         return _documents(spark.read.text(sorted(outermost), recursiveFileLookup=True))
 
 
-def stream_documents(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like :func:`read_documents`, as a stream that reads each new file once."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A moved file keeps its modification time, and by default Spark ignores week-old files.
-    reader = reader.option("maxFileAge", "36500d")
+def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Like :func:`read_documents`, as a stream that reads each new file once.
+
+    ``options`` such as ``maxFilesPerTrigger`` set its pace.
+    """
+    reader = spark.readStream.options(**ANY_FILE_AGE, **options)
     return _documents(reader.text(_existing(spark, folder), recursiveFileLookup=True))
 
 
@@ -76,15 +76,17 @@ def _scan_folder(spark: SparkSession, folder: str, source: str, **options) -> Da
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, n_bytes, modified_at)`` of the visible, non-empty files, without opening any."""
+    """``(file_path, n_bytes, modified_at)`` of the visible, non-empty files; none is opened."""
     return _scan_folder(spark, folder, "binaryFile").select("file_path", "n_bytes", "modified_at")
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: str, wanted: Column | None = None
+) -> DataFrame:
     """``(file_path, line_no, text)`` for the files that can be opened.
 
-    A file that holds only a BOM gives one row of nulls beside its path. ``wanted`` is a condition on
-    the columns of :func:`list_files`; one on ``modified_at`` keeps other files from being opened.
+    A file that holds only a BOM gives one row of nulls beside its path. ``wanted`` is a condition
+    on the columns of :func:`list_files`; one on ``modified_at`` spares opening the other files.
     """
     wanted = F.lit(True) if wanted is None else wanted
     is_small = F.col("n_bytes") <= max(WHOLE_FILE_BYTES.of(spark), len(BYTE_ORDER_MARK.encode()))

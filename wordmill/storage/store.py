@@ -17,12 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordmill.operators.joins import lookup
+from wordmill.session import CLUSTER_BYTES
 from wordmill.sinks.tables import write_table
 from wordmill.storage.files import SharedPath, unique_name
 from wordmill.storage.scratch import materialize, scratch_scope
 
 # A table with more parts than this has its recent parts combined.
 MAX_PARTS = 8
+# Up to this many key values become a filter of the Parquet scan.
+MAX_PUSHED_KEYS = 1_000
+
+
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sort rows into ranges of ``key``. The other columns let a hot key span many files."""
+    order = [*key, *(column for column in rows.columns if column not in key)]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*key)
 
 
 class Store:
@@ -41,8 +50,21 @@ class Store:
         return self._combine(name, self._tables[name]["parts"])
 
     def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of the stored table ``keys`` in all its columns."""
-        return lookup(self.read(name), keys.distinct(), keys.columns, "left_semi")
+        """The rows that agree with some row of the stored table ``keys`` in all its columns.
+
+        A few keys are pushed into the scan of a large table, which then skips most row groups.
+        """
+        rows, keys, leading = self.read(name), keys.distinct(), keys.columns[0]
+        if sum(self._part_bytes(name)) > CLUSTER_BYTES.of(self.spark):
+            values = keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)
+            if len(values) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+        return lookup(rows, keys, keys.columns, "left_semi")
+
+    def folders_in_use(self) -> set[str]:
+        """The data folders of this version. Others may be cleared away once nobody reads them."""
+        parts = [part for table in self._tables.values() for part in table["parts"]]
+        return {f"{self.folder}/{path}" for part in parts for path in part.values()}
 
     @contextmanager
     def transaction(self, **notes) -> Iterator[None]:
@@ -103,6 +125,10 @@ class Store:
         write_table(rows, f"{self.folder}/{path}", partition_by)
         return path, self._scan(path, rows.schema)
 
+    def _part_bytes(self, name: str) -> list[int]:
+        parts = self._tables[name]["parts"]
+        return [SharedPath(self.spark, f"{self.folder}/{part['rows']}").size() for part in parts]
+
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{path}").select(*schema.names)
 
@@ -143,12 +169,12 @@ class Store:
     def _compact(self, name: str) -> None:
         """Combine the recent parts, sparing old ones that are larger than all that follows."""
         table = self._tables[name]
-        parts = table["parts"]
-        sizes = [SharedPath(self.spark, f"{self.folder}/{part['rows']}").size() for part in parts]
+        parts, sizes = table["parts"], self._part_bytes(name)
         start = 0
         while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        rows = self._combine(name, parts[start:]).hint("rebalance")
+        rows = self._combine(name, parts[start:])
+        rows = clustered(rows, table["key"]) if table["key"] else rows.hint("rebalance")
         combined = {"rows": self._write(name, rows, table["partition_by"])[0]}
         replaced = self._replaced_keys(name, parts[start:])
         if start > 0 and replaced is not None:

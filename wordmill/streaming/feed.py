@@ -96,10 +96,12 @@ def keep_new_words(
 
     origin = ["written_at", "event_id", "file_name"]
     words = tokenizer.words(_once(feed.dropna(subset="written_at")), *origin)
-    seen = words.groupBy("word").agg(F.count("*").alias("cnt"), F.min(F.struct(*origin)).alias("at"))
+    earliest = F.min(F.struct(*origin))
+    seen = words.groupBy("word").agg(F.count("*").alias("cnt"), earliest.alias("at"))
 
     def record(store: Store, changed: DataFrame) -> None:
-        new = changed.join(store.read("known_words"), "word", "left_anti").select(
+        known = store.rows_for("known_words", changed.select("word"))
+        new = changed.join(known, "word", "left_anti").select(
             "word",
             "cnt",
             F.col("at.written_at").alias("first_written_at"),
@@ -158,7 +160,7 @@ def keep_watch_list_windows(
     length: str = "6 hours",
     slide: str = "1 hour",
 ) -> StreamJob:
-    """Maintain ``windows``: each list's hits, lines with a hit and ``terms`` hit, per time window."""
+    """Maintain ``windows``: each list's hits, lines with a hit and ``terms`` hit in a window."""
     watched = watched_words(watch_terms)
     key = ["list_id", "window_start", "window_end"]
 
@@ -194,8 +196,8 @@ def keep_writing_sessions(
 ) -> StreamJob:
     """Maintain ``sittings``: each work's runs of lines without a pause of more than ``gap``.
 
-    Lines in one slot of length ``gap`` always share a sitting. They are summed up first, so even the
-    busiest work has only one row per slot when its sittings are put in order.
+    Lines in one slot of length ``gap`` always share a sitting. They are summed up first, so even
+    the busiest work has only one row per slot when its sittings are put in order.
     """
     events = _once(feed.dropna(subset=["file_name", "written_at"]))
     slots = (

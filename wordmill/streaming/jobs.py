@@ -27,7 +27,9 @@ class StreamJob:
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
     _create_tables: Callable[[Store], object] | None = field(default=None, init=False)
 
-    def maintain(self, updates: DataFrame, apply: Callable[[Store, DataFrame], object]) -> StreamJob:
+    def maintain(
+        self, updates: DataFrame, apply: Callable[[Store, DataFrame], object]
+    ) -> StreamJob:
         """Call ``apply`` on each batch of new or changed rows, inside one store transaction.
 
         The batch's number is committed with its writes, so a batch that Spark replays after a crash
@@ -67,8 +69,8 @@ class StreamJob:
         If no input has arrived yet, the tables are there but empty.
         """
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
+                continue
         finally:
             self.stop()
         store = Store(self.spark, self.out)

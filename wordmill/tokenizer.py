@@ -13,11 +13,10 @@ from wordmill.functions.patterns import (
     DIGITS,
     PUNCTUATION,
     WHITESPACE,
-    WORD_CHARACTERS,
     any_of,
     blanked_characters,
     is_plain_word,
-    literal,
+    only_plain_words,
 )
 from wordmill.functions.text import (
     fold_case,
@@ -38,7 +37,7 @@ class Tokenizer:
     and are never lower-cased.
 
     ``stop_mode="boundary"`` blanks an entry wherever no letter, digit or underscore touches it, so
-    it handles phrases and finds ``it`` in ``it’s``. ``stop_mode="token"`` drops whole pieces only.
+    it handles phrases and finds ``it`` in ``it’s``. ``stop_mode="token"`` drops whole pieces.
     """
 
     patterns: tuple[str, ...] = ()
@@ -111,8 +110,8 @@ class Tokenizer:
             text, stop_tokens = self._blank(text, blanked), ()
         elif at_boundaries:
             # Where every piece is a plain word, a set lookup does what the boundary regex would.
-            has_symbol = text.rlike(f"[^{literal(separators)}{WORD_CHARACTERS}]")
-            text = F.when(has_symbol, self._blank(text, blanked)).otherwise(text)
+            is_plain = text.rlike(only_plain_words(separators))
+            text = F.when(is_plain, text).otherwise(self._blank(text, blanked))
             stop_tokens = tuple(filter(is_plain_word, self.stop_words))
         pieces = split_tokens(text, separators, self.min_length)
         return lines.select(*keep, cleaned.alias("text")), pieces, stop_tokens
