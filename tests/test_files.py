@@ -21,6 +21,7 @@ FILES = {
         b"caf\xe9 \xe2\x80\xa8 \x0c and more",
         ["caf\ufffd \u2028 \x0c and more"],
     ),
+    "two/notes 12:30 [draft].txt": (b"timed", ["timed"]),
     "two/ends.txt": (b"same name", ["same name"]),
     "two/packed.txt.gz": (gzip.compress(b"un\npacked"), ["un", "packed"]),
     "two/_hidden=1.txt": (b"skipped", []),
@@ -89,6 +90,12 @@ def test_rule_files_are_taken_as_written_without_blanks_or_repeats(spark, tmp_pa
     assert tokenizer.stop_words == ("the", "and", 'odd"', " is")
 
 
+def test_presets_need_no_rule_files(spark, corpus):
+    tokenizer = read_tokenizer(spark, strip_marks=True, language="english")
+    lines = corpus({"file": ["The King's crown, which they took in 1603."]})
+    assert rows(tokenizer.words(lines)) == [("crown",), ("king",), ("took",)]
+
+
 def test_regexes_are_judged_by_java_syntax(spark, tmp_path):
     draft = write(tmp_path, "draft", b"\\p{Punct}\n(?P<python>x)\n(open\n\\p{Punct}")
     assert rows(ingest_rules(spark, [draft], [], str(tmp_path / "table"))) == [

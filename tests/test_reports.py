@@ -17,8 +17,10 @@ from wordmill import (
     full_report,
     text_column_report,
 )
+from wordmill.operators.counts import count_words
 from wordmill.plans import stages
 from wordmill.plans.reports import shelf_reports
+from wordmill.sinks.reports import write_report
 
 PLAYS = {
     "play-one-1.txt": ["The king, the KING and the queen.", "Queen-mother's crown 1603"],
@@ -85,15 +87,18 @@ def test_clashing_and_empty_labels_get_no_file_but_keep_their_rows(spark, job_fi
 def test_the_corpus_report_counts_all_words_not_only_the_listed_ones(corpus, tmp_path):
     options = ReportOptions(k=3, style="compact", separator="%s", compression="gzip")
     assert corpus_report(corpus(PLAYS), str(tmp_path), TOKENIZER, options).words_counted == 11
-    (file,) = (path for path in tmp_path.iterdir() if not path.name.startswith("."))
+    (file,) = (path for path in tmp_path.iterdir() if path.name != "corpus_ranking")
     assert file.name == "corpus_report.txt.gz"
     assert gzip.decompress(file.read_bytes()) == b"1:fool%s3\n2:king%s3\n3:crown%s2\n"
 
 
 def test_an_existing_report_is_not_replaced_unasked(corpus, tmp_path):
     assert corpus_report(corpus({"blank": [None]}), str(tmp_path)).words_counted == 0
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         corpus_report(corpus(PLAYS), str(tmp_path))
+    ranking = ReportOptions().report(count_words(corpus(PLAYS), TOKENIZER))
+    with pytest.raises(FileExistsError):
+        write_report(ranking, str(tmp_path / "corpus_report.txt"))
     assert (tmp_path / "corpus_report.txt").read_bytes() == b""
 
 

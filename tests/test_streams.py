@@ -164,6 +164,6 @@ def test_the_folder_watcher_reads_each_file_once(spark, tmp_path):
     assert report.read_text() == "1: king, 2\n"
 
     (inbox / "first+%.txt").write_text("reread " * 9)
-    (inbox / "later/second.txt").write_text("fool fool")
+    (inbox / "later/second 12:30 [*].txt").write_text("fool fool")
     cli.main(command)
     assert report.read_text() == "1: fool, 3\n"

@@ -7,7 +7,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from wordmill import Tokenizer
+from wordmill.analysis.rule_effects import pattern_hits
 from wordmill.functions.patterns import PUNCTUATION, WHITESPACE, blanked_characters
+from wordmill.sources.rules import RULE_LINES_SCHEMA
 
 STOP_WORDS = ("the", "and", "it", "is")
 MARKS = (*(f"\\{mark}" for mark in PUNCTUATION), "[0-9]+")
@@ -88,6 +90,17 @@ def test_hundreds_of_patterns_and_thousands_of_stop_words(corpus):
     assert words_of(corpus, Tokenizer(patterns, stop_words), [text]) == [["w5000"]]
 
 
+def test_a_long_chain_of_patterns_keeps_its_order(spark, corpus):
+    # Each rule matches only once the rule before it has fired.
+    patterns = tuple(f" {number}," for number in range(90))
+    text = "start " + "".join(f"{number}," for number in range(90)) + "end"
+    assert words_of(corpus, Tokenizer(patterns), [text, None]) == [["start", "end"], []]
+
+    rules = [("pattern", 1, "chain", number, rule) for number, rule in enumerate(patterns)]
+    hits = pattern_hits(corpus({"file": [text]}), spark.createDataFrame(rules, RULE_LINES_SCHEMA))
+    assert [row.n_matches for row in hits.collect()] == [1] * 90
+
+
 PIECES = ["a", "b", "ab", "A", " ", "  ", "\t", "-", "_", "1", "２", "’", "é", "𐐪", "(", ".", "\\"]
 PATTERNS = ["-", r"\.", "[_(]", r"\d+", "[0-9][0-9]*", r"[\\-]", "ab", "^a", "a b", "  ", "[^a]b"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import count_matches, fold_case, scrub_patterns
+from wordmill.functions.text import MAX_NESTED_RULES, count_matches, fold_case, scrub_patterns
 from wordmill.operators.counts import count_files, count_listed_words, count_words, word_totals
 from wordmill.operators.joins import overall
 from wordmill.operators.ranking import REPORT_LENGTH, top_terms_by
@@ -34,10 +34,12 @@ def pattern_hits(lines: DataFrame, rule_lines: DataFrame) -> DataFrame:
     text = F.col("text")
     state = lines.select("file_name", fold_case(text).alias("text"))
     counters = [f"matches_{number}" for number in range(len(rules))]
-    for counter, rule in zip(counters, rules):
+    for number, (counter, rule) in enumerate(zip(counters, rules), start=1):
         scrubbed = F.when(F.col(counter) > 0, scrub_patterns(text, [rule.rule])).otherwise(text)
         state = state.withColumn(counter, count_matches(text, rule.rule))
         state = state.withColumn("text", scrubbed)
+        if number % MAX_NESTED_RULES == 0:
+            state = materialize(state)
 
     matches = F.posexplode_outer(F.array(*counters).cast("array<int>")).alias("number", "matches")
     per_file = (

@@ -24,6 +24,8 @@ def _rules(args: argparse.Namespace) -> dict:
     return {
         "pattern_files": args.patterns,
         "stop_word_files": args.stop_words,
+        "strip_marks": args.strip_marks,
+        "language": args.language,
         "case_sensitive": args.case_sensitive,
         "min_length": args.min_length,
     }
@@ -79,6 +81,8 @@ def _add_report_settings(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--patterns", action="append", default=[], metavar="FILE", help="Java regexes to blank")
     add("--stop-words", action="append", default=[], metavar="FILE", help="words to leave out")
+    add("--strip-marks", action="store_true", help="blank ASCII punctuation and digits")
+    add("--language", help="add the built-in stop list of a language, such as english")
     add("--case-sensitive", action="store_true", help="count capitalised forms apart")
     add("--min-length", type=int, default=Tokenizer.min_length, help="the shortest word to count")
     add("--top", type=int, default=ReportOptions.k, help="the length of each report")

@@ -18,6 +18,11 @@ LINE_END = r"\r\n|\r|\n"
 # code points only if the pattern itself holds a character above U+FFFF.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_" + "\U00010400"
 
+_ESCAPES = str.maketrans(
+    {mark: f"\\{mark}" for mark in PUNCTUATION}
+    | {chr(code): f"\\x{code:02x}" for code in range(ord(" "))}
+)
+
 # A rule that matches one ASCII character out of a set, or a run of them, written in a way that
 # Java and Python read alike: `-`, `\.`, `\d+`, `[!?]`, `[0-9][0-9]*`.
 _CHARACTER_RULE = re.compile(
@@ -33,7 +38,7 @@ _CHARACTER_RULE = re.compile(
 
 def literal(text: str) -> str:
     """Escape ``text`` so that it stands for itself, inside or outside a character class."""
-    return "".join(c if c.isalnum() or not c.isascii() else f"\\x{ord(c):02x}" for c in text)
+    return text.translate(_ESCAPES)
 
 
 def any_of(characters: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from wordmill.functions import patterns
 
 BYTE_ORDER_MARK = "\ufeff"
+PUNCTUATION_MARK = patterns.any_of(patterns.PUNCTUATION)
+DIGIT_RUN = patterns.any_of(patterns.DIGITS) + "+"
+
+# Longer chains of rules are applied in groups, as deeply nested plans overflow the JVM's stack.
+MAX_NESTED_RULES = 40
 
 
 def decode_file(content: Column) -> Column:
@@ -30,11 +35,18 @@ def fold_case(text: Column, case_sensitive: bool = False) -> Column:
     return text if case_sensitive else F.lower(text)
 
 
-def scrub_patterns(text: Column, regexes: Iterable[str]) -> Column:
+def scrub_patterns(text: Column, regexes: Sequence[str]) -> Column:
     """Blank the matches of each regex in turn; a rule sees the text as earlier rules left it."""
-    for regex in regexes:
-        text = F.regexp_replace(text, regex, " ")
-    return text
+    if len(regexes) <= MAX_NESTED_RULES:
+        return reduce(lambda line, regex: F.regexp_replace(line, regex, " "), regexes, text)
+
+    starts = list(range(0, len(regexes), MAX_NESTED_RULES))
+
+    def scrub_group(line: Column, current: Column) -> Column:
+        groups = [scrub_patterns(line, regexes[start:][:MAX_NESTED_RULES]) for start in starts]
+        return F.coalesce(*[F.when(current == start, done) for start, done in zip(starts, groups)])
+
+    return F.aggregate(F.lit(starts), text, scrub_group)
 
 
 def count_matches(text: Column, regex: str) -> Column:
@@ -48,12 +60,12 @@ def count_matches(text: Column, regex: str) -> Column:
 
 def strip_punctuation(text: Column) -> Column:
     """Blank each ASCII punctuation mark. Typographic quotes and dashes stay."""
-    return scrub_patterns(text, [patterns.any_of(patterns.PUNCTUATION)])
+    return scrub_patterns(text, [PUNCTUATION_MARK])
 
 
 def strip_digits(text: Column) -> Column:
     """Blank each run of ASCII digits."""
-    return scrub_patterns(text, [patterns.any_of(patterns.DIGITS) + "+"])
+    return scrub_patterns(text, [DIGIT_RUN])
 
 
 def scrub_stop_words(text: Column, entries: Collection[str]) -> Column:

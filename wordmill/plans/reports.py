@@ -19,7 +19,6 @@ from wordmill.sinks.reports import write_report, write_reports_by
 from wordmill.sinks.tables import write_table
 from wordmill.sources.rules import read_tokenizer
 from wordmill.sources.text_files import read_documents, read_reports_by
-from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
 log = logging.getLogger(__name__)
@@ -87,9 +86,12 @@ def corpus_report(
     tokenizer: Tokenizer = Tokenizer(),
     options: ReportOptions = ReportOptions(),
 ) -> Counted:
-    """Write the most frequent words of all ``lines`` to ``<out>/corpus_report.txt``."""
+    """Write the most frequent words of all ``lines`` to ``<out>/corpus_report.txt``.
+
+    The table ``<out>/corpus_ranking`` has the same rows, and the run's total as ``input_words``.
+    """
     counts = count_words(lines, tokenizer)
-    ranking = materialize(_with_total(options.report(counts), counts))
+    ranking = write_table(_with_total(options.report(counts), counts), f"{out}/corpus_ranking")
     write_report(ranking, f"{out}/{CORPUS_REPORT_FILE}", options.compression)
     return finished(ranking.drop("input_words"), ranking, out)
 
@@ -102,7 +104,8 @@ def document_report(
 ) -> Counted:
     """Write each document's most frequent words as the one table ``out``.
 
-    This suits corpora with too many documents for a report file each.
+    This suits corpora with too many documents for a report file each. The stored rows also carry
+    the run's total as ``input_words``.
     """
     counts = count_words(lines, tokenizer, "file_name")
     rankings = write_table(_with_total(options.report(counts, "file_name"), counts), out)

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame
 
 from wordmill.session import busy_tasks
-from wordmill.storage.files import OwnFolder, SharedPath
+from wordmill.storage.files import NO_CHECKSUM_FILES, OwnFolder, SharedPath
 
 
 def write_report(
@@ -21,7 +21,8 @@ def write_report(
     spark = ranking.sparkSession
     lines = ranking.repartition(1).sortWithinPartitions("rank").select("report_line")
     with OwnFolder(spark, posixpath.dirname(path) or ".", "_writing") as staging:
-        lines.write.text(f"{staging}/report", compression=compression, lineSep="\n")
+        writer = lines.write.options(**NO_CHECKSUM_FILES)
+        writer.text(f"{staging}/report", compression=compression, lineSep="\n")
         (part,) = map(posixpath.basename, spark.read.text(f"{staging}/report").inputFiles())
         target = path + part.rpartition(".txt")[2]
         SharedPath(spark, f"{staging}/report/{part}").move_to(target, replace)
@@ -34,5 +35,5 @@ def write_reports_by(
     """Write each top-k list as the one file of the subfolder ``<key>=<value>``."""
     dealt = rankings.repartition(busy_tasks(rankings.sparkSession), key)
     ordered = dealt.sortWithinPartitions(key, "rank")
-    writer = ordered.select(key, "report_line").write.partitionBy(key)
+    writer = ordered.select(key, "report_line").write.options(**NO_CHECKSUM_FILES).partitionBy(key)
     writer.text(folder, compression=compression, lineSep="\n")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import decode_file, split_lines
+from wordmill.functions.text import DIGIT_RUN, PUNCTUATION_MARK, decode_file, split_lines
 from wordmill.storage.files import SharedPath
 from wordmill.tokenizer import Tokenizer
 
@@ -98,7 +100,21 @@ def read_tokenizer(
     spark: SparkSession,
     pattern_files: Sequence[str] = (),
     stop_word_files: Sequence[str] = (),
+    strip_marks: bool = False,
+    language: str | None = None,
     **settings,
 ) -> Tokenizer:
-    """A tokenizer from any number of rule files; ``settings`` are those of :class:`Tokenizer`."""
-    return tokenizer_from_rules(read_rule_lines(spark, pattern_files, stop_word_files), **settings)
+    """A tokenizer from any number of rule files; ``settings`` are those of :class:`Tokenizer`.
+
+    Two presets can be added to the files: ``strip_marks`` blanks ASCII punctuation and digits, and
+    a ``language`` such as ``english`` brings in the stop list that Spark ships for it.
+    """
+    rule_lines = read_rule_lines(spark, pattern_files, stop_word_files)
+    tokenizer = tokenizer_from_rules(rule_lines, **settings)
+    marks = (PUNCTUATION_MARK, DIGIT_RUN) if strip_marks else ()
+    common_words = StopWordsRemover.loadDefaultStopWords(language) if language else ()
+    return replace(
+        tokenizer,
+        patterns=(*tokenizer.patterns, *marks),
+        stop_words=(*tokenizer.stop_words, *common_words),
+    )

@@ -16,11 +16,12 @@ from wordmill.functions.formats import decode_uri, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
 from wordmill.operators.joins import lookup
 from wordmill.session import WHOLE_FILE_BYTES, batched_listing
-from wordmill.storage.files import SharedPath
+from wordmill.storage.files import NO_CHECKSUM_FILES, SharedPath
 from wordmill.storage.scratch import materialize
 
 # A moved file keeps its modification time, and by default a stream ignores files over a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FOLDER_OPTIONS = {"recursiveFileLookup": "true", **NO_CHECKSUM_FILES}
 
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -29,7 +30,7 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     distinct = {_existing(spark, path) for path in listed}
     outermost = [path for path in distinct if distinct.isdisjoint(_ancestors(path))]
     with batched_listing(spark):
-        return _documents(spark.read.text(sorted(outermost), recursiveFileLookup=True))
+        return _documents(spark.read.options(**FOLDER_OPTIONS).text(sorted(outermost)))
 
 
 def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -37,8 +38,8 @@ def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
 
     ``options`` such as ``maxFilesPerTrigger`` set its pace.
     """
-    reader = spark.readStream.options(**ANY_FILE_AGE, **options)
-    return _documents(reader.text(_existing(spark, folder), recursiveFileLookup=True))
+    reader = spark.readStream.options(**FOLDER_OPTIONS, **ANY_FILE_AGE, **options)
+    return _documents(reader.text(_existing(spark, folder)))
 
 
 def _ancestors(path: str) -> list[str]:
@@ -61,7 +62,7 @@ def _documents(raw_lines: DataFrame) -> DataFrame:
 
 def _scan_folder(spark: SparkSession, folder: str, source: str, **options) -> DataFrame:
     """Scan the visible files, adding their metadata and their path relative to ``folder``."""
-    reader = spark.read.format(source).options(recursiveFileLookup=True, **options)
+    reader = spark.read.format(source).options(**FOLDER_OPTIONS, **options)
     with batched_listing(spark):
         files = reader.load(_existing(spark, folder))
     path = decode_uri(F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", ""))

@@ -6,6 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Reader and writer options for files that people handle. On a mounted disk Hadoop would pair each
+# with a checksum file, which doubles their number and fails for a name with a colon.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class SharedPath:
     """A local, HDFS or object-store path, resolved the way Spark's readers resolve it."""
