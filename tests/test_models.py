@@ -149,7 +149,12 @@ def test_every_open_file_gets_an_author_of_its_own_shelf(spark, odd_library, tig
 
 def test_topics_recover_planted_themes(themed):
     counts = stored_document_counts(themed, Tokenizer.standard())
-    result = rows(topics.learn_topics(counts, n_topics=6, top_words=4).described_mixtures())
+    learned = topics.learn_topics(counts, n_topics=6, top_words=4)
+    leading = rows(learned.words)
+    assert [row[:2] for row in leading] == list(product(range(6), range(1, 5)))
+    assert leading == sorted(leading, key=lambda row: (row[0], -row[3]))
+
+    result = rows(learned.described_mixtures())
     mixtures = defaultdict(list)
     for file_name, _, share, top_words in result:
         mixtures[file_name].append((share, top_words))

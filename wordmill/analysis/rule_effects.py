@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import MAX_NESTED_RULES, count_matches, fold_case, scrub_patterns
 from wordmill.operators.counts import count_files, count_listed_words, count_words, word_totals
 from wordmill.operators.joins import overall
-from wordmill.operators.ranking import REPORT_LENGTH, top_terms_by
+from wordmill.operators.ranking import REPORT_LENGTH, top_list_moves, top_terms_by
 from wordmill.sources.rules import ordered_rules
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
@@ -60,6 +60,14 @@ def pattern_hits(lines: DataFrame, rule_lines: DataFrame) -> DataFrame:
     return listed.join(hits, "number", "left").drop("number").fillna(0)
 
 
+def rule_change_impact(
+    lines: DataFrame, current: Tokenizer, proposed: Tokenizer, k: int = REPORT_LENGTH
+) -> DataFrame:
+    """The words that would enter, leave or move in the corpus report under other rules."""
+    before, after = (materialize(count_words(lines, rules)) for rules in (current, proposed))
+    return top_list_moves(before, after, k)
+
+
 def stop_list_usage(lines: DataFrame, stop_lists: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """How many tokens each ``(rule_file, word)`` entry equals; zeros expose useless entries."""
     entries = stop_lists.where(F.col("word") != "").select("rule_file", "word").distinct()

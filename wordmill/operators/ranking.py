@@ -34,6 +34,23 @@ def rank_terms(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
     return top_terms(counts, k).select(rank.alias("rank"), "word", "cnt")
 
 
+def top_list_moves(before: DataFrame, after: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+    """``(word, old_rank, new_rank, old_cnt, new_cnt)`` for the top ``k`` of two stored counts.
+
+    A rank is null outside that list, but the counts are always the full ones.
+    """
+    old_ranks = rank_terms(before, k).selectExpr("word", "rank AS old_rank")
+    new_ranks = rank_terms(after, k).selectExpr("word", "rank AS new_rank")
+    old_counts = before.selectExpr("word", "cnt AS old_cnt", "0 AS new_cnt")
+    new_counts = after.selectExpr("word", "0 AS old_cnt", "cnt AS new_cnt")
+    return (
+        old_counts.union(new_counts)
+        .join(F.broadcast(old_ranks.join(new_ranks, "word", "full")), "word")
+        .groupBy("word", "old_rank", "new_rank")
+        .agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int
 ) -> DataFrame:

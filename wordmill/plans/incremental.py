@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.counts import count_words, merge_counts
 from wordmill.operators.joins import stored_bytes
-from wordmill.operators.ranking import top_per_group
+from wordmill.operators.ranking import top_list_moves, top_per_group
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
 from wordmill.session import CLUSTER_BYTES
 from wordmill.sinks.reports import write_report
@@ -88,25 +88,11 @@ def refresh_corpus_report(
     tokenizer: Tokenizer,
     options: ReportOptions = ReportOptions(),
 ) -> DataFrame:
-    """Apply ``changes``, replace the store's report file, and show how the top list moved.
-
-    Returns ``(word, old_rank, new_rank, old_cnt, new_cnt)`` for the words on either list.
-    """
+    """Apply ``changes``, replace the store's report file, and show how the top list moved."""
     before = corpus_counts(store)
     with store.transaction():
         apply_changes(store, changes, tokenizer)
     after = corpus_counts(store)
     report_file = f"{store.folder}/{CORPUS_REPORT_FILE}"
     write_report(options.report(after), report_file, options.compression, replace=True)
-
-    old_ranks = options.rank(before).select("word", F.col("rank").alias("old_rank"))
-    new_ranks = options.rank(after).select("word", F.col("rank").alias("new_rank"))
-    listed = old_ranks.join(new_ranks, "word", "full")
-    counts = before.selectExpr("word", "cnt AS old_cnt", "0L AS new_cnt").union(
-        after.selectExpr("word", "0L", "cnt")
-    )
-    return (
-        counts.join(F.broadcast(listed), "word")
-        .groupBy("word", "old_rank", "new_rank")
-        .agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
-    )
+    return top_list_moves(before, after, options.k)

@@ -9,6 +9,7 @@ from wordmill.operators.line_order import number_words
 from wordmill.queries import sql
 from wordmill.sinks.tables import write_table
 from wordmill.sources.library import Library
+from wordmill.sources.rules import tokenizer_from_rules
 from wordmill.storage.scratch import scratch_path
 from wordmill.tokenizer import Tokenizer
 
@@ -100,6 +101,20 @@ SELECT rule_file, line_no, regex, coalesce(sum(matches), 0)::BIGINT AS n_matches
 FROM rules LEFT JOIN (FROM passes WHERE matches > 0) USING (step) GROUP BY ALL"""
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How the corpus top 100 would change if the ``markup`` and ``archaic`` rules were added."""
+    library = Library(spark, folder)
+    rule_lines = library.rule_lines(["markup", "marks"], ["standard", "archaic"])
+    proposed = tokenizer_from_rules(rule_lines)
+    return rule_effects.rule_change_impact(library.lines(), library.report_tokenizer(), proposed)
+
+
+RULE_CHANGE_IMPACT_SQL = sql.moves(
+    sql.ruled_words(),
+    sql.ruled_words(pattern_files=("markup", "marks"), stop_files=("standard", "archaic")),
+)
+
+
 def stop_list_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each entry of each stop list removes."""
     library = Library(spark, folder)

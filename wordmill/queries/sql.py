@@ -68,6 +68,17 @@ def both_rankings(occurrences: str) -> str:
     return ranked(counts("scope", "file_name", of=scoped), "scope", "file_name")
 
 
+def moves(before: str, after: str) -> str:
+    """The statement for how the top 100 differs between two tables of occurrences."""
+    return f"""
+SELECT word, CASE WHEN earlier.rank <= 100 THEN earlier.rank END AS old_rank,
+       CASE WHEN later.rank <= 100 THEN later.rank END AS new_rank,
+       coalesce(earlier.cnt, 0) AS old_cnt, coalesce(later.cnt, 0) AS new_cnt
+FROM {ranked(counts(of=before), k=None)} AS earlier
+FULL JOIN {ranked(counts(of=after), k=None)} AS later USING (word)
+WHERE earlier.rank <= 100 OR later.rank <= 100"""
+
+
 def ordered_patterns(files: list[str]) -> str:
     """The distinct regexes of the rule ``files``, numbered by ``step`` in the order they apply."""
     return f"""(

@@ -8,6 +8,7 @@ from wordmill.plans import incremental, stages
 from wordmill.plans.reports import ReportOptions
 from wordmill.queries import sql
 from wordmill.sources.library import Library
+from wordmill.sources.stored_counts import audit_count_lines
 from wordmill.storage.scratch import scratch_path
 from wordmill.storage.store import Store
 
@@ -18,6 +19,25 @@ _VALID_COUNT_LINES = r"""(
     WHERE regexp_full_match(raw_line, '[^\t]+\t[0-9]{1,10}') AND cnt > 0)"""
 
 
+def audit_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stored count file, how many lines are valid and why the others are not."""
+    return audit_count_lines(Library(spark, folder).table("count_lines"))
+
+
+AUDIT_COUNT_FILES_SQL = """
+WITH lines AS (
+    SELECT run_id, line_no, string_split(raw_line, chr(9)) AS fields, count(*) - 1 AS copies
+    FROM count_lines GROUP BY ALL)
+SELECT run_id,
+       CASE WHEN fields IS NULL OR fields = [''] THEN 'empty'
+            WHEN len(fields) <> 2 THEN 'not two fields'
+            WHEN fields[1] = '' THEN 'no word'
+            WHEN regexp_full_match(fields[2], '[0-9]{1,10}') AND try_cast(fields[2] AS BIGINT) > 0
+            THEN 'valid' ELSE 'bad count' END AS verdict,
+       count(*) AS n_lines, sum(copies)::BIGINT AS n_copies, min(line_no) AS first_line_no
+FROM lines GROUP BY ALL"""
+
+
 def rank_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The top 100 of all valid lines of the stored count files, in the compact style."""
     count_lines, out = Library(spark, folder).table("count_lines"), scratch_path(spark, "report")
@@ -78,10 +98,4 @@ def refresh_corpus_report(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.refresh_corpus_report(store, library.table("file_changes"), tokenizer)
 
 
-REFRESH_CORPUS_REPORT_SQL = f"""
-SELECT word, CASE WHEN earlier.rank <= 100 THEN earlier.rank END AS old_rank,
-       CASE WHEN later.rank <= 100 THEN later.rank END AS new_rank,
-       coalesce(earlier.cnt, 0) AS old_cnt, coalesce(later.cnt, 0) AS new_cnt
-FROM {sql.ranked(sql.counts(), k=None)} AS earlier
-FULL JOIN {sql.ranked(sql.counts(of=sql.words(sql.CHANGED_CORPUS)), k=None)} AS later USING (word)
-WHERE earlier.rank <= 100 OR later.rank <= 100"""
+REFRESH_CORPUS_REPORT_SQL = sql.moves(sql.words(), sql.words(sql.CHANGED_CORPUS))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -40,6 +39,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tokenising is slow per byte, so opening a file is worth far fewer bytes than Spark assumes.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Running counts and seen event ids outgrow the heap, so stream state is kept on disk.
@@ -65,18 +66,16 @@ def busy_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Let the readers and streams started in the block list many paths in each task.
+def smallest_split_bytes(spark: SparkSession) -> int:
+    """The size below which Spark does not split a file among tasks."""
+    return spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+
+
+def prefer_batched_listing(spark: SparkSession) -> None:
+    """Let each listing task take many paths, unless the session already says how many to start.
 
     By default Spark starts a task for every path, which for small files outweighs reading them.
     """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, busy_tasks(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, busy_tasks(spark))

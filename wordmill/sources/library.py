@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.counts import count_words, stored_document_counts
 from wordmill.operators.joins import spread
+from wordmill.session import smallest_split_bytes
 from wordmill.sources.rules import PATTERN, STOP_WORD, ordered_rules, tokenizer_from_rules
 from wordmill.sources.text_files import ANY_FILE_AGE
 from wordmill.tokenizer import Tokenizer
@@ -32,8 +33,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, source string",
 }
 
-# Spark makes no file split below the first size, and cannot split a row group of the second.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# The usual size of a Parquet row group, which one task has to read whole.
 ROW_GROUP_BYTES = 128 << 20
 
 
@@ -57,7 +57,7 @@ class Library:
     def lines(self) -> DataFrame:
         """The corpus, laid out for tokenising on all cores."""
         stretch = ["file_name", F.shiftright("line_no", 10)]
-        return spread(self.table("corpus_lines"), stretch, SMALLEST_SPLIT_BYTES)
+        return spread(self.table("corpus_lines"), stretch, smallest_split_bytes(self.spark))
 
     def documents(self) -> DataFrame:
         """Whole texts held in one column, laid out for tokenising on all cores."""

@@ -35,6 +35,26 @@ def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(*_word_and_count("value"))
 
 
+def _verdict(raw_line: Column) -> Column:
+    return (
+        F.when(raw_line.rlike(COUNT_LINE), "valid")
+        .when(raw_line.isNull() | (raw_line == ""), "empty")
+        .when(F.regexp_count(raw_line, F.lit("\t")) != 1, "not two fields")
+        .when(raw_line.startswith("\t"), "no word")
+        .otherwise("bad count")
+    )
+
+
+def audit_count_lines(count_lines: DataFrame) -> DataFrame:
+    """``(run_id, verdict, n_lines, n_copies, first_line_no)``, to find the runs that went wrong."""
+    verdicts = count_lines.groupBy("run_id", _verdict(F.col("raw_line")).alias("verdict"))
+    return verdicts.agg(
+        F.count_distinct("line_no").alias("n_lines"),
+        (F.count("*") - F.count_distinct("line_no")).alias("n_copies"),
+        F.min("line_no").alias("first_line_no"),
+    )
+
+
 def check_count_lines(count_lines: DataFrame) -> Checked:
     """Parse ``(run_id, line_no, raw_line)`` to ``(run_id, word, cnt)``; copied lines count once.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.formats import decode_uri, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
 from wordmill.operators.joins import lookup
-from wordmill.session import WHOLE_FILE_BYTES, batched_listing
+from wordmill.session import WHOLE_FILE_BYTES, prefer_batched_listing
 from wordmill.storage.files import NO_CHECKSUM_FILES, SharedPath
 from wordmill.storage.scratch import materialize
 
@@ -29,8 +29,8 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     listed = [paths] if isinstance(paths, str) else paths
     distinct = {_existing(spark, path) for path in listed}
     outermost = [path for path in distinct if distinct.isdisjoint(_ancestors(path))]
-    with batched_listing(spark):
-        return _documents(spark.read.options(**FOLDER_OPTIONS).text(sorted(outermost)))
+    prefer_batched_listing(spark)
+    return _documents(spark.read.options(**FOLDER_OPTIONS).text(sorted(outermost)))
 
 
 def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -63,8 +63,8 @@ def _documents(raw_lines: DataFrame) -> DataFrame:
 def _scan_folder(spark: SparkSession, folder: str, source: str, **options) -> DataFrame:
     """Scan the visible files, adding their metadata and their path relative to ``folder``."""
     reader = spark.read.format(source).options(**FOLDER_OPTIONS, **options)
-    with batched_listing(spark):
-        files = reader.load(_existing(spark, folder))
+    prefer_batched_listing(spark)
+    files = reader.load(_existing(spark, folder))
     path = decode_uri(F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", ""))
     prefix = SharedPath(spark, folder).absolute().rstrip("/") + "/"
     return files.where(~is_hidden(F.col("_metadata.file_name"))).select(
