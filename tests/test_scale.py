@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.conftest import settings
-from wordmill import Library, ReportOptions
+from wordmill import Library, ReportOptions, Tokenizer
 from wordmill.analysis import search
 from wordmill.operators import joins, ranking, similarity
 from wordmill.operators.counts import count_words
 from wordmill.operators.line_order import number_words
-from wordmill.queries import vocabulary
+from wordmill.plans.incremental import open_counts
+from wordmill.queries import models, vocabulary
+from wordmill.session import CLUSTER_BYTES
 from wordmill.storage.scratch import materialize
 
 UNCOALESCED = {
@@ -97,6 +99,19 @@ def test_document_lists_are_cut_before_they_are_shuffled(spark, sample_library,
     assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_model_with_one_group_still_joins_by_key(spark, odd_library, plan_of):
+    plan = plan_of(models.genre_classifier(spark, odd_library))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_a_few_changed_files_are_pushed_into_the_scan(spark, corpus, tmp_path, plan_of):
+    lines = corpus({"one": ["king"], "two": ["queen"]})
+    with settings(spark, {CLUSTER_BYTES.key: "0"}):
+        store = open_counts(lines, str(tmp_path), Tokenizer())
+        old = store.rows_for("document_counts", lines.where("text = 'king'").select("file_name"))
+    assert "EqualTo(file_name,one)" in plan_of(old) and rows(old) == [("one", "king", 1)]
+
+
 def test_dictionary_files_are_in_rank_order(spark, odd_library):
     with settings(spark, UNCOALESCED):
         files = sorted(vocabulary.frequency_dictionary(spark, odd_library).inputFiles())

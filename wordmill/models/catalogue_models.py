@@ -20,13 +20,26 @@ def is_held_out(file_name: Column) -> Column:
     return F.md5(file_name) < "4"
 
 
-def _labelled_files(document_counts: DataFrame, catalogue: DataFrame, target: str) -> DataFrame:
-    """The files with words, their vector's ``norm``, and the ``label`` that training may see."""
+def _labelled_files(
+    document_counts: DataFrame, catalogue: DataFrame, target: str, within: str | None = None
+) -> DataFrame:
+    """The files with words, their vector's ``norm``, and the ``label`` that training may see.
+
+    Labels compete inside a ``group``: the catalogue column ``within``, or else the whole corpus.
+    """
     norm = F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm")
     files = document_counts.groupBy("file_name").agg(norm).join(catalogue, "file_name", "left")
     held_out = is_held_out(F.col("file_name"))
-    label = F.when(~held_out, F.col(target))
-    return materialize(files.withColumns({"held_out": held_out, "label": label}))
+    return materialize(
+        files.select(
+            "file_name",
+            "norm",
+            target,
+            held_out.alias("held_out"),
+            F.when(~held_out, F.col(target)).alias("label"),
+            (F.col(within) if within else F.lit("")).alias("group"),
+        )
+    )
 
 
 def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
@@ -58,8 +71,7 @@ def _predictions(files: DataFrame, matches: DataFrame) -> DataFrame:
 
 def classify_genres(document_counts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Propose for each file the genre whose word profile has the highest cosine with its own."""
-    files = _labelled_files(document_counts, catalogue.select("file_name", "genre"), "genre")
-    files = files.withColumn("group", F.lit(0))
+    files = _labelled_files(document_counts, catalogue, "genre")
     vectors = _file_vectors(document_counts, files)
     cosines = inner_products(vectors, unit_vectors(_profiles(vectors), "item"))
     matches = top_per_group(cosines, ["item"], best_score_first("cosine", "match"), k=1)
@@ -73,8 +85,7 @@ def attribute_authors(token_counts: DataFrame, catalogue: DataFrame) -> DataFram
 
     Pass the counts of all tokens: habits show best in the function words that reports discard.
     """
-    shelves = catalogue.select("file_name", F.col("shelf").alias("group"), "author")
-    files = _labelled_files(token_counts, shelves, "author").dropna(subset="group")
+    files = _labelled_files(token_counts, catalogue, "author", "shelf").dropna(subset="group")
     vectors = _file_vectors(token_counts, files)
     is_open = F.col("label").isNull()
     matches = most_similar(vectors.where(is_open).drop("label"), 1, _profiles(vectors))
@@ -93,8 +104,7 @@ def estimate_years(
     Averaging then pulls all files towards the middle, which a line undoes. That line is fitted on
     leave-one-out scores, as a training file's rare words would otherwise give its year away.
     """
-    years = catalogue.select("file_name", "year_written")
-    files = _labelled_files(document_counts, years, "year_written")
+    files = _labelled_files(document_counts, catalogue, "year_written")
     offset = F.col("label") - overall(files, F.avg("label"))
     uses = lookup(document_counts, files.select("file_name", offset.alias("offset")), "file_name")
     words = materialize(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.storage.files import OwnFolder, unique_name
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,12 +30,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, shared_root(spark), "wordmill")
+    root = shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, root, "wordmill")
         folder.remove_at_exit()
-        _application_folders[application] = folder.qualified()
-    return _application_folders[application]
+        _application_folders[key] = folder.qualified()
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

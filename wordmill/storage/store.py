@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,28 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*key)
 
 
+@dataclass
+class _Part:
+    """One write: the folder of its rows, and that of the keys it replaces in earlier parts."""
+
+    rows: str
+    keys: str | None = None
+
+
+@dataclass
+class _Table:
+    """What a commit records about a table."""
+
+    schema_json: dict
+    parts: list[_Part] = field(default_factory=list)
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.schema_json)
+
+
 class Store:
     """The tables under ``folder`` as of the latest commit. There is one writer at a time."""
 
@@ -47,7 +70,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. The DataFrame is not affected by later updates."""
-        return self._combine(name, self._tables[name]["parts"])
+        return self._combine(self._tables[name])
 
     def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of the stored table ``keys`` in all its columns.
@@ -55,7 +78,7 @@ class Store:
         A few keys are pushed into the scan of a large table, which then skips most row groups.
         """
         rows, keys, leading = self.read(name), keys.distinct(), keys.columns[0]
-        if sum(self._part_bytes(name)) > CLUSTER_BYTES.of(self.spark):
+        if sum(self._part_bytes(self._tables[name])) > CLUSTER_BYTES.of(self.spark):
             values = keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)
             if len(values) <= MAX_PUSHED_KEYS:
                 rows = rows.where(F.col(leading).isin([value for (value,) in values]))
@@ -63,8 +86,9 @@ class Store:
 
     def folders_in_use(self) -> set[str]:
         """The data folders of this version. Others may be cleared away once nobody reads them."""
-        parts = [part for table in self._tables.values() for part in table["parts"]]
-        return {f"{self.folder}/{path}" for part in parts for path in part.values()}
+        parts = [part for table in self._tables.values() for part in table.parts]
+        paths = {part.rows for part in parts} | {part.keys for part in parts if part.keys}
+        return {f"{self.folder}/{path}" for path in paths}
 
     @contextmanager
     def transaction(self, **notes) -> Iterator[None]:
@@ -72,8 +96,9 @@ class Store:
         try:
             with scratch_scope(self.spark):
                 yield
+            tables = {name: asdict(table) for name, table in self._tables.items()}
             draft = SharedPath(self.spark, f"{self.folder}/commits/{unique_name('_draft')}")
-            draft.write_text(json.dumps({"tables": self._tables, "notes": self.notes | notes}))
+            draft.write_text(json.dumps({"tables": tables, "notes": self.notes | notes}))
             draft.move_to(self._commit_file(self.version + 1))
         except BaseException:
             self._load(self.version)
@@ -89,7 +114,7 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
         path, stored = self._write(name, rows)
-        self._add_part(name, stored, {"rows": path})
+        self._add_part(name, stored.schema, _Part(path))
         return stored
 
     def upsert(
@@ -97,15 +122,14 @@ class Store:
     ) -> DataFrame:
         """Put ``rows`` in place of all stored rows that have the same non-null ``key``."""
         path, stored = self._write(name, rows, partition_by)
-        layout = {"key": list(key), "partition_by": list(partition_by)}
-        self._add_part(name, stored, {"rows": path, "keys": path}, **layout)
+        self._add_part(name, stored.schema, _Part(path, keys=path), key, partition_by)
         return stored
 
     def replace(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Remove the stored rows that match ``keys``, and add ``rows``, which may be fewer."""
         path, stored = self._write(name, rows)
         keys_path, _ = self._write(name, keys.distinct())
-        self._add_part(name, stored, {"rows": path, "keys": keys_path}, key=keys.columns)
+        self._add_part(name, stored.schema, _Part(path, keys_path), keys.columns)
         return stored
 
     def add_up(self, name: str, increments: DataFrame, key: Sequence[str]) -> None:
@@ -125,61 +149,65 @@ class Store:
         write_table(rows, f"{self.folder}/{path}", partition_by)
         return path, self._scan(path, rows.schema)
 
-    def _part_bytes(self, name: str) -> list[int]:
-        parts = self._tables[name]["parts"]
-        return [SharedPath(self.spark, f"{self.folder}/{part['rows']}").size() for part in parts]
-
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{path}").select(*schema.names)
 
-    def _add_part(self, name: str, rows: DataFrame, part: dict, **layout) -> None:
-        new_table = {"schema": rows.schema.jsonValue(), "key": [], "partition_by": [], "parts": []}
-        table = self._tables.setdefault(name, new_table)
-        table.update(layout, parts=[*table["parts"], part])
-        if len(table["parts"]) > MAX_PARTS:
+    def _part_bytes(self, table: _Table) -> list[int]:
+        return [SharedPath(self.spark, f"{self.folder}/{part.rows}").size() for part in table.parts]
+
+    def _add_part(
+        self,
+        name: str,
+        schema: StructType,
+        part: _Part,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        table = self._tables.setdefault(name, _Table(schema.jsonValue(), partition_by=partition_by))
+        if key and table.key and set(key) != set(table.key):
+            raise ValueError(f"{name} is keyed by {', '.join(table.key)}")
+        table.key = table.key or key
+        table.parts.append(part)
+        if len(table.parts) > MAX_PARTS:
             self._compact(name)
 
-    def _replaced_keys(self, name: str, parts: list[dict]) -> DataFrame | None:
-        """Each key that ``parts`` replace, with the number, from 1, of the last one that does."""
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        key_schema = StructType([schema[column] for column in table["key"]])
+    def _replaced_keys(self, table: _Table, start: int) -> DataFrame | None:
+        """Each key that the parts from ``start`` on replace, with the last part that does."""
+        key_schema = StructType([table.schema[column] for column in table.key])
         keys = [
-            self._scan(part["keys"], key_schema).withColumn("_latest", F.lit(number))
-            for number, part in enumerate(parts, start=1)
-            if "keys" in part
+            self._scan(part.keys, key_schema).withColumn("_part", F.lit(number))
+            for number, part in enumerate(table.parts[start:], start)
+            if part.keys
         ]
         if not keys:
             return None
-        latest = F.max("_latest").alias("_latest")
-        return reduce(DataFrame.union, keys).groupBy(*table["key"]).agg(latest)
+        latest = F.max("_part").alias("_replaced_by")
+        return reduce(DataFrame.union, keys).groupBy(*table.key).agg(latest)
 
-    def _combine(self, name: str, parts: list[dict]) -> DataFrame:
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        *older, newest = [self._scan(part["rows"], schema) for part in parts]
-        replaced = self._replaced_keys(name, parts[1:])
+    def _combine(self, table: _Table, start: int = 0) -> DataFrame:
+        """The rows of the parts from ``start`` on that no later part replaces."""
+        *older, newest = [self._scan(part.rows, table.schema) for part in table.parts[start:]]
+        replaced = self._replaced_keys(table, start + 1)
         if replaced is None:
             return reduce(DataFrame.union, older, newest)
-        numbered = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(older)]
-        checked = lookup(reduce(DataFrame.union, numbered), replaced, table["key"], "left")
-        current = checked.where(F.col("_part") >= F.coalesce("_latest", F.lit(0)))
-        return current.select(*schema.names).union(newest)
+        numbered = [rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(older, start)]
+        checked = lookup(reduce(DataFrame.union, numbered), replaced, table.key, "left")
+        current = checked.where("_replaced_by IS NULL OR _replaced_by <= _part")
+        return current.select(*newest.columns).union(newest)
 
     def _compact(self, name: str) -> None:
         """Combine the recent parts, sparing old ones that are larger than all that follows."""
         table = self._tables[name]
-        parts, sizes = table["parts"], self._part_bytes(name)
-        start = 0
-        while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+        sizes, start = self._part_bytes(table), 0
+        while start < len(sizes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        rows = self._combine(name, parts[start:])
-        rows = clustered(rows, table["key"]) if table["key"] else rows.hint("rebalance")
-        combined = {"rows": self._write(name, rows, table["partition_by"])[0]}
-        replaced = self._replaced_keys(name, parts[start:])
+        rows = self._combine(table, start)
+        rows = clustered(rows, table.key) if table.key else rows.hint("rebalance")
+        combined = _Part(self._write(name, rows, table.partition_by)[0])
+        replaced = self._replaced_keys(table, start)
         if start > 0 and replaced is not None:
-            combined["keys"] = self._write(name, replaced.drop("_latest"))[0]
-        table["parts"] = [*parts[:start], combined]
+            combined.keys, _ = self._write(name, replaced.select(*table.key))
+        table.parts[start:] = [combined]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
@@ -198,4 +226,8 @@ class Store:
         commit = {"tables": {}, "notes": {}}
         if version:
             commit = json.loads(SharedPath(self.spark, self._commit_file(version)).read_text())
-        self.version, self._tables, self.notes = version, commit["tables"], commit["notes"]
+        self.version, self.notes = version, commit["notes"]
+        self._tables = {
+            name: _Table(**table | {"parts": [_Part(**part) for part in table["parts"]]})
+            for name, table in commit["tables"].items()
+        }

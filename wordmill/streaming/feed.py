@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordmill.analysis.search import watched_words
 from wordmill.functions.periods import is_later_by, slot_start, utc_day
 from wordmill.operators.counts import count_words
-from wordmill.operators.joins import lookup
+from wordmill.operators.joins import fits_broadcast, lookup
 from wordmill.operators.ranking import REPORT_LENGTH, top_terms_by
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
@@ -160,12 +160,17 @@ def keep_watch_list_windows(
     length: str = "6 hours",
     slide: str = "1 hour",
 ) -> StreamJob:
-    """Maintain ``windows``: each list's hits, lines with a hit and ``terms`` hit in a window."""
+    """Maintain ``windows``: each list's hits, lines with a hit and ``terms`` hit in a window.
+
+    Repeats are removed among the hits, so lines without any are neither shuffled nor remembered.
+    """
     watched = watched_words(watch_terms)
+    lines = tokenizer.word_arrays(feed.dropna(subset="written_at"), "event_id", "written_at")
+    words = lines.select("event_id", "written_at", F.posexplode_outer("words").alias("at", "word"))
+    found = words.join(F.broadcast(watched) if fits_broadcast(watched) else watched, "word")
     key = ["list_id", "window_start", "window_end"]
 
-    def add_hits(store: Store, events: DataFrame) -> None:
-        hits = lookup(tokenizer.words(events, "event_id", "written_at"), watched, "word")
+    def add_hits(store: Store, hits: DataFrame) -> None:
         windows = hits.groupBy("list_id", F.window("written_at", length, slide)).agg(
             F.count("*").alias("n_hits"),
             F.count_distinct("event_id").alias("n_lines"),
@@ -183,7 +188,7 @@ def keep_watch_list_windows(
             )
         store.upsert("windows", totals, key)
 
-    return job.maintain(_once(feed.select("event_id", "written_at", "text").dropna()), add_hits)
+    return job.maintain(found.dropDuplicates(["event_id", "at", "list_id"]), add_hits)
 
 
 def watch_list_windows(store: Store) -> DataFrame:
@@ -199,15 +204,16 @@ def keep_writing_sessions(
     Lines in one slot of length ``gap`` always share a sitting. They are summed up first, so even
     the busiest work has only one row per slot when its sittings are put in order.
     """
-    events = _once(feed.dropna(subset=["file_name", "written_at"]))
+    event = ["event_id", "file_name", "written_at"]
+    lines = tokenizer.word_arrays(feed.dropna(subset=event), *event)
     slots = (
-        tokenizer.word_arrays(events, "file_name", "written_at")
+        _once(lines.select(*event, F.size("words").alias("n_words")))
         .groupBy("file_name", slot_start(F.col("written_at"), gap).alias("slot"))
         .agg(
             F.min("written_at").alias("started_at"),
             F.max("written_at").alias("ended_at"),
             F.count("*").alias("n_lines"),
-            F.sum(F.size("words")).alias("n_words"),
+            F.sum("n_words").alias("n_words"),
         )
     )
 

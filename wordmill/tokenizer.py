@@ -98,27 +98,28 @@ class Tokenizer:
         self, lines: DataFrame, keep: tuple[str, ...]
     ) -> tuple[DataFrame, Column, tuple[str, ...]]:
         """The lines after the regex rules, their pieces, and the pieces still to be dropped."""
+        text, stop_tokens = F.col("text"), self.stop_words
         at_boundaries = self.stop_mode == "boundary" and bool(self.stop_words)
-        has_phrases = at_boundaries and bool(set(self.separators) & set("".join(self.stop_words)))
-        regexes, blanked = (self.patterns, "") if has_phrases else self._split_off_character_rules()
-        separators = self.separators + blanked
-
-        text = F.col("text")
-        cleaned = scrub_patterns(fold_case(text, self.case_sensitive), regexes)
-        stop_tokens = self.stop_words
-        if has_phrases or (at_boundaries and any(map(is_plain_word, self.separators))):
-            text, stop_tokens = self._blank(text, blanked), ()
-        elif at_boundaries:
-            # Where every piece is a plain word, a set lookup does what the boundary regex would.
-            is_plain = text.rlike(only_plain_words(separators))
-            text = F.when(is_plain, text).otherwise(self._blank(text, blanked))
-            stop_tokens = tuple(filter(is_plain_word, self.stop_words))
-        pieces = split_tokens(text, separators, self.min_length)
+        if at_boundaries and self._stop_words_need_whole_lines():
+            regexes, blanked = self.patterns, ""
+            text, stop_tokens = scrub_stop_words(text, self.stop_words), ()
+        else:
+            regexes, blanked = self._split_off_character_rules()
+            if at_boundaries:
+                # Where every piece is a plain word, a set lookup does what the regex would.
+                is_plain = text.rlike(only_plain_words(self.separators + blanked))
+                unmarked = scrub_patterns(text, [any_of(blanked)] if blanked else [])
+                text = F.when(is_plain, text).otherwise(scrub_stop_words(unmarked, self.stop_words))
+                stop_tokens = tuple(filter(is_plain_word, self.stop_words))
+
+        cleaned = scrub_patterns(fold_case(F.col("text"), self.case_sensitive), regexes)
+        pieces = split_tokens(text, self.separators + blanked, self.min_length)
         return lines.select(*keep, cleaned.alias("text")), pieces, stop_tokens
 
-    def _blank(self, text: Column, characters: str) -> Column:
-        text = scrub_patterns(text, [any_of(characters)] if characters else [])
-        return scrub_stop_words(text, self.stop_words)
+    def _stop_words_need_whole_lines(self) -> bool:
+        """Whether an entry spans several pieces, or a separator such as a digit is no boundary."""
+        in_entries = set("".join(self.stop_words))
+        return any(mark in in_entries or is_plain_word(mark) for mark in self.separators)
 
     def _split_off_character_rules(self) -> tuple[tuple[str, ...], str]:
         """Turn the final rules that only blank certain characters into separators.
