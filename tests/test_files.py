@@ -10,6 +10,7 @@ from tests.conftest import settings
 from wordmill import read_documents, read_tokenizer
 from wordmill.plans.ingest import ingest_folder, ingest_rules, ingested_lines
 from wordmill.sources import rules
+from wordmill.sources.text_files import read_numbered_lines
 
 FILES = {
     "one/ends.txt": (b"red red\r\nblue\rgreen\n\nlast", ["red red", "blue", "green", "", "last"]),
@@ -72,6 +73,13 @@ def test_ingest_adds_only_new_files_and_retries_unreadable_ones(spark, inbox, tm
     assert store.read("unreadable").isEmpty()
 
 
+def test_a_file_that_cannot_be_opened_gives_no_lines(spark, inbox):
+    lines = read_numbered_lines(spark, str(inbox))
+    (inbox / "two/ends.txt").unlink()
+    paths = {row.file_path for row in lines.dropna().collect()}
+    assert paths == {path for path, *_ in LINES} - {"two/ends.txt"}
+
+
 def test_a_large_file_is_numbered_across_its_splits(spark, inbox, tmp_path, tight_limits):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 600)]
     write(inbox, "one/large.txt", "".join(f"{text}\r\n" for text in texts).encode())

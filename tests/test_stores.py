@@ -128,6 +128,8 @@ def test_changes_touch_only_their_files_and_can_be_repeated(spark, corpus, tmp_p
     assert first_files <= set(counts.inputFiles())
     assert rows(store.read("rejected_changes").select("change_id")) == [(2,)]
     assert (tmp_path / "corpus_report.txt").read_text() == "1: castle, 2\n2: fool, 1\n3: king, 1\n"
+    with pytest.raises(ValueError, match="other rules"):
+        incremental.update_document_counts(store, changes, Tokenizer(case_sensitive=True))
 
 
 def test_scratch_tables_of_a_scope_go_when_it_ends(spark, table):

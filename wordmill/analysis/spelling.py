@@ -10,8 +10,9 @@ from wordmill.operators.ranking import frequency_order, rank_all
 from wordmill.session import busy_tasks
 from wordmill.storage.scratch import materialize
 
-# Longer patterns are shuffled as SHA-256 digests, so a run-on word costs linear space.
-LONGEST_PLAIN_PATTERN = 64
+# Only this many letters of a pattern are spelled out. In a run-on word, a SHA-256 digest stands for
+# the rest, so that its thousands of patterns need not each repeat the whole word.
+SEGMENT_LETTERS = 64
 
 
 def spelling_variant_groups(
@@ -51,18 +52,30 @@ def _best_neighbours(words: DataFrame) -> DataFrame:
     Two words are neighbours exactly if they share a pattern. Only a pattern's best word matters, so
     no pairs are formed, and at most one word per letter of the alphabet shares a pattern.
     """
-    gaps = words.repartition(busy_tasks(words.sparkSession), "id").withColumn(
-        "gap", F.explode(F.sequence(F.lit(0), 2 * F.length("word")))
-    )
-    kept, skipped = F.shiftright("gap", 1), F.col("gap") % 2
-    pattern = F.concat(F.left("word", kept), F.lit(" "), F.substr("word", kept + skipped + 1))
-    is_short = F.length(pattern) <= LONGEST_PLAIN_PATTERN
-    key = F.when(is_short, pattern).otherwise(F.sha2(pattern, 256))
-    keyed = gaps.select("id", key.alias("key"))
-    best = keyed.withColumn("up", F.min("id").over(Window.partitionBy("key")))
+    patterns = _patterns(words.repartition(busy_tasks(words.sparkSession), "id"))
+    best = patterns.withColumn("up", F.min("id").over(Window.partitionBy("pattern", "rest")))
     return best.where(F.col("up") < F.col("id")).groupBy("id").agg(F.min("up").alias("up"))
 
 
+def _patterns(words: DataFrame) -> DataFrame:
+    """``(id, pattern, rest)``: the segment that holds the space, and a digest of the others."""
+    inserted, start, gap = F.col("inserted"), F.col("start"), F.col("gap")
+    length = F.length("word") + inserted
+    segments = words.withColumn("inserted", F.explode(F.lit([0, 1]))).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(SEGMENT_LETTERS)))
+    )
+    width = SEGMENT_LETTERS - inserted
+    rest = F.concat_ws(" ", F.left("word", start), F.substr("word", start + width + 1))
+    gaps = segments.select(
+        "id",
+        "inserted",
+        F.substr("word", start + 1, width).alias("letters"),
+        F.when(length > SEGMENT_LETTERS, F.sha2(rest, 256)).alias("rest"),
+    ).withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("letters") + inserted - 1)))
+    pattern = F.concat_ws(" ", F.left("letters", gap), F.substr("letters", gap + 2 - inserted))
+    return gaps.select("id", pattern.alias("pattern"), "rest")
+
+
 def _follow_to_heads(parents: DataFrame) -> DataFrame:
     """Move every ``up`` pointer to the end of its chain, doubling the stride in each pass."""
     variants = parents.withColumn("n_steps", F.lit(1))

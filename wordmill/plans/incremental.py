@@ -29,6 +29,7 @@ def open_counts(
 ) -> Store:
     """Open the count store in ``folder``, filling it from ``lines`` if it is new."""
     store = Store(lines.sparkSession, folder)
+    store.require_settings(tokenizer)
     if "document_counts" not in store:
         counts = count_words(lines, tokenizer, "file_name")
         if stored_bytes(lines) > CLUSTER_BYTES.of(store.spark):
@@ -51,6 +52,7 @@ def apply_changes(store: Store, changes: DataFrame, tokenizer: Tokenizer) -> Non
     A file takes its change with the greatest ``(changed_at, change_id)``, also across calls, so
     repeated and late changes are harmless and a late put never revives a deleted file.
     """
+    store.require_settings(tokenizer)
     accepted, rejected = check(changes, F.col("change_kind").isin(PUT, DELETE))
     store.upsert("rejected_changes", rejected.distinct(), ["change_id"])
     fresh = materialize(_newer_than_stored(store, accepted))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame
@@ -36,15 +35,13 @@ def run_stages(
     }
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
-    settings = hashlib.sha256(repr((tokenizer, options)).encode()).hexdigest()
-    if store.notes.get("settings", settings) != settings:
-        raise ValueError(f"{out} was started with other rules or options")
+    store.require_settings((tokenizer, options))
 
     for name, compute in stages.items():
         if name in store:
             log.info("reusing the finished stage %s", name)
         else:
-            with store.transaction(settings=settings):
+            with store.transaction():
                 store.overwrite(name, compute())
         if name == stop_after:
             break

@@ -12,7 +12,7 @@ from wordmill.operators.counts import count_words, stored_document_counts
 from wordmill.operators.joins import spread
 from wordmill.session import smallest_split_bytes
 from wordmill.sources.rules import PATTERN, STOP_WORD, ordered_rules, tokenizer_from_rules
-from wordmill.sources.text_files import ANY_FILE_AGE
+from wordmill.sources.streams import file_stream
 from wordmill.tokenizer import Tokenizer
 
 SCHEMAS = {
@@ -48,10 +48,10 @@ class Library:
         """A table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, **options) -> DataFrame:
-        """A table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` pace it."""
+    def stream(self, name: str, **pace) -> DataFrame:
+        """A table as a stream of its files, under its declared schema."""
+        reader = file_stream(self.spark, **pace).schema(SCHEMAS[name])
         # A stream source must be a folder or a glob; as a glob, a single file is accepted too.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE, **options)
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def lines(self) -> DataFrame:

@@ -16,11 +16,10 @@ from wordmill.functions.formats import decode_uri, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
 from wordmill.operators.joins import lookup
 from wordmill.session import WHOLE_FILE_BYTES, prefer_batched_listing
+from wordmill.sources.streams import file_stream
 from wordmill.storage.files import NO_CHECKSUM_FILES, SharedPath
 from wordmill.storage.scratch import materialize
 
-# A moved file keeps its modification time, and by default a stream ignores files over a week old.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
 FOLDER_OPTIONS = {"recursiveFileLookup": "true", **NO_CHECKSUM_FILES}
 
 
@@ -33,12 +32,9 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return _documents(spark.read.options(**FOLDER_OPTIONS).text(sorted(outermost)))
 
 
-def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Like :func:`read_documents`, as a stream that reads each new file once.
-
-    ``options`` such as ``maxFilesPerTrigger`` set its pace.
-    """
-    reader = spark.readStream.options(**FOLDER_OPTIONS, **ANY_FILE_AGE, **options)
+def stream_documents(spark: SparkSession, folder: str, **pace) -> DataFrame:
+    """Like :func:`read_documents`, as a stream that reads each new file once."""
+    reader = file_stream(spark, **pace).options(**FOLDER_OPTIONS)
     return _documents(reader.text(_existing(spark, folder)))
 
 

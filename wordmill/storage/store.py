@@ -7,6 +7,7 @@ read. An update writes only the rows it changes, and reading lets later parts ov
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -84,6 +85,12 @@ class Store:
                 rows = rows.where(F.col(leading).isin([value for (value,) in values]))
         return lookup(rows, keys, keys.columns, "left_semi")
 
+    def require_settings(self, settings: object) -> None:
+        """Refuse rules or options other than those recorded; the next commit records the first."""
+        digest = hashlib.sha256(repr(settings).encode()).hexdigest()
+        if self.notes.setdefault("settings", digest) != digest:
+            raise ValueError(f"{self.folder} was started with other rules or options")
+
     def folders_in_use(self) -> set[str]:
         """The data folders of this version. Others may be cleared away once nobody reads them."""
         parts = [part for table in self._tables.values() for part in table.parts]

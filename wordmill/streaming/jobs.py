@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordmill.session import prefer_batched_listing
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 
@@ -60,7 +59,6 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-        prefer_batched_listing(self.spark)
         self.queries.append(writer.trigger(**trigger).start())
 
     def wait(self) -> Store:
