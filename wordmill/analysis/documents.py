@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.analysis.keywords import tfidf_weights
-from wordmill.operators.catalogue import with_known
 from wordmill.operators.counts import merge_counts, word_totals
 from wordmill.operators.joins import lookup, overall
 from wordmill.operators.line_order import scan_lines, sum_before, sum_over_file, word_lines
@@ -123,12 +122,8 @@ def term_matrix(files: DataFrame, document_counts: DataFrame, vocabulary: DataFr
 
 def related_files(document_counts: DataFrame, catalogue: DataFrame, k: int = 3) -> DataFrame:
     """For each file, the ``k`` files of its shelf with the highest TF-IDF cosine."""
-    entries = with_known(tfidf_weights(document_counts), catalogue, "shelf").select(
-        F.col("shelf").alias("group"),
-        F.col("file_name").alias("item"),
-        F.col("word").alias("feature"),
-        "weight",
-    )
-    return most_similar(entries, k).select(
-        F.col("item").alias("file_name"), "rank", F.col("match").alias("other_file"), "cosine"
-    )
+    weights = tfidf_weights(document_counts, reread=True)
+    vectors = weights.selectExpr("file_name AS item", "word AS feature", "weight")
+    shelves = catalogue.selectExpr("file_name AS item", "shelf AS group").dropna()
+    matches = most_similar(lookup(vectors, shelves, "item", reread=True), k)
+    return matches.selectExpr("item AS file_name", "rank", "match AS other_file", "cosine")

@@ -15,7 +15,9 @@ from wordmill.tokenizer import Tokenizer
 SIGNIFICANT_KEYNESS = 15.13
 
 
-def tfidf_weights(document_counts: DataFrame, min_files: int = 1) -> DataFrame:
+def tfidf_weights(
+    document_counts: DataFrame, min_files: int = 1, reread: bool = False
+) -> DataFrame:
     """Add ``n_files`` and ``weight = cnt * ln(N / n_files)`` to stored document counts.
 
     Words of fewer than ``min_files`` files, and words of all files, which weigh nothing, drop out.
@@ -24,7 +26,7 @@ def tfidf_weights(document_counts: DataFrame, min_files: int = 1) -> DataFrame:
     holders = word_totals(document_counts).select("word", "n_files")
     telling = materialize(holders.where(holders.n_files.between(min_files, all_files - 1)))
     weight = F.col("cnt") * F.log(all_files / F.col("n_files"))
-    return lookup(document_counts, telling, "word").withColumn("weight", weight)
+    return lookup(document_counts, telling, "word", reread=reread).withColumn("weight", weight)
 
 
 def tfidf_keywords(document_counts: DataFrame, k: int = 10) -> DataFrame:

@@ -32,7 +32,7 @@ def word_graph_rank(
     )
     words = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
     targets = words.selectExpr("word AS partner", "id AS target")
-    edges = lookup(lookup(links, words, "word"), targets, "partner").selectExpr(
+    edges = lookup(lookup(links, words, "word", reread=True), targets, "partner").selectExpr(
         "id", "n_links", "target", "cnt / strength AS share"
     )
     scores = _page_rank(words, edges, iterations, damping)
@@ -74,8 +74,8 @@ def strongest_partners(
 ) -> DataFrame:
     """``(word, partner)`` for the partners that each word meets most, relative to both counts."""
     links = both_ways(materialize(pairs.where(pairs.cnt >= min_meetings)))
-    for side in ("word", "partner"):
-        links = lookup(links, counts.toDF(side, f"{side}_cnt"), side)
+    links = lookup(links, counts.toDF("word", "word_cnt"), "word", reread=True)
+    links = lookup(links, counts.toDF("partner", "partner_cnt"), "partner")
     bonds = links.withColumn("bond", F.col("cnt") / (F.col("word_cnt") + F.col("partner_cnt")))
     strongest = top_per_group(bonds, ["word"], [F.desc("bond"), F.asc("partner")], n_partners)
     return strongest.select("word", "partner")

@@ -78,7 +78,7 @@ def word_dispersion(document_counts: DataFrame) -> DataFrame:
     totals = materialize(
         document_counts.groupBy("word").agg(F.sum("cnt").alias("total"), F.max("cnt").alias("most"))
     )
-    cells = lookup(document_counts, totals, "word")
+    cells = lookup(document_counts, totals, "word", reread=True)
     overlap = F.least(F.col("cnt") / F.col("total"), F.col("size") / overall(sizes, F.sum("size")))
     spreads = (
         lookup(cells, sizes, "file_name")

@@ -44,7 +44,7 @@ def _labelled_files(
 
 def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
     known = files.select("file_name", "group", "label", "norm")
-    return lookup(document_counts, known, "file_name").selectExpr(
+    return lookup(document_counts, known, "file_name", reread=True).selectExpr(
         "group", "file_name AS item", "word AS feature", "cnt / norm AS weight", "label"
     )
 
@@ -106,7 +106,8 @@ def estimate_years(
     """
     files = _labelled_files(document_counts, catalogue, "year_written")
     offset = F.col("label") - overall(files, F.avg("label"))
-    uses = lookup(document_counts, files.select("file_name", offset.alias("offset")), "file_name")
+    dated = files.select("file_name", offset.alias("offset"))
+    uses = lookup(document_counts.drop("cnt"), dated, "file_name", reread=True)
     words = materialize(
         uses.dropna(subset="offset")
         .groupBy("word")
@@ -117,7 +118,8 @@ def estimate_years(
         weight = 1 / (works + shrinkage)
         return F.coalesce(F.try_divide(F.sum(offsets * weight), F.sum(works * weight)), F.lit(0.0))
 
-    scores = lookup(uses, words, "word", "left").groupBy("file_name").agg(
+    evidence = lookup(uses, words, "word", "left")
+    scores = evidence.groupBy("file_name").agg(
         score(F.col("offsets"), F.col("works")).alias("score"),
         F.round(score(F.col("offsets") - F.col("offset"), F.col("works") - 1), 6).alias("blind"),
     )

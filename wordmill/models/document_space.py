@@ -22,7 +22,7 @@ def document_matrix(document_counts: DataFrame, min_files: int = 5) -> DataFrame
 
     Columns are 64-bit hashes of the words, since the models join on them many times.
     """
-    weights = tfidf_weights(document_counts, min_files)
+    weights = tfidf_weights(document_counts, min_files, reread=True)
     entries = weights.selectExpr("file_name AS row", "xxhash64(word) AS column", "weight")
     return materialize(unit_vectors(entries, "row"))
 

@@ -26,12 +26,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    reread: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to a stored ``table`` that has few rows per key.
 
     A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted; that
-    reads the key column of ``rows`` once more, so ``rows`` is best stored as well. ``how`` is
+    reads the key column of ``rows`` once more, so ``rows`` should be cheap to read. ``reread``
+    keeps the result cheap to read in turn, by storing it if it took a shuffle. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -45,7 +50,8 @@ def lookup(
     copies = table.join(hot, keys, "left").select(
         *table.columns, F.explode(every_salt).alias("_salt")
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return materialize(joined) if reread else joined
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -85,10 +85,11 @@ def _prepare(entries: DataFrame, k: int) -> _Vectors:
             F.array(*digest).alias("digest"),
         )
     )
+    has_long = not items.where("is_long").isEmpty()
     leading = top_per_group(items, ["group", "digest"], [F.asc("item")], k + 1)
     marked = items.join(leading.select("group", "item", "rank"), ["group", "item"], "left")
     items = marked.selectExpr("group", "item", "norm", "is_long", "rank IS NOT NULL AS can_win")
-    unit = lookup(entries, materialize(items), ["group", "item"])
+    unit = lookup(entries, materialize(items), ["group", "item"], reread=has_long)
     unit = unit.withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
     packed = (
         unit.where("NOT is_long")
@@ -97,7 +98,7 @@ def _prepare(entries: DataFrame, k: int) -> _Vectors:
         .withColumns({"features": F.col("cells.feature"), "weights": F.col("cells.weight")})
         .select("group", "item", "can_win", "features", "weights", F.size("cells").alias("size"))
     )
-    return _Vectors(unit, materialize(packed), not items.where("is_long").isEmpty())
+    return _Vectors(unit, materialize(packed), has_long)
 
 
 def match_packed(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:

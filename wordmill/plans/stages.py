@@ -72,7 +72,7 @@ def merge_runs(master: Store, kind: str, rows: DataFrame) -> DataFrame:
     ledger = f"{kind}_runs"
     with master.transaction():
         if ledger in master:
-            rows = lookup(rows, master.read(ledger), "run_id", "left_anti")
+            rows = lookup(rows, master.read(ledger), "run_id", "left_anti", reread=True)
         accepted, rejected = RUN_CHECKS[kind](rows)
         increments = accepted.groupBy("word").agg(
             F.sum("cnt").alias("cnt"), F.count_distinct("run_id").alias("n_runs")
