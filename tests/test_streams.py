@@ -139,6 +139,19 @@ def test_a_batch_that_fails_halfway_is_done_again(spark, tmp_path, monkeypatch):
     assert rows(deliveries.catch_up().read("rankings")) == [("work", 1, "fool", 3)]
 
 
+def test_a_watermark_on_arrival_expires_ids_but_not_counts(spark, tmp_path):
+    def start(job, lines):
+        return feed.keep_word_counts(job, lines.withWatermark("arrived_at", "1 day"), TOKENIZER)
+
+    deliveries = Deliveries(spark, tmp_path, "line_feed", start)
+    deliveries.deliver(events((1, at(), "king"), (2, at(days=5), "king")))
+    store = deliveries.deliver(events((2, at(days=5), "king"), (3, at(days=5), "king king")))
+    assert rows(store.read("word_counts")) == [("king", 4, 3)]
+    state = spark.read.format("statestore").option("operatorId", 1)
+    remembered = state.load(str(deliveries.out / "checkpoints/tables"))
+    assert rows(remembered.select("key.event_id")) == [(2,), (3,)]
+
+
 def test_a_late_line_joins_two_sittings(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, "line_feed", feed.keep_writing_sessions, TOKENIZER)
     apart = deliveries.deliver(events((1, at(), "one"), (2, at(minutes=60), "two")))

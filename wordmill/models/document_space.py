@@ -47,11 +47,7 @@ def cluster_files(
     It ends when at most the share ``tolerance`` of the files lie nearer to another cluster's mean.
     The means are as long as the vocabulary, so they are kept as a table and never collected.
     """
-    lottery = [F.xxhash64("row", F.lit(seed)), "row"]
-    drawn = matrix.select("row").distinct().orderBy(*lottery).limit(k)
-    cluster = F.row_number().over(Window.orderBy(*lottery)) - 1
-    members = materialize(drawn.withColumn("cluster", cluster))
-
+    members = _first_members(matrix, k, seed)
     own_distance = F.get("distances", "cluster")
     is_settled = (own_distance <= F.array_min("distances") + 1e-12).eqNullSafe(True)
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
@@ -70,6 +66,14 @@ def cluster_files(
     )
 
 
+def _first_members(matrix: DataFrame, k: int, seed: int) -> DataFrame:
+    """``(row, cluster)`` for ``k`` random files. Copies share one ticket in the draw."""
+    ticket = F.bit_xor(F.xxhash64("column", F.lit(seed))).alias("ticket")
+    holders = matrix.groupBy("row").agg(ticket).groupBy("ticket").agg(F.min("row").alias("row"))
+    cluster = F.row_number().over(Window.orderBy("ticket")) - 1
+    return materialize(holders.orderBy("ticket").limit(k).select("row", cluster.alias("cluster")))
+
+
 def _distances(matrix: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """``(row, distances)``: the squared distance of each unit vector to each cluster's mean."""
     clusters = range(k)

@@ -3,6 +3,9 @@
 A line may be delivered again or arrive late after any delay, and still has to count exactly once,
 so these jobs set no watermark. Their state holds the event ids seen and the running counts; each
 batch yields only the rows that it changed.
+
+If a feed's deliveries are known to be in order within some horizon, pass it with a watermark on
+``arrived_at``. Spark then forgets the ids, and ignores the lines, that arrived before that horizon.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from wordmill.storage.store import Store
 from wordmill.streaming.jobs import StreamJob
 from wordmill.tokenizer import Tokenizer
 
+# A repeated delivery has the same id and the same time of first arrival.
+EVENT = ["event_id", "arrived_at"]
+
 
 def _once(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["event_id"])
+    return feed.dropDuplicates(EVENT)
 
 
 def keep_word_counts(job: StreamJob, feed: DataFrame, tokenizer: Tokenizer) -> StreamJob:
@@ -165,8 +171,8 @@ def keep_watch_list_windows(
     Repeats are removed among the hits, so lines without any are neither shuffled nor remembered.
     """
     watched = watched_words(watch_terms)
-    lines = tokenizer.word_arrays(feed.dropna(subset="written_at"), "event_id", "written_at")
-    words = lines.select("event_id", "written_at", F.posexplode_outer("words").alias("at", "word"))
+    lines = tokenizer.word_arrays(feed.dropna(subset="written_at"), *EVENT, "written_at")
+    words = lines.select(*EVENT, "written_at", F.posexplode_outer("words").alias("at", "word"))
     found = words.join(F.broadcast(watched) if fits_broadcast(watched) else watched, "word")
     key = ["list_id", "window_start", "window_end"]
 
@@ -188,7 +194,7 @@ def keep_watch_list_windows(
             )
         store.upsert("windows", totals, key)
 
-    return job.maintain(found.dropDuplicates(["event_id", "at", "list_id"]), add_hits)
+    return job.maintain(found.dropDuplicates([*EVENT, "at", "list_id"]), add_hits)
 
 
 def watch_list_windows(store: Store) -> DataFrame:
@@ -204,7 +210,7 @@ def keep_writing_sessions(
     Lines in one slot of length ``gap`` always share a sitting. They are summed up first, so even
     the busiest work has only one row per slot when its sittings are put in order.
     """
-    event = ["event_id", "file_name", "written_at"]
+    event = [*EVENT, "file_name", "written_at"]
     lines = tokenizer.word_arrays(feed.dropna(subset=event), *event)
     slots = (
         _once(lines.select(*event, F.size("words").alias("n_words")))
