@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import fetch, rows
 from wordmill import Library, Tokenizer
-from wordmill.models import catalogue_models, embeddings, topics
+from wordmill.models import catalogue_models, document_space, embeddings, topics
 from wordmill.operators.counts import stored_document_counts
 from wordmill.operators.matrices import truncated_svd
 from wordmill.queries import models, sql
@@ -69,6 +69,13 @@ def test_clusters_are_settled_and_their_distances_exact(spark, folder):
         assert own.sum() <= (0.985 - 11 / (len(names) - 1)) * one_cluster
 
 
+def test_exact_iterations_repair_a_poor_rough_clustering(themed, monkeypatch):
+    monkeypatch.setattr(document_space, "HASHED_WIDTH", 1)
+    matrix = document_space.document_matrix(stored_document_counts(themed, Tokenizer.standard()))
+    clusters = rows(document_space.cluster_files(matrix, k=3, tolerance=0))
+    assert len({(name.split("-")[0], cluster) for name, cluster, _ in clusters}) == 3
+
+
 def test_latent_dimensions_are_the_singular_vectors(spark, folder):
     names, matrix = dense_matrix(folder)
     result = rows(models.latent_word_dimensions(spark, folder))

@@ -43,14 +43,15 @@ def _labelled_files(
 
 
 def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
+    """Damped counts: a long work is better evidence than a short one, but must not drown it."""
     known = files.select("file_name", "group", "label", "norm")
     return lookup(document_counts, known, "file_name", reread=True).selectExpr(
-        "group", "file_name AS item", "word AS feature", "cnt / norm AS weight", "label"
+        "group", "file_name AS item", "word AS feature", "cnt / sqrt(norm) AS weight", "label"
     )
 
 
 def _profiles(vectors: DataFrame) -> DataFrame:
-    """The sum of each label's unit vectors, so a long work weighs no more than a short one."""
+    """The sum of the training files' vectors for each label."""
     training = vectors.dropna(subset="label").withColumn("item", F.col("label"))
     sums = training.groupBy("group", "item", "feature").agg(F.sum("weight").alias("weight"))
     return materialize(sums)

@@ -5,17 +5,23 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.analysis.keywords import tfidf_weights
+from wordmill.functions.vectors import sparse_vector
 from wordmill.operators.joins import lookup
-from wordmill.operators.matrices import truncated_svd, weighted_sums
+from wordmill.operators.matrices import multiply, truncated_svd, weighted_sums
 from wordmill.operators.similarity import unit_vectors
 from wordmill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The rough clustering holds its means in one process, so their length has to be bounded.
+HASHED_WIDTH = 1 << 15
+ROUGH_ITERATIONS = 10
+
 
 def document_matrix(document_counts: DataFrame, min_files: int = 5) -> DataFrame:
     """Stored entries ``(row, column, weight)``: a unit TF-IDF vector for each file.
@@ -44,15 +50,16 @@ def cluster_files(
 ) -> DataFrame:
     """``(file_name, cluster_id, sq_distance)`` by k-means.
 
-    It ends when at most the share ``tolerance`` of the files lie nearer to another cluster's mean.
-    The means are as long as the vocabulary, so they are kept as a table and never collected.
+    Rough iterations on hashed vectors, which need no shuffle, do most of the work. Exact ones,
+    whose means are a table as long as the vocabulary, follow until at most the share ``tolerance``
+    of the files lie nearer to another cluster's mean.
     """
-    members = _first_members(matrix, k, seed)
+    members = _rough_clusters(matrix, k, seed)
     own_distance = F.get("distances", "cluster")
-    is_settled = (own_distance <= F.array_min("distances") + 1e-12).eqNullSafe(True)
+    is_settled = own_distance <= F.array_min("distances") + 1e-12
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-    for _ in range(max(max_iterations, 2)):
-        measured = materialize(_distances(matrix, members, k).join(members, "row", "left"))
+    for _ in range(max_iterations):
+        measured = materialize(_distances(matrix, members, k).join(members, "row"))
         n_files, n_moving = measured.agg(F.count("*"), F.count_if(~is_settled)).first()
         if n_moving <= tolerance * n_files:
             break
@@ -66,12 +73,27 @@ def cluster_files(
     )
 
 
-def _first_members(matrix: DataFrame, k: int, seed: int) -> DataFrame:
-    """``(row, cluster)`` for ``k`` random files. Copies share one ticket in the draw."""
-    ticket = F.bit_xor(F.xxhash64("column", F.lit(seed))).alias("ticket")
-    holders = matrix.groupBy("row").agg(ticket).groupBy("ticket").agg(F.min("row").alias("row"))
-    cluster = F.row_number().over(Window.orderBy("ticket")) - 1
-    return materialize(holders.orderBy("ticket").limit(k).select("row", cluster.alias("cluster")))
+def _rough_clusters(matrix: DataFrame, k: int, seed: int) -> DataFrame:
+    """``(row, cluster)`` from MLlib's k-means on vectors that are hashed to a fixed width."""
+    index = F.pmod("column", F.lit(HASHED_WIDTH)).alias("index")
+    signed = F.sum(F.signum("column") * F.col("weight")).alias("value")
+    in_order = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells")
+    packed = matrix.groupBy("row", index).agg(signed).groupBy("row").agg(in_order)
+    features = sparse_vector(HASHED_WIDTH, F.col("cells.index"), F.col("cells.value"))
+    vectors = materialize(
+        packed.select("row", features.alias("features"), F.xxhash64("cells").alias("digest"))
+    )
+    if vectors.isEmpty():
+        return vectors.select("row", F.lit(0).alias("cluster"))
+
+    # Copies enter once, with a weight, so that no two clusters start from the same point.
+    distinct = vectors.groupBy("digest").agg(
+        F.first("features").alias("features"), F.count("*").alias("copies")
+    )
+    # The default start prefers distant points, which among texts are outliers that stay alone.
+    kmeans = KMeans(k=k, seed=seed, initMode="random", maxIter=ROUGH_ITERATIONS, weightCol="copies")
+    assigned = kmeans.fit(distinct).transform(vectors)
+    return materialize(assigned.selectExpr("row", "prediction AS cluster"))
 
 
 def _distances(matrix: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -79,11 +101,11 @@ def _distances(matrix: DataFrame, members: DataFrame, k: int) -> DataFrame:
     clusters = range(k)
     membership = [(F.col("cluster") == cluster).cast("int") for cluster in clusters]
     sums = materialize(weighted_sums(lookup(matrix, members, "row"), "column", membership))
-    components = [F.coalesce(F.col("vector")[cluster], F.lit(0.0)) for cluster in clusters]
+    components = [F.col("vector")[cluster] for cluster in clusters]
     squares = sums.agg(*[F.sum(component * component) for component in components]).first()
     sizes = members.agg(*map(F.sum, membership)).first()
 
-    products = weighted_sums(lookup(matrix, sums, "column", "left"), "row", components)
+    products = multiply(matrix, sums, k)
     distances = [
         1 + square / size**2 - 2 / size * product if size else F.lit(math.inf)
         for product, square, size in zip(components, squares, sizes)
