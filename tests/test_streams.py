@@ -15,6 +15,7 @@ from wordmill import Library, Tokenizer, cli
 from wordmill.plans.incremental import corpus_counts
 from wordmill.queries import all_queries
 from wordmill.session import CLUSTER_BYTES
+from wordmill.sources.text_files import stream_documents
 from wordmill.storage.store import Store
 from wordmill.streaming import feed, files
 from wordmill.streaming.jobs import StreamJob
@@ -180,3 +181,20 @@ def test_the_folder_watcher_reads_each_file_once(spark, tmp_path):
     (inbox / "later/second 12:30 [*].txt").write_text("fool fool")
     cli.main(command)
     assert report.read_text() == "1: fool, 3\n"
+
+
+def test_a_job_with_an_interval_keeps_running_until_stopped(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = StreamJob(spark, str(tmp_path / "out"), interval="200 milliseconds")
+    files.keep_corpus_report(job, stream_documents(spark, str(tmp_path / "in")), TOKENIZER)
+    try:
+        for number in (1, 2):
+            (tmp_path / "in/.arriving").write_text("king")
+            (tmp_path / "in/.arriving").rename(tmp_path / f"in/{number}.txt")
+            # The first call may be satisfied by a listing that began before the file arrived.
+            job.queries[0].processAllAvailable()
+            job.queries[0].processAllAvailable()
+            assert (tmp_path / "out/corpus_report.txt").read_text() == f"1: king, {number}\n"
+    finally:
+        job.stop()
+    assert rows(job.wait().read("ranking")) == [(1, "king", 2, "1: king, 2")]
