@@ -10,7 +10,7 @@ import pytest
 
 def run_together(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """The finished outcome of ``check`` for each name."""
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         return {name: pool.submit(check, name) for name in names}
 
 

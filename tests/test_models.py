@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.batches import run_together
 from tests.compare import fetch, rows
 from wordmill import Library, Tokenizer
 from wordmill.models import catalogue_models, document_space, embeddings, topics
@@ -24,11 +25,23 @@ THEMES = {
 THEME_OF = {word: theme for theme, words in THEMES.items() for word in words}
 
 
-@pytest.fixture(params=["sample_library", "odd_library"])
+@pytest.fixture(scope="module", params=["sample_library", "odd_library"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def maps(spark, folder):
+    names = ["file_clusters", "latent_word_dimensions"]
+    return run_together(lambda name: rows(getattr(models, name)(spark, folder)), names)
+
+
+@pytest.fixture(scope="module")
+def predictions(spark, sample_library):
+    names = ["genre_classifier", "year_estimator", "author_attribution"]
+    return run_together(lambda name: getattr(models, name)(spark, sample_library).collect(), names)
+
+
 @pytest.fixture
 def themed(corpus):
     """Twelve files on each theme, one of a single unknown word, and one without words."""
@@ -55,9 +68,9 @@ def dense_matrix(folder):
     return np.array(names)[norms > 0].tolist(), weights[norms > 0] / norms[norms > 0, None]
 
 
-def test_clusters_are_settled_and_their_distances_exact(spark, folder):
+def test_clusters_are_settled_and_their_distances_exact(maps, folder):
     names, matrix = dense_matrix(folder)
-    files, clusters, distances = map(np.array, zip(*rows(models.file_clusters(spark, folder))))
+    files, clusters, distances = map(np.array, zip(*maps["file_clusters"].result()))
     assert files.tolist() == names and set(clusters) <= set(range(12))
     means = {cluster: matrix[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
     own = ((matrix - [means[cluster] for cluster in clusters]) ** 2).sum(axis=1)
@@ -76,9 +89,9 @@ def test_exact_iterations_repair_a_poor_rough_clustering(themed, monkeypatch):
     assert len({(name.split("-")[0], cluster) for name, cluster, _ in clusters}) == 3
 
 
-def test_latent_dimensions_are_the_singular_vectors(spark, folder):
+def test_latent_dimensions_are_the_singular_vectors(maps, folder):
     names, matrix = dense_matrix(folder)
-    result = rows(models.latent_word_dimensions(spark, folder))
+    result = maps["latent_word_dimensions"].result()
     assert [row[:2] for row in result] == [(name, d) for name in names for d in range(1, 11)]
     values = np.array([row[2] for row in result[:10]])
     coordinates = np.array([row[3] for row in result]).reshape(len(names), 10)
@@ -97,22 +110,22 @@ def test_a_matrix_of_low_rank_has_fewer_dimensions(spark, tight_limits):
     assert truncated_svd(entries, 10).singular_values == pytest.approx(expected)
 
 
-def test_genres_of_held_out_files(spark, sample_library):
-    result = models.genre_classifier(spark, sample_library).collect()
+def test_genres_of_held_out_files(predictions):
+    result = predictions["genre_classifier"].result()
     hits = [row.predicted_genre == row.genre for row in result if row.held_out and row.genre]
     assert len(hits) > 30 and np.mean(hits) >= 0.85
 
 
-def test_years_of_held_out_files(spark, sample_library):
-    dated = models.year_estimator(spark, sample_library).dropna(subset="year_written").collect()
+def test_years_of_held_out_files(predictions):
+    dated = [row for row in predictions["year_estimator"].result() if row.year_written is not None]
     mean_year = np.mean([row.year_written for row in dated if not row.held_out])
     errors = [abs(row.predicted_year - row.year_written) for row in dated if row.held_out]
     naive = [abs(mean_year - row.year_written) for row in dated if row.held_out]
     assert np.mean(errors) <= 0.7 * np.mean(naive)
 
 
-def test_authors_of_held_out_files(spark, sample_library):
-    result = models.author_attribution(spark, sample_library).collect()
+def test_authors_of_held_out_files(predictions):
+    result = predictions["author_attribution"].result()
     hits = [row.predicted_author == row.author for row in result if row.author]
     assert len(hits) > 30 and np.mean(hits) >= 0.85
 
@@ -129,14 +142,20 @@ def test_predictions_rest_on_training_labels_alone(spark, odd_library, model, ta
     library = Library(spark, odd_library)
     counts, held_out = library.document_counts(), catalogue_models.is_held_out(F.col("file_name"))
 
-    def predict(labels):
-        result = model(counts, library.catalogue().withColumn(target, labels))
-        return rows(result.select("file_name", result.columns[-1]))
+    labels = {
+        "true": F.col(target),
+        "forged": F.when(held_out, forged).otherwise(F.col(target)),
+        "held out only": F.when(held_out, forged),
+    }
+
+    def predict(name):
+        result = model(counts, library.catalogue().withColumn(target, labels[name]))
+        return dict(result.select("file_name", result.columns[-1]).collect())
 
-    honest = predict(F.col(target))
-    assert any(prediction is not None for _, prediction in honest)
-    assert predict(F.when(held_out, forged).otherwise(F.col(target))) == honest
-    assert {prediction for _, prediction in predict(F.when(held_out, forged))} == {None}
+    predicted = {name: run.result() for name, run in run_together(predict, labels).items()}
+    assert any(prediction is not None for prediction in predicted["true"].values())
+    assert predicted["forged"] == predicted["true"]
+    assert set(predicted["held out only"].values()) == {None}
 
 
 def test_every_open_file_gets_an_author_of_its_own_shelf(spark, odd_library, tight_limits):
