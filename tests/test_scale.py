@@ -41,7 +41,7 @@ def largest_task_share(frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, tight_limits, how):
+def test_a_split_lookup_equals_a_plain_join(spark, tight_limits, how):
     facts = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(90).selectExpr("nullif(id DIV 2, 5) AS key", "id AS value")
     assert rows(joins.lookup(facts, table, "key", how)) == rows(facts.join(table, "key", how))
@@ -55,6 +55,13 @@ def test_a_hot_join_key_is_spread_over_the_tasks(spark, tight_limits):
         assert largest_task_share(joins.lookup(facts, table, "key")) < 0.25
 
 
+def test_a_hot_key_of_identical_rows_is_spread_too(spark, tight_limits):
+    facts = spark.range(0, 4_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key")
+    table = spark.range(1, 4_000).selectExpr("id AS key")
+    with settings(spark, UNCOALESCED):
+        assert largest_task_share(joins.lookup(facts, table, "key", "left_anti")) < 0.25
+
+
 def test_one_huge_file_is_numbered_by_many_tasks(spark, corpus, odd_library, tight_limits):
     lines = corpus({"edition": ["king and queen"] * 800})
     with settings(spark, UNCOALESCED):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wordmill.session import BROADCAST_BYTES, ROWS_PER_KEY
 from wordmill.storage.scratch import materialize
 
-# At most this many keys are salted, which bounds the broadcast list of them. Any other key holds
-# less than 1 / MAX_SALTED_KEYS of the rows and is joined unsalted.
-MAX_SALTED_KEYS = 100_000
+# At most this many keys count as hot, which bounds what is broadcast for them. Any other key holds
+# less than 1 / MAX_HOT_KEYS of the rows and is shuffled.
+MAX_HOT_KEYS = 20_000
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -34,31 +34,37 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` to a stored ``table`` that has few rows per key.
 
-    A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted; that
-    reads the key column of ``rows`` once more, so ``rows`` should be cheap to read. ``reread``
-    keeps the result cheap to read in turn, by storing it if it took a shuffle. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A small table is broadcast. Of a large one only the rows of the hot keys are, so that the many
+    ``rows`` with those keys stay where they are, and the others are shuffled. That reads ``rows``
+    up to three times, so they should be cheap to read. ``reread`` keeps the result cheap to read
+    in turn, by storing it if it took a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
-    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*rows.columns), "_salts"))
-    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
-    salted = rows.join(hot, keys, "left").select(*rows.columns, salt.otherwise(0).alias("_salt"))
-    copies = table.join(hot, keys, "left").select(
-        *table.columns, F.explode(every_salt).alias("_salt")
-    )
-    joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_keys(rows, keys)
+    joined = rows.join(table, keys, how) if hot.isEmpty() else _split_join(rows, table, hot, how)
     return materialize(joined) if reread else joined
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that are too frequent for one task, with the number of tasks that each needs."""
-    salts = F.ceil(F.count("*") / ROWS_PER_KEY.of(rows.sparkSession))
-    hot = rows.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
-    return materialize(hot.orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS))
+    """The keys that are too frequent for one task."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > ROWS_PER_KEY.of(rows.sparkSession))
+    return materialize(hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys))
+
+
+def _split_join(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    keys = hot.columns
+    marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
+    stays = F.col("_hot").isNotNull()
+    for key in keys:
+        stays |= F.col(key).isNull()
+    hot_table = F.broadcast(table.join(F.broadcast(hot), keys, "left_semi"))
+    in_place = marked.where(stays).drop("_hot").join(hot_table, keys, how)
+    return in_place.union(marked.where(~stays).drop("_hot").join(table, keys, how))
 
 
 def overall(table: DataFrame, aggregate: Column) -> Column:

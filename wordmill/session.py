@@ -21,7 +21,7 @@ class Setting:
 
 # The largest table, in stored bytes, that a lookup broadcasts.
 BROADCAST_BYTES = Setting("spark.wordmill.broadcastBytes", 32 << 20)
-# A join key with more rows than this is salted over several tasks.
+# A join key with more rows than this is hot, and its rows are joined without being shuffled.
 ROWS_PER_KEY = Setting("spark.wordmill.rowsPerKey", 250_000)
 # Work that follows line order cuts each file into blocks of this many line numbers.
 BLOCK_LINES = Setting("spark.wordmill.blockLines", 16_384)

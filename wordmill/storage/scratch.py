@@ -7,7 +7,7 @@ which the choice of a join can rest.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -29,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own shared folder, which is removed when it exits."""
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
@@ -41,16 +42,24 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that lasts until the enclosing scope, or else the application, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{unique_name(purpose)}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{unique_name(purpose)}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, as after each stream batch."""
-    with OwnFolder(spark, _application_folder(spark), "scope") as folder:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made inside the block when it ends, as after each stream batch.
+
+    The block gets a function like ``materialize`` for the results that must outlast it.
+    """
+    enclosing = _scope_folder.get() or application_folder(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return _stored(rows, f"{enclosing}/{unique_name('table')}", rows.sparkSession)
+
+    with OwnFolder(spark, enclosing, "scope") as folder:
         outer = _scope_folder.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _scope_folder.reset(outer)
 
@@ -61,6 +70,25 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     The scan belongs to the session ``reader``, by default that of ``rows``.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(rows, scratch_path(spark, "table"), spark)
+
+
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
+class Latest:
+    """The state of an iteration: storing the next version of the table frees the one before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _scope_folder.get() or application_folder(spark), "state")
+        stored = _stored(rows, f"{folder.qualified()}/table", spark)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
