@@ -22,9 +22,9 @@ from wordmill.llm.words import Words, scramble, span_hashes
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 10_000
-# Each refit shrinks the weights that were small before, so that a few telling words stand out.
-REFITS = 2
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 100
+# A feature must explain this many times what one would by chance, or its weight stays 0.
+MIN_EVIDENCE = 4
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +76,7 @@ def fit_ordinal_model(
     documents: DataFrame,
     ratings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    penalty: float = 0.01,
+    penalty: float = 0.1,
 ) -> OrdinalModel:
     """Fit on the documents that ``ratings (doc_id, grade)`` grade with integers, higher is better.
 
@@ -106,29 +106,56 @@ def _fit(examples: pa.Table, penalty: float) -> OrdinalModel:
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
-    features = pc.list_flatten(examples["features"]).to_numpy()
-    # A feature of a single example could only memorise it.
-    is_used = np.bincount(features, minlength=len(weights)) > 1
-    shared = is_used[features]
-    rows = np.repeat(np.arange(len(levels)), pc.list_value_length(examples["features"]))[shared]
-    columns = (np.cumsum(is_used) - 1)[features[shared]]
-    values = pc.list_flatten(examples["values"]).to_numpy()[shared]
-    n_cuts, scale = len(grades) - 1, np.ones(np.count_nonzero(is_used))
+    priors = _priors(_Examples(examples, np.ones(len(weights), bool)), levels)
+    matrix, scale, n_cuts = _Examples(examples, priors > 0), priors[priors > 0], len(grades) - 1
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         cuts, free = point[:n_cuts], point[n_cuts:]
-        scores = np.bincount(rows, (free * scale)[columns] * values, minlength=len(levels))
-        loss, by_cut, by_score = ordinal_loss(cuts, scores, levels)
-        by_weight = np.bincount(columns, by_score[rows] * values, minlength=len(scale))
-        return loss + penalty * free @ free / 2, np.append(by_cut, by_weight * scale + penalty * free)
+        scores = matrix.row_sums(free * scale)
+        # Centred scores keep the weights from competing with the thresholds.
+        loss, by_cut, by_score = ordinal_loss(cuts, scores - scores.mean(), levels)
+        by_weight = matrix.column_sums(by_score - by_score.mean()) * scale
+        return loss + penalty * free @ free / 2, np.append(by_cut, by_weight + penalty * free)
 
     point = _minimise(objective, np.zeros(n_cuts + len(scale)))
-    for _ in range(REFITS):
-        fitted = point[n_cuts:] * scale
-        scale = np.abs(fitted) / max(np.abs(fitted).max(initial=0), 1e-9) * 4
-        point = _minimise(objective, np.append(point[:n_cuts], fitted / np.maximum(scale, 1e-12)))
-    weights[is_used] = point[n_cuts:] * scale
-    return OrdinalModel(grades, _thresholds(point[:n_cuts]), weights)
+    weights[priors > 0] = fitted = point[n_cuts:] * scale
+    thresholds = _thresholds(point[:n_cuts]) + matrix.row_sums(fitted).mean()
+    return OrdinalModel(grades, thresholds, weights)
+
+
+class _Examples:
+    """The sparse matrix of the examples by the features that are ``chosen``."""
+
+    def __init__(self, examples: pa.Table, chosen: np.ndarray) -> None:
+        features = pc.list_flatten(examples["features"]).to_numpy()
+        lengths, kept = pc.list_value_length(examples["features"]), chosen[features]
+        self._rows = np.repeat(np.arange(len(examples)), lengths)[kept]
+        self._columns = (np.cumsum(chosen) - 1)[features[kept]]
+        self._values = pc.list_flatten(examples["values"]).to_numpy()[kept]
+        self.height, self.width = len(examples), np.count_nonzero(chosen)
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, weights[self._columns] * self._values, self.height)
+
+    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self._columns, weights[self._rows] * self._values**power, self.width)
+
+
+def _priors(matrix: _Examples, levels: np.ndarray) -> np.ndarray:
+    """How large each weight is expected to be, so that a few telling features can outweigh noise.
+
+    That is the share of the difference between two neighbouring grades that the feature explains
+    by itself, beyond chance, per unit of its own spread.
+    """
+    priors = np.zeros(matrix.width)
+    for level in range(levels.max()):
+        in_pair = np.isin(levels, [level, level + 1])
+        shares = in_pair / in_pair.sum()
+        contrast = levels - shares @ levels
+        variances = matrix.column_sums(shares, power=2) - matrix.column_sums(shares) ** 2 + 1e-4
+        explained = matrix.column_sums(shares * contrast) ** 2 / variances / (shares @ contrast**2)
+        priors = np.maximum(priors, (explained - MIN_EVIDENCE / in_pair.sum()) / np.sqrt(variances))
+    return priors
 
 
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
