@@ -1,15 +1,16 @@
 """Subword tokenizers in tasks. Each distinct pre-token is encoded once and then remembered.
 
-A pre-token runs from a space that follows a visible character up to the next such space. The usual
-tokenizers never merge across that point, so the ids of a text are those of its pre-tokens. Any
-other tokenizer is given whole texts.
+Texts are cut into pre-tokens before each space that follows a visible character, and before
+punctuation that follows an ASCII letter. A tokenizer is first examined for which of these cuts it
+never merges across, and only those are made, so the ids of a text are those of its pre-tokens.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+import re
+import string
 from dataclasses import dataclass
 from itertools import chain
 
@@ -22,17 +23,20 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wordmill.llm.batches import cut_bytes, raw_bytes
+from wordmill.llm.piece_table import PieceTable
 
 # Token ids travel as little-endian unsigned 32-bit integers, end to end in a binary value.
 ID_TYPE = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 128 << 20
-# A worker remembers between one and two times this many pre-tokens of at most this many bytes.
-CACHE_ENTRIES = 400_000
-CACHED_BYTES = 48
+# A worker remembers up to this many pre-tokens, in about 130 MB, and then starts afresh.
+CACHE_ENTRIES = 1 << 21
+CACHE_BYTES_PER_ENTRY = 20
 
 # This byte, which UTF-8 never uses, opens the first pre-token of a text, which may encode apart.
 _TEXT_START = b"\xff"
 _ENCODE_AT_ONCE = 2_000
+_WORDS_PER_RUN = 64
+_MARKS = [mark for mark in string.punctuation if mark not in "'_"]
 _SPLIT_PROBE = " It's  one of the 12 345 (odd) ways, é 's .\n\n so\t it goes  "
 
 
@@ -41,22 +45,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pre_tokens(texts: pa.Array, at_spaces: bool = True) -> tuple[pa.Array, np.ndarray]:
-    """All pre-tokens of the texts in order, and the offsets between those of each text."""
+def pre_tokens(texts: pa.Array, marks: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before ``marks``, and the offsets between the pre-tokens of each text."""
     marked = pc.binary_join_element_wise(_TEXT_START, texts.cast(pa.binary()), b"")
     data, offsets = raw_bytes(marked)
     is_cut = np.zeros(len(data) + 1, bool)
-    if at_spaces:
+    if " " in marks:
         # Lead bytes C2 and E1 to E3 are left out, because some of their characters are spaces.
         is_cut[1:] = data - 0x21 < 0x5E
         is_cut[2:] |= data[:-1] - 0xC3 < 0x1D
         is_cut[3:] |= (data[:-2] == 0xE0) | (data[:-2] - 0xE4 < 0x0C)
         is_cut[:-1] &= data == ord(" ")
+    is_letter = (data | 0x20) - ord("a") < 26
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:-1]) + 1
+    is_cut[word_ends] = np.isin(data[word_ends], list(marks.encode()))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _as_binary(encoded: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+    return cut_bytes(ids, np.cumsum([0, *map(len, encoded)]) * ID_TYPE.itemsize)
+
+
 class _JsonModel:
     """A ``tokenizers`` file, used without added special tokens, truncation or padding."""
 
@@ -66,21 +78,52 @@ class _JsonModel:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def encode(self, pieces: Sequence[bytes]) -> list[list[int]]:
-        texts = [piece.removeprefix(_TEXT_START).decode() for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        # A vocabulary marks either the last token of a word or the first.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(("Ġ", "▁"))
+            for token in vocabulary
+        ]
+
+    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.removeprefix(_TEXT_START).decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def splits_at_spaces(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        spelled = pieces.to_numpy(zero_copy_only=False)
+        is_word = np.asarray(pc.match_substring_regex(pieces.view(pa.string()), r"^ \pL+$"))
+        words, others = spelled[is_word].tolist(), spelled[~is_word].tolist()
+        encoded = pa.concat_arrays([self._encode_words(words), _as_binary(self._ids(others))])
+        return encoded.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        """Encode plain words in runs, which is twice as fast, and cut the ids at the word marks."""
+        starts = range(0, len(words), _WORDS_PER_RUN)
+        runs = self._ids([b"".join(words[at : at + _WORDS_PER_RUN]) for at in starts])
+        ids = np.fromiter(chain.from_iterable(runs), ID_TYPE)
+        marked = np.flatnonzero(self._marks_word[ids])
+        if len(marked) != len(words):
+            return _as_binary(self._ids(words))
+        cuts = np.append(0, marked + 1) if self._suffix else np.append(marked, len(ids))
+        return cut_bytes(ids, cuts * ID_TYPE.itemsize)
+
+    def cut_marks(self) -> str:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(" " in token.content or token.rstrip for token in added):
+        reserved = "".join(token.content + " " * token.rstrip for token in added)
+        probes = {" ": _SPLIT_PROBE} | {mark: f"a{mark}b{mark * 2} c{mark}\n" for mark in _MARKS}
+        return "".join(m for m, probe in probes.items() if m not in reserved and self._cuts(probe, m))
+
+    def _cuts(self, probe: str, mark: str) -> bool:
+        """Whether the tokenizer itself cuts the probe before ``mark``, and encodes the parts alike."""
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None or len(splitter.pre_tokenize_str(f"a{mark}b")) < 2:
             return False
-        pieces = pre_tokens(pa.array([_SPLIT_PROBE]))[0].to_pylist()
-        whole, *apart = self.encode([b"".join(pieces), *pieces])
-        is_split = len(splitter.pre_tokenize_str(_SPLIT_PROBE)) >= len(pieces)
-        return is_split and whole == list(chain.from_iterable(apart))
+        pieces = pre_tokens(pa.array([probe]), mark)[0].to_pylist()
+        whole, *apart = self._ids([probe.encode(), *pieces])
+        return whole == list(chain.from_iterable(apart))
 
 
 class _PieceModel:
@@ -89,36 +132,53 @@ class _PieceModel:
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, pieces: Sequence[bytes]) -> list[list[int]]:
+    def encode(self, pieces: pa.Array) -> pa.Array:
         # The model adds a space at the start of a text, so later pre-tokens follow a dummy word.
-        dummy = len(self._processor.encode("a"))
-        opens = [piece.startswith(_TEXT_START) for piece in pieces]
-        texts = [(p[1:] if first else b"a" + p).decode() for p, first in zip(pieces, opens)]
+        dummy, spelled = len(self._processor.encode("a")), pieces.to_numpy(zero_copy_only=False)
+        opens = [piece.startswith(_TEXT_START) for piece in spelled]
+        texts = [(p[1:] if first else b"a" + p).decode() for p, first in zip(spelled, opens)]
         encoded = self._processor.encode(texts, num_threads=1)
-        return [ids if first else ids[dummy:] for ids, first in zip(encoded, opens)]
+        return _as_binary([ids if first else ids[dummy:] for ids, first in zip(encoded, opens)])
 
-    def splits_at_spaces(self) -> bool:
-        pieces = self._processor.id_to_piece(list(range(len(self._processor))))
-        return not any("▁" in piece.lstrip("▁") for piece in pieces)
+    def cut_marks(self) -> str:
+        model = self._processor
+        ordinary = [n for n in range(len(model)) if not (model.is_byte(n) or model.is_control(n))]
+        spelled = "\n".join(model.id_to_piece(ordinary)).replace("▁", " ")
+        joined = set(re.findall(r"(?<=[A-Za-z]).|(?<=[^ \n]) ", spelled))
+        return "".join(mark for mark in [" ", *_MARKS] if mark not in joined)
 
 
 class Encoder:
-    """A tokenizer with a bounded cache, in which a pre-token stays as long as it keeps coming."""
+    """A tokenizer behind a cache of bounded size."""
 
     def __init__(self, content: bytes, is_json: bool) -> None:
         self._model = _JsonModel(content) if is_json else _PieceModel(content)
-        self._at_spaces = self._model.splits_at_spaces()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._marks = self._model.cut_marks()
+        self._forget(0)
+
+    def _forget(self, room: int) -> None:
+        self._entry_of = PieceTable(max(CACHE_ENTRIES, room))
+        self._entries = pa.array([], pa.binary())
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return pre_tokens(texts, self._at_spaces)
+        return pre_tokens(texts, self._marks)
 
     def encode_pre_tokens(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token as a binary value."""
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(self._cached_ids(distinct), pa.large_binary()).take(coded.indices)
+        numbers = self._entry_of.get(pieces)
+        missed = np.flatnonzero(numbers < 0)
+        unknown = pieces.take(missed).dictionary_encode()
+        fresh, known = unknown.dictionary, len(self._entries)
+        is_heavy = self._entries.nbytes > CACHE_ENTRIES * CACHE_BYTES_PER_ENTRY
+        if is_heavy or known + len(fresh) > self._entry_of.capacity:
+            self._forget(room=len(pieces.unique()))
+            return self.encode_pre_tokens(pieces)
+        starts = range(0, len(fresh), _ENCODE_AT_ONCE)
+        encoded = (self._model.encode(fresh.slice(at, _ENCODE_AT_ONCE)) for at in starts)
+        self._entries = pa.concat_arrays([self._entries, *encoded])
+        self._entry_of.add(fresh, known + np.arange(len(fresh)))
+        numbers[missed] = known + unknown.indices.to_numpy()
+        return self._entries.take(numbers)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets between the texts."""
@@ -127,27 +187,6 @@ class Encoder:
         ends = offsets[bounds] // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), ends[1:], end_id), ends + np.arange(len(ends))
 
-    def _cached_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._recent) > CACHE_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        stale = [at for at, ids in enumerate(found) if ids is None]
-        for at in stale:
-            found[at] = self._older.pop(pieces[at], None)
-        unknown = [at for at in stale if found[at] is None]
-        for start in range(0, len(unknown), _ENCODE_AT_ONCE):
-            some = unknown[start : start + _ENCODE_AT_ONCE]
-            for at, ids in zip(some, self._fresh_ids([pieces[at] for at in some])):
-                found[at] = ids
-        self._recent.update({pieces[at]: found[at] for at in stale if len(pieces[at]) <= CACHED_BYTES})
-        return found
-
-    def _fresh_ids(self, pieces: list[bytes]) -> np.ndarray:
-        encoded = self._model.encode(pieces)
-        offsets = np.cumsum([0, *map(len, encoded)]) * ID_TYPE.itemsize
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        return cut_bytes(ids, offsets).to_numpy(zero_copy_only=False)
-
 
 _worker_encoder: dict[str, Encoder] = {}
 

@@ -16,74 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import add_fields, raw_bytes, text_portions, valid_text
+from wordmill.llm.batches import add_fields, text_portions, valid_text
 from wordmill.llm.encoding import ID_TYPE, Encoder, SharedTokenizer
-from wordmill.llm.words import scramble
+from wordmill.llm.piece_table import PieceTable
 from wordmill.storage.shipping import ship_package
 
 TABLE_ENTRIES = 1 << 17
 SAMPLE_DOCUMENTS = 10_000
 # The sample is counted by this many tasks, each of which proposes at most a table's worth.
 SAMPLE_TASKS = 4
-# A key holds the pre-token itself and its length in two longs, so a hit is never a collision.
-KEY_BYTES = 15
-
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-
-
-def _keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(pieces)
-    eights = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
-    starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), KEY_BYTES + 1)
-    heads = eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-    tails = eights[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
-    return heads, tails | (sizes.astype(np.uint64) << 56)
+# Longer pre-tokens are too rare to be worth a place.
+MAX_PIECE_BYTES = 64
 
 
 @dataclass(frozen=True)
 class LengthTable:
-    """A linear-probing hash table from short pre-tokens to their token counts, at most half full.
-
-    A slot takes 18 bytes, and is free if its tail is 0.
-    """
+    """The token counts of frequent pre-tokens under the vocabulary with this digest."""
 
     vocabulary: str
-    heads: np.ndarray
-    tails: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, vocabulary: str, pieces: pa.Array, lengths: np.ndarray) -> LengthTable:
-        """A table of distinct pre-tokens. Earlier ones get the slots that are found first."""
-        size = 2 << max(len(pieces) - 1, 0).bit_length()
-        table = cls(vocabulary, *np.zeros((2, size), np.uint64), np.zeros(size, np.int16))
-        heads, tails = _keys(pieces)
-        waiting, slots = np.arange(len(pieces)), table._home(heads, tails)
-        while len(waiting):
-            claimants = np.unique(slots, return_index=True)[1]
-            winners = claimants[table.tails[slots[claimants]] == 0]
-            at, placed = slots[winners], waiting[winners]
-            table.heads[at], table.tails[at] = heads[placed], tails[placed]
-            table.lengths[at] = lengths[placed]
-            waiting, slots = np.delete(waiting, winners), (np.delete(slots, winners) + 1) % size
-        return table
-
-    def _home(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
-        return (scramble(heads + 31 * tails) & (len(self.tails) - 1)).view(np.int64)
-
-    def get(self, pieces: pa.Array) -> np.ndarray:
-        """The token count of each pre-token, or -1 if the table lacks it."""
-        heads, tails = _keys(pieces)
-        found = np.full(len(pieces), -1)
-        waiting, slots = np.arange(len(pieces)), self._home(heads, tails)
-        while len(waiting):
-            stored = self.tails[slots]
-            hit = (stored == tails) & (self.heads[slots] == heads)
-            found[waiting] = np.where(hit, self.lengths[slots], -1)
-            onward = np.flatnonzero(~hit & (stored != 0))
-            waiting, heads, tails = waiting[onward], heads[onward], tails[onward]
-            slots = (slots[onward] + 1) & (len(self.tails) - 1)
-        return found
+    lengths: PieceTable
 
 
 def _encoded_lengths(encoder: Encoder, pieces: pa.Array) -> np.ndarray:
@@ -110,19 +61,19 @@ def fit_length_table(
         best = pa.schema({"piece": pa.binary(), "n": pa.int64()}).empty_table()
         for texts in (portion for batch in batches for portion in text_portions(batch["text"])):
             seen = pa.table(encoder.split(texts)[0].value_counts().flatten(), ["piece", "n"])
-            seen = seen.filter(pc.binary_length(pc.field("piece")) <= KEY_BYTES)
+            seen = seen.filter(pc.binary_length(pc.field("piece")) <= MAX_PIECE_BYTES)
             best = _most_frequent(pa.concat_tables([seen, best]), entries)
         lengths = _encoded_lengths(encoder, best["piece"].combine_chunks())
-        yield from best.append_column("length", pa.array(lengths)).to_batches()
+        yield from best.append_column("length", pa.array(lengths, pa.int64())).to_batches()
 
     share = min(1.0, sample_documents / max(documents.count(), 1))
     sample = documents.sample(share, seed=0).select(valid_text().alias("text"))
     proposals = sample.repartition(SAMPLE_TASKS).mapInArrow(
         propose, "piece binary, n long, length long"
     )
-    best = _most_frequent(proposals.toArrow(), entries)
-    pieces, lengths = best["piece"].combine_chunks(), best["length"].to_numpy()
-    return LengthTable.of(tokenizer.digest, pieces, lengths)
+    best, lengths = _most_frequent(proposals.toArrow(), entries), PieceTable(entries)
+    lengths.add(best["piece"].combine_chunks(), best["length"].to_numpy())
+    return LengthTable(tokenizer.digest, lengths)
 
 
 def count_tokens(
@@ -136,7 +87,7 @@ def count_tokens(
     table = table or fit_length_table(documents, tokenizer)
     if table.vocabulary != tokenizer.digest:
         raise ValueError("the length table was fitted with another vocabulary")
-    shared_table = documents.sparkSession.sparkContext.broadcast(table)
+    shared_table = documents.sparkSession.sparkContext.broadcast(table.lengths)
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         encoder = tokenizer.encoder()

@@ -9,7 +9,8 @@ import pyarrow as pa
 
 from wordmill.llm.batches import raw_bytes
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# For 0 to 8, the mask of that many low bytes.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,16 @@ def _word_bytes(data: np.ndarray) -> np.ndarray:
     return inside
 
 
+def eight_byte_view(data: np.ndarray) -> np.ndarray:
+    """For every offset up to the end of ``data``, the eight bytes from there as one long."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, from their length and their first and last eight bytes."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
-    lengths = ends - starts
+    eights, lengths = eight_byte_view(data), ends - starts
     shown = np.minimum(lengths, 8)
-    masks = _LOW_BYTES[shown]
+    masks = LOW_BYTES[shown]
     heads, tails = eights[starts] & masks, eights[ends - shown] & masks
     return scramble(scramble(heads + lengths.astype(np.uint64)) ^ tails)
 
