@@ -95,24 +95,36 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int], n: int) -> Ite
 
 
 class MultiIndex:
-    """Fingerprints, entered under each block value within a quarter of the radius of their own."""
+    """Fingerprints, entered under each block value within a quarter of the radius of their own.
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
+    Each belongs to a numbered class, and is found only by queries of that class.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, classes: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        blocks = fingerprints.view(np.uint16).reshape(-1, BLOCKS, 1)
-        keys = (blocks ^ flip_masks(16, radius // BLOCKS)) * BLOCKS + np.arange(BLOCKS)[:, None]
-        order = np.argsort(keys, axis=None)
-        self._keys = keys.ravel()[order].astype(np.int32)
-        self._owners = (order // keys[0].size).astype(np.int32)
-        self._is_entered = np.zeros(1 << 16, bool)
-        self._is_entered[keys // BLOCKS] = True
-
-    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
+        masks = flip_masks(16, radius // BLOCKS) * BLOCKS
+        keys = np.ravel(self._block_keys(fingerprints, classes)[:, None] ^ masks)
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], (order // (BLOCKS * len(masks))).astype(np.int32)
+        # For each class and value, a bit for every block in which that value is entered.
+        self._entered = np.zeros((classes.max(initial=0) + 1, 1 << 16), np.uint8)
+        np.bitwise_or.at(self._entered.ravel(), keys // BLOCKS, np.uint8(1 << keys % BLOCKS))
+
+    @staticmethod
+    def _block_keys(fingerprints: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        values = fingerprints.view(np.uint16).reshape(-1, BLOCKS)
+        return np.ravel((classes[:, None] << 16 | values) * BLOCKS + np.arange(BLOCKS))
+
+    def sieve(self, queries: np.ndarray, of_class: int) -> np.ndarray:
+        """The indexes of the queries for which ``search`` has any candidate."""
+        blocks = self._entered[of_class].take(queries.view(np.uint16), mode="wrap")
+        return np.flatnonzero(blocks.view("<u4") & 0x08040201 != 0)
+
+    def search(self, queries: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every ``(query, fingerprint)`` pair of indexes within the radius, at least once."""
-        values = queries.view(np.uint16)
-        probed = np.flatnonzero(self._is_entered.take(values))
-        keys = values[probed].astype(np.int32) * BLOCKS + (probed % BLOCKS).astype(np.int32)
-        starts, counts = equal_ranges(self._keys, keys)
+        keys = self._block_keys(queries, classes)
+        probed = np.flatnonzero(self._entered.ravel()[keys // BLOCKS] >> keys % BLOCKS & 1)
+        starts, counts = equal_ranges(self._keys, keys[probed])
         for step in portions(counts, STEP_CANDIDATES):
             probes, entries = expand_ranges(starts[step], counts[step])
             asking, found = probed[step][probes] // BLOCKS, self._owners[entries]
@@ -121,47 +133,50 @@ class MultiIndex:
 
 
 class BenchmarkIndex:
-    """A part of a benchmark, with a multi-index for the items of each number of words."""
+    """A part of a benchmark, in whose multi-index the items of equal size form a class."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self._matching = matching
+        self._matching, self._items = matching, []
         words = Words.of(pc.utf8_lower(items["text"].combine_chunks()))
-        hashes, fingerprints = words.hashes(), defaultdict(list)
-        self._items: dict[int, list[tuple[int | None, bytes]]] = defaultdict(list)
-        sizes = np.diff(words.bounds).tolist()
-        for item_id, first, size in zip(items["item_id"].to_pylist(), words.bounds, sizes):
+        hashes, sizes, majorities = words.hashes(), np.diff(words.bounds), []
+        for item_id, first, size in zip(items["item_id"].to_pylist(), words.bounds, sizes.tolist()):
             if size >= matching.shingle_words:
-                votes = bit_matrix(hashes[first : first + size]).sum(axis=0)
-                fingerprints[size].append(np.packbits(2 * votes > size, bitorder="little"))
-                self._items[size].append((item_id, b" ".join(words.spelled(first, size))))
-        self._indexes = {
-            size: MultiIndex(np.concatenate(fingerprints[size]).view(np.uint64), matching.radius)
-            for size in sorted(fingerprints)
-        }
+                majorities.append(2 * bit_matrix(hashes[first : first + size]).sum(axis=0) > size)
+                self._items.append((item_id, size, b" ".join(words.spelled(first, size))))
+        fingerprints = np.packbits(np.array(majorities, bool), bitorder="little").view(np.uint64)
+        distinct, classes = np.unique(sizes[sizes >= matching.shingle_words], return_inverse=True)
+        self._sizes = distinct.tolist()
+        self._index = MultiIndex(fingerprints, classes, matching.radius)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the first best window of every item that it holds."""
         words = Words.of(pc.utf8_lower(texts))
         best: list[dict] = [{} for _ in range(len(texts))]
-        for at, size, number in self._candidates(words.hashes()):
+        for at, number in self._candidates(words.hashes()):
+            item_id, size, item = self._items[number]
             text = int(np.searchsorted(words.bounds, at, side="right")) - 1
-            so_far = best[text].get((size, number), [0.0])[-1]
+            so_far = best[text].get(number, [0.0])[-1]
             if at + size > words.bounds[text + 1] or so_far == 1:
                 continue
-            item_id, item = self._items[size][number]
             similarity = self._matching.similarity(words.spelled(at, size), item.split(b" "))
             if similarity >= self._matching.min_similarity and similarity > so_far:
                 first = at - int(words.bounds[text])
-                best[text][size, number] = (item_id, first, first + size - 1, similarity)
+                best[text][number] = (item_id, first, first + size - 1, similarity)
         return [list(found.values()) for found in best]
 
-    def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(first word, size, item)`` of the windows within the radius of an item."""
-        sizes = list(self._indexes)
+    def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(first word, item)`` of the windows within the radius of an item of their size."""
         for start in range(0, len(hashes), STEP_WINDOWS):
-            for size, windows in zip(sizes, window_fingerprints(hashes[start:], sizes, STEP_WINDOWS)):
-                for window, number in dict.fromkeys(self._indexes[size].search(windows)):
-                    yield start + window, size, number
+            sieved = []
+            by_size = window_fingerprints(hashes[start:], self._sizes, STEP_WINDOWS)
+            for size_class, windows in enumerate(by_size):
+                passed = self._index.sieve(windows, size_class)
+                sieved.append((passed, windows[passed]))
+            if sieved:
+                places, queries = map(np.concatenate, zip(*sieved))
+                classes = np.repeat(np.arange(len(sieved)), [len(passed) for passed, _ in sieved])
+                for query, number in dict.fromkeys(self._index.search(queries, classes)):
+                    yield start + int(places[query]), number
 
 
 def _benchmark_parts(benchmark: DataFrame) -> Iterator[pa.Table]:
