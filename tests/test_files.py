@@ -1,16 +1,23 @@
 """Reading text folders and rule files. The corrupt bytes and broken regexes are made up."""
 
+import bz2
 import gzip
+import io
 import os
+import zipfile
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.compare import rows
 from tests.conftest import settings
-from wordmill import read_documents, read_tokenizer
+from wordmill import Library, Tokenizer, read_documents, read_tokenizer
+from wordmill.plans import deliveries, ingest
 from wordmill.plans.ingest import ingest_folder, ingest_rules, ingested_lines
-from wordmill.sources import rules
-from wordmill.sources.text_files import read_numbered_lines
+from wordmill.session import WHOLE_FILE_BYTES
+from wordmill.sources import listing, rules
+from wordmill.streaming.files import stream_documents
+from wordmill.streaming.jobs import StreamJob
 
 FILES = {
     "one/ends.txt": (b"red red\r\nblue\rgreen\n\nlast", ["red red", "blue", "green", "", "last"]),
@@ -24,7 +31,10 @@ FILES = {
     ),
     "two/notes 12:30 [draft].txt": (b"timed", ["timed"]),
     "two/ends.txt": (b"same name", ["same name"]),
-    "two/packed.txt.gz": (gzip.compress(b"un\npacked"), ["un", "packed"]),
+    "two/notes.gz": (b"not\npacked", ["not", "packed"]),
+    "_drafts/b.txt": (b"draft", ["draft"]),
+    ".old/c.txt": (b"old", ["old"]),
+    "one/d.txt._COPYING_": (b"copied", ["copied"]),
     "two/_hidden=1.txt": (b"skipped", []),
     "two/.hidden": (b"skipped", []),
 }
@@ -44,8 +54,9 @@ def write(folder, path, content):
 @pytest.fixture
 def inbox(tmp_path):
     for path, (content, _) in FILES.items():
-        write(tmp_path / "in box", path, content)
-    return tmp_path / "in box"
+        write(tmp_path / "my texts[1]", path, content)
+    write(tmp_path / "my texts1", "sibling.txt", b"wrong folder")
+    return tmp_path / "my texts[1]"
 
 
 def test_reads_each_line_once_with_its_base_name(spark, inbox):
@@ -56,6 +67,58 @@ def test_reads_each_line_once_with_its_base_name(spark, inbox):
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_documents(spark, str(tmp_path / "absent"))
+    with pytest.raises(FileNotFoundError, match="md"):
+        read_documents(spark, [str(tmp_path), f"{tmp_path}/*.md"])
+
+
+def test_patterns_and_single_files_choose_the_input(spark, inbox):
+    chosen = [f"{inbox}/*/{{b,c}}.txt", f"{inbox}/k?v", f"{inbox}/two/notes 12:30 [draft].txt"]
+    names = rows(read_documents(spark, chosen).select("file_name"))
+    assert names == [("a+b c%20é#.txt",), ("b.txt",), ("c.txt",), ("notes 12:30 [draft].txt",)]
+
+
+def test_a_wide_tree_is_listed_in_several_rounds(spark, tmp_path):
+    write(tmp_path, "deep/er/file", b"found")
+    for number in range(listing.ENTRIES_PER_TASK):
+        os.link(tmp_path / "deep/er/file", tmp_path / str(number))
+    files = listing.list_files(spark, str(tmp_path))
+    assert files.count() == listing.ENTRIES_PER_TASK + 1
+    assert rows(files.where("file_path LIKE '%/%'").drop("path")) == [("deep/er/file", 5)]
+
+
+def test_the_stream_reads_the_same_files(spark, inbox, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "out[1]"))
+    job.maintain(stream_documents(job, str(inbox)), lambda store, new: store.append("lines", new))
+    assert rows(job.wait().read("lines")) == sorted((name, text) for _, _, name, text in LINES)
+
+
+def test_reports_by_pattern_list_the_patterns_that_match_nothing(spark, inbox, tmp_path):
+    inputs = {"ends": ["*/ends.txt", "two/e*", "*.txt"], "none": ["ONE"]}
+    found = deliveries.pattern_reports(spark, str(inbox), inputs, str(tmp_path / "out"))
+    assert rows(found)[0] == ("ends", 1, "red", 2, 2, 7)
+    assert (tmp_path / "out/reports/ends.txt").read_text().startswith("1: red, 2\n2: blue, 1\n")
+    errors = spark.read.parquet(str(tmp_path / "out/pattern_errors"))
+    assert rows(errors) == [("ends", "*.txt"), ("none", "ONE")]
+
+
+def test_packing_changes_no_count(spark, tmp_path):
+    text, archive = b"\xef\xbb\xbf" + b"king fool\r\nking\r\rqueen\n" * 9 + b"end", io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
+        for name, content in {"in/": b"", "in/d": text, "empty": b"", ".hidden": text}.items():
+            members.writestr(name, content)
+    files = {"a": text, "b.gz": gzip.compress(text), "c.bz2": bz2.compress(text)}
+    for name, content in (files | {"all.zip": archive.getvalue()}).items():
+        write(tmp_path / "in", name, content)
+    with settings(spark, {WHOLE_FILE_BYTES.key: "13"}):
+        counted = deliveries.count_packed_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    packings = zip("abcd", ["plain", "gzip", "bzip2", "zip"])
+    whole = [(name, packing, 37, 37, 4, "king") for name, packing in packings]
+    assert rows(counted.rows) == [*whole, ("empty", "zip", 0, 0, 0, None)]
+    assert counted.words_counted == 4 * 37
+
+    write(tmp_path / "in", "cut.gz", files["b.gz"][:-9])
+    with pytest.raises(PythonException, match="cut.gz"):
+        deliveries.count_packed_folder(spark, f"{tmp_path}/in", f"{tmp_path}/again", Tokenizer())
 
 
 def test_ingest_adds_only_new_files_and_retries_unreadable_ones(spark, inbox, tmp_path):
@@ -73,25 +136,26 @@ def test_ingest_adds_only_new_files_and_retries_unreadable_ones(spark, inbox, tm
     assert store.read("unreadable").isEmpty()
 
 
-def test_a_file_that_cannot_be_opened_gives_no_lines(spark, inbox):
-    lines = read_numbered_lines(spark, str(inbox))
+def test_a_file_that_cannot_be_opened_is_listed_apart(spark, inbox, tmp_path, monkeypatch):
+    files = listing.list_files(spark, str(inbox))
+    monkeypatch.setattr(ingest, "list_files", lambda *arguments: files)
     (inbox / "two/ends.txt").unlink()
-    paths = {row.file_path for row in lines.dropna().collect()}
-    assert paths == {path for path, *_ in LINES} - {"two/ends.txt"}
+    store = ingest_folder(spark, str(inbox), str(tmp_path / "lines"))
+    assert rows(ingested_lines(store)) == [line for line in LINES if line[0] != "two/ends.txt"]
+    assert rows(store.read("unreadable")) == [("two/ends.txt",)]
 
 
 def test_a_large_file_is_numbered_across_its_splits(spark, inbox, tmp_path, tight_limits):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 600)]
     write(inbox, "one/large.txt", "".join(f"{text}\r\n" for text in texts).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
-        store = ingest_folder(spark, str(inbox), str(tmp_path / "lines"))
+    store = ingest_folder(spark, str(inbox), str(tmp_path / "lines"))
     large = [("one/large.txt", number, "large.txt", text) for number, text in enumerate(texts, 1)]
     assert rows(ingested_lines(store)) == sorted(LINES + large)
 
 
 def test_rule_files_are_taken_as_written_without_blanks_or_repeats(spark, tmp_path):
     stop = write(tmp_path, "stop.txt", b'the\r\nand\r\n\r\nthe\r\nodd"\r\n is')
-    first = write(tmp_path, "z.txt", b"bc\nab\nbc\n")
+    first = write(tmp_path, "z[1].txt", b"bc\nab\nbc\n")
     second = write(tmp_path, "a.txt", b"\\d+")
     tokenizer = read_tokenizer(spark, [first, second, write(tmp_path, "empty", b"")], [stop])
     assert tokenizer.patterns == ("bc", "ab", r"\d+")
@@ -123,3 +187,8 @@ def test_rules_are_never_skipped_silently(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(rules, "MAX_RULE_LINES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         read_tokenizer(spark, stop_word_files=[write(tmp_path, "long", b"a\nb\nc")])
+
+
+def test_a_rule_file_without_rules_is_reported(spark, odd_library, caplog):
+    assert Library(spark, odd_library).rules(stop_words=["standrad"]) == []
+    assert "standrad" in caplog.text

@@ -1,12 +1,13 @@
 """The report jobs, down to the bytes of the files they write."""
 
 import gzip
-from urllib.parse import unquote
+import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.compare import rows
+from tests.compare import fetch, rows
 from tests.libraries import frame
 from wordmill import (
     ReportOptions,
@@ -20,7 +21,9 @@ from wordmill import (
 from wordmill.operators.counts import count_words
 from wordmill.plans import stages
 from wordmill.plans.reports import shelf_reports
+from wordmill.queries import steps
 from wordmill.sinks.reports import write_report
+from wordmill.storage.task_files import write_file
 
 PLAYS = {
     "play-one-1.txt": ["The king, the KING and the queen.", "Queen-mother's crown 1603"],
@@ -31,12 +34,11 @@ CORPUS_REPORT = b"1: fool, 3\n2: king, 3\n3: crown, 2\n4: queen, 2\n5: mother, 1
 
 
 def files_by_key(folder):
-    """The content of the one file in each ``key=value`` subfolder."""
+    """The content of every file in a folder, by its name up to ``.txt``."""
     contents = {}
-    for subfolder in folder.glob("*=*"):
-        (file,) = subfolder.glob("part-*")
+    for file in folder.iterdir():
         read = gzip.decompress if file.suffix == ".gz" else bytes
-        contents[unquote(subfolder.name.partition("=")[2])] = read(file.read_bytes())
+        contents[file.name.rpartition(".txt")[0]] = read(file.read_bytes())
     return contents
 
 
@@ -120,8 +122,60 @@ def test_each_shelf_has_one_compressed_file_in_rank_order(spark, corpus, tmp_pat
     options = ReportOptions(compression="gzip")
     shelf_reports(lines, catalogue, str(tmp_path / "out"), TOKENIZER, options)
     long_report = "".join(f"{n}: {word}, {13 - n}\n" for n, word in enumerate(words, 1)).encode()
-    assert files_by_key(tmp_path / "out") == {"unshelved": CORPUS_REPORT, "a/b": long_report}
-    assert len(list(tmp_path.glob("out/*/part-*.gz"))) == 2
+    substitute = f"a_b-{hashlib.sha256(b'a/b').hexdigest()}"
+    assert files_by_key(tmp_path / "out") == {"unshelved": CORPUS_REPORT, substitute: long_report}
+    assert len(list(tmp_path.glob("out/*.txt.gz"))) == 2
+
+
+def test_long_and_odd_names_get_their_report(spark, tmp_path):
+    names = ["n" * 255, "n" * 254 + "m", "#" * 90, "100% a=b:c.txt"]
+    (tmp_path / "in").mkdir()
+    for number, name in enumerate(names, start=1):
+        (tmp_path / "in" / name).write_text("king " * number)
+    full_report(spark, str(tmp_path / "in"), str(tmp_path / "out[1]"))
+    mapping = pq.read_table(tmp_path / "out[1]/report_files").to_pydict()
+    file_of = dict(zip(mapping["file_name"], mapping["report_file"]))
+    assert [file_of[name] for name in names[2:]] == ["#" * 90 + ".txt", names[3]]
+    reports = [(tmp_path / "out[1]/document_reports" / file_of[name]).read_text() for name in names]
+    assert reports == [f"1: king, {number}\n" for number in range(1, 5)]
+
+
+def test_a_repeated_write_leaves_one_whole_file(tmp_path):
+    for _ in range(2):
+        write_file(f"file:{tmp_path}/report.txt", CORPUS_REPORT)
+    assert files_by_key(tmp_path) == {"report": CORPUS_REPORT}
+
+
+def test_every_document_gets_a_file_in_rank_order(spark, odd_library, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "scratch_path", lambda *arguments: str(tmp_path / "out"))
+    steps.sink_ranked_by_doc(spark, odd_library)
+    sql = f"""SELECT file_name, encode(string_agg(report_line || chr(10), '' ORDER BY rank))
+              FROM ({steps.SINK_RANKED_BY_DOC_SQL}) GROUP BY ALL"""
+    assert files_by_key(tmp_path / "out") == dict(fetch(odd_library, sql))
+
+
+def test_the_vocabulary_comes_in_frequency_order(spark, sample_library):
+    counts = steps.sort_by_frequency(spark, sample_library).collect()
+    assert len(counts) > 1_000 and counts == sorted(counts, key=lambda row: (-row.cnt, row.word))
+
+
+def test_document_counts_are_stored_as_a_typed_table(spark, corpus, tmp_path):
+    result = stages.store_document_counts(corpus(PLAYS), str(tmp_path / "out"), TOKENIZER)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert stored.dtypes == [("file_name", "string"), ("word", "string"), ("cnt", "bigint")]
+    assert ("play-two-2.txt", "fool", 3) in rows(stored) and result.words_counted == 11
+
+
+def test_ranking_a_written_count_folder_gives_the_corpus_report(spark, corpus, tmp_path):
+    stages.store_corpus_counts(corpus(PLAYS), str(tmp_path / "counts"), TOKENIZER)
+    # A made-up count file with nothing but bad lines.
+    (tmp_path / "counts/old.tsv").write_bytes(b"word\tcount\r\nking\t0\n")
+    cli.main(["rank", str(tmp_path / "counts"), str(tmp_path / "out")])
+    assert (tmp_path / "out/corpus_report.txt").read_bytes() == CORPUS_REPORT
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected"))
+    assert rows(rejected) == [("old.tsv", 1, "word\tcount"), ("old.tsv", 2, "king\t0")]
+    with pytest.raises(FileNotFoundError):
+        stages.rank_count_folder(spark, str(tmp_path / "absent"), str(tmp_path / "again"))
 
 
 def test_anchors_refer_to_each_line_of_a_text_column(spark):

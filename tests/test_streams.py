@@ -1,5 +1,6 @@
 """Streaming jobs fed in several deliveries, with restarts and a crash between them."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,8 +15,7 @@ from tests.libraries import arrow_table, at
 from wordmill import Library, Tokenizer, cli
 from wordmill.plans.incremental import corpus_counts
 from wordmill.queries import all_queries
-from wordmill.session import CLUSTER_BYTES
-from wordmill.sources.text_files import stream_documents
+from wordmill.session import CLUSTER_BYTES, STATE_ON_DISK
 from wordmill.storage.store import Store
 from wordmill.streaming import feed, files
 from wordmill.streaming.jobs import StreamJob
@@ -35,6 +35,12 @@ JOBS = {
     "stream_trending_words": (feed.keep_trending_words, "line_feed", [], reading("trending")),
     "stream_writing_sessions": (feed.keep_writing_sessions, "line_feed", [], reading("sittings")),
     "stream_new_words": (feed.keep_new_words, "line_feed", ["corpus_lines"], reading("new_words")),
+    "stream_rolling_report": (
+        feed.keep_rolling_report,
+        "line_feed",
+        [],
+        lambda store: store.read("ranking").drop("report_line"),
+    ),
     "stream_watch_list_windows": (
         feed.keep_watch_list_windows,
         "line_feed",
@@ -85,10 +91,11 @@ def in_three_deliveries(request, spark, odd_library, tmp_path_factory):
         table = pq.read_table(f"{odd_library}/{source}.parquet")
         third = len(table) // 3
         deliveries.deliver(table[:third])
-        deliveries.deliver(table[third : 2 * third])
-        deliveries.forget_batch(1)
+        latest = deliveries.deliver(table[third : 2 * third]).notes["batch_id"]
+        deliveries.forget_batch(latest)
         store = deliveries.deliver(table[2 * third :])
-        assert store.notes["batch_id"] == 2
+        # A watermark that moves adds a batch without input.
+        assert store.notes["batch_id"] in (range(2, 6) if start is feed.keep_rolling_report else [2])
         return read(store), deliveries.out
 
     with settings(spark, {CLUSTER_BYTES.key: "0"}):
@@ -121,7 +128,7 @@ def test_rejects_are_quarantined_once(spark, in_three_deliveries, odd_library, n
 
 
 def events(*lines):
-    return arrow_table("line_feed", [(key, "work", time, time, text) for key, time, text in lines])
+    return arrow_table("line_feed", [(key, "work", when, when, text) for key, when, text in lines])
 
 
 def test_a_batch_that_fails_halfway_is_done_again(spark, tmp_path, monkeypatch):
@@ -153,6 +160,44 @@ def test_a_watermark_on_arrival_expires_ids_but_not_counts(spark, tmp_path):
     assert rows(remembered.select("key.event_id")) == [(2,), (3,)]
 
 
+def state_keys(deliveries, operator, column):
+    state = deliveries.library.spark.read.format("statestore").option("operatorId", operator)
+    return rows(state.load(str(deliveries.out / "checkpoints/tables")).select(f"key.{column}"))
+
+
+def test_expired_days_leave_no_trace_in_the_rolling_report(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, "line_feed", feed.keep_rolling_report, TOKENIZER)
+    old, recent = (1, at(), "king king"), (2, at(days=3), "fool")
+    deliveries.deliver(events(old, recent))
+    deliveries.deliver(events((3, at(days=9), None)))
+    store = deliveries.deliver(events(old, recent))
+    assert (deliveries.out / "corpus_report.txt").read_text() == "1: fool, 1\n"
+    assert store.read("daily_counts").where("word = 'king'").isEmpty()
+    assert state_keys(deliveries, 1, "event_id") == [(2,), (3,)]
+    assert ("king",) not in state_keys(deliveries, 0, "word")
+
+
+def test_known_words_stay_out_of_the_state(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MAX_HOT_KEYS", 1)
+    known = corpus({"play": ["king king queen"]})
+    deliveries = Deliveries(spark, tmp_path, "line_feed", feed.keep_new_words, known, TOKENIZER)
+    deliveries.deliver(events((1, at(), "king queen comet")))
+    assert state_keys(deliveries, 0, "word") == [("comet",)]
+
+
+def test_state_is_on_disk_in_any_session_and_other_settings_are_refused(spark, tmp_path):
+    plain = spark.newSession()
+    for key in STATE_ON_DISK:
+        plain.conf.unset(key)
+    deliveries = Deliveries(plain, tmp_path, "line_feed", feed.keep_document_reports, TOKENIZER, 1)
+    deliveries.deliver(events((1, at(), "king")))
+    assert "RocksDB" in (deliveries.out / "checkpoints/tables/offsets/0").read_text()
+    assert not any(plain.conf.get(key, None) for key in STATE_ON_DISK)
+    for deliveries.arguments in [(TOKENIZER, 3), (Tokenizer.standard(["king"]), 1)]:
+        with pytest.raises(ValueError, match="other rules or options"):
+            deliveries.catch_up()
+
+
 def test_a_late_line_joins_two_sittings(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, "line_feed", feed.keep_writing_sessions, TOKENIZER)
     apart = deliveries.deliver(events((1, at(), "one"), (2, at(minutes=60), "two")))
@@ -181,19 +226,22 @@ def test_the_folder_watcher_reads_each_file_once(spark, tmp_path):
     (inbox / "later/second 12:30 [*].txt").write_text("fool fool")
     cli.main(command)
     assert report.read_text() == "1: fool, 3\n"
+    with pytest.raises(ValueError, match="other rules or options"):
+        cli.main([*command, "--case-sensitive"])
 
 
 def test_a_job_with_an_interval_keeps_running_until_stopped(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = StreamJob(spark, str(tmp_path / "out"), interval="200 milliseconds")
-    files.keep_corpus_report(job, stream_documents(spark, str(tmp_path / "in")), TOKENIZER)
+    files.keep_corpus_report(job, files.stream_documents(job, str(tmp_path / "in")), TOKENIZER)
+    deadline = time.monotonic() + 300
     try:
         for number in (1, 2):
             (tmp_path / "in/.arriving").write_text("king")
             (tmp_path / "in/.arriving").rename(tmp_path / f"in/{number}.txt")
-            # The first call may be satisfied by a listing that began before the file arrived.
-            job.queries[0].processAllAvailable()
-            job.queries[0].processAllAvailable()
+            while Store(spark, job.out).notes.get("batch_id") != number - 1:
+                assert time.monotonic() < deadline and all(query.isActive for query in job.queries)
+                time.sleep(0.2)
             assert (tmp_path / "out/corpus_report.txt").read_text() == f"1: king, {number}\n"
     finally:
         job.stop()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.periods import floor_to
+from wordmill.functions.text import is_one_of
 from wordmill.operators.counts import count_listed_words, word_totals
 from wordmill.operators.joins import lookup, overall
 from wordmill.operators.line_order import (
@@ -15,12 +17,16 @@ from wordmill.operators.line_order import (
     tokens_before,
 )
 from wordmill.operators.ranking import best_score_first, top_per_group
+from wordmill.session import BLOCK_LINES
 from wordmill.sinks.tables import write_table
+from wordmill.storage.files import literal
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
 INDEX_SHARDS = 16
 INDEX_SCHEMA = "word string, file_name string, cnt long, line_nos array<long>, n_files long"
+# Up to this many words become a filter of the scan, which then skips most row groups.
+MAX_PUSHED_WORDS = 1_000
 
 # The usual BM25 constants: saturation of term frequency, and strength of length normalisation.
 BM25_K1 = 1.2
@@ -37,10 +43,15 @@ def write_index(lines: DataFrame, path: str, tokenizer: Tokenizer) -> DataFrame:
     A word lives in one shard folder, and there in a sorted range, so a lookup skips the other
     folders and nearly all row groups. The ranges also split a common word's rows over many files.
     """
+    block = floor_to(F.col("line_no"), BLOCK_LINES.of(lines.sparkSession)).alias("block")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_nos")))["line_nos"]
+    # Sets are built per block of lines, so a long file's lines meet only as compact arrays.
     postings = materialize(
         tokenizer.words(lines, "file_name", "line_no")
-        .groupBy("word", "file_name")
+        .groupBy("word", "file_name", block)
         .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+        .groupBy("word", "file_name")
+        .agg(F.sum("cnt").alias("cnt"), F.flatten(in_order).alias("line_nos"))
     )
     holders = materialize(word_totals(postings).select("word", "n_files"))
     layout = ["shard", "word", "file_name"]
@@ -49,12 +60,29 @@ def write_index(lines: DataFrame, path: str, tokenizer: Tokenizer) -> DataFrame:
     return write_table(ordered, path, partition_by=["shard"]).drop("shard")
 
 
+def _read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{INDEX_SCHEMA}, shard long").parquet(literal(path))
+
+
 def search_index(spark: SparkSession, path: str, word: str) -> DataFrame:
     """The rows of one word in an index that :func:`write_index` stored."""
-    index = spark.read.schema(f"{INDEX_SCHEMA}, shard long").parquet(path)
+    index = _read_index(spark, path)
     return index.where((index.shard == _shard(F.lit(word))) & (index.word == word)).drop("shard")
 
 
+def find_watched_lines(watch_terms: DataFrame, path: str) -> DataFrame:
+    """``(word, file_name, line_no, file_cnt, n_files)`` for all watched words, from the index."""
+    words = materialize(watched_words(watch_terms).select("word").distinct())
+    index, few = _read_index(words.sparkSession, path), words.take(MAX_PUSHED_WORDS + 1)
+    if len(few) <= MAX_PUSHED_WORDS:
+        found = index.where(is_one_of(F.col("word"), [word for (word,) in few]))
+    else:
+        found = lookup(index, words, "word", "left_semi")
+    return found.selectExpr(
+        "word", "file_name", "explode(line_nos) AS line_no", "cnt AS file_cnt", "n_files"
+    )
+
+
 def watched_words(watch_terms: DataFrame) -> DataFrame:
     """``(list_id, word)``: each list's distinct terms, lower-cased but not trimmed or split."""
     return watch_terms.select("list_id", F.lower("term").alias("word")).dropna().distinct()

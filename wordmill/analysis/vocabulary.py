@@ -18,7 +18,7 @@ def frequency_spectrum(counts: DataFrame, *keys: str) -> DataFrame:
     """How many words have each count, and what a minimum-count cut-off there would keep.
 
     N occurrences allow at most sqrt(2N) different counts, a few million for the largest corpus, so
-    the spectrum can be summed in one window and broadcast.
+    the spectrum can be summed in one window.
     """
     spectrum = counts.groupBy(*keys, "cnt").agg(F.count("*").alias("n_words"))
     occurrences = F.sum(F.col("cnt") * F.col("n_words"))
@@ -42,7 +42,7 @@ def frequency_dictionary(counts: DataFrame) -> DataFrame:
     tied_after = F.col("words_kept") - F.col("rank")
     cum_cnt = F.col("occurrences_kept") - tied_after * F.col("cnt")
     coverage = cum_cnt / overall(ranked, F.sum("cnt"))
-    return ranked.join(F.broadcast(frequency_spectrum(ranked)), "cnt").select(
+    return lookup(ranked, materialize(frequency_spectrum(ranked)), "cnt").select(
         "rank", "word", "cnt", cum_cnt.alias("cum_cnt"), coverage.alias("coverage")
     )
 

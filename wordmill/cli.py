@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 from wordmill.functions.formats import STYLE_PADDING
 from wordmill.plans.ingest import ingest_folder
 from wordmill.plans.reports import ReportOptions, full_report
+from wordmill.plans.stages import rank_count_folder
 from wordmill.queries import all_queries
 from wordmill.session import build_session
+from wordmill.sinks.reports import CODECS
 from wordmill.sinks.tables import write_table
 from wordmill.sources.rules import read_tokenizer
-from wordmill.sources.text_files import stream_documents
-from wordmill.streaming.files import keep_corpus_report
+from wordmill.streaming.files import keep_corpus_report, stream_documents
 from wordmill.streaming.jobs import StreamJob
 from wordmill.tokenizer import Tokenizer
 
@@ -37,7 +38,8 @@ def _options(args: argparse.Namespace) -> ReportOptions:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the corpus report and one report per document."""
-    result = full_report(spark, args.input, args.out, options=_options(args), **_rules(args))
+    settings = {"options": _options(args), "unpack": args.unpack, **_rules(args)}
+    result = full_report(spark, args.input, args.out, **settings)
     print(f"{result.words_counted} words counted; the reports are in {args.out}")
 
 
@@ -45,7 +47,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the corpus report up to date with the files that are new in a folder."""
     tokenizer = read_tokenizer(spark, **_rules(args))
     job = StreamJob(spark, args.out, args.every)
-    keep_corpus_report(job, stream_documents(spark, args.input), tokenizer, _options(args)).wait()
+    lines = stream_documents(job, args.input, args.unpack)
+    keep_corpus_report(job, lines, tokenizer, _options(args)).wait()
+
+
+def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate, sum and rank a folder of count files into one corpus report."""
+    rank_count_folder(spark, args.input, args.out, _options(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,21 +71,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordmill")
     commands = parser.add_subparsers(required=True)
-    for run in (_report, _watch, _ingest, _query):
+    for run in (_report, _watch, _rank, _ingest, _query):
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         command.set_defaults(run=run)
         if run is _query:
             command.add_argument("name", choices=sorted(all_queries()), metavar="name")
-        command.add_argument("input", help="the folder to read")
+        command.add_argument("input", help="the folder to read, or a pattern of text files")
         command.add_argument("out", help="the folder to write")
         if run in (_report, _watch):
+            _add_counting_settings(command)
+        if run in (_report, _watch, _rank):
             _add_report_settings(command)
         if run is _watch:
             command.add_argument("--every", help="keep running at an interval like '1 minute'")
     return parser
 
 
-def _add_report_settings(command: argparse.ArgumentParser) -> None:
+def _add_counting_settings(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--patterns", action="append", default=[], metavar="FILE", help="Java regexes to blank")
     add("--stop-words", action="append", default=[], metavar="FILE", help="words to leave out")
@@ -85,11 +95,16 @@ def _add_report_settings(command: argparse.ArgumentParser) -> None:
     add("--language", help="add the built-in stop list of a language, such as english")
     add("--case-sensitive", action="store_true", help="count capitalised forms apart")
     add("--min-length", type=int, default=Tokenizer.min_length, help="the shortest word to count")
+    add("--unpack", action="store_true", help="open .gz, .bz2 and .zip files")
+
+
+def _add_report_settings(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--top", type=int, default=ReportOptions.k, help="the length of each report")
     add("--max-rows", type=int, help="a limit on all document reports together")
     add("--style", choices=STYLE_PADDING, default=ReportOptions.style)
     add("--separator", default=ReportOptions.separator, help="what stands between word and count")
-    add("--compression", help="a codec for the report files, such as gzip")
+    add("--compression", choices=list(filter(None, CODECS)), help="a codec for the report files")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -29,8 +29,3 @@ def base_name(path: Column) -> Column:
 def is_hidden(file_name: Column) -> Column:
     """Whether the name marks a temporary or bookkeeping file."""
     return file_name.startswith("_") | file_name.startswith(".")
-
-
-def decode_uri(uri: Column) -> Column:
-    """Undo the percent-encoding of a file URI, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

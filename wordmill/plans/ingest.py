@@ -11,8 +11,9 @@ from wordmill.functions.formats import base_name, is_hidden
 from wordmill.functions.text import BYTE_ORDER_MARK
 from wordmill.operators.joins import lookup
 from wordmill.sinks.tables import write_table
+from wordmill.sources.listing import list_files
 from wordmill.sources.rules import read_rule_lines, rule_table
-from wordmill.sources.text_files import list_files, read_numbered_lines
+from wordmill.sources.text_files import numbered_lines, read_chunks
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 
@@ -27,44 +28,34 @@ def ingest_rules(
 def ingest_folder(
     spark: SparkSession, folder: str, out: str, expected: DataFrame | None = None
 ) -> Store:
-    """Add the files of ``folder`` that are not loaded yet to the store ``out``.
+    """Add the non-empty files of ``folder`` that are not loaded yet to the store ``out``.
 
     The store holds the ``lines`` (see :func:`ingested_lines`), the ``loaded`` paths, and the
-    ``unreadable`` ones, which the next run tries again. A file is unreadable if it cannot be
-    opened, or if its ``file_path`` is ``expected`` to have content but none arrived.
+    ``unreadable`` ones, which the next run tries again. A file is unreadable if any part of it
+    cannot be read, or if its ``file_path`` is ``expected`` to have content but none arrived.
     """
     store = Store(spark, out)
     with store.transaction():
-        listing = list_files(spark, folder).select("file_path", "modified_at")
+        pending = list_files(spark, folder).where("n_bytes > 0")
         if expected is not None:
             visible = expected.where(~is_hidden(base_name(F.col("file_path"))))
-            listing = listing.join(visible.select("file_path").distinct(), "file_path", "full")
+            pending = pending.join(visible.select("file_path").distinct(), "file_path", "full")
         if "loaded" in store:
-            listing = materialize(listing.join(store.read("loaded"), "file_path", "left_anti"))
-            lines = _read_pending(spark, folder, listing)
-        else:
-            lines = read_numbered_lines(spark, folder)
-
-        stored = store.append("lines", lines)
-        loaded = store.append("loaded", stored.select("file_path").distinct())
-        missing = listing.select("file_path").join(loaded, "file_path", "left_anti")
-        store.overwrite("unreadable", missing)
+            pending = materialize(pending.join(store.read("loaded"), "file_path", "left_anti"))
+
+        chunks = materialize(read_chunks(pending.dropna(subset="path"), lenient=True))
+        failed = chunks.where("n_lines IS NULL").select("file_path")
+        absent = pending.where("path IS NULL").select("file_path")
+        unreadable = store.overwrite("unreadable", failed.union(absent).distinct())
+        store.append("lines", lookup(numbered_lines(chunks), unreadable, "file_path", "left_anti"))
+        store.append("loaded", pending.select("file_path").join(unreadable, "file_path", "left_anti"))
     return store
 
 
-def _read_pending(spark: SparkSession, folder: str, pending: DataFrame) -> DataFrame:
-    """Read the pending files, without opening any file that is older than all of them."""
-    (oldest,) = pending.agg(F.min(F.unix_micros("modified_at"))).first()
-    is_recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-    lines = read_numbered_lines(spark, folder, is_recent)
-    return lookup(lines, pending.select("file_path"), "file_path", "left_semi")
-
-
 def ingested_lines(store: Store) -> DataFrame:
     """``(file_path, line_no, file_name, text)`` of everything loaded so far."""
-    lines = store.read("lines").where(F.col("line_no").isNotNull())
     file_name = base_name(F.col("file_path")).alias("file_name")
-    return lines.select("file_path", "line_no", file_name, "text")
+    return store.read("lines").select("file_path", "line_no", file_name, "text")
 
 
 def audit_listing(listing: DataFrame) -> DataFrame:

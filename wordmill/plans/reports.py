@@ -15,10 +15,17 @@ from wordmill.operators.counts import count_words, merge_counts, token_total
 from wordmill.operators.joins import lookup
 from wordmill.operators.labels import label_files
 from wordmill.operators.ranking import REPORT_LENGTH, cap_total_rows, rank_terms, top_terms_by
-from wordmill.sinks.reports import write_report, write_reports_by
+from wordmill.sinks.reports import (
+    CODECS,
+    read_reports_by,
+    report_file,
+    write_report,
+    write_reports_by,
+)
 from wordmill.sinks.tables import write_table
 from wordmill.sources.rules import read_tokenizer
-from wordmill.sources.text_files import read_documents, read_reports_by
+from wordmill.sources.text_files import read_documents
+from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
 log = logging.getLogger(__name__)
@@ -31,7 +38,7 @@ class ReportOptions:
     """The length and look of reports.
 
     ``k`` is the length of each list, and ``max_rows`` limits all per-document lists together.
-    ``style`` is ``spaced`` or ``compact``, and ``compression`` is a Spark codec such as ``gzip``.
+    ``style`` is ``spaced`` or ``compact``, and ``compression`` ``gzip``, ``bzip2`` or ``deflate``.
     """
 
     k: int = REPORT_LENGTH
@@ -43,6 +50,8 @@ class ReportOptions:
     def __post_init__(self) -> None:
         if self.style not in STYLE_PADDING:
             raise ValueError(f"unknown report style: {self.style!r}")
+        if self.compression not in CODECS:
+            raise ValueError(f"unknown compression: {self.compression!r}")
         if self.k < 1 or (self.max_rows is not None and self.max_rows < 1):
             raise ValueError("k and max_rows must be at least 1")
 
@@ -113,14 +122,17 @@ def document_report(
 
 
 def write_labelled_reports(rankings: DataFrame, out: str, compression: str | None) -> DataFrame:
-    """Write stored per-document rankings to ``<out>/document_reports/label=<label>/``.
+    """Write stored per-document rankings to ``<out>/document_reports/<label>.txt``.
 
+    ``<out>/report_files`` tells which file is whose, as a label may be too long for a name.
     Documents with an empty or shared label get no file and are listed in ``<out>/label_errors``.
     Returns the rankings with ``label`` and ``written``.
     """
     labels = label_files(rankings.where(F.col("rank") == 1).select("file_name"))
+    name = F.when(F.col("usable"), report_file(F.col("label"), compression)).alias("report_file")
+    files = write_table(labels.select("file_name", "label", name), f"{out}/report_files")
     error = F.when(F.col("label") == "", "empty label").otherwise("shared label")
-    unusable = labels.where(~F.col("usable")).select("file_name", "label", error.alias("error"))
+    unusable = files.where("report_file IS NULL").select("file_name", "label", error.alias("error"))
     errors = write_table(unusable, f"{out}/label_errors")
 
     labelled = lookup(rankings, errors.drop("label"), "file_name", "left").select(
@@ -147,15 +159,16 @@ def full_report(
     pattern_files: Sequence[str] = (),
     stop_word_files: Sequence[str] = (),
     options: ReportOptions = ReportOptions(),
+    unpack: bool = False,
     **tokenizer_settings,
 ) -> Counted:
-    """Read folders of text files and write both reports and the full counts below ``out``.
+    """Read text files, folders or patterns, and write both reports and all counts below ``out``.
 
     A document is a base name, whatever its subfolder. The text is tokenised once, since the corpus
-    counts are the sum of the stored document counts.
+    counts are the sum of the stored document counts. ``unpack`` opens gzip, bzip2 and zip files.
     """
     tokenizer = read_tokenizer(spark, pattern_files, stop_word_files, **tokenizer_settings)
-    counts = count_words(read_documents(spark, inputs), tokenizer, "file_name")
+    counts = count_words(read_documents(spark, inputs, unpack), tokenizer, "file_name")
     document_counts = write_table(counts, f"{out}/document_counts")
     corpus_counts = write_table(merge_counts(document_counts), f"{out}/corpus_counts")
 
@@ -177,8 +190,9 @@ def shelf_reports(
 ) -> DataFrame:
     """Write one corpus report per shelf, and return ``(shelf, rank, report_line)`` as written."""
     counts = count_words(with_shelf(lines, catalogue), tokenizer, "shelf")
-    write_reports_by(options.report(counts, "shelf"), "shelf", out, options.compression)
-    return read_reports_by(lines.sparkSession, out, "shelf")
+    rankings = materialize(options.report(counts, "shelf"))
+    write_reports_by(rankings, "shelf", out, options.compression)
+    return read_reports_by(rankings.where("rank = 1").select("shelf"), out, options.compression)
 
 
 def text_column_report(

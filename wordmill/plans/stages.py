@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators.counts import count_words, merge_counts, token_total
@@ -16,7 +16,15 @@ from wordmill.plans.reports import (
 )
 from wordmill.sinks.reports import write_report
 from wordmill.sinks.tables import write_counts_tsv, write_table
-from wordmill.sources.stored_counts import check_count_lines, check_subtotals, read_counts_tsv
+from wordmill.sources.listing import list_files
+from wordmill.sources.stored_counts import (
+    Checked,
+    check_count_files,
+    check_count_lines,
+    check_subtotals,
+    read_counts_tsv,
+)
+from wordmill.sources.text_files import numbered_lines, read_chunks
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 from wordmill.tokenizer import Tokenizer
@@ -42,9 +50,23 @@ def rank_count_lines(
     count_lines: DataFrame, out: str, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Sum stored count files into one corpus report; bad lines go to ``<out>/rejected``."""
-    counts, rejected = check_count_lines(count_lines)
-    write_table(rejected, f"{out}/rejected")
-    ranking = materialize(options.report(merge_counts(counts)))
+    return _rank_checked(check_count_lines(count_lines), out, options)
+
+
+def rank_count_folder(
+    spark: SparkSession, folder: str, out: str, options: ReportOptions = ReportOptions()
+) -> DataFrame:
+    """Validate, sum and rank all ``word<tab>count`` files below ``folder`` into one corpus report.
+
+    Bad lines go to ``<out>/rejected`` with their file and line number.
+    """
+    chunks = materialize(read_chunks(list_files(spark, folder)))
+    return _rank_checked(check_count_files(numbered_lines(chunks)), out, options)
+
+
+def _rank_checked(lines: Checked, out: str, options: ReportOptions) -> DataFrame:
+    write_table(lines.rejected, f"{out}/rejected")
+    ranking = materialize(options.report(merge_counts(lines.accepted)))
     write_report(ranking, f"{out}/{CORPUS_REPORT_FILE}", options.compression)
     return ranking
 

@@ -72,6 +72,19 @@ SELECT word, file_name, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS li
 FROM {sql.words()} GROUP BY word, file_name"""
 
 
+def index_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and lines of every watched word, answered from a stored index alone."""
+    library, path = Library(spark, folder), scratch_path(spark, "index")
+    search.write_index(library.lines(), path, library.tokenizer())
+    return search.find_watched_lines(library.table("watch_terms"), path)
+
+
+INDEX_LOOKUP_SQL = f"""
+SELECT DISTINCT word, file_name, line_no, count(*) OVER (PARTITION BY word, file_name) AS file_cnt,
+       count(DISTINCT file_name) OVER (PARTITION BY word) AS n_files
+FROM {sql.words()} SEMI JOIN {sql.WATCHED_WORDS} USING (word)"""
+
+
 def rank_files_for_watch_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most relevant files for each reader's word list."""
     library = Library(spark, folder)

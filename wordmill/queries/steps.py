@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from wordmill.functions import formats, text
 from wordmill.operators import counts, ranking
-from wordmill.operators.catalogue import with_known
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
 from wordmill.queries import sql
-from wordmill.sinks.reports import write_report, write_reports_by
+from wordmill.sinks.reports import read_reports_by, write_report, write_reports_by
 from wordmill.sinks.tables import write_counts_tsv, write_table
 from wordmill.sources.library import Library
 from wordmill.sources.stored_counts import check_subtotals, read_counts_tsv
-from wordmill.sources.text_files import read_reports_by
-from wordmill.storage.scratch import scratch_path
+from wordmill.storage.scratch import materialize, scratch_path
 from wordmill.tokenizer import Tokenizer
 
 LINE_KEY = ("file_name", "line_no")
@@ -253,15 +251,12 @@ SINK_COMPRESSED_SQL = SINK_RANKED_TEXT_SQL
 
 
 def sink_ranked_by_doc(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of one report file per key, with the genre as the key."""
+    """The lines of one report file for each document, as read back from the files."""
     library, out = Library(spark, folder), scratch_path(spark, "reports")
-    lines = with_known(library.lines(), library.catalogue(), "genre")
-    by_genre = counts.count_words(lines, library.tokenizer(), "genre")
-    write_reports_by(ReportOptions().report(by_genre, "genre"), "genre", out)
-    return read_reports_by(spark, out, "genre")
+    rankings = materialize(ReportOptions().report(library.word_counts("file_name"), "file_name"))
+    write_reports_by(rankings, "file_name", out)
+    return read_reports_by(rankings.where("rank = 1").select("file_name"), out)
 
 
 SINK_RANKED_BY_DOC_SQL = f"""
-SELECT genre, rank, report_line
-FROM ({sql.report(sql.counts("genre", of=sql.words(sql.CATALOGUED_LINES)), "genre")})
-WHERE genre IS NOT NULL"""
+SELECT file_name, rank, report_line FROM ({sql.report(sql.counts("file_name"), "file_name")})"""

@@ -37,6 +37,20 @@ SELECT word, count(*) AS cnt, count(DISTINCT event_id) AS n_lines
 FROM {sql.words(_EVENTS)} GROUP BY ALL"""
 
 
+def stream_rolling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 100 of the lines that arrived in the feed's latest seven days."""
+    store = _caught_up(Library(spark, folder), feed.keep_rolling_report, "line_feed")
+    return store.read("ranking").drop("report_line")
+
+
+STREAM_ROLLING_REPORT_SQL = f"""
+WITH live AS (
+    SELECT DISTINCT *, make_timestamp(epoch_us(arrived_at))::DATE AS day,
+           max(day) OVER () AS last_day
+    FROM line_feed QUALIFY last_day - day < 7)
+FROM {sql.ranked(sql.counts("last_day", of=sql.words("live")))}"""
+
+
 def stream_document_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The top 100 of every work being typed."""
     store = _caught_up(Library(spark, folder), feed.keep_document_reports, "line_feed")

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Setting("spark.wordmill.broadcastBytes", 32 << 20)
 ROWS_PER_KEY = Setting("spark.wordmill.rowsPerKey", 250_000)
 # Work that follows line order cuts each file into blocks of this many line numbers.
 BLOCK_LINES = Setting("spark.wordmill.blockLines", 16_384)
-# Files above this size are read in parallel splits when their lines are numbered.
+# Text files above this size are read in parallel splits of this size.
 WHOLE_FILE_BYTES = Setting("spark.wordmill.wholeFileBytes", 8 << 20)
 # A stored table above this size is laid out by key, so that updates read only a part of it.
 CLUSTER_BYTES = Setting("spark.wordmill.clusterBytes", 1 << 30)
@@ -33,6 +33,16 @@ CLUSTER_BYTES = Setting("spark.wordmill.clusterBytes", 1 << 30)
 TILE_VECTORS = Setting("spark.wordmill.tileVectors", 1_024)
 # Vectors with more entries than this are compared by a join instead of inside one task.
 VECTOR_ENTRIES = Setting("spark.wordmill.vectorEntries", 100_000)
+# A tile of a sparse matrix holds about this many entries.
+TILE_ENTRIES = Setting("spark.wordmill.tileEntries", 2_000_000)
+
+# Running counts and seen event ids outgrow the heap, so streaming jobs keep their state on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -46,11 +56,7 @@ DEFAULT_CONF = {
     # Jobs and stream batches repeat the same plans; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Running counts and seen event ids outgrow the heap, so stream state is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 

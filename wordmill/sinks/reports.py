@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import posixpath
+import zlib
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wordmill.session import busy_tasks
-from wordmill.storage.files import NO_CHECKSUM_FILES, OwnFolder, SharedPath
+from wordmill.storage.files import NO_CHECKSUM_FILES, OwnFolder, SharedPath, literal
+from wordmill.storage.shipping import ship_package
+from wordmill.storage.task_files import read_file, write_file
+
+MAX_NAME_BYTES = 255
+
+
+class Codec(NamedTuple):
+    extension: str
+    pack: Callable[[bytes], bytes]
+    unpack: Callable[[bytes], bytes]
+
+
+CODECS = {
+    None: Codec("", bytes, bytes),
+    "gzip": Codec(".gz", partial(gzip.compress, mtime=0), gzip.decompress),
+    "bzip2": Codec(".bz2", bz2.compress, bz2.decompress),
+    "deflate": Codec(".deflate", zlib.compress, zlib.decompress),
+}
 
 
 def write_report(
@@ -23,17 +49,62 @@ def write_report(
     with OwnFolder(spark, posixpath.dirname(path) or ".", "_writing") as staging:
         writer = lines.write.options(**NO_CHECKSUM_FILES)
         writer.text(f"{staging}/report", compression=compression, lineSep="\n")
-        (part,) = map(posixpath.basename, spark.read.text(f"{staging}/report").inputFiles())
+        (written,) = spark.read.text(literal(f"{staging}/report")).inputFiles()
+        part = posixpath.basename(written)
         target = path + part.rpartition(".txt")[2]
         SharedPath(spark, f"{staging}/report/{part}").move_to(target, replace)
     return target
 
 
+def report_file(key: Column, compression: str | None = None) -> Column:
+    """``<key>.txt``. A key that cannot be a file name gives its start, a hyphen and its hash."""
+    extension = F.lit(".txt" + CODECS[compression].extension)
+    name, forbidden = F.concat(key, extension), r"[/\x00]"
+    start = F.left(F.regexp_replace(key, forbidden, "_"), F.lit(40))
+    substitute = F.concat(start, F.lit("-"), F.sha2(key, 256), extension)
+    is_legal = (F.octet_length(name) <= MAX_NAME_BYTES) & ~key.rlike(forbidden)
+    return F.when(is_legal, name).otherwise(substitute)
+
+
 def write_reports_by(
     rankings: DataFrame, key: str, folder: str, compression: str | None = None
 ) -> None:
-    """Write each top-k list as the one file of the subfolder ``<key>=<value>``."""
-    dealt = rankings.repartition(busy_tasks(rankings.sparkSession), key)
-    ordered = dealt.sortWithinPartitions(key, "rank")
-    writer = ordered.select(key, "report_line").write.options(**NO_CHECKSUM_FILES).partitionBy(key)
-    writer.text(folder, compression=compression, lineSep="\n")
+    """Write each top-k list as its :func:`report_file` in the new ``folder``.
+
+    Tasks write the files themselves, each in one step and under the same name on every attempt.
+    """
+    spark, target = rankings.sparkSession, SharedPath(rankings.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    target.make_folder()
+    ship_package(spark)
+    root, pack = target.qualified(), CODECS[compression].pack
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for report in batch.to_pylist():
+                write_file(f"{root}/{report['name']}", pack(f"{report['text']}\n".encode()))
+            yield batch.select(["name"])
+
+    lines = F.sort_array(F.collect_list(F.struct("rank", "report_line")))["report_line"]
+    texts = rankings.repartition(busy_tasks(spark), key).groupBy(key).agg(
+        report_file(F.col(key), compression).alias("name"), F.array_join(lines, "\n").alias("text")
+    )
+    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def read_reports_by(keys: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """``(key, rank, report_line)`` from the report files of a column of keys."""
+    spark, (key,) = keys.sparkSession, keys.columns
+    ship_package(spark)
+    root, unpack = SharedPath(spark, folder).qualified(), CODECS[compression].unpack
+
+    def read(names: pa.Array) -> pa.Array:
+        texts = [unpack(read_file(f"{root}/{name}")).decode()[:-1] for name in names.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    text = F.arrow_udf(read, "string")(report_file(F.col(key), compression))
+    dealt = keys.repartition(busy_tasks(spark), key).distinct()
+    lines = dealt.select(key, F.explode(F.split(text, "\n")).alias("report_line"))
+    rank = F.substring_index("report_line", ":", 1).cast("long")
+    return lines.select(key, rank.alias("rank"), "report_line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,11 @@ from wordmill.operators.joins import spread
 from wordmill.session import smallest_split_bytes
 from wordmill.sources.rules import PATTERN, STOP_WORD, ordered_rules, tokenizer_from_rules
 from wordmill.sources.streams import file_stream
+from wordmill.storage.files import literal
 from wordmill.tokenizer import Tokenizer
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "corpus_lines": "file_name string, line_no long, text string",
     "corpus_files": "file_name string, shelf string, author string, genre string, year_written int",
@@ -46,13 +50,14 @@ class Library:
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = literal(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def stream(self, name: str, **pace) -> DataFrame:
         """A table as a stream of its files, under its declared schema."""
         reader = file_stream(self.spark, **pace).schema(SCHEMAS[name])
         # A stream source must be a folder or a glob; as a glob, a single file is accepted too.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal(self.folder)}/{{{name}.parquet}}")
 
     def lines(self) -> DataFrame:
         """The corpus, laid out for tokenising on all cores."""
@@ -86,8 +91,14 @@ class Library:
         return lines.where(F.col("file_no") > 0)
 
     def rules(self, patterns: Sequence[str] = (), stop_words: Sequence[str] = ()) -> list[str]:
-        """The distinct rules of the named files, in the order they apply."""
-        return [row.rule for row in ordered_rules(self.rule_lines(patterns, stop_words))]
+        """The distinct rules of the named files, in the order they apply.
+
+        A name without any rule may be misspelt or an empty file, so it is logged as a warning.
+        """
+        rules = ordered_rules(self.rule_lines(patterns, stop_words))
+        for name in sorted({*patterns, *stop_words} - {row.rule_file for row in rules}):
+            log.warning("%s holds no rules for the rule file %r", self.folder, name)
+        return [row.rule for row in rules]
 
     def tokenizer(self) -> Tokenizer:
         """The standard tokenizer with the library's ``standard`` stop list."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import DIGIT_RUN, PUNCTUATION_MARK, decode_file, split_lines
-from wordmill.storage.files import SharedPath
+from wordmill.storage.files import SharedPath, literal
 from wordmill.tokenizer import Tokenizer
 
 PATTERN = "pattern"
@@ -43,7 +43,7 @@ def _read_rule_file(spark: SparkSession, path: str, kind: str, file_no: int) ->
         raise FileNotFoundError(f"no such rule file: {path}")
     if name.startswith(("_", ".")):
         raise ValueError(f"Spark would skip the hidden rule file {path}")
-    lines = spark.read.text(path, wholetext=True).select(
+    lines = spark.read.text(literal(path), wholetext=True).select(
         F.posexplode(split_lines(decode_file(F.col("value")))).alias("index", "rule")
     )
     return lines.select(

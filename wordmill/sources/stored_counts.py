@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.storage.files import literal
+
 # A word without tabs, one tab, and a count of one to ten digits that is above zero.
 COUNT_LINE = r"\A[^\t]+\t(?!0+\z)[0-9]{1,10}\z"
 
@@ -32,7 +34,7 @@ def _word_and_count(line: str) -> list[Column]:
 
 def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
     """``(word, cnt)`` from a folder that :func:`wordmill.sinks.tables.write_counts_tsv` wrote."""
-    return spark.read.text(path, lineSep="\n").select(*_word_and_count("value"))
+    return spark.read.text(literal(path), lineSep="\n").select(*_word_and_count("value"))
 
 
 def _verdict(raw_line: Column) -> Column:
@@ -65,6 +67,12 @@ def check_count_lines(count_lines: DataFrame) -> Checked:
     return Checked(counts, rejected.distinct())
 
 
+def check_count_files(lines: DataFrame) -> Checked:
+    """Parse the ``text`` of the lines of count files to ``(word, cnt)``; equal lines all count."""
+    accepted, rejected = check(lines, F.col("text").rlike(COUNT_LINE))
+    return Checked(accepted.select(*_word_and_count("text")), rejected)
+
+
 def check_subtotals(subtotals: DataFrame) -> Checked:
     """Accept complete, positive ``(run_id, file_name, word, cnt)`` rows; equal rows all count."""
     is_complete = F.col("file_name").isNotNull() & F.col("word").isNotNull()

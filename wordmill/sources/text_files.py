@@ -1,129 +1,168 @@
-"""Folders of text files.
+"""Reading listed text files.
 
-Subfolders are read too. Files and folders whose names start with ``_`` or ``.`` are skipped, and
-compressed files are unpacked by extension. Text is UTF-8 without its BOM, malformed sequences
-become U+FFFD, and lines end at LF, CRLF or CR.
+Text is UTF-8 without its BOM, malformed sequences become U+FFFD, and lines end at LF, CRLF or CR.
+Tasks fetch chunks of whole lines, a large file's in parallel, and the JVM decodes and cuts them.
+A file's extension means nothing unless unpacking is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bz2
+import gzip
+import re
+import zipfile
+import zlib
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wordmill.functions.formats import decode_uri, is_hidden
-from wordmill.functions.text import BYTE_ORDER_MARK, decode_file, split_lines
+from wordmill.functions.text import BYTE_ORDER_MARK
 from wordmill.operators.joins import lookup
-from wordmill.session import WHOLE_FILE_BYTES, prefer_batched_listing
-from wordmill.sources.streams import file_stream
-from wordmill.storage.files import NO_CHECKSUM_FILES, SharedPath
+from wordmill.session import WHOLE_FILE_BYTES, busy_tasks
+from wordmill.sources.listing import HIDDEN_PREFIXES, list_files
 from wordmill.storage.scratch import materialize
+from wordmill.storage.shipping import ship_package
+from wordmill.storage.task_files import resolve
+
+PLAIN = "plain"
+PACKINGS = {".gz": "gzip", ".bz2": "bzip2", ".zip": "zip"}
+
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+_READ_ERRORS = (OSError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error)
+_CHUNKS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "packing": pa.string(),
+        "file_name": pa.string(),
+        "start": pa.int64(),
+        "n_lines": pa.int64(),
+        "content": pa.binary(),
+    }
+)
+
+
+def read_documents(
+    spark: SparkSession, paths: str | Sequence[str], unpack: bool = False
+) -> DataFrame:
+    """``(file_name, text)`` for every line of the given files, folders or patterns."""
+    return chunk_lines(read_chunks(list_files(spark, paths), unpack), "file_name")
 
-FOLDER_OPTIONS = {"recursiveFileLookup": "true", **NO_CHECKSUM_FILES}
-
-
-def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``(file_name, text)`` for every line below ``paths``; no file is read twice."""
-    listed = [paths] if isinstance(paths, str) else paths
-    distinct = {_existing(spark, path) for path in listed}
-    outermost = [path for path in distinct if distinct.isdisjoint(_ancestors(path))]
-    prefer_batched_listing(spark)
-    return _documents(spark.read.options(**FOLDER_OPTIONS).text(sorted(outermost)))
-
-
-def stream_documents(spark: SparkSession, folder: str, **pace) -> DataFrame:
-    """Like :func:`read_documents`, as a stream that reads each new file once."""
-    reader = file_stream(spark, **pace).options(**FOLDER_OPTIONS)
-    return _documents(reader.text(_existing(spark, folder)))
-
-
-def _ancestors(path: str) -> list[str]:
-    return [path[:place] for place, character in enumerate(path) if character == "/"]
-
-
-def _existing(spark: SparkSession, path: str) -> str:
-    shared = SharedPath(spark, path)
-    if not shared.exists():
-        raise FileNotFoundError(f"no such input: {path}")
-    return shared.qualified()
-
-
-def _documents(raw_lines: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    return raw_lines.where(~is_hidden(name)).select(
-        decode_uri(name).alias("file_name"), F.make_valid_utf8("value").alias("text")
-    )
-
-
-def _scan_folder(spark: SparkSession, folder: str, source: str, **options) -> DataFrame:
-    """Scan the visible files, adding their metadata and their path relative to ``folder``."""
-    reader = spark.read.format(source).options(**FOLDER_OPTIONS, **options)
-    prefer_batched_listing(spark)
-    files = reader.load(_existing(spark, folder))
-    path = decode_uri(F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", ""))
-    prefix = SharedPath(spark, folder).absolute().rstrip("/") + "/"
-    return files.where(~is_hidden(F.col("_metadata.file_name"))).select(
-        "*",
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, n_bytes, modified_at)`` of the visible, non-empty files; none is opened."""
-    return _scan_folder(spark, folder, "binaryFile").select("file_path", "n_bytes", "modified_at")
 
+def read_chunks(files: DataFrame, unpack: bool = False, lenient: bool = False) -> DataFrame:
+    """``(file_path, packing, file_name, start, n_lines, content)`` for a table or stream of files.
 
-def read_numbered_lines(
-    spark: SparkSession, folder: str, wanted: Column | None = None
-) -> DataFrame:
-    """``(file_path, line_no, text)`` for the files that can be opened.
+    Every document has at least one chunk, ``start`` orders its chunks, and ``content`` holds their
+    lines joined by LF. With ``unpack``, a ``.gz`` or ``.bz2`` file is the document named without
+    that extension, and each member of a ``.zip`` is a document whose path continues the archive's.
 
-    A file that holds only a BOM gives one row of nulls beside its path. ``wanted`` is a condition
-    on the columns of :func:`list_files`; one on ``modified_at`` spares opening the other files.
+    A damaged or vanished file fails the run, which names it. If ``lenient``, it instead gives a
+    chunk whose ``n_lines`` is null.
     """
-    wanted = F.lit(True) if wanted is None else wanted
-    is_small = F.col("n_bytes") <= max(WHOLE_FILE_BYTES.of(spark), len(BYTE_ORDER_MARK.encode()))
-    small = _scan_folder(spark, folder, "text", ignoreMissingFiles=True, wholetext=True)
-    large = _scan_folder(spark, folder, "text", ignoreMissingFiles=True)
-    return _number_whole_files(small.where(wanted & is_small)).union(
-        _number_split_files(large.where(wanted & ~is_small))
-    )
-
-
-def _number_whole_files(files: DataFrame) -> DataFrame:
-    cut = files.select("file_path", split_lines(decode_file(F.col("value"))).alias("pieces"))
-    n_lines = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
-    lines = cut.select(
-        "file_path", F.posexplode_outer(F.slice("pieces", 1, n_lines)).alias("index", "text")
-    )
-    return lines.select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "text")
-
-
-def _number_split_files(raw_lines: DataFrame) -> DataFrame:
-    """Number the lines inside each split, then shift them by the sizes of the earlier splits."""
-    text = F.make_valid_utf8("value").alias("text")
-    lines = materialize(
-        raw_lines.select("file_path", "split", F.monotonically_increasing_id().alias("id"), text)
-    )
-    splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("size"), F.max("id").alias("last_id")
-    )
-    last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (last_line - F.col("last_id")).alias("shift"))
-    shifted = lookup(lines, materialize(shifts), ["file_path", "split"])
-    return shifted.select("file_path", (F.col("id") + F.col("shift")).alias("line_no"), "text")
-
-
-def read_reports_by(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """``(key, rank, report_line)`` from a folder of per-key reports, compressed or not."""
-    # Spark escapes the key in its folder's name, and has a name of its own for the empty key.
-    escaped = F.regexp_extract("file_path", "=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1)
-    return _scan_folder(spark, folder, "text", lineSep="\n").select(
-        decode_uri(escaped).alias(key),
-        F.substring_index("value", ":", 1).cast("long").alias("rank"),
-        F.col("value").alias("report_line"),
-    )
+    spark = files.sparkSession
+    ship_package(spark)
+    split_bytes = WHOLE_FILE_BYTES.of(spark)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            for chunk in _read_split(split, split_bytes, lenient):
+                held.append(chunk)
+                size += len(chunk["content"]) + len(chunk["file_path"])
+                if size >= split_bytes:
+                    yield pa.RecordBatch.from_pylist(held, _CHUNKS)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _CHUNKS)
+
+    packed = [F.when(F.col("path").endswith(end), name) for end, name in PACKINGS.items() if unpack]
+    kinds = files.withColumn("packing", F.coalesce(*packed, F.lit(PLAIN)))
+    last = F.when((F.col("packing") == PLAIN) & (F.col("n_bytes") > 0), F.col("n_bytes") - 1)
+    starts = F.sequence(F.lit(0), last.otherwise(0), F.lit(split_bytes))
+    splits = kinds.select("path", "file_path", "packing", F.explode(starts).alias("start"))
+    dealt = splits.repartition(busy_tasks(spark), "path", "start")
+    return dealt.mapInArrow(read, from_arrow_schema(_CHUNKS))
+
+
+def _lines() -> Column:
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return F.when(F.col("n_lines") > 0, F.split(text, "\n"))
+
+
+def chunk_lines(chunks: DataFrame, *keep: str) -> DataFrame:
+    """``(keep..., text)`` for every line."""
+    return chunks.select(*keep, F.explode(_lines()).alias("text"))
+
+
+def numbered_lines(chunks: DataFrame) -> DataFrame:
+    """``(file_path, line_no, text)`` for every line of stored chunks, numbered from 1."""
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
+    shifts = chunks.select("file_path", "start", (so_far - F.col("n_lines")).alias("shift"))
+    shifted = lookup(chunks, materialize(shifts.where("shift > 0")), ["file_path", "start"], "left")
+    lines = shifted.select("file_path", "shift", F.posexplode(_lines()).alias("index", "text"))
+    return lines.selectExpr("file_path", "coalesce(shift, 0) + index + 1 AS line_no", "text")
+
+
+def _read_split(split: dict, split_bytes: int, lenient: bool) -> Iterator[dict]:
+    try:
+        system, inner = resolve(split["path"])
+        with system.open_input_file(inner) as file:
+            for file_path, file_name, parts in _documents(file, split, split_bytes):
+                names = {"file_path": file_path, "file_name": file_name}
+                for start, part in enumerate(parts, split["start"]):
+                    yield split | names | _chunk(part, start)
+    except _READ_ERRORS as error:
+        if not lenient:
+            raise OSError(f"cannot read {split['path']}: {error}") from error
+        yield split | {"content": b""}
+
+
+def _chunk(part: bytes, start: int) -> dict:
+    text = part if start else part.removeprefix(BYTE_ORDER_MARK.encode())
+    content = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n")
+    return {"start": start, "n_lines": content.count(b"\n") + bool(text), "content": content}
+
+
+def _documents(file: pa.NativeFile, split: dict, size: int) -> Iterator[tuple[str, str, Iterator]]:
+    """The path, name and parts of each document in a split."""
+    file_path, packing = split["file_path"], split["packing"]
+    name = file_path.rpartition("/")[2]
+    if packing == PLAIN:
+        first, stop = _line_start(file, split["start"]), _line_start(file, split["start"] + size)
+        yield file_path, name, iter([file.read_at(stop - first, first)])
+    elif packing == "zip":
+        with zipfile.ZipFile(file) as archive:
+            for member in archive.infolist():
+                name = member.filename.rpartition("/")[2]
+                if name and not name.startswith(HIDDEN_PREFIXES):
+                    yield f"{file_path}/{member.filename}", name, _parts(archive.open(member), size)
+    else:
+        stream = gzip.GzipFile(fileobj=file, mode="rb") if packing == "gzip" else bz2.BZ2File(file)
+        yield file_path, name.rpartition(".")[0], _parts(stream, size)
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """Where the first line at or after ``position`` starts, or else the end of the file."""
+    while 0 < position < file.size():
+        window = file.read_at(1 << 16, position - 1)
+        if line_end := _LINE_END.search(window):
+            return position - 1 + line_end.end()
+        position += max(len(window) - 1, 1)
+    return min(position, file.size())
+
+
+def _parts(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """A stream in parts of about ``size`` bytes that end with a line."""
+    rest = b""
+    with stream:
+        while block := stream.read(size):
+            # A final CR may be half of a line end.
+            cut = max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1
+            if cut and len(block) == size:
+                yield rest + block[:cut]
+                rest = block[cut:]
+            else:
+                rest += block
+    yield rest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -101,3 +102,8 @@ class OwnFolder(SharedPath):
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run or attempt uses."""
     return f"{prefix}-{uuid.uuid4().hex}"
+
+
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take ``texts[1]`` to mean ``texts1``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

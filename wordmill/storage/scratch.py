@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.storage.files import OwnFolder, unique_name
+from wordmill.storage.files import OwnFolder, literal, unique_name
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -75,7 +75,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return reader.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(literal(path))
 
 
 class Latest:

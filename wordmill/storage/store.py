@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wordmill.operators.joins import lookup
 from wordmill.session import CLUSTER_BYTES
 from wordmill.sinks.tables import write_table
-from wordmill.storage.files import SharedPath, unique_name
+from wordmill.storage.files import SharedPath, literal, unique_name
 from wordmill.storage.scratch import materialize, scratch_scope
 
 # A table with more parts than this has its recent parts combined.
@@ -157,7 +157,8 @@ class Store:
         return path, self._scan(path, rows.schema)
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{path}").select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{path}"))
+        return rows.select(*schema.names)
 
     def _part_bytes(self, table: _Table) -> list[int]:
         return [SharedPath(self.spark, f"{self.folder}/{part.rows}").size() for part in table.parts]

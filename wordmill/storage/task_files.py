@@ -18,7 +18,7 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(f"{'s3' if scheme == 's3a' else scheme}:{rest}", "/:@"))
 
 
 def read_file(path: str) -> bytes:

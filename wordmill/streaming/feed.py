@@ -1,8 +1,8 @@
 """Jobs over the live feed of lines ``(event_id, file_name, written_at, arrived_at, text)``.
 
 A line may be delivered again or arrive late after any delay, and still has to count exactly once,
-so these jobs set no watermark. Their state holds the event ids seen and the running counts; each
-batch yields only the rows that it changed.
+so only the rolling report sets a watermark. The state holds the event ids seen and the running
+counts; each batch yields only the rows that it changed.
 
 If a feed's deliveries are known to be in order within some horizon, pass it with a watermark on
 ``arrived_at``. Spark then forgets the ids, and ignores the lines, that arrived before that horizon.
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from wordmill.analysis.search import watched_words
 from wordmill.functions.periods import is_later_by, slot_start, utc_day
-from wordmill.operators.counts import count_words
-from wordmill.operators.joins import fits_broadcast, lookup
-from wordmill.operators.ranking import REPORT_LENGTH, top_terms_by
+from wordmill.operators.counts import count_words, merge_counts
+from wordmill.operators.joins import MAX_HOT_KEYS, fits_broadcast, lookup
+from wordmill.operators.ranking import REPORT_LENGTH, top_terms, top_terms_by
+from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
+from wordmill.sinks.reports import write_report
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 from wordmill.streaming.jobs import StreamJob
@@ -35,6 +37,7 @@ def _once(feed: DataFrame) -> DataFrame:
 
 def keep_word_counts(job: StreamJob, feed: DataFrame, tokenizer: Tokenizer) -> StreamJob:
     """Maintain ``word_counts``: each word's occurrences and the lines that hold it."""
+    job.require("word counts", tokenizer)
     arrays = tokenizer.word_arrays(_once(feed))
     # Listing a line's distinct words after all its words lets one aggregation count both.
     listed = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "word")
@@ -63,6 +66,7 @@ def keep_document_reports(
     job: StreamJob, feed: DataFrame, tokenizer: Tokenizer, k: int = REPORT_LENGTH
 ) -> StreamJob:
     """Maintain ``rankings``, the top words of each work; lines without a work are quarantined."""
+    job.require("document reports", tokenizer, k)
     counts = count_words(_once(feed.dropna(subset="file_name")), tokenizer, "file_name")
     job.maintain(counts, lambda store, changed: _rerank(store, changed, "file_name", k))
     nameless = _once(feed.where(F.col("file_name").isNull()))
@@ -80,6 +84,7 @@ def keep_daily_top_words(
 
     Lateness is judged by a line's own two timestamps. A watermark would make it depend on batching.
     """
+    job.require("daily top words", tokenizer, k, allowed_delay)
     is_late = is_later_by(F.col("arrived_at"), F.col("written_at"), allowed_delay)
     reason = F.when(F.col("written_at").isNull(), "undated").when(is_late, "late")
     judged = feed.withColumn("reason", reason)
@@ -94,29 +99,61 @@ def keep_daily_top_words(
 def keep_new_words(
     job: StreamJob, feed: DataFrame, corpus: DataFrame, tokenizer: Tokenizer
 ) -> StreamJob:
-    """Maintain ``new_words``: words that the ``corpus`` lacks, each with its earliest line."""
+    """Maintain ``new_words``: words that the ``corpus`` lacks, each with its earliest line.
+
+    Known words never enter the state, and the commonest are dropped before any shuffle.
+    """
+    job.require("new words", tokenizer)
     store = Store(job.spark, job.out)
     if "known_words" not in store:
         with store.transaction():
-            store.overwrite("known_words", tokenizer.words(corpus).distinct())
+            known = store.overwrite("known_words", count_words(corpus, tokenizer))
+            store.overwrite("common_words", top_terms(known, MAX_HOT_KEYS))
 
     origin = ["written_at", "event_id", "file_name"]
-    words = tokenizer.words(_once(feed.dropna(subset="written_at")), *origin)
-    earliest = F.min(F.struct(*origin))
-    seen = words.groupBy("word").agg(F.count("*").alias("cnt"), earliest.alias("at"))
-
-    def record(store: Store, changed: DataFrame) -> None:
-        known = store.rows_for("known_words", changed.select("word"))
-        new = changed.join(known, "word", "left_anti").select(
-            "word",
-            "cnt",
-            F.col("at.written_at").alias("first_written_at"),
-            F.col("at.event_id").alias("first_event_id"),
-            F.col("at.file_name").alias("first_file"),
-        )
-        store.upsert("new_words", new, ["word"])
+    new = (
+        tokenizer.words(_once(feed.dropna(subset="written_at")), *origin)
+        .join(F.broadcast(store.read("common_words")), "word", "left_anti")
+        .join(store.read("known_words"), "word", "left_anti")
+        .groupBy("word")
+        .agg(F.count("*").alias("cnt"), F.min(F.struct(*origin)).alias("at"))
+        .select("word", "cnt", "at.*")
+        .toDF("word", "cnt", "first_written_at", "first_event_id", "first_file")
+    )
+    return job.maintain(new, lambda store, rows: store.upsert("new_words", rows, ["word"]))
+
+
+def keep_rolling_report(
+    job: StreamJob,
+    feed: DataFrame,
+    tokenizer: Tokenizer,
+    days: int = 7,
+    options: ReportOptions = ReportOptions(),
+) -> StreamJob:
+    """Maintain ``ranking`` and the report file over the latest UTC ``days`` of arrival.
 
-    return job.maintain(seen, record)
+    The watermark trails the newest line by that many days, so Spark forgets the ids and counts of
+    expired days and never drops a live line. The stored ``daily_counts`` lose those days too.
+    """
+    job.require("rolling report", tokenizer, days, options)
+    lines = tokenizer.word_arrays(_once(feed.withWatermark("arrived_at", f"{days} days")), *EVENT)
+    # Every line also counts an empty word, so that a day without words still moves the window.
+    words = lines.select("arrived_at", F.explode(F.array_append("words", "")).alias("word"))
+    daily = words.groupBy(F.window("arrived_at", "1 day"), "word").agg(F.count("*").alias("cnt"))
+
+    def publish(store: Store, changed: DataFrame) -> None:
+        counts = changed
+        if "daily_counts" in store:
+            counts = changed.union(store.read("daily_counts"))
+        last_day = F.lit(counts.agg(F.max("day")).first()[0]).cast("date")
+        live = counts.where(F.date_diff(last_day, "day") < days).groupBy("day", "word")
+        stored = store.overwrite("daily_counts", live.agg(F.max("cnt").alias("cnt")))
+        report = options.report(merge_counts(stored.where("word != ''")))
+        ranking = store.overwrite("ranking", report.withColumn("last_day", last_day))
+        write_report(ranking, f"{job.out}/{CORPUS_REPORT_FILE}", options.compression, replace=True)
+
+    day = utc_day(F.col("window.start")).alias("day")
+    return job.maintain(daily.select(day, "word", "cnt"), publish)
 
 
 def keep_trending_words(
@@ -126,6 +163,7 @@ def keep_trending_words(
 
     A line changes its day's total, so the flags of that day and the next are worked out afresh.
     """
+    job.require("trending words", tokenizer, min_count, min_lift)
     dated = _once(feed.dropna(subset="written_at")).withColumn("day", utc_day(F.col("written_at")))
 
     def flag(store: Store, changed: DataFrame) -> None:
@@ -171,6 +209,8 @@ def keep_watch_list_windows(
     Repeats are removed among the hits, so lines without any are neither shuffled nor remembered.
     """
     watched = watched_words(watch_terms)
+    (digest,) = watched.agg(F.bit_xor(F.xxhash64("list_id", "word"))).first()
+    job.require("watch list windows", tokenizer, digest, length, slide)
     lines = tokenizer.word_arrays(feed.dropna(subset="written_at"), *EVENT, "written_at")
     words = lines.select(*EVENT, "written_at", F.posexplode_outer("words").alias("at", "word"))
     found = words.join(F.broadcast(watched) if fits_broadcast(watched) else watched, "word")
@@ -207,40 +247,44 @@ def keep_writing_sessions(
 ) -> StreamJob:
     """Maintain ``sittings``: each work's runs of lines without a pause of more than ``gap``.
 
-    Lines in one slot of length ``gap`` always share a sitting. They are summed up first, so even
-    the busiest work has only one row per slot when its sittings are put in order.
+    Lines in one slot of length ``gap`` always share a sitting, so a batch's lines are summed by
+    slot first. They are then merged with only those stored sittings that lie within their reach.
     """
+    job.require("writing sessions", tokenizer, gap)
     event = [*EVENT, "file_name", "written_at"]
     lines = tokenizer.word_arrays(feed.dropna(subset=event), *event)
-    slots = (
-        _once(lines.select(*event, F.size("words").alias("n_words")))
-        .groupBy("file_name", slot_start(F.col("written_at"), gap).alias("slot"))
-        .agg(
-            F.min("written_at").alias("started_at"),
-            F.max("written_at").alias("ended_at"),
-            F.count("*").alias("n_lines"),
-            F.sum("n_words").alias("n_words"),
-        )
-    )
 
-    def regroup(store: Store, changed: DataFrame) -> None:
-        store.upsert("slots", changed, ["file_name", "slot"])
-        touched = store.rows_for("slots", changed.select("file_name"))
-        store.upsert("sittings", _join_slots(touched, gap), ["file_name"])
+    def extend(store: Store, new: DataFrame) -> None:
+        moments = {"started_at": new.written_at, "ended_at": new.written_at, "n_lines": F.lit(1)}
+        spans = materialize(_summed(new.withColumns(moments), slot_start(new.written_at, gap)))
+        touched = spans.limit(0)
+        if "sittings" in store:
+            reach = spans.groupBy("file_name").agg(
+                F.min("started_at").alias("first"), F.max("ended_at").alias("last")
+            )
+            stored = lookup(store.rows_for("sittings", spans.select("file_name")), reach, "file_name")
+            is_before = is_later_by(F.col("first"), F.col("ended_at"), gap)
+            is_after = is_later_by(F.col("started_at"), F.col("last"), gap)
+            touched = materialize(stored.where(~is_before & ~is_after).select(*spans.columns))
+        merged = _join_spans(spans.union(touched), gap)
+        store.replace("sittings", merged, touched.select("file_name", "started_at"))
 
-    return job.maintain(slots, regroup)
+    return job.maintain(_once(lines.select(*event, F.size("words").alias("n_words"))), extend)
 
 
-def _join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("file_name").orderBy("slot")
-    after_pause = is_later_by(F.col("started_at"), F.lag("ended_at").over(in_time), gap)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn(
-        "sitting", F.count_if("after_pause").over(in_time)
-    )
-    sittings = numbered.groupBy("file_name", "sitting").agg(
+def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("file_name").orderBy("started_at")
+    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_pause", is_later_by(F.col("started_at"), latest_end, gap))
+    numbered = marked.withColumn("sitting", F.count_if("after_pause").over(in_time))
+    return _summed(numbered, F.col("sitting"))
+
+
+def _summed(spans: DataFrame, group: Column) -> DataFrame:
+    totals = spans.groupBy("file_name", group.alias("group")).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_words").alias("n_words"),
     )
-    return sittings.drop("sitting")
+    return totals.drop("group")

@@ -9,10 +9,43 @@ from wordmill.operators.counts import count_words
 from wordmill.plans.incremental import apply_changes, open_counts
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
 from wordmill.sinks.reports import write_report
+from wordmill.sources.listing import list_files
+from wordmill.sources.streams import file_stream
+from wordmill.sources.text_files import chunk_lines, read_chunks
+from wordmill.storage.files import SharedPath, literal, unique_name
+from wordmill.storage.scratch import materialize, scratch_scope
 from wordmill.storage.store import Store
 from wordmill.streaming.jobs import StreamJob
 from wordmill.tokenizer import Tokenizer
 
+ARRIVALS_SCHEMA = "path string, file_path string, n_bytes long"
+# One list of arrivals names about this much text, and a batch takes a list for each core.
+LISTED_BYTES = 256 << 20
+
+
+def stream_documents(job: StreamJob, folder: str, unpack: bool = False) -> DataFrame:
+    """A stream of ``(file_name, text)`` that reads each non-empty file below ``folder`` once.
+
+    At every interval the job lists the folder on the executors, and adds the files that are new to
+    the table ``<out>/arrivals``. The stream follows that table, so no process holds all the paths.
+    """
+    spark, arrivals = job.spark, f"{job.out}/arrivals"
+    SharedPath(spark, arrivals).make_folder()
+    layout = {"schema": ARRIVALS_SCHEMA, "format": "parquet", "recursiveFileLookup": True}
+
+    def announce() -> None:
+        with scratch_scope(spark):
+            known = spark.read.load(literal(arrivals), **layout).select("path")
+            present = list_files(spark, folder).where("n_bytes > 0")
+            new = materialize(present.join(known, "path", "left_anti"))
+            if size := new.agg(F.sum("n_bytes")).first()[0]:
+                lists = new.repartition(size // LISTED_BYTES + 1, "path")
+                lists.write.parquet(f"{arrivals}/{unique_name('listed')}")
+
+    job.repeat(announce)
+    reader = file_stream(spark, maxFilesPerTrigger=spark.sparkContext.defaultParallelism)
+    return chunk_lines(read_chunks(reader.load(literal(arrivals), **layout), unpack), "file_name")
+
 
 def keep_corpus_report(
     job: StreamJob,
@@ -24,6 +57,7 @@ def keep_corpus_report(
 
     Counts only grow, so the new top list is found among the old one and the words just counted.
     """
+    job.require("corpus report", tokenizer, options)
 
     def publish(store: Store, changed: DataFrame) -> None:
         counts = changed

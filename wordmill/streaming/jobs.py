@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordmill.session import STATE_ON_DISK
 from wordmill.storage.scratch import materialize
 from wordmill.storage.store import Store
 
@@ -17,7 +18,8 @@ class StreamJob:
     """The streaming queries that maintain the folder ``out``.
 
     With an ``interval`` such as ``"1 minute"`` they run until stopped. Without one they work off
-    what has arrived and end. Starting a job again on the same folder resumes it.
+    what has arrived and end. Starting a job again on the same folder resumes it. State is kept in
+    RocksDB unless the session names another provider.
     """
 
     spark: SparkSession
@@ -25,6 +27,21 @@ class StreamJob:
     interval: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
     _create_tables: Callable[[Store], object] | None = field(default=None, init=False)
+    _repeated: Callable[[], object] | None = field(default=None, init=False)
+
+    def require(self, *settings: object) -> None:
+        """Refuse to resume under rules or options other than those of the first start."""
+        store = Store(self.spark, self.out)
+        is_first_start = "settings" not in store.notes
+        store.require_settings(settings)
+        if is_first_start:
+            with store.transaction():
+                pass
+
+    def repeat(self, step: Callable[[], object]) -> None:
+        """Run ``step`` now and, once the job maintains its tables, after every interval."""
+        step()
+        self._repeated = step
 
     def maintain(
         self, updates: DataFrame, apply: Callable[[Store, DataFrame], object]
@@ -48,6 +65,9 @@ class StreamJob:
             store, materialize(self.spark.createDataFrame([], updates.schema))
         )
         self._start(updates.writeStream.outputMode("update").foreachBatch(on_batch), "tables")
+        if self.interval and self._repeated:
+            ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+            self._start(ticks.writeStream.foreachBatch(lambda *tick: self._repeated()), "clock")
         return self
 
     def quarantine(self, rows: DataFrame) -> StreamJob:
@@ -59,7 +79,15 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-        self.queries.append(writer.trigger(**trigger).start())
+        # A query copies the session's settings as it starts, so they can be put back afterwards.
+        unset = [key for key in STATE_ON_DISK if self.spark.conf.get(key, None) is None]
+        for key in unset:
+            self.spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            self.queries.append(writer.trigger(**trigger).start())
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def wait(self) -> Store:
         """Wait for the end of the job, raise its failure if any, and return its tables.
