@@ -75,21 +75,21 @@ def duplicate_classes(
     with scratch_scope(documents.sparkSession) as keep:
         marked = add_fingerprints(documents.select("doc_id", "text"), shingle_words)
         marked = materialize(marked.drop("text"))
-        firsts = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+        copies = [F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")]
+        firsts = materialize(marked.groupBy("fingerprint").agg(*copies))
         labels = connected_components(spanning_links(firsts, max_distance))
-        linked = materialize(firsts.join(labels.toDF("fingerprint", "label"), "fingerprint"))
-        precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint")
-        leaders = materialize(linked.groupBy("label").agg(F.min(precedence).alias("leader")))
-        led = lookup(linked, leaders, "label").select("fingerprint", "leader")
-        leader = F.coalesce("leader", precedence)
-        classes = firsts.join(led, "fingerprint", "left").select(
-            "fingerprint",
-            leader["doc_id"].alias("component_id"),
-            (leader["fingerprint"] == F.col("fingerprint")).alias("leads"),
-        )
-        leads = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))
-        members = lookup(marked, materialize(classes), "fingerprint")
-        return keep(members.select("doc_id", "fingerprint", "component_id", leads.alias("leads")))
+
+        # Most fingerprints are a class of one row, and need no entry.
+        labelled = firsts.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
+        shared = labelled.where("n_rows > 1 OR label IS NOT NULL")
+        shared = materialize(shared.withColumn("label", F.coalesce("label", "fingerprint")))
+        own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint")
+        leaders = materialize(shared.groupBy("label").agg(F.min(own).alias("leader")))
+        led = materialize(lookup(shared, leaders, "label").select("fingerprint", "leader"))
+
+        leader = F.coalesce("leader", own)
+        standing = [leader["doc_id"].alias("component_id"), (leader == own).alias("leads")]
+        return keep(lookup(marked, led, "fingerprint", "left").select(*marked.columns, *standing))
 
 
 def drop_near_duplicates(
