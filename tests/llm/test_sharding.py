@@ -55,7 +55,7 @@ def test_quotas_allow_cycles_and_refuse_the_least_gain():
     moves = [(0, 1, 5, 9), (1, 2, 5, 9), (2, 0, 5, 9), (0, 1, 5, 1)]
     lots = [Row(lot=n, shard=a, target=b, size=s, gain=g) for n, (a, b, s, g) in enumerate(moves)]
     granted, loads = sharding.grant_lots(lots, [10, 10, 10], capacity=10)
-    assert sorted(granted) == [0, 1, 2] and loads == [10, 10, 10]
+    assert sorted(lot.lot for lot in granted) == [0, 1, 2] and loads == [10, 10, 10]
 
 
 def test_odd_rows_are_all_measured_placed_and_written(spark, odd_documents, tmp_path):

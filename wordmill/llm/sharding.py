@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.graphs import both_ways
 from wordmill.llm.offsets import hash_block, running_total
-from wordmill.operators.joins import lookup
+from wordmill.operators.joins import fits_broadcast, lookup, stored_bytes
 from wordmill.storage.scratch import Latest, materialize, scratch_scope
 
 # What a stored row takes besides its text.
@@ -26,6 +26,10 @@ ROW_OVERHEAD_BYTES = 16
 # Moves are granted in lots: about this many in all, but at least one for each two shards.
 LOTS = 1 << 15
 MAX_SHARDS = 1_024
+# Propagation ends when two rounds together mend less than this share of the links mended so far.
+SETTLED_SHARE = 0.005
+# A round's steps get one task for this many stored bytes of links, and so write no tiny files.
+TASK_BYTES = 4 << 20
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -53,13 +57,13 @@ def links_between_equals(items: DataFrame, key: str) -> DataFrame:
 def assign_shards(
     items: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int = 30
 ) -> DataFrame:
-    """Add ``shard``, and a ``slot`` in it that is gapless from 0, to stored ``(doc_id, size)`` rows.
+    """Add ``shard``, and a ``slot`` that is gapless from 0, to stored ``(doc_id, size)`` rows.
 
     ``links`` has two columns of ids; loops, repeats, and null or unknown ids are ignored. No shard
     exceeds the mean size by more than ``slack`` of it plus one document, so a linked group that
-    is larger is split. Every round lowers the number of cut links, until none can or ``max_rounds``
-    have run. Ties are broken by fixed hashes. Linked rows that share an id move as one document,
-    and a null size counts as 0.
+    is larger is split. Every move lowers the number of cut links, and rounds go on until that has
+    settled or ``max_rounds`` have run. Ties are broken by fixed hashes. Linked rows that share an
+    id move as one document, and a null size counts as 0.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be 1 to {MAX_SHARDS}")
@@ -122,30 +126,38 @@ def _propagate(
     start: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int
 ) -> tuple[DataFrame, list[int]]:
     """The final ``(node, size, shard)`` of the linked nodes, and their size in each shard."""
-    placement, proposals = Latest(), Latest()
-    placed = placement.store(start)
-    sizes = dict(placed.groupBy("shard").sum("size").collect())
+    placement, proposals, tasks = Latest(), Latest(), _tasks(edges)
+    placed = placement.store(start.coalesce(tasks))
+    sizes = dict(placed.groupBy("shard").sum("size").coalesce(1).collect())
     loads = [sizes.get(shard, 0) for shard in range(shards)]
-    lots_per_route, was_stuck = max(1, LOTS // shards**2), False
+    lots_per_route, mended = max(1, LOTS // shards**2), []
     for round_no in range(max_rounds):
         route = F.col("shard") * shards + F.col("target")
         lot = route * lots_per_route + F.pmod(F.xxhash64(F.lit(round_no), "node"), lots_per_route)
         moves = proposals.store(_unopposed_moves(placed, edges, round_no).withColumn("lot", lot))
         totals = [F.sum("size").alias("size"), F.sum("gain").alias("gain")]
-        lots = moves.groupBy("lot", "shard", "target").agg(*totals).collect()
+        lots = moves.groupBy("lot", "shard", "target").agg(*totals).coalesce(tasks).collect()
         granted, loads = grant_lots(lots, loads, capacity)
-        if not lots or (was_stuck and not granted):
-            break
-        was_stuck = not granted
         if granted:
-            allowed = start.sparkSession.range(1).select(F.explode(_literal_array(granted, "long")))
-            taken = moves.join(F.broadcast(allowed.toDF("lot")), "lot").select("node", "target")
-            moved = placed.join(taken, "node", "left")
-            shard = F.coalesce("target", "shard").alias("shard")
-            placed = placement.store(moved.select("node", "size", shard))
+            placed = placement.store(_moved(placed, moves, granted))
+        mended.append(sum(lot.gain for lot in granted))
+        if not lots or (round_no and sum(mended[-2:]) <= SETTLED_SHARE * sum(mended)):
+            break
     return placed, loads
 
 
+def _tasks(edges: DataFrame) -> int:
+    return stored_bytes(edges) // TASK_BYTES + 1
+
+
+def _moved(placed: DataFrame, moves: DataFrame, granted: Sequence[Row]) -> DataFrame:
+    numbers = F.explode(_literal_array([lot.lot for lot in granted], "long")).alias("lot")
+    allowed = placed.sparkSession.range(0, 1, numPartitions=1).select(numbers)
+    taken = moves.join(F.broadcast(allowed), "lot", "left_semi")
+    moved = lookup(placed, taken.select("node", "target"), "node", "left")
+    return moved.select("node", "size", F.coalesce("target", "shard").alias("shard"))
+
+
 def _unopposed_moves(placed: DataFrame, edges: DataFrame, round_no: int) -> DataFrame:
     """``(node, size, shard, target, gain)`` for nodes that have more neighbours in another shard.
 
@@ -153,11 +165,12 @@ def _unopposed_moves(placed: DataFrame, edges: DataFrame, round_no: int) -> Data
     one with fewer links, and in odd rounds the other, in case the first found no room.
     """
     neighbours = lookup(edges, placed.select("node", "shard").toDF("other", "target"), "other")
-    votes = neighbours.groupBy("node", "target").agg(F.count("*").alias("votes"))
+    counted = neighbours.groupBy("node", "target").agg(F.count("*").alias("votes"))
+    votes = counted.coalesce(_tasks(edges))
     tie_break = F.pmod(F.col("target") + F.pmod(F.xxhash64("node"), MAX_SHARDS), MAX_SHARDS)
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
     best = (
-        votes.join(placed, "node")
+        votes.join(F.broadcast(placed) if fits_broadcast(placed) else placed, "node")
         .groupBy("node", "size", "shard")
         .agg(
             F.max_by("target", F.col("votes") * MAX_SHARDS + tie_break).alias("target"),
@@ -165,16 +178,17 @@ def _unopposed_moves(placed: DataFrame, edges: DataFrame, round_no: int) -> Data
             F.struct(F.sum("votes").alias("links"), F.xxhash64("node").alias("tie")).alias("rank"),
         )
     )
-    wishes = materialize(best.where("gain > 0"))
+    wishes = materialize(best.where("gain > 0").coalesce(_tasks(edges)))
     ranks = wishes.select("node", "rank")
-    rivals = lookup(lookup(edges, ranks, "node", reread=True), ranks.toDF("other", "rival"), "other")
+    ranked = lookup(edges, ranks, "node", reread=True)
+    rivals = lookup(ranked, ranks.toDF("other", "rival"), "other")
     waiting = rivals.where("rank < rival" if round_no % 2 else "rank > rival").select("node")
-    return wishes.drop("rank").join(waiting.distinct(), "node", "left_anti")
+    return wishes.drop("rank").join(waiting.distinct(), "node", "left_anti").coalesce(_tasks(edges))
 
 
 def grant_lots(
     lots: Sequence[Row], loads: Sequence[int], capacity: float
-) -> tuple[list[int], list[int]]:
+) -> tuple[list[Row], list[int]]:
     """The lots of moves that fit the quotas, and the shards' sizes after them.
 
     All lots are granted at first, so full shards can trade documents. A shard that then grows past
@@ -193,4 +207,4 @@ def grant_lots(
             after[shard] -= refused.size
             after[refused.shard] += refused.size
             unchecked.append(refused.shard)
-    return [lot.lot for granted in arrivals.values() for lot in granted], after
+    return [lot for granted in arrivals.values() for lot in granted], after
