@@ -64,7 +64,8 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark, benchmark, part_b
         " ".join(medium.split()[20:]),
     ]
     with settings(spark, {decontamination.BENCHMARK_BYTES.key: part_bytes}):
-        found = rows(find_leaks(documents(spark, enumerate(texts)), benchmark).select("doc_id", "leaks"))
+        searched = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    found = rows(searched.select("doc_id", "leaks"))
     assert [[tuple(leak) for leak in leaks] for _, leaks in found] == [
         [(1, 8_190, 8_226, 1.0)],
         [(0, 0, 13, 1.0)],

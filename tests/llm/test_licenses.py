@@ -68,10 +68,10 @@ def test_edited_notices_are_merged_across_diagonals(spark):
 
 
 def test_odd_rows_each_get_their_own_result(spark):
-    notices = [(None, "cc by nc"), (21, "cc by nc"), (50, "cc by nc"), (50, "cc by nc")]
-    scanned = scan_licenses(documents(spark, ODD_ROWS + notices))
+    texts = [*ODD_ROWS, (None, "cc by nc"), (21, "cc by nc"), (50, "cc by nc"), (50, "cc by nc")]
+    scanned = scan_licenses(documents(spark, texts))
     assert rows(scanned.selectExpr("doc_id", "n_words", "size(spans)")) == in_order(
-        (doc_id, len(words_of(text)), int(text == "cc by nc")) for doc_id, text in ODD_ROWS + notices
+        (doc_id, len(words_of(text)), int(text == "cc by nc")) for doc_id, text in texts
     )
 
 

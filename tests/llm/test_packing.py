@@ -72,7 +72,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, odd_documents):
     pieces = packing.cut_pieces(odd_documents, tokenizer, 256, end_id=1)
     clashing = pieces.withColumns({name: F.lit("extra") for name in ("row", "offset", "first")})
     packed = materialize(packing.pack_pieces(clashing, 256))
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(packed).collect()}
+    assembled = packing.assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 256
     assert len(sequences) <= sum(map(len, sequences.values())) // 256 + 2

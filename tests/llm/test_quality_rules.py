@@ -38,8 +38,8 @@ def plain_measures(text):
 
 
 def test_each_line_fails_its_own_rule(spark):
-    judged = documents(spark, enumerate(LINES)).select("text", QualityRules().line_failure(F.col("text")))
-    assert dict(judged.collect()) == LINES
+    failure = QualityRules().line_failure(F.col("text"))
+    assert dict(documents(spark, enumerate(LINES)).select("text", failure).collect()) == LINES
 
 
 def test_measures_of_odd_and_repetitive_texts(spark):
@@ -55,10 +55,11 @@ def test_measures_of_odd_and_repetitive_texts(spark):
 def test_a_document_goes_only_if_it_loses_too_much(spark):
     body, menu = prose(1), "Home | News | Sport | Weather"
     junk = " ".join(f"{word}***" for word in prose(2).split())
-    given = documents(spark, enumerate([body, f"{menu}\n{body}", f"{body}\n{junk}", "Short.", None]))
+    texts = [body, f"{menu}\n{body}", f"{body}\n{junk}", "Short.", None]
+    given = documents(spark, enumerate(texts))
     cleaned = clean_documents(given)
     assert cleaned.columns == given.columns
-    assert rows(cleaned.select("doc_id", "text", "kept")) == [(0, body, "extra"), (1, body, "extra")]
+    assert rows(cleaned.select("doc_id", "text", "kept")) == [(n, body, "extra") for n in (0, 1)]
 
 
 def test_filtering_computes_the_measures_once_and_in_the_jvm(odd_documents, no_documents, capsys):

@@ -46,7 +46,8 @@ def test_has_one_row_for_each_document(results, sample_library, name):
 
 @pytest.mark.parametrize("name", ["benchmark_leaks"])
 def test_flags_the_documents_that_quote_an_item(results, sample_library, name):
-    sql = "SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE lower(b.text) IN lower(d.text)"
+    sql = """SELECT DISTINCT doc_id FROM documents JOIN benchmark
+             ON contains(lower(documents.text), lower(benchmark.text))"""
     flagged = results[name].result().where("contaminated").select("doc_id")
     assert_matches_sql(flagged, sample_library, sql)
 

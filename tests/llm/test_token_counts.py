@@ -23,6 +23,7 @@ FRAGMENTS = [
     *" \n\r\t.,-=!'a1éİΣ▁漢😀\u0301\u0338\u00a0\u0085\u2003\u3000\x00\x1c",
     *["  ", "'s", " word", " İ", "<|endoftext|>", "<unk>"],
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @cache
@@ -40,7 +41,7 @@ def cached_encoder(name):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_pre_token_equals_encoding_whole_texts(name, texts):
     ids, bounds = cached_encoder(name).encode(pa.array(texts), end_id=7)
     found = [part.tolist() for part in np.split(ids, bounds[1:-1])]

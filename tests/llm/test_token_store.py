@@ -65,7 +65,8 @@ def test_tokens_are_counted_located_and_accessed_in_place(store, stored):
         (i, token, ids.count(token)) for i, _, ids in stored for token in {0, full_stop} & set(ids)
     )
     tokens = [(i, n, at + n, token) for i, at, ids in stored for n, token in enumerate(ids)]
-    assert rows(store.occurrences(full_stop)) == in_order(t[:3] for t in tokens if t[3] == full_stop)
+    stops = [token[:3] for token in tokens if token[3] == full_stop]
+    assert rows(store.occurrences(full_stop)) == in_order(stops)
     assert rows(store.tokens_between(300, 4_000)) == [token[2:] for token in tokens[300:4_000]]
 
 

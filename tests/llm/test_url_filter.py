@@ -19,7 +19,8 @@ def index_of(spark, rules, **options):
 
 def judged(spark, urls, index, **options):
     pages = documents(spark, [(None, url) for url in urls]).withColumnRenamed("text", "url")
-    return rows(judge_urls(pages, index, **options).select("url", "host", "path", "rule", "verdict"))
+    verdicts = judge_urls(pages, index, **options)
+    return rows(verdicts.select("url", "host", "path", "rule", "verdict"))
 
 
 def test_odd_urls_and_odd_rules(spark):

@@ -9,6 +9,7 @@ from wordmill.llm.encoding import SharedTokenizer, tokenizer_path
 from wordmill.llm.packing import cut_pieces, pack_pieces
 from wordmill.llm.quality_classifier import OrdinalModel, fit_ordinal_model
 from wordmill.operators.joins import spread
+from wordmill.storage.files import literal
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -25,7 +26,7 @@ SMALL_SPLIT_BYTES = 4 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{folder}/{name}.parquet"))
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,7 +97,8 @@ class _JsonModel:
         is_word = np.asarray(pc.match_substring_regex(pieces.view(pa.string()), r"^ \pL+$"))
         words, others = spelled[is_word].tolist(), spelled[~is_word].tolist()
         encoded = pa.concat_arrays([self._encode_words(words), _as_binary(self._ids(others))])
-        return encoded.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+        places = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum())
+        return encoded.take(places - 1)
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Encode plain words in runs, which is twice as fast, and cut the ids at the word marks."""
@@ -114,10 +115,11 @@ class _JsonModel:
         added = self._tokenizer.get_added_tokens_decoder().values()
         reserved = "".join(token.content + " " * token.rstrip for token in added)
         probes = {" ": _SPLIT_PROBE} | {mark: f"a{mark}b{mark * 2} c{mark}\n" for mark in _MARKS}
-        return "".join(m for m, probe in probes.items() if m not in reserved and self._cuts(probe, m))
+        free = [mark for mark in probes if mark not in reserved]
+        return "".join(mark for mark in free if self._cuts(probes[mark], mark))
 
     def _cuts(self, probe: str, mark: str) -> bool:
-        """Whether the tokenizer itself cuts the probe before ``mark``, and encodes the parts alike."""
+        """Whether the tokenizer itself cuts before ``mark``, and encodes the parts alike."""
         splitter = self._tokenizer.pre_tokenizer
         if splitter is None or len(splitter.pre_tokenize_str(f"a{mark}b")) < 2:
             return False

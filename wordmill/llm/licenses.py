@@ -29,6 +29,8 @@ MAX_TEMPLATE_WORDS = 1_000_000
 # ASCII letters and digits, and every character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_SPANS = "array<struct<label string, first_word long, last_word long, similarity double>>"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -125,7 +127,8 @@ def _template_grams(documents: DataFrame, templates: Sequence[Template]) -> Data
 def _candidates(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """``(document, template, diagonal, hits)`` where a band of diagonals has enough votes."""
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    worded = documents.select(_identity(), F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all(folded, F.lit(WORD), 0)
+    worded = documents.select(_identity(), words.alias("words"))
     hits = _grams(worded, "at").join(F.broadcast(_template_grams(documents, templates)), "gram")
     first = F.greatest(F.col("at") - CONTEXT_WORDS, F.lit(0))
     context = F.slice("words", first + 1, F.col("at") - first + GRAM_WORDS + CONTEXT_WORDS)
@@ -177,7 +180,7 @@ def _spans(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     limits = [(template.words(), template.max_edits()) for template in templates]
     labels = [template.label for template in templates]
 
-    @F.udf("array<struct<label string, first_word long, last_word long, similarity double>>", useArrow=True)
+    @F.udf(_SPANS, useArrow=True)
     def verify(number, diagonal, hits):
         return [(labels[number], *span) for span in _verified(*limits[number], diagonal, hits)]
 

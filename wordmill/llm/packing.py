@@ -58,7 +58,8 @@ class Stock:
 
     def shortest(self, n: int, besides: int) -> list[int]:
         """The ``n`` shortest pieces once one of length ``besides`` is taken."""
-        first = [size for size in self.lengths[: n + 1] for _ in range(min(self.counts[size], n + 1))]
+        sizes = self.lengths[: n + 1]
+        first = [size for size in sizes for _ in range(min(self.counts[size], n + 1))]
         if besides in first:
             first.remove(besides)
         return first[:n]
@@ -133,10 +134,10 @@ def _places(fixed: list[Layout], fitted: list[Layout]) -> pa.Table:
     """The plan as runs of places, each for the pieces of one length with a range of numbers."""
     runs, used, sequences = [], Counter(), 0
     for number, layout in enumerate([*fixed, *fitted]):
-        offset = 0
+        offset, dominant = 0, number < len(fixed)
         for length, copies in layout.pieces:
             first, used[length] = used[length], used[length] + copies * layout.repeats
-            runs.append((length, first, used[length], copies, sequences, offset, number < len(fixed)))
+            runs.append((length, first, used[length], copies, sequences, offset, dominant))
             offset += copies * length
         sequences += layout.repeats
     names = ["length", "first", "stop", "copies", "first_sequence", "first_offset", "dominant"]
@@ -192,7 +193,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     stock = Stock(counts)
     fixed = reduce_by_dominance(stock, capacity)
-    places = pieces.sparkSession.createDataFrame(_places(fixed, best_fit_decreasing(stock, capacity)))
+    fitted = best_fit_decreasing(stock, capacity)
+    places = pieces.sparkSession.createDataFrame(_places(fixed, fitted))
 
     identity = ["row.doc_id", "row.piece"]
     numbered = running_total(rows, F.lit(1), hash_block(*identity), identity, ["length"])

@@ -39,10 +39,10 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     owners = np.repeat(np.arange(len(texts)), n_words)
     is_capital = words.data - ord("A") < 26
     spellings = span_hashes(words.data | (is_capital.view(np.uint8) << 5), words.starts, words.ends)
-    next_starts = np.minimum(np.append(words.starts, len(words.data))[1:], words.offsets[owners + 1])
+    next_starts = np.append(words.starts, len(words.data))[1:]
     repeats = np.zeros(len(owners), np.uint64)
     repeats[1:] = (spellings[1:] == spellings[:-1]) & (owners[1:] == owners[:-1])
-    marks = span_hashes(words.data, words.ends, next_starts)
+    marks = span_hashes(words.data, words.ends, np.minimum(next_starts, words.offsets[owners + 1]))
     manners = scramble(marks + 2 * repeats + is_capital[words.ends - 1] + 1)
     features = (np.stack([spellings, manners]) >> (64 - FEATURE_BITS)).view(np.int64)
     cells, counts = np.unique(features | (owners << FEATURE_BITS), return_counts=True)

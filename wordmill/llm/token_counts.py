@@ -98,4 +98,5 @@ def count_tokens(
         return [np.add.reduceat(lengths, bounds[:-1])]
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return add_fields(documents.withColumn("n_bytes", n_bytes), valid_text(), count, "n_tokens long")
+    sized = documents.withColumn("n_bytes", n_bytes)
+    return add_fields(sized, valid_text(), count, "n_tokens long")

@@ -24,7 +24,7 @@ from wordmill.llm.encoding import ID_TYPE, Encoder, SharedTokenizer
 from wordmill.llm.offsets import running_total
 from wordmill.llm.wavelet import BitPlane, WaveletMatrix
 from wordmill.session import busy_tasks
-from wordmill.storage.files import SharedPath
+from wordmill.storage.files import SharedPath, literal
 from wordmill.storage.scratch import materialize
 from wordmill.storage.shipping import ship_package
 from wordmill.storage.task_files import read_file, write_file
@@ -130,7 +130,7 @@ class TokenStore:
 
     def manifest(self) -> DataFrame:
         """``(file, start, n_tokens, n_documents)`` of each shard."""
-        return self.spark.read.parquet(f"{self.path}/manifest")
+        return self.spark.read.parquet(literal(f"{self.path}/manifest"))
 
     def documents(self) -> DataFrame:
         """``(doc_id, start, n_tokens, ids)``, with the ids as little-endian 32-bit integers."""
@@ -139,7 +139,8 @@ class TokenStore:
             ids = cut_bytes(shard.tokens.decode().astype(ID_TYPE), shard.bounds * ID_TYPE.itemsize)
             yield [shard.doc_ids, start + shard.bounds[:-1], np.diff(shard.bounds), ids]
 
-        return self._scan(self.manifest(), decode, "doc_id long, start long, n_tokens long, ids binary")
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return self._scan(self.manifest(), decode, schema)
 
     def token_counts(self, tokens: Sequence[int]) -> DataFrame:
         """``(doc_id, token, n)`` wherever a document holds one of the tokens, by rank alone."""
@@ -158,7 +159,8 @@ class TokenStore:
         def locate(shard: Shard, start: int) -> Iterator[list]:
             positions = shard.tokens.occurrences(token)
             holders = np.searchsorted(shard.bounds, positions, side="right") - 1
-            yield [shard.doc_ids.take(holders), positions - shard.bounds[holders], start + positions]
+            offsets = positions - shard.bounds[holders]
+            yield [shard.doc_ids.take(holders), offsets, start + positions]
 
         return self._scan(self.manifest(), locate, "doc_id long, offset long, position long")
 

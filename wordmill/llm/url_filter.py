@@ -57,8 +57,7 @@ class DigestArray:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the distributed files, by the remainder of their digests. It lasts as long as
-    the Spark application."""
+    """The distributed files, by the remainder of their digests. They last for the application."""
 
     files: dict[int, str]
     n_segments: int
@@ -87,7 +86,7 @@ class RuleIndex:
         ruled = self._get([domain for above in domains.values() for domain in above])
         lengths = {domain: [int(n) for n in listed.split()] for domain, listed in ruled.items()}
         candidates = [
-            [domain + _JOINT + path[:n] for domain in domains[host] for n in lengths.get(domain, ())]
+            [name + _JOINT + path[:n] for name in domains[host] for n in lengths.get(name, ())]
             for host, path in parts
         ]
         verdicts = self._get([key for keys in candidates for key in keys])
