@@ -1,10 +1,13 @@
 """Models against dense linear algebra, held-out labels and planted structure."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ from tests.compare import fetch, rows
 from wordmill import Library, Tokenizer
 from wordmill.models import catalogue_models, document_space, embeddings, topics
 from wordmill.operators.counts import stored_document_counts
-from wordmill.operators.matrices import truncated_svd
+from wordmill.operators.matrices import TiledMatrix, truncated_svd
 from wordmill.queries import models, sql
-from wordmill.storage.scratch import materialize
+from wordmill.storage.scratch import application_folder, materialize
 
 THEMES = {
     "sea": "ship sail wave tide mast harbour anchor gull".split(),
@@ -87,6 +90,8 @@ def test_exact_iterations_repair_a_poor_rough_clustering(themed, monkeypatch):
     matrix = document_space.document_matrix(stored_document_counts(themed, Tokenizer.standard()))
     clusters = rows(document_space.cluster_files(matrix, k=3, tolerance=0))
     assert len({(name.split("-")[0], cluster) for name, cluster, _ in clusters}) == 3
+    with pytest.raises(ArithmeticError, match="still move"):
+        document_space.cluster_files(matrix, k=3, tolerance=0, max_iterations=1)
 
 
 def test_latent_dimensions_are_the_singular_vectors(maps, folder):
@@ -101,13 +106,25 @@ def test_latent_dimensions_are_the_singular_vectors(maps, folder):
     assert (coordinates / values).T @ (coordinates / values) == pytest.approx(np.eye(10), abs=1e-4)
 
 
-def test_a_matrix_of_low_rank_has_fewer_dimensions(spark, tight_limits):
+def test_a_matrix_of_low_rank_has_fewer_dimensions(spark, tight_limits, capsys):
     generator = np.random.default_rng(0)
     matrix = generator.random((50, 3)) @ generator.random((3, 40))
     cells = [(row, column, float(weight)) for (row, column), weight in np.ndenumerate(matrix)]
     entries = materialize(spark.createDataFrame(cells, "row long, column long, weight double"))
     expected = np.linalg.svd(matrix, compute_uv=False)[:3]
-    assert truncated_svd(entries, 10).singular_values == pytest.approx(expected)
+    with TiledMatrix(entries) as tiled:
+        assert truncated_svd(tiled, 10).singular_values == pytest.approx(expected)
+        tiled.times(tiled.noise("column", 2), 2).explain()
+    # The product reads the cached tiles directly, so the entries do not move again.
+    assert re.search(r"CoGroups.*\n(.*Project.*\n)?.*InMemoryTableScan", capsys.readouterr().out)
+
+
+def test_a_fit_leaves_only_its_result_in_the_scratch_folder(spark, themed):
+    matrix = document_space.document_matrix(stored_document_counts(themed, Tokenizer.standard()))
+    scratch = Path(application_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    document_space.latent_dimensions(matrix)
+    assert len(set(scratch.iterdir()) - before) == 1
 
 
 def test_genres_of_held_out_files(predictions):
@@ -191,6 +208,24 @@ def test_topics_recover_planted_themes(themed):
             assert {THEME_OF[word] for word in max(mixture)[1].split()} == {file_name.split("-")[0]}
 
 
+def test_a_topic_of_rare_words_is_found_and_refitting_keeps_the_ids(spark):
+    generator = np.random.default_rng(0)
+    # Each of 21,000 common words outnumbers each of the 3,000 words of the rare topic.
+    counts = np.zeros((12, 24_000), int)
+    counts[:8, :21_000] = generator.multinomial(6, [1 / 8] * 8, 21_000).T
+    counts[8:, 21_000:] = generator.multinomial(5, [1 / 4] * 4, 3_000).T
+    files, words = np.nonzero(counts)
+    cells = {"file_name": files.astype(str), "word": words.astype(str), "cnt": counts[files, words]}
+    stored = materialize(spark.createDataFrame(pa.table(cells)))
+    fits = run_together(lambda _: topics.learn_topics(stored, n_topics=9, passes=8), "ab")
+    learned, again = (fit.result() for fit in fits.values())
+
+    rare = learned.described_mixtures().where("int(file_name) >= 8 AND share > 0.5").collect()
+    assert len(rare) == 4
+    assert all(int(word) >= 21_000 for row in rare for word in row.top_words.split())
+    assert rows(learned.words.drop("weight")) == rows(again.words.drop("weight"))
+
+
 def test_neighbours_come_from_the_same_theme(themed):
     vectors = embeddings.word_vectors(themed, Tokenizer.standard())
     result = rows(embeddings.nearest_words(vectors, k=3))
@@ -198,12 +233,20 @@ def test_neighbours_come_from_the_same_theme(themed):
     assert all(word != other and THEME_OF[word] == THEME_OF[other] for word, _, other, _ in result)
 
 
-def test_hashing_finds_most_true_neighbours(spark, sample_library):
-    library = Library(spark, sample_library)
-    vectors = embeddings.word_vectors(library.lines(), library.tokenizer())
-    words, matrix = map(np.array, zip(*rows(vectors)))
-    cosines = matrix @ matrix.T - 2 * np.eye(len(words))
-    best = np.argsort(-cosines, axis=1)[:, :5]
-    exact = {(word, other) for word, others in zip(words, words[best]) for other in others}
-    found = {(word, other) for word, _, other, _ in rows(embeddings.nearest_words(vectors))}
-    assert len(words) > 2_000 and len(found & exact) >= 0.9 * len(exact)
+def test_every_word_with_a_context_finds_most_true_neighbours(spark, sample_library, monkeypatch):
+    given, search = [], embeddings.nearest_words
+    monkeypatch.setattr(embeddings, "nearest_words", lambda v: given.append(v) or search(v))
+    result = models.word_embedding_neighbours(spark, sample_library)
+    found = rows(result.select("word", "neighbour"))
+    words, vectors = zip(*rows(given[0]))
+    words, matrix = np.array(words, object), np.array(vectors)
+    in_company = f"""SELECT DISTINCT word FROM {sql.words()}
+        QUALIFY count(DISTINCT word) OVER (PARTITION BY file_name, line_no) > 1"""
+    assert [pair[:1] for pair in found] == sorted(fetch(sample_library, in_company) * 5)
+
+    chosen = np.arange(0, len(words), 10)
+    cosines = matrix[chosen] @ matrix.T
+    cosines[np.arange(len(chosen)), chosen] = -2
+    best = np.argpartition(-cosines, 5, axis=1)[:, :5]
+    exact = {(word, other) for word, others in zip(words[chosen], words[best]) for other in others}
+    assert len(exact.intersection(found)) >= 0.9 * len(exact)

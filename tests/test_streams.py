@@ -95,7 +95,8 @@ def in_three_deliveries(request, spark, odd_library, tmp_path_factory):
         deliveries.forget_batch(latest)
         store = deliveries.deliver(table[2 * third :])
         # A watermark that moves adds a batch without input.
-        assert store.notes["batch_id"] in (range(2, 6) if start is feed.keep_rolling_report else [2])
+        idle_batches = 3 if start is feed.keep_rolling_report else 0
+        assert 2 <= store.notes["batch_id"] <= 2 + idle_batches
         return read(store), deliveries.out
 
     with settings(spark, {CLUSTER_BYTES.key: "0"}):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -11,12 +10,9 @@ from pyspark.sql import functions as F
 
 from wordmill.analysis.keywords import tfidf_weights
 from wordmill.functions.vectors import sparse_vector
-from wordmill.operators.joins import lookup
-from wordmill.operators.matrices import multiply, truncated_svd, weighted_sums
+from wordmill.operators.matrices import TiledMatrix, truncated_svd
 from wordmill.operators.similarity import unit_vectors
-from wordmill.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from wordmill.storage.scratch import Latest, materialize, scratch_scope
 
 # The rough clustering holds its means in one process, so their length has to be bounded.
 HASHED_WIDTH = 1 << 15
@@ -35,7 +31,9 @@ def document_matrix(document_counts: DataFrame, min_files: int = 5) -> DataFrame
 
 def latent_dimensions(matrix: DataFrame, dimensions: int = 10) -> DataFrame:
     """``(file_name, dimension, singular_value, coordinate)`` by latent semantic analysis."""
-    singular_values, coordinates = truncated_svd(matrix, dimensions)
+    with scratch_scope(matrix.sparkSession) as keep, TiledMatrix(matrix) as tiled:
+        singular_values, coordinates = truncated_svd(tiled, dimensions)
+        coordinates = keep(coordinates)
     cells = coordinates.select("row", F.posexplode("vector").alias("index", "coordinate"))
     return cells.select(
         F.col("row").alias("file_name"),
@@ -52,25 +50,26 @@ def cluster_files(
 
     Rough iterations on hashed vectors, which need no shuffle, do most of the work. Exact ones,
     whose means are a table as long as the vocabulary, follow until at most the share ``tolerance``
-    of the files lie nearer to another cluster's mean.
+    of the files lie nearer to another cluster's mean. Not getting there is an error.
     """
     members = _rough_clusters(matrix, k, seed)
     own_distance = F.get("distances", "cluster")
     is_settled = own_distance <= F.array_min("distances") + 1e-12
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-    for _ in range(max_iterations):
-        measured = materialize(_distances(matrix, members, k).join(members, "row"))
-        n_files, n_moving = measured.agg(F.count("*"), F.count_if(~is_settled)).first()
-        if n_moving <= tolerance * n_files:
-            break
-        members = measured.select("row", nearest.alias("cluster"))
-    else:
-        log.warning("k-means stopped with %d of %d files still moving", n_moving, n_files)
-    return measured.select(
+    result = [
         F.col("row").alias("file_name"),
         F.col("cluster").alias("cluster_id"),
         F.greatest(own_distance, F.lit(0.0)).alias("sq_distance"),
-    )
+    ]
+    with scratch_scope(matrix.sparkSession) as keep, TiledMatrix(matrix) as tiled:
+        state, cluster_sums = Latest(), Latest()
+        for _ in range(max_iterations):
+            measured = state.store(_distances(tiled, members, k, cluster_sums).join(members, "row"))
+            n_files, n_moving = measured.agg(F.count("*"), F.count_if(~is_settled)).first()
+            if n_moving <= tolerance * n_files:
+                return keep(measured.select(result))
+            members = measured.select("row", nearest.alias("cluster"))
+    raise ArithmeticError(f"{n_moving} of {n_files} files still move; raise max_iterations")
 
 
 def _rough_clusters(matrix: DataFrame, k: int, seed: int) -> DataFrame:
@@ -96,16 +95,17 @@ def _rough_clusters(matrix: DataFrame, k: int, seed: int) -> DataFrame:
     return materialize(assigned.selectExpr("row", "prediction AS cluster"))
 
 
-def _distances(matrix: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _distances(matrix: TiledMatrix, members: DataFrame, k: int, scratch: Latest) -> DataFrame:
     """``(row, distances)``: the squared distance of each unit vector to each cluster's mean."""
     clusters = range(k)
-    membership = [(F.col("cluster") == cluster).cast("int") for cluster in clusters]
-    sums = materialize(weighted_sums(lookup(matrix, members, "row"), "column", membership))
+    membership = [(F.col("cluster") == cluster).cast("double") for cluster in clusters]
+    indicators = members.select("row", F.array(membership).alias("vector"))
+    sums = scratch.store(matrix.times(indicators, k))
     components = [F.col("vector")[cluster] for cluster in clusters]
     squares = sums.agg(*[F.sum(component * component) for component in components]).first()
     sizes = members.agg(*map(F.sum, membership)).first()
 
-    products = multiply(matrix, sums, k)
+    products = matrix.times(sums, k)
     distances = [
         1 + square / size**2 - 2 / size * product if size else F.lit(math.inf)
         for product, square, size in zip(components, squares, sizes)

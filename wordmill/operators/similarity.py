@@ -75,8 +75,10 @@ def _prepare(entries: DataFrame, k: int) -> _Vectors:
     """Scale and pack the vectors, and mark those that ``can_win`` a place among the ``k`` best.
 
     Copies tie, and ties go to the first name. So only the first ``k + 1`` of a set of copies, which
-    a 128-bit digest identifies, need to be candidates, however many there are.
+    a 128-bit digest identifies, need to be candidates, however many there are. Features become
+    64-bit hashes, since a vector is copied to many tiles.
     """
+    entries = entries.withColumn("feature", F.xxhash64("feature"))
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "feature", "weight")) for half in range(2)]
     items = materialize(
         entries.groupBy("group", "item").agg(

@@ -48,7 +48,7 @@ def ingest_folder(
         absent = pending.where("path IS NULL").select("file_path")
         unreadable = store.overwrite("unreadable", failed.union(absent).distinct())
         store.append("lines", lookup(numbered_lines(chunks), unreadable, "file_path", "left_anti"))
-        store.append("loaded", pending.select("file_path").join(unreadable, "file_path", "left_anti"))
+        store.append("loaded", pending.select("file_path").subtract(unreadable))
     return store
 
 

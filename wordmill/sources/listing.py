@@ -110,7 +110,8 @@ def _alternatives(pattern: str) -> list[str]:
     if not braces:
         return [pattern]
     before, after = pattern[: braces.start()], pattern[braces.end() :]
-    return [one for choice in braces[1].split(",") for one in _alternatives(before + choice + after)]
+    filled = [before + choice + after for choice in braces[1].split(",")]
+    return [plain for one in filled for plain in _alternatives(one)]
 
 
 def _as_batch(entries: list[tuple]) -> pa.RecordBatch:

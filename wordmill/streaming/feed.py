@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.analysis.search import watched_words
@@ -262,7 +262,8 @@ def keep_writing_sessions(
             reach = spans.groupBy("file_name").agg(
                 F.min("started_at").alias("first"), F.max("ended_at").alias("last")
             )
-            stored = lookup(store.rows_for("sittings", spans.select("file_name")), reach, "file_name")
+            of_works = store.rows_for("sittings", spans.select("file_name"))
+            stored = lookup(of_works, reach, "file_name")
             is_before = is_later_by(F.col("first"), F.col("ended_at"), gap)
             is_after = is_later_by(F.col("started_at"), F.col("last"), gap)
             touched = materialize(stored.where(~is_before & ~is_after).select(*spans.columns))
