@@ -94,19 +94,33 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Entries must sort by their keys."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _once(F.sort_array(entries), among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """The words inside a window that occurs again. Sorting by a 64-bit hash finds equal windows."""
+    """The words inside a window that occurs again.
+
+    Sorting one long per window, its hash above its start, leaves few to compare by their words.
+    """
 
-    def window(start: Column) -> Column:
-        digest = F.xxhash64(*(words[start + shift] for shift in range(WINDOW_WORDS)))
-        return F.struct(digest.alias("digest"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + shift] for shift in range(1, WINDOW_WORDS))]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1)["digest"], F.get(ordered, at + 1)["digest"]
-            return (entry["digest"] == before) | (entry["digest"] == after)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(
@@ -114,8 +128,10 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    count = _once(_once(F.sort_array(windows), repeated_starts), covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
+    suspects = _twins(windows, lambda entry: F.shiftright(entry, 32))
+    repeats = _twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    count = _once(F.sort_array(repeats["start"]), covered)
     return F.when(F.size(words) > WINDOW_WORDS, count).otherwise(0)
 
 
