@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 
 from tests.compare import rows
 from tests.llm.samples import ODD_ROWS, in_order, prose
-from wordmill.llm import encoding
+from wordmill.llm import encoding, token_counts
 from wordmill.llm.encoding import Encoder, SharedTokenizer, tokenizer_path
 from wordmill.llm.piece_table import PieceTable
 from wordmill.llm.token_counts import LengthTable, count_tokens, fit_length_table
@@ -85,6 +85,14 @@ def test_counts_of_odd_rows_are_exact_in_both_tiers(spark, odd_documents, name,
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_summaries_of_many_tasks_merge_to_the_most_frequent(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "MERGE_FAN_IN", 2)
+    texts = spark.range(0, 40, numPartitions=8).selectExpr("concat(id, ' of the the') AS text")
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path(VOCABULARIES[0]))
+    table = fit_length_table(texts, tokenizer, entries=2).lengths
+    assert table.get(pa.array([b" the", b" of", b" to"])).tolist() == [1, 1, -1]
+
+
 def test_no_documents_and_a_table_of_another_vocabulary(spark, no_documents):
     tokenizer = SharedTokenizer.load(spark, tokenizer_path(VOCABULARIES[0]))
     assert count_tokens(no_documents, tokenizer).collect() == []

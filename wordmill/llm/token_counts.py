@@ -7,7 +7,8 @@ shuffled, and what the table holds decides only the speed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,19 @@ from pyspark.sql import functions as F
 from wordmill.llm.batches import add_fields, text_portions, valid_text
 from wordmill.llm.encoding import ID_TYPE, Encoder, SharedTokenizer
 from wordmill.llm.piece_table import PieceTable
+from wordmill.storage.scratch import materialize, scratch_scope
 from wordmill.storage.shipping import ship_package
 
 TABLE_ENTRIES = 1 << 17
-SAMPLE_DOCUMENTS = 10_000
-# The sample is counted by this many tasks, each of which proposes at most a table's worth.
-SAMPLE_TASKS = 4
+# A summary takes in this many times its entries before it is cut back.
+SUMMARY_INTAKE = 6
+# One task merges about this many summaries.
+MERGE_FAN_IN = 32
 # Longer pre-tokens are too rare to be worth a place.
 MAX_PIECE_BYTES = 64
 
+_COUNTS = pa.schema({"piece": pa.binary(), "n": pa.int64()})
+
 
 @dataclass(frozen=True)
 class LengthTable:
@@ -41,38 +46,57 @@ def _encoded_lengths(encoder: Encoder, pieces: pa.Array) -> np.ndarray:
     return pc.binary_length(encoder.encode_pre_tokens(pieces)).to_numpy() // ID_TYPE.itemsize
 
 
-def _most_frequent(counts: pa.Table, entries: int) -> pa.Table:
-    keys = [name for name in counts.column_names if name != "n"]
-    sums = counts.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-    return sums.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")]).slice(0, entries)
+def _summary(counts: Iterable[pa.RecordBatch], entries: int) -> list[pa.RecordBatch]:
+    """The ``entries`` highest sums of ``(piece, n)``, as far as bounded memory can tell."""
+
+    def cut_back(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(batches, _COUNTS).group_by("piece", use_threads=False)
+        sums = grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        return sums.sort_by([("n", "descending")]).slice(0, entries).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for batch in counts:
+        held.append(batch)
+        if sum(map(len, held)) > SUMMARY_INTAKE * entries:
+            held = cut_back(held)
+    return cut_back(held)
+
+
+def _piece_counts(encoder: Encoder, texts: pa.Array) -> pa.RecordBatch:
+    counts = pa.record_batch(encoder.split(texts)[0].value_counts().flatten(), schema=_COUNTS)
+    return counts.filter(pc.less_equal(pc.binary_length(counts["piece"]), MAX_PIECE_BYTES))
 
 
 def fit_length_table(
-    documents: DataFrame,
-    tokenizer: SharedTokenizer,
-    entries: int = TABLE_ENTRIES,
-    sample_documents: int = SAMPLE_DOCUMENTS,
+    documents: DataFrame, tokenizer: SharedTokenizer, entries: int = TABLE_ENTRIES
 ) -> LengthTable:
-    """A table of the ``entries`` most frequent pre-tokens in about ``sample_documents`` texts."""
+    """A table of the ``entries`` most frequent pre-tokens of all documents.
+
+    Each task stores a bounded summary of its texts, and ever fewer tasks read and merge these
+    until one is left, so not even the summaries are shuffled.
+    """
     ship_package(documents.sparkSession)
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        best = pa.schema({"piece": pa.binary(), "n": pa.int64()}).empty_table()
-        for texts in (portion for batch in batches for portion in text_portions(batch["text"])):
-            seen = pa.table(encoder.split(texts)[0].value_counts().flatten(), ["piece", "n"])
-            seen = seen.filter(pc.binary_length(pc.field("piece")) <= MAX_PIECE_BYTES)
-            best = _most_frequent(pa.concat_tables([seen, best]), entries)
-        lengths = _encoded_lengths(encoder, best["piece"].combine_chunks())
-        yield from best.append_column("length", pa.array(lengths, pa.int64())).to_batches()
-
-    share = min(1.0, sample_documents / max(documents.count(), 1))
-    sample = documents.sample(share, seed=0).select(valid_text().alias("text"))
-    proposals = sample.repartition(SAMPLE_TASKS).mapInArrow(
-        propose, "piece binary, n long, length long"
-    )
-    best, lengths = _most_frequent(proposals.toArrow(), entries), PieceTable(entries)
-    lengths.add(best["piece"].combine_chunks(), best["length"].to_numpy())
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (portion for batch in batches for portion in text_portions(batch["text"]))
+        yield from _summary((_piece_counts(tokenizer.encoder(), some) for some in texts), entries)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _summary(batches, entries)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for best in _summary(batches, entries):
+            lengths = _encoded_lengths(tokenizer.encoder(), best["piece"])
+            yield pa.record_batch([best["piece"], lengths], schema=_COUNTS)
+
+    with scratch_scope(documents.sparkSession):
+        texts = documents.select(valid_text().alias("text"))
+        counts = materialize(texts.mapInArrow(summarise, "piece binary, n long"))
+        while (tasks := math.ceil(counts.count() / entries / MERGE_FAN_IN)) > 1:
+            counts = materialize(counts.coalesce(tasks).mapInArrow(merge, counts.schema))
+        measured = counts.coalesce(1).mapInArrow(measure, counts.schema).toArrow()
+    lengths = PieceTable(entries)
+    lengths.add(measured["piece"].combine_chunks(), measured["n"].to_numpy())
     return LengthTable(tokenizer.digest, lengths)
 
 
@@ -82,7 +106,7 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, without begin, end or other added tokens.
 
     Both are 0 for a null or empty text. Passing the ``table`` of an earlier corpus saves fitting
-    one, and so leaves a single scan without any shuffle.
+    one, and so one of the two scans.
     """
     table = table or fit_length_table(documents, tokenizer)
     if table.vocabulary != tokenizer.digest:
