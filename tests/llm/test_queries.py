@@ -57,8 +57,7 @@ def test_shards_are_even_and_keep_copies_together(results, sample_library, name)
     placed, loads = results[name].result().collect(), Counter()
     for row in placed:
         loads[row.shard] += row.size
-    largest = max(row.size for row in placed)
-    assert all(abs(loads[shard] - loads.total() / 40) <= largest for shard in range(40))
+    assert [loads[shard] for shard in range(40)] == pytest.approx([loads.total() / 40] * 40, 0.1)
     shard_of = {row.doc_id: row.shard for row in placed}
     copies = fetch(sample_library, "SELECT list(doc_id) FROM documents GROUP BY text")
     assert sum(len({shard_of[doc_id] for doc_id in ids}) > 1 for (ids,) in copies) <= 1

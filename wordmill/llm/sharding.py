@@ -26,6 +26,8 @@ ROW_OVERHEAD_BYTES = 16
 # Moves are granted in lots: about this many in all, but at least one for each two shards.
 LOTS = 1 << 15
 MAX_SHARDS = 1_024
+# A document above this share of a shard is placed with the linked ones, so small ones can level it.
+BULKY_SHARE = 0.1
 # Propagation ends when two rounds together mend less than this share of the links mended so far.
 SETTLED_SHARE = 0.005
 # A round's steps get one task for this many stored bytes of links, and so write no tiny files.
@@ -75,9 +77,11 @@ def assign_shards(
     total = _total_size(rows)
     with scratch_scope(items.sparkSession) as keep:
         edges = materialize(both_ways(links))
-        nodes = rows.groupBy("node").agg(F.sum("size").alias("size"))
-        linked = materialize(nodes.join(edges.select("node").distinct(), "node"))
-        start = _level(linked, _total_size(linked), [0] * shards)
+        bulky = rows.where(F.col("size") > BULKY_SHARE * total / shards)
+        early = edges.select("node").union(bulky.select("node")).distinct()
+        nodes = rows.groupBy("node").agg(F.sum("size").alias("size")).join(early, "node")
+        nodes = materialize(nodes)
+        start = _level(nodes, _total_size(nodes), [0] * shards)
         placed, loads = _propagate(start, edges, shards, total * (1 + slack) / shards, max_rounds)
         marked = materialize(lookup(rows, placed.select("node", "shard"), "node", "left"))
         free = _level(marked.where("shard IS NULL").drop("shard"), total - sum(loads), loads)
