@@ -21,7 +21,7 @@ TIGHT_LIMITS = {
     session.CLUSTER_BYTES.key: "0",
     session.TILE_VECTORS.key: "4",
     session.VECTOR_ENTRIES.key: "60",
-    session.TILE_ENTRIES.key: "30",
+    session.TILE_ENTRIES.key: "300",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 

@@ -119,6 +119,13 @@ def test_a_matrix_of_low_rank_has_fewer_dimensions(spark, tight_limits, capsys):
     assert re.search(r"CoGroups.*\n(.*Project.*\n)?.*InMemoryTableScan", capsys.readouterr().out)
 
 
+def test_a_row_longer_than_a_tile_is_multiplied_in_pieces(spark, tight_limits):
+    entries = spark.range(1_000).selectExpr("least(id, 1) AS row", "id AS column", "2D AS weight")
+    dense = spark.range(1_000).selectExpr("id AS column", "array(double(id)) AS vector")
+    with TiledMatrix(entries) as tiled:
+        assert rows(tiled.times(dense, 1)) == [(0, [0.0]), (1, [999_000.0])]
+
+
 def test_a_fit_leaves_only_its_result_in_the_scratch_folder(spark, themed):
     matrix = document_space.document_matrix(stored_document_counts(themed, Tokenizer.standard()))
     scratch = Path(application_folder(spark).removeprefix("file:"))

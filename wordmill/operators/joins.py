@@ -25,6 +25,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table for a join that has no hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordmill.analysis.search import watched_words
 from wordmill.functions.periods import is_later_by, slot_start, utc_day
 from wordmill.operators.counts import count_words, merge_counts
-from wordmill.operators.joins import MAX_HOT_KEYS, fits_broadcast, lookup
+from wordmill.operators.joins import MAX_HOT_KEYS, broadcast_if_small, lookup
 from wordmill.operators.ranking import REPORT_LENGTH, top_terms, top_terms_by
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
 from wordmill.sinks.reports import write_report
@@ -213,7 +213,7 @@ def keep_watch_list_windows(
     job.require("watch list windows", tokenizer, digest, length, slide)
     lines = tokenizer.word_arrays(feed.dropna(subset="written_at"), *EVENT, "written_at")
     words = lines.select(*EVENT, "written_at", F.posexplode_outer("words").alias("at", "word"))
-    found = words.join(F.broadcast(watched) if fits_broadcast(watched) else watched, "word")
+    found = words.join(broadcast_if_small(watched), "word")
     key = ["list_id", "window_start", "window_end"]
 
     def add_hits(store: Store, hits: DataFrame) -> None:
