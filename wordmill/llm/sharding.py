@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.graphs import both_ways
 from wordmill.llm.offsets import hash_block, running_total
-from wordmill.operators.joins import fits_broadcast, lookup, stored_bytes
+from wordmill.operators.joins import broadcast_if_small, lookup, stored_bytes
 from wordmill.storage.scratch import Latest, materialize, scratch_scope
 
 # What a stored row takes besides its text.
@@ -174,7 +174,7 @@ def _unopposed_moves(placed: DataFrame, edges: DataFrame, round_no: int) -> Data
     tie_break = F.pmod(F.col("target") + F.pmod(F.xxhash64("node"), MAX_SHARDS), MAX_SHARDS)
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
     best = (
-        votes.join(F.broadcast(placed) if fits_broadcast(placed) else placed, "node")
+        votes.join(broadcast_if_small(placed), "node")
         .groupBy("node", "size", "shard")
         .agg(
             F.max_by("target", F.col("votes") * MAX_SHARDS + tie_break).alias("target"),
