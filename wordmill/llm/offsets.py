@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 HASH_BLOCKS = 4_096
 
 
-def hash_block(*columns: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(HASH_BLOCKS))
+def hash_block(*columns: Column | str, blocks: int = HASH_BLOCKS) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(blocks))
 
 
 def running_total(

@@ -8,6 +8,7 @@ their places in the plan.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -197,7 +198,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     places = pieces.sparkSession.createDataFrame(_places(fixed, fitted))
 
     identity = ["row.doc_id", "row.piece"]
-    numbered = running_total(rows, F.lit(1), hash_block(*identity), identity, ["length"])
+    # The commonest length gets as many blocks as each of them has pieces.
+    block = hash_block(*identity, blocks=math.isqrt(max(counts.values(), default=1)))
+    numbered = running_total(rows, F.lit(1), block, identity, ["length"])
     placed = numbered.join(F.broadcast(places), "length").where("first <= before AND before < stop")
     return placed.selectExpr(
         "row.*",
