@@ -168,12 +168,12 @@ def state_keys(deliveries, operator, column):
 
 def test_expired_days_leave_no_trace_in_the_rolling_report(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, "line_feed", feed.keep_rolling_report, TOKENIZER)
-    old, recent = (1, at(), "king king"), (2, at(days=3), "fool")
+    old, recent = (1, at(), "king king"), (2, at(days=13), "fool")
     deliveries.deliver(events(old, recent))
-    deliveries.deliver(events((3, at(days=9), None)))
+    deliveries.deliver(events((3, at(days=19), None)))
     store = deliveries.deliver(events(old, recent))
     assert (deliveries.out / "corpus_report.txt").read_text() == "1: fool, 1\n"
-    assert store.read("daily_counts").where("word = 'king'").isEmpty()
+    assert store.read("leaders").where("word = 'king'").isEmpty()
     assert state_keys(deliveries, 1, "event_id") == [(2,), (3,)]
     assert ("king",) not in state_keys(deliveries, 0, "word")
 

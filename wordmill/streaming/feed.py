@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wordmill.analysis.search import watched_words
 from wordmill.functions.periods import is_later_by, slot_start, utc_day
-from wordmill.operators.counts import count_words, merge_counts
+from wordmill.operators.counts import count_words
 from wordmill.operators.joins import MAX_HOT_KEYS, broadcast_if_small, lookup
 from wordmill.operators.ranking import REPORT_LENGTH, top_terms, top_terms_by
 from wordmill.plans.reports import CORPUS_REPORT_FILE, ReportOptions
@@ -132,28 +132,30 @@ def keep_rolling_report(
 ) -> StreamJob:
     """Maintain ``ranking`` and the report file over the latest UTC ``days`` of arrival.
 
-    The watermark trails the newest line by that many days, so Spark forgets the ids and counts of
-    expired days and never drops a live line. The stored ``daily_counts`` lose those days too.
+    Words are counted in sliding windows, and only the top lists of the windows that are current or
+    still to come are stored. The watermark trails the newest line by a window's length, so Spark
+    forgets old ids and windows but never drops a live line.
     """
     job.require("rolling report", tokenizer, days, options)
     lines = tokenizer.word_arrays(_once(feed.withWatermark("arrived_at", f"{days} days")), *EVENT)
     # Every line also counts an empty word, so that a day without words still moves the window.
     words = lines.select("arrived_at", F.explode(F.array_append("words", "")).alias("word"))
-    daily = words.groupBy(F.window("arrived_at", "1 day"), "word").agg(F.count("*").alias("cnt"))
+    window = F.window("arrived_at", f"{days} days", "1 day")
+    running = words.groupBy(window, "word").agg(F.count("*").alias("cnt"))
 
     def publish(store: Store, changed: DataFrame) -> None:
-        counts = changed
-        if "daily_counts" in store:
-            counts = changed.union(store.read("daily_counts"))
-        last_day = F.lit(counts.agg(F.max("day")).first()[0]).cast("date")
-        live = counts.where(F.date_diff(last_day, "day") < days).groupBy("day", "word")
-        stored = store.overwrite("daily_counts", live.agg(F.max("cnt").alias("cnt")))
-        report = options.report(merge_counts(stored.where("word != ''")))
-        ranking = store.overwrite("ranking", report.withColumn("last_day", last_day))
+        counts = changed.union(store.read("leaders")) if "leaders" in store else changed
+        last_day = F.lit(counts.agg(F.max("first_day")).first()[0]).cast("date")
+        age = F.date_diff(last_day, "first_day")
+        live = counts.where(age < days).groupBy("first_day", "word").agg(F.max("cnt").alias("cnt"))
+        leaders = top_terms_by(live, "first_day", k=options.k + 1).drop("rank")
+        current = store.overwrite("leaders", leaders).where(age == days - 1).where("word != ''")
+        report = options.report(current).withColumn("last_day", last_day)
+        ranking = store.overwrite("ranking", report)
         write_report(ranking, f"{job.out}/{CORPUS_REPORT_FILE}", options.compression, replace=True)
 
-    day = utc_day(F.col("window.start")).alias("day")
-    return job.maintain(daily.select(day, "word", "cnt"), publish)
+    first_day = utc_day(F.col("window.start")).alias("first_day")
+    return job.maintain(running.select(first_day, "word", "cnt"), publish)
 
 
 def keep_trending_words(
