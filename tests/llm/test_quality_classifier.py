@@ -1,11 +1,14 @@
 """The ordinal model against numeric gradients and held-out ratings."""
 
+import random
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.compare import rows
-from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_ROWS, ODD_TEXTS, SYLLABLES, documents, prose
 from wordmill.llm import corpus
 from wordmill.llm import quality_classifier as classifier
 
@@ -45,6 +48,14 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
         assert np.array_equal(values[owners == number], own_values)
 
 
+def test_a_mask_leaves_the_wanted_entries_as_they_are():
+    texts = pa.array([text or "" for text in ODD_TEXTS])
+    wanted = np.arange(1 << classifier.FEATURE_BITS) % 3 == 0
+    whole = classifier.hashed_features(texts)
+    for masked, unmasked in zip(classifier.hashed_features(texts, wanted), whole):
+        assert np.array_equal(masked, unmasked[wanted[whole[1]]])
+
+
 def test_held_out_documents_are_graded_in_order(sample, ratings, model):
     assert model.grades.tolist() == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
     held_out = sample.join(ratings.where("doc_id % 4 = 0"), "doc_id")
@@ -55,6 +66,42 @@ def test_held_out_documents_are_graded_in_order(sample, ratings, model):
     assert np.mean(graded.expected_grade.round() == graded.grade) >= 0.9
 
 
+def test_held_out_toxic_documents_go_in_every_language(spark, sample_library):
+    folder = str(Path(sample_library).with_name("sf0.1"))
+    texts = corpus.read_corpus(spark, folder)
+    ratings = corpus.graded_ratings(corpus.read_table(spark, folder, "labels"))
+    model = classifier.fit_ordinal_model(texts, ratings.where("doc_id % 4 != 0"))
+    held_out = texts.join(ratings.where("doc_id % 4 = 0"), "doc_id")
+    graded = classifier.grade_documents(held_out, model, corpus.GOOD).drop("text").toPandas()
+    kept = graded.groupby(["grade", "lang"]).kept.mean()
+    assert kept[corpus.TOXIC].max() <= 0.3 and kept[corpus.GOOD].min() >= 0.98
+
+
+def test_unseen_forms_of_a_rare_telling_word_are_known_by_their_stem(spark):
+    # Made up for the test: five families of insults, none of whose forms occurs twice.
+    def insulting(seed):
+        draw = random.Random(seed)
+        insults = [f"{'fghjx'[seed % 5]}ulp{draw.choice(SYLLABLES)}{seed}{n}" for n in range(3)]
+        return prose(seed).replace(" ", f" {' '.join(insults)} ", 1)
+
+    texts = [insulting(seed) if seed % 8 == 0 else prose(seed) for seed in range(1_000)]
+    given = documents(spark, enumerate(texts))
+    ratings = spark.range(800).selectExpr("id AS doc_id", "int(id % 8 != 0) AS grade")
+    kept = classifier.select_by_grade(given, classifier.fit_ordinal_model(given, ratings), 1)
+    assert rows(kept.select("doc_id")) == [(seed,) for seed in range(1_000) if seed % 8]
+
+
+def test_copies_of_a_rated_text_do_not_change_the_model(spark):
+    def fit(seeds):
+        texts = [prose(seed) if seed % 2 else prose(seed).upper() for seed in seeds]
+        ratings = spark.createDataFrame([(at, seed % 2) for at, seed in enumerate(seeds)])
+        given = documents(spark, enumerate(texts))
+        return classifier.fit_ordinal_model(given, ratings.toDF("doc_id", "grade"))
+
+    once, copied = fit(range(40)), fit([*range(40), *[0] * 40])
+    assert once.weights.any() and np.array_equal(once.weights, copied.weights)
+
+
 def test_odd_rows_are_all_graded_and_wordless_ones_go(odd_documents, no_documents, model):
     graded = classifier.grade_documents(odd_documents, model, corpus.GOOD).collect()
     assert len(graded) == len(ODD_ROWS)

@@ -8,8 +8,9 @@ Ordinal Data", 1980). The model is fitted on a bounded sample and applied map-si
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +24,53 @@ from wordmill.llm.words import Words, scramble, span_hashes
 FEATURE_BITS = 20
 MAX_EXAMPLES = 10_000
 MAX_ITERATIONS = 100
-# A feature must explain this many times what one would by chance, or its weight stays 0.
+# The forms of a rare word share what is learned about their first bytes.
+STEM_BYTES = (4, 6)
+# A common feature must explain this many times what one would by chance.
 MIN_EVIDENCE = 4
+# A rare one must pass a G-test at the 1% level. What it has beyond that is scaled into a weight.
+MIN_SURPRISE = 6.63
+SURPRISE_SCALE = 5
+STEP_EXAMPLES = 1_000
 
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Entries:
     """The ``(text, feature, value)`` entries of a sparse matrix, sorted by text.
 
-    Each word gives two features: itself without case, and its manner, which is the marks that
+    A word's features are itself and its stems without case, and its manner, which is the marks that
     follow it, whether it ends in a capital and whether it repeats the word before. A value is the
-    root of the feature's share of the words, so that long and short texts compare.
+    root of the feature's share of the words, so that long and short texts compare. The mask
+    ``wanted`` leaves out the other features.
     """
     words = Words.of(texts)
     n_words = np.diff(words.bounds)
-    owners = np.repeat(np.arange(len(texts)), n_words)
+    found = []
+    for owners, hashes in _word_features(words, np.repeat(np.arange(len(texts)), n_words)):
+        features = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+        cells = features | (owners << FEATURE_BITS)
+        found.append(cells if wanted is None else cells[wanted[features]])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
+    return rows, columns, np.sqrt(counts / n_words[rows])
+
+
+def _word_features(words: Words, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the text and the hash of every occurrence."""
     is_capital = words.data - ord("A") < 26
-    spellings = span_hashes(words.data | (is_capital.view(np.uint8) << 5), words.starts, words.ends)
+    folded = words.data | (is_capital.view(np.uint8) << 5)
+    spellings = span_hashes(folded, words.starts, words.ends)
+    yield owners, spellings
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        starts = words.starts[longer]
+        yield owners[longer], ~span_hashes(folded, starts, starts + size)
     next_starts = np.append(words.starts, len(words.data))[1:]
     repeats = np.zeros(len(owners), np.uint64)
     repeats[1:] = (spellings[1:] == spellings[:-1]) & (owners[1:] == owners[:-1])
     marks = span_hashes(words.data, words.ends, np.minimum(next_starts, words.offsets[owners + 1]))
-    manners = scramble(marks + 2 * repeats + is_capital[words.ends - 1] + 1)
-    features = (np.stack([spellings, manners]) >> (64 - FEATURE_BITS)).view(np.int64)
-    cells, counts = np.unique(features | (owners << FEATURE_BITS), return_counts=True)
-    rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
-    return rows, columns, np.sqrt(counts / n_words[rows])
+    yield owners, scramble(marks + 2 * repeats + is_capital[words.ends - 1] + 1)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -67,7 +90,7 @@ class OrdinalModel:
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """``P(grade >= g)`` with a row per text and a column per grade."""
-        rows, columns, values = hashed_features(texts)
+        rows, columns, values = hashed_features(texts, self.weights != 0)
         scores = np.bincount(rows, self.weights[columns] * values, minlength=len(texts))
         return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
 
@@ -81,14 +104,15 @@ def fit_ordinal_model(
     """Fit on the documents that ``ratings (doc_id, grade)`` grade with integers, higher is better.
 
     At most ``max_examples`` are used, chosen by a hash of their ids; that bounds both the broadcast
-    ratings and the memory of the fit. Ratings with a null are ignored, a document with several
-    has the lowest, and repeated rows count once. ``penalty`` is the strength of the ridge.
+    ratings and the memory of the fit. Ratings with a null are ignored, a text with several has the
+    lowest, and copies of a text count once. ``penalty`` is the strength of the ridge.
     """
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade"))
     rated = rated.toDF("doc_id", "grade").join(documents.select("doc_id").distinct(), "doc_id")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = F.broadcast(rated.orderBy(*order).limit(max_examples))
-    examples = documents.select("doc_id", "text").join(chosen, "doc_id").distinct()
+    copies = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("text")
+    examples = copies.agg(F.min("doc_id").alias("doc_id"), F.min("grade").alias("grade"))
 
     def sparse_rows(texts: pa.Array) -> list[pa.Array]:
         rows, columns, values = hashed_features(texts)
@@ -106,7 +130,7 @@ def _fit(examples: pa.Table, penalty: float) -> OrdinalModel:
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
-    priors = _priors(_Examples(examples, np.ones(len(weights), bool)), levels)
+    priors = _priors(examples, levels)
     matrix, scale, n_cuts = _Examples(examples, priors > 0), priors[priors > 0], len(grades) - 1
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -123,41 +147,79 @@ def _fit(examples: pa.Table, penalty: float) -> OrdinalModel:
     return OrdinalModel(grades, thresholds, weights)
 
 
+def _entries(examples: pa.Table) -> Iterator[Entries]:
+    """The ``(example, feature, value)`` entries, a step of examples at a time."""
+    for start in range(0, len(examples), STEP_EXAMPLES):
+        step = examples.slice(start, STEP_EXAMPLES)
+        rows = np.repeat(start + np.arange(len(step)), pc.list_value_length(step["features"]))
+        yield rows, *(pc.list_flatten(step[name]).to_numpy() for name in ("features", "values"))
+
+
 class _Examples:
     """The sparse matrix of the examples by the features that are ``chosen``."""
 
     def __init__(self, examples: pa.Table, chosen: np.ndarray) -> None:
-        features = pc.list_flatten(examples["features"]).to_numpy()
-        lengths, kept = pc.list_value_length(examples["features"]), chosen[features]
-        self._rows = np.repeat(np.arange(len(examples)), lengths)[kept]
-        self._columns = (np.cumsum(chosen) - 1)[features[kept]]
-        self._values = pc.list_flatten(examples["values"]).to_numpy()[kept]
+        steps = [[part[chosen[step[1]]] for part in step] for step in _entries(examples)]
+        self._rows, features, self._values = map(np.concatenate, zip(*steps))
+        self._columns = (np.cumsum(chosen) - 1)[features]
         self.height, self.width = len(examples), np.count_nonzero(chosen)
 
     def row_sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, weights[self._columns] * self._values, self.height)
 
-    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.bincount(self._columns, weights[self._rows] * self._values**power, self.width)
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._columns, weights[self._rows] * self._values, self.width)
 
 
-def _priors(matrix: _Examples, levels: np.ndarray) -> np.ndarray:
+class _Tally:
+    """For each feature, how many of one grade's examples hold it, and its sums of values."""
+
+    def __init__(self, examples: pa.Table, in_grade: np.ndarray) -> None:
+        self.size = np.count_nonzero(in_grade)
+        self.holders, self.sums, self.squares = moments = np.zeros((3, 1 << FEATURE_BITS))
+        for rows, features, values in _entries(examples):
+            own = in_grade[rows]
+            for power, moment in enumerate(moments):
+                moment += np.bincount(features[own], values[own] ** power, len(moment))
+
+
+def _priors(examples: pa.Table, levels: np.ndarray) -> np.ndarray:
     """How large each weight is expected to be, so that a few telling features can outweigh noise.
 
-    That is the share of the difference between two neighbouring grades that the feature explains
-    by itself, beyond chance, per unit of its own spread.
+    It is 0 for a feature that tells no two neighbouring grades apart by itself.
     """
-    priors = np.zeros(matrix.width)
-    for level in range(levels.max()):
-        in_pair = np.isin(levels, [level, level + 1])
-        shares = in_pair / in_pair.sum()
-        contrast = levels - shares @ levels
-        variances = matrix.column_sums(shares, power=2) - matrix.column_sums(shares) ** 2 + 1e-4
-        explained = matrix.column_sums(shares * contrast) ** 2 / variances / (shares @ contrast**2)
-        priors = np.maximum(priors, (explained - MIN_EVIDENCE / in_pair.sum()) / np.sqrt(variances))
+    priors = np.zeros(1 << FEATURE_BITS)
+    tallies = (_Tally(examples, levels == level) for level in range(levels.max() + 1))
+    for lower, upper in pairwise(tallies):
+        for evidence in (_explained_difference, _surprise):
+            np.maximum(priors, evidence(lower, upper), out=priors)
     return priors
 
 
+def _explained_difference(lower: _Tally, upper: _Tally) -> np.ndarray:
+    """The share of the grades' difference that a feature explains beyond chance, by its spread."""
+    size = lower.size + upper.size
+    means = (lower.sums + upper.sums) / size
+    variances = (lower.squares + upper.squares) / size - means**2 + 1e-4
+    gaps = upper.sums / upper.size - lower.sums / lower.size
+    explained = gaps**2 / variances * (lower.size / size) * (upper.size / size)
+    return (explained - MIN_EVIDENCE / size) / np.sqrt(variances)
+
+
+def _surprise(lower: _Tally, upper: _Tally) -> np.ndarray:
+    """How one-sided a feature's holders are, by the root of their G statistic per holder.
+
+    A slur of a minority language explains little of its grade, yet settles each text that holds it.
+    """
+    holders = np.maximum(lower.holders + upper.holders, 1)
+    entries = lower.holders.sum() + upper.holders.sum() + 2
+    statistic = np.zeros(len(holders))
+    for seen in (lower.holders, upper.holders):
+        expected = holders * ((seen.sum() + 1) / entries)
+        statistic += 2 * seen * np.log(np.maximum(seen, 1) / expected)
+    return SURPRISE_SCALE * np.sqrt(np.maximum(statistic - MIN_SURPRISE, 0) / holders)
+
+
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
     """Ordered thresholds from the first one and the logarithms of the gaps."""
     return np.cumsum(np.append(cuts[0], np.exp(cuts[1:])))
