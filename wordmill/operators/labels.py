@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.formats import doc_label
@@ -22,6 +22,11 @@ def label_files(files: DataFrame) -> DataFrame:
     return lookup(labelled, sharing, "label").withColumn("usable", usable)
 
 
+def label_error() -> Column:
+    """Why a ``label`` that is not usable is not."""
+    return F.when(F.col("label") == "", "empty label").otherwise("shared label").alias("error")
+
+
 def document_labels(lines: DataFrame) -> DataFrame:
     """Each file's label and length, to find name clashes before any report is written."""
     files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))

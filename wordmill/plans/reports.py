@@ -13,7 +13,7 @@ from wordmill.functions.formats import STYLE_PADDING, doc_label, report_line
 from wordmill.operators.catalogue import with_shelf
 from wordmill.operators.counts import count_words, merge_counts, token_total
 from wordmill.operators.joins import lookup
-from wordmill.operators.labels import label_files
+from wordmill.operators.labels import label_error, label_files
 from wordmill.operators.ranking import REPORT_LENGTH, cap_total_rows, rank_terms, top_terms_by
 from wordmill.sinks.reports import (
     CODECS,
@@ -31,6 +31,7 @@ from wordmill.tokenizer import Tokenizer
 log = logging.getLogger(__name__)
 
 CORPUS_REPORT_FILE = "corpus_report.txt"
+DOCUMENT_REPORTS = "document_reports"
 
 
 @dataclass(frozen=True)
@@ -131,8 +132,7 @@ def write_labelled_reports(rankings: DataFrame, out: str, compression: str | Non
     labels = label_files(rankings.where(F.col("rank") == 1).select("file_name"))
     name = F.when(F.col("usable"), report_file(F.col("label"), compression)).alias("report_file")
     files = write_table(labels.select("file_name", "label", name), f"{out}/report_files")
-    error = F.when(F.col("label") == "", "empty label").otherwise("shared label")
-    unusable = files.where("report_file IS NULL").select("file_name", "label", error.alias("error"))
+    unusable = files.where("report_file IS NULL").select("file_name", "label", label_error())
     errors = write_table(unusable, f"{out}/label_errors")
 
     labelled = lookup(rankings, errors.drop("label"), "file_name", "left").select(
@@ -140,7 +140,7 @@ def write_labelled_reports(rankings: DataFrame, out: str, compression: str | Non
         doc_label(F.col("file_name")).alias("label"),
         F.col("error").isNull().alias("written"),
     )
-    write_reports_by(labelled.where("written"), "label", f"{out}/document_reports", compression)
+    write_reports_by(labelled.where("written"), "label", f"{out}/{DOCUMENT_REPORTS}", compression)
     return labelled
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.plans import incremental, stages
+from wordmill.plans import incremental, publishing, stages
 from wordmill.plans.reports import ReportOptions
 from wordmill.queries import sql
 from wordmill.sources.library import Library
@@ -99,3 +99,30 @@ def refresh_corpus_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REFRESH_CORPUS_REPORT_SQL = sql.moves(sql.words(), sql.words(sql.CHANGED_CORPUS))
+
+
+def sync_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What the logged file changes do to a folder of per-document reports, and its final texts."""
+    library, out = Library(spark, folder), scratch_path(spark, "published")
+    tokenizer = library.tokenizer()
+    store = incremental.open_counts(library.lines(), out, tokenizer, corpus_totals=False)
+    publishing.publish_reports(store)
+    incremental.update_document_counts(store, library.table("file_changes"), tokenizer)
+    return publishing.with_published_texts(store, publishing.publish_reports(store))
+
+
+def _published(lines: str) -> str:
+    return f"""(
+    SELECT {sql.LABEL} AS label, file_name,
+           string_agg(report_line || chr(10), '' ORDER BY rank) AS report_text
+    FROM ({sql.report(sql.counts("file_name", of=sql.words(lines)), "file_name")})
+    GROUP BY file_name QUALIFY label <> '' AND count(*) OVER (PARTITION BY label) = 1)"""
+
+
+SYNC_REPORT_FOLDER_SQL = f"""
+WITH earlier AS {_published("corpus_lines")}, later AS {_published(sql.CHANGED_CORPUS)}
+SELECT label,
+       CASE WHEN earlier.file_name IS NULL THEN 'added' WHEN later.file_name IS NULL THEN 'removed'
+            WHEN earlier.report_text = later.report_text THEN 'kept' ELSE 'replaced' END AS action,
+       later.file_name, later.report_text
+FROM earlier FULL JOIN later USING (label)"""

@@ -66,45 +66,64 @@ def report_file(key: Column, compression: str | None = None) -> Column:
     return F.when(is_legal, name).otherwise(substitute)
 
 
-def write_reports_by(
-    rankings: DataFrame, key: str, folder: str, compression: str | None = None
-) -> None:
-    """Write each top-k list as its :func:`report_file` in the new ``folder``.
+def report_texts(rankings: DataFrame, key: str) -> DataFrame:
+    """``(key, report_text)``: the content of each top-k list's file."""
+    lines = F.sort_array(F.collect_list(F.struct("rank", "report_line")))["report_line"]
+    text = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+    return _dealt(rankings, key).groupBy(key).agg(text.alias("report_text"))
+
+
+def _dealt(table: DataFrame, key: str) -> DataFrame:
+    """Files cost time rather than bytes, so all cores get a share of them."""
+    return table.repartition(busy_tasks(table.sparkSession), key)
+
+
+def write_texts_by(texts: DataFrame, key: str, folder: str, compression: str | None = None) -> None:
+    """Create or replace the :func:`report_file` of each ``(key, report_text)`` in ``folder``.
 
     Tasks write the files themselves, each in one step and under the same name on every attempt.
     """
-    spark, target = rankings.sparkSession, SharedPath(rankings.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
+    target = SharedPath(texts.sparkSession, folder)
     target.make_folder()
-    ship_package(spark)
+    ship_package(texts.sparkSession)
     root, pack = target.qualified(), CODECS[compression].pack
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for report in batch.to_pylist():
-                write_file(f"{root}/{report['name']}", pack(f"{report['text']}\n".encode()))
+                write_file(f"{root}/{report['name']}", pack(report["report_text"].encode()))
             yield batch.select(["name"])
 
-    lines = F.sort_array(F.collect_list(F.struct("rank", "report_line")))["report_line"]
-    texts = rankings.repartition(busy_tasks(spark), key).groupBy(key).agg(
-        report_file(F.col(key), compression).alias("name"), F.array_join(lines, "\n").alias("text")
-    )
-    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    named = texts.select(report_file(F.col(key), compression).alias("name"), "report_text")
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def read_reports_by(keys: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    """``(key, rank, report_line)`` from the report files of a column of keys."""
+def write_reports_by(
+    rankings: DataFrame, key: str, folder: str, compression: str | None = None
+) -> None:
+    """Write each top-k list as its :func:`report_file` in the new ``folder``."""
+    if SharedPath(rankings.sparkSession, folder).exists():
+        raise FileExistsError(folder)
+    write_texts_by(report_texts(rankings, key), key, folder, compression)
+
+
+def read_texts_by(keys: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """``(key, report_text)`` from the report files of a column of keys."""
     spark, (key,) = keys.sparkSession, keys.columns
     ship_package(spark)
     root, unpack = SharedPath(spark, folder).qualified(), CODECS[compression].unpack
 
     def read(names: pa.Array) -> pa.Array:
-        texts = [unpack(read_file(f"{root}/{name}")).decode()[:-1] for name in names.to_pylist()]
+        texts = [unpack(read_file(f"{root}/{name}")).decode() for name in names.to_pylist()]
         return pa.array(texts, pa.string())
 
     text = F.arrow_udf(read, "string")(report_file(F.col(key), compression))
-    dealt = keys.repartition(busy_tasks(spark), key).distinct()
-    lines = dealt.select(key, F.explode(F.split(text, "\n")).alias("report_line"))
+    return _dealt(keys, key).distinct().select(key, text.alias("report_text"))
+
+
+def read_reports_by(keys: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """``(key, rank, report_line)`` from the report files of a column of keys."""
+    line = F.explode(F.regexp_extract_all("report_text", F.lit(r"([^\n]*)\n")))
+    lines = read_texts_by(keys, folder, compression).withColumn("report_line", line)
     rank = F.substring_index("report_line", ":", 1).cast("long")
-    return lines.select(key, rank.alias("rank"), "report_line")
+    return lines.select(*keys.columns, rank.alias("rank"), "report_line")
