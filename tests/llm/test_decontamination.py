@@ -1,5 +1,7 @@
 """Window fingerprints and their index against brute force, and planted benchmark items."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -21,6 +23,23 @@ def benchmark(spark):
     return documents(spark, ITEMS + odd_items).withColumnRenamed("doc_id", "item_id")
 
 
+def leaks_in(texts, items, matching=Matching()):
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    index = decontamination.BenchmarkIndex(table, matching)
+    return [sorted(leaks) for leaks in index.leaks(pa.array(texts))]
+
+
+def leaks_by_brute_force(text, items, matching):
+    words, leaks = text.encode().split(), []
+    for item_id, item in enumerate(item.encode().split() for item in items):
+        windows = (words[at : at + len(item)] for at in range(len(words) - len(item) + 1))
+        scores = [matching.similarity(window, item) for window in windows]
+        if (best := max(scores, default=0)) >= matching.min_similarity:
+            first = scores.index(best)
+            leaks.append((item_id, first, first + len(item) - 1, best))
+    return leaks
+
+
 def test_words_end_at_marks_and_at_the_ends_of_texts():
     words = Words.of(pa.array(["skip", "“One”—né,2x", "", "«end", "start\u00a0漢。字"])[1:])
     assert b" ".join(words.spelled(0, 9)).decode() == "One né 2x end start 漢 字"
@@ -77,6 +96,34 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark, benchmark, part_b
     ]
 
 
+@pytest.mark.parametrize("n_distinct", [3, 500])
+@pytest.mark.parametrize("min_similarity", [0.4, 0.8, 1.0])
+def test_trimmed_and_edited_quotes_are_found_as_by_brute_force(min_similarity, n_distinct):
+    # The items and their damaged quotes are made up for the test.
+    draw, vocabulary = random.Random(0), [f"{'w' * (n % 7)}{n}" for n in range(n_distinct)]
+    items, texts = [" ".join(draw.choices(vocabulary, k=n)) for n in (5, 15, 30, 45, 60, 90)], []
+    for words in map(str.split, items):
+        for n in range(6):
+            at, others = draw.randrange(len(words)), draw.choices(vocabulary, k=n)
+            head, tail = words[:at], words[at:]
+            edited = [head + others + tail[n:], head + others + tail, head + tail[n:]]
+            for quote in (words[n:], words[: len(words) - n], *edited):
+                left, right = (draw.choices(vocabulary, k=draw.randrange(8)) for _ in range(2))
+                texts.append(" ".join(left + quote + right))
+    matching = Matching(min_similarity=min_similarity)
+    expected = [leaks_by_brute_force(text, items, matching) for text in texts]
+    assert leaks_in(texts, items, matching) == expected
+
+
+def test_a_radius_applies_only_when_it_is_given():
+    item = prose(104, 50)
+    texts = [item, f"{' '.join(item.split()[:-4])} {prose(1, 4)}"]
+    assert [len(leaks) for leaks in leaks_in(texts, [item])] == [1, 1]
+    assert leaks_in(texts, [item], Matching(radius=0)) == [[(0, 0, 49, 1.0)], []]
+    with pytest.raises(ValueError, match="min_similarity"):
+        Matching(min_similarity=0)
+
+
 def test_shingles_weigh_their_count_and_length():
     similarity = Matching(shingle_words=1).similarity
     assert similarity([b"long", b"a", b"a"], [b"long", b"a", b"b"]) == 5 / 7

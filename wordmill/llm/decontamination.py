@@ -1,10 +1,14 @@
-"""Finding benchmark items inside documents by SimHash over windows of each item's size.
+"""Finding benchmark items inside documents, in windows of each item's size.
 
-Every window of a text that has as many words as some item gets a SimHash of its words. The items'
-fingerprints are indexed by four blocks of 16 bits; a window within the radius of an item differs
-from it by at most a quarter of the radius in one block, so none is missed (Norouzi, Punjani and
-Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012). Candidates are then verified
-on their actual words. All of this runs map-side.
+A window that is similar enough to an item lacks only a small share of the item's shingles, so it
+holds some of the rarest ones (prefix filtering: Chaudhuri, Ganti and Kaushik, "A Primitive Operator
+for Similarity Joins in Data Cleaning", 2006). Those are indexed, and the windows around their
+occurrences are verified on their actual words, so no match is missed. All of this runs map-side.
+
+If a radius is given, the candidates are instead the windows whose SimHash is that near to an
+item's. The items' fingerprints are indexed by four blocks of 16 bits; a window within the radius of
+an item differs from it by at most a quarter of the radius in one block (Norouzi, Punjani and Fleet,
+"Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ ITEM_OVERHEAD_BYTES = 1_024
 STEP_WINDOWS = 8_192
 STEP_CANDIDATES = 1 << 19
 BLOCKS = 4
+# Shingles pass a table of flags for this many leading bits of their hash before they are looked up.
+SIEVE_BITS = 22
 
 _LEAK = "struct<item_id long, first_word long, last_word long, similarity double>"
 _LEAK_TYPE = pa.struct(
@@ -44,26 +50,115 @@ _LEAK_TYPE = pa.struct(
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if they are within ``radius`` bits and ``min_similarity``.
+    """A window matches an item if their similarity is at least ``min_similarity``.
 
     The similarity is the weighted Jaccard index of their shingles, each of which weighs its count
-    times its length, so that runs of short function words prove little.
+    times its length, so that runs of short function words prove little. A ``radius`` also requires
+    their SimHashes to be within that many bits, which loses some windows that are similar enough.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     min_similarity: float = 0.8
 
+    def __post_init__(self) -> None:
+        if self.radius is None and self.min_similarity <= 0:
+            raise ValueError("without a radius, min_similarity must be above 0")
+
     def similarity(self, left: Sequence[bytes], right: Sequence[bytes]) -> float:
         ours, theirs = self._weights(left), self._weights(right)
         shared = (ours & theirs).total()
         return shared / (ours.total() + theirs.total() - shared)
 
+    def similarities(self, words: Sequence[bytes], item: Sequence[bytes]) -> Iterator[float]:
+        """The item's similarity to each window of its size, updated as the window slides."""
+        lacking, shingles = self._weights(item), _shingles(words, self.shingle_words)
+        shared, both = 0, lacking.total()
+        for first, entering in enumerate(shingles, self.shingle_words - len(item)):
+            shared += len(entering) * (lacking[entering] > 0)
+            lacking[entering] -= len(entering)
+            both += len(entering)
+            if first >= 0:
+                yield shared / (both - shared)
+                leaving = shingles[first]
+                both -= len(leaving)
+                lacking[leaving] += len(leaving)
+                shared -= len(leaving) * (lacking[leaving] > 0)
+
     def _weights(self, words: Sequence[bytes]) -> Counter:
-        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(self.shingle_words))))
+        shingles = _shingles(words, self.shingle_words)
         return Counter({shingle: n * len(shingle) for shingle, n in Counter(shingles).items()})
 
 
+def _shingles(words: Sequence[bytes], width: int) -> list[bytes]:
+    return list(map(b" ".join, zip(*(words[shift:] for shift in range(width)))))
+
+
+def _shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, given the hashes of the words."""
+    keys = hashes
+    for shift in range(1, width):
+        keys = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[shift:]
+    return keys
+
+
+class ShingleIndex:
+    """Items, entered under their rarest shingles up to twice the weight that a match may lack."""
+
+    def __init__(self, items: Words, chosen: np.ndarray, width: int, min_similarity: float) -> None:
+        self._width, self._sizes = width, np.diff(items.bounds)
+        keys = _shingle_hashes(items.hashes(), width)
+        kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)[1:]
+        spelled = np.append(0, np.cumsum(items.ends - items.starts + 1))
+        self._needed, entries = np.zeros(len(self._sizes), np.int64), []
+        for number in chosen:
+            places = np.arange(items.bounds[number], items.bounds[number + 1] - width + 1)
+            places = places[np.lexsort((keys[places], counts[kinds[places]]))]
+            totals = np.cumsum(spelled[places + width] - spelled[places] - 1)
+            # The union weighs at least as much as the item, so no match lacks more than this.
+            slack = math.ceil((1 - min_similarity) * totals[-1])
+            entries.append(places[: np.searchsorted(totals, 2 * slack, side="right") + 1])
+            self._needed[number] = totals[len(entries[-1]) - 1] - slack
+        places = np.concatenate(entries)
+        places = places[np.argsort(keys[places])]
+        self._keys = keys[places]
+        self._owners = (np.searchsorted(items.bounds, places, side="right") - 1).astype(np.int32)
+        self._weights = (spelled[places + width] - spelled[places] - 1).astype(np.int32)
+        self._entered = np.zeros(1 << SIEVE_BITS, bool)
+        self._entered[self._keys >> 64 - SIEVE_BITS] = True
+
+    def stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, start, stop)`` of stretches, each in one text, that hold all matches."""
+        for number, places, weights in self._hits(_shingle_hashes(hashes, self._width)):
+            size = self._sizes[number]
+            texts = np.searchsorted(words.bounds, places, side="right") - 1
+            apart = (np.diff(places) > size - self._width) | (np.diff(texts) > 0)
+            firsts = np.flatnonzero(np.append(True, apart))
+            lasts = np.flatnonzero(np.append(apart, True))
+            starts = np.maximum(places[firsts] + self._width - size, words.bounds[texts[firsts]])
+            stops = np.minimum(places[lasts] + size, words.bounds[texts[lasts] + 1])
+            enough = np.add.reduceat(weights, firsts, dtype=np.int64) >= self._needed[number]
+            for start, stop in zip(starts[enough].tolist(), stops[enough].tolist()):
+                yield number, start, stop
+
+    def _hits(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each item with enough entries among ``keys``, and their ascending places and weights."""
+        sieved = np.flatnonzero(self._entered[keys >> 64 - SIEVE_BITS])
+        sieved = sieved[np.argsort(keys[sieved])]
+        distinct, starts, counts = np.unique(keys[sieved], return_index=True, return_counts=True)
+        kinds, entries = expand_ranges(*equal_ranges(self._keys, distinct))
+        order = np.lexsort((-self._weights[entries], self._owners[entries]))
+        kinds, entries = kinds[order], entries[order]
+        numbers, firsts = np.unique(self._owners[entries], return_index=True)
+        weights, stops = self._weights[entries], np.append(firsts, len(entries))[1:]
+        enough = np.add.reduceat(weights, firsts, dtype=np.int64) >= self._needed[numbers]
+        for number, first, stop in zip(numbers[enough].tolist(), firsts[enough], stops[enough]):
+            own, heaviest = np.unique(kinds[first:stop], return_index=True)
+            which, found = expand_ranges(starts[own], counts[own])
+            order = np.argsort(sieved[found])
+            yield number, sieved[found[order]], weights[first + heaviest[which[order]]]
+
+
 def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int], n: int) -> Iterator[np.ndarray]:
     """For each of the ascending ``sizes``, the SimHash of the windows at the first ``n`` words.
 
@@ -132,37 +227,26 @@ class MultiIndex:
             yield from zip(asking[near].tolist(), found[near].tolist())
 
 
-class BenchmarkIndex:
-    """A part of a benchmark, in whose multi-index the items of equal size form a class."""
+class FingerprintIndex:
+    """The SimHashes of items, in a multi-index where the items of equal size form a class."""
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self._matching, self._items = matching, []
-        words = Words.of(pc.utf8_lower(items["text"].combine_chunks()))
-        hashes, sizes, majorities = words.hashes(), np.diff(words.bounds), []
-        for item_id, first, size in zip(items["item_id"].to_pylist(), words.bounds, sizes.tolist()):
-            if size >= matching.shingle_words:
-                majorities.append(2 * bit_matrix(hashes[first : first + size]).sum(axis=0) > size)
-                self._items.append((item_id, size, b" ".join(words.spelled(first, size))))
+    def __init__(self, items: Words, chosen: np.ndarray, radius: int) -> None:
+        hashes, sizes = items.hashes(), np.diff(items.bounds)[chosen]
+        majorities = [
+            2 * bit_matrix(hashes[first : first + size]).sum(axis=0) > size
+            for first, size in zip(items.bounds[chosen], sizes.tolist())
+        ]
         fingerprints = np.packbits(np.array(majorities, bool), bitorder="little").view(np.uint64)
-        distinct, classes = np.unique(sizes[sizes >= matching.shingle_words], return_inverse=True)
-        self._sizes = distinct.tolist()
-        self._index = MultiIndex(fingerprints, classes, matching.radius)
+        distinct, classes = np.unique(sizes, return_inverse=True)
+        self._items, self._sizes = list(zip(chosen.tolist(), sizes.tolist())), distinct.tolist()
+        self._index = MultiIndex(fingerprints, classes, radius)
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the first best window of every item that it holds."""
-        words = Words.of(pc.utf8_lower(texts))
-        best: list[dict] = [{} for _ in range(len(texts))]
-        for at, number in self._candidates(words.hashes()):
-            item_id, size, item = self._items[number]
-            text = int(np.searchsorted(words.bounds, at, side="right")) - 1
-            so_far = best[text].get(number, [0.0])[-1]
-            if at + size > words.bounds[text + 1] or so_far == 1:
-                continue
-            similarity = self._matching.similarity(words.spelled(at, size), item.split(b" "))
-            if similarity >= self._matching.min_similarity and similarity > so_far:
-                first = at - int(words.bounds[text])
-                best[text][number] = (item_id, first, first + size - 1, similarity)
-        return [list(found.values()) for found in best]
+    def stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, start, stop)`` of the candidate windows that lie in one text."""
+        for at, entry in self._candidates(hashes):
+            number, size = self._items[entry]
+            if at + size <= words.bounds[np.searchsorted(words.bounds, at, side="right")]:
+                yield number, at, at + size
 
     def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
         """``(first word, item)`` of the windows within the radius of an item of their size."""
@@ -179,6 +263,42 @@ class BenchmarkIndex:
                     yield start + int(places[query]), number
 
 
+class BenchmarkIndex:
+    """A part of a benchmark, and the indexes that say where to look for its items."""
+
+    def __init__(self, items: pa.Table, matching: Matching) -> None:
+        words = Words.of(pc.utf8_lower(items["text"].combine_chunks()))
+        sizes = np.diff(words.bounds)
+        self._matching, self._ids = matching, items["item_id"].to_pylist()
+        self._items = [b" ".join(words.spelled(*item)) for item in zip(words.bounds, sizes)]
+        self._indexes: list[ShingleIndex | FingerprintIndex] = []
+        width = matching.shingle_words
+        chosen = np.flatnonzero(sizes >= width)
+        if matching.radius is not None:
+            self._indexes.append(FingerprintIndex(words, chosen, matching.radius))
+        elif len(chosen):
+            self._indexes.append(ShingleIndex(words, chosen, width, matching.min_similarity))
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the first best window of every item that it holds."""
+        words = Words.of(pc.utf8_lower(texts))
+        hashes = words.hashes()
+        best: list[dict] = [{} for _ in range(len(texts))]
+        stretches = (found for index in self._indexes for found in index.stretches(words, hashes))
+        for number, start, stop in stretches:
+            text = int(np.searchsorted(words.bounds, start, side="right")) - 1
+            so_far = best[text].get(number, [0.0])[-1]
+            if so_far == 1:
+                continue
+            item = self._items[number].split(b" ")
+            similarities = self._matching.similarities(words.spelled(start, stop - start), item)
+            for first, similarity in enumerate(similarities, start - int(words.bounds[text])):
+                if similarity >= self._matching.min_similarity and similarity > so_far:
+                    so_far = similarity
+                    best[text][number] = (self._ids[number], first, first + len(item) - 1, so_far)
+        return [list(found.values()) for found in best]
+
+
 def _benchmark_parts(benchmark: DataFrame) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     limit = BENCHMARK_BYTES.of(benchmark.sparkSession)
@@ -215,8 +335,8 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of an
     item's matching windows the most similar is given, and of equals the first. Repeated items
     count once, a null ``item_id`` is reported as null, and items shorter than a shingle, null ones
-    included, match nothing. Nor does a text with fewer words than the item. The work per word
-    grows with the length of the longest item, and hardly with the number of items.
+    included, match nothing. Nor does a text with fewer words than the item. Each word costs one
+    lookup, and only stretches that share many shingles with an item are compared with it.
     """
     searched = _search(documents.drop("leaks"), benchmark, matching)
     return searched.select("row.*", F.sort_array("leaks").alias("leaks"))
