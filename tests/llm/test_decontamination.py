@@ -101,7 +101,8 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark, benchmark, part_b
 def test_trimmed_and_edited_quotes_are_found_as_by_brute_force(min_similarity, n_distinct):
     # The items and their damaged quotes are made up for the test.
     draw, vocabulary = random.Random(0), [f"{'w' * (n % 7)}{n}" for n in range(n_distinct)]
-    items, texts = [" ".join(draw.choices(vocabulary, k=n)) for n in (5, 15, 30, 45, 60, 90)], []
+    items = [" ".join(draw.choices(vocabulary, k=n)) for n in (5, 15, 30, 45, 60, 90, 1, 2, 4)]
+    texts = []
     for words in map(str.split, items):
         for n in range(6):
             at, others = draw.randrange(len(words)), draw.choices(vocabulary, k=n)
@@ -124,6 +125,16 @@ def test_a_radius_applies_only_when_it_is_given():
         Matching(min_similarity=0)
 
 
+@pytest.mark.parametrize("radius", [None, 7])
+def test_items_shorter_than_a_shingle_match_as_a_whole(radius):
+    # These questions are made up for the test.
+    items = ["Zorvu", "Who wrote Kilo Mune?", "小船有三只，大船有五只。一共有几只。", "", "?!"]
+    texts = ["Say: WHO wrote kilo-mune? Zorvu.", f"题目。{items[2]}八只。", "Who wrote Mune Kilo?"]
+    texts += ["Who wrote", "Kilo Mune?", "Zorvus", "", "?!"]
+    found = leaks_in(texts, items, Matching(radius))
+    assert found == [[(0, 5, 5, 1.0), (1, 1, 4, 1.0)], [(2, 1, 2, 1.0)], *[[]] * 6]
+
+
 def test_shingles_weigh_their_count_and_length():
     similarity = Matching(shingle_words=1).similarity
     assert similarity([b"long", b"a", b"a"], [b"long", b"a", b"b"]) == 5 / 7
@@ -133,7 +144,8 @@ def test_only_contaminated_rows_go(spark, benchmark):
     given = documents(spark, [*ODD_ROWS, (21, ITEMS[0][1]), (None, ITEMS[1][1])])
     kept = drop_contaminated(given, benchmark)
     assert kept.columns == given.columns
-    assert rows(kept.select("doc_id", "text")) == in_order(ODD_ROWS)
+    clean = [(doc_id, text) for doc_id, text in ODD_ROWS if text != "Two words"]
+    assert rows(kept.select("doc_id", "text")) == in_order(clean)
 
 
 def test_either_table_may_be_empty(odd_documents, no_documents, benchmark):

@@ -53,8 +53,9 @@ class Matching:
     """A window matches an item if their similarity is at least ``min_similarity``.
 
     The similarity is the weighted Jaccard index of their shingles, each of which weighs its count
-    times its length, so that runs of short function words prove little. A ``radius`` also requires
-    their SimHashes to be within that many bits, which loses some windows that are similar enough.
+    times its length, so that runs of short function words prove little. Fewer words than
+    ``shingle_words`` form a single shingle. A ``radius`` also requires the two SimHashes to be
+    within that many bits, which loses some windows that are similar enough.
     """
 
     radius: int | None = None
@@ -72,9 +73,10 @@ class Matching:
 
     def similarities(self, words: Sequence[bytes], item: Sequence[bytes]) -> Iterator[float]:
         """The item's similarity to each window of its size, updated as the window slides."""
-        lacking, shingles = self._weights(item), _shingles(words, self.shingle_words)
+        width = min(self.shingle_words, len(item))
+        lacking, shingles = self._weights(item), _shingles(words, width)
         shared, both = 0, lacking.total()
-        for first, entering in enumerate(shingles, self.shingle_words - len(item)):
+        for first, entering in enumerate(shingles, width - len(item)):
             shared += len(entering) * (lacking[entering] > 0)
             lacking[entering] -= len(entering)
             both += len(entering)
@@ -86,7 +88,7 @@ class Matching:
                 shared -= len(leaving) * (lacking[leaving] > 0)
 
     def _weights(self, words: Sequence[bytes]) -> Counter:
-        shingles = _shingles(words, self.shingle_words)
+        shingles = _shingles(words, min(self.shingle_words, len(words)))
         return Counter({shingle: n * len(shingle) for shingle, n in Counter(shingles).items()})
 
 
@@ -272,12 +274,13 @@ class BenchmarkIndex:
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._items = [b" ".join(words.spelled(*item)) for item in zip(words.bounds, sizes)]
         self._indexes: list[ShingleIndex | FingerprintIndex] = []
-        width = matching.shingle_words
-        chosen = np.flatnonzero(sizes >= width)
-        if matching.radius is not None:
-            self._indexes.append(FingerprintIndex(words, chosen, matching.radius))
-        elif len(chosen):
-            self._indexes.append(ShingleIndex(words, chosen, width, matching.min_similarity))
+        if matching.radius is None:
+            widths = np.minimum(sizes, matching.shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                chosen = np.flatnonzero(widths == width)
+                self._indexes.append(ShingleIndex(words, chosen, width, matching.min_similarity))
+        else:
+            self._indexes.append(FingerprintIndex(words, np.flatnonzero(sizes), matching.radius))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the first best window of every item that it holds."""
@@ -334,9 +337,10 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Of an
     item's matching windows the most similar is given, and of equals the first. Repeated items
-    count once, a null ``item_id`` is reported as null, and items shorter than a shingle, null ones
-    included, match nothing. Nor does a text with fewer words than the item. Each word costs one
-    lookup, and only stretches that share many shingles with an item are compared with it.
+    count once, and a null ``item_id`` is reported as null. An item shorter than a shingle matches
+    where all its words stand in a row. Items without words, null ones included, match nothing. Nor
+    does a text with fewer words than the item. Each word costs one lookup per shingle width, and
+    only stretches that share enough shingles with an item are compared with it.
     """
     searched = _search(documents.drop("leaks"), benchmark, matching)
     return searched.select("row.*", F.sort_array("leaks").alias("leaks"))
