@@ -67,6 +67,32 @@ def test_edited_notices_are_merged_across_diagonals(spark):
     assert found[-1].labels == ["cc-by-nc", "mit"]
 
 
+def test_edits_near_either_end_count_once_each(spark):
+    # The damaged notices are made up for the test.
+    changes, notice = [(2, 5, 8), (12, 15, 18), (2, 5, 8, 11), (2, 5, 8, 11, 14)], words_of(BSD)
+    edited = [["x" if at in ats else word for at, word in enumerate(notice)] for ats in changes]
+    texts = [f"{prose(1, 24)} {' '.join(words)} {prose(2)}" for words in edited]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [[span[:2] for span in row.spans] for row in found] == [[(24, 44)]] * 3 + [[]]
+    assert [row.score for row in found] == pytest.approx([18 / 21, 18 / 21, 17 / 21, 0])
+
+
+def test_scores_are_those_of_aligning_the_whole_text(spark):
+    # The long template and all damage to the notices are made up for the test.
+    templates = [Template("bsd", BSD, 20), Template("long", prose(7, 60), 20)]
+    draw, texts, expected = random.Random(0), [], []
+    for template in templates * 150:
+        words, at = template.words(), draw.randrange(len(template.words()))
+        for _ in range(draw.randint(0, template.max_edits() + 1)):
+            at = (at + draw.randint(1, 4)) % len(words)
+            words[at : at + 1] = draw.choice([[], ["x"], ["x", words[at]]])
+        texts.append(" ".join([prose(1, draw.randrange(20)), *words, prose(2, draw.randrange(20))]))
+        edits = align(template.words(), words_of(texts[-1]))[0]
+        expected.append(1 - edits / len(template.words()) if edits <= template.max_edits() else 0)
+    found = sorted(scan_licenses(documents(spark, enumerate(texts)), templates).collect())
+    assert [row.score for row in found] == pytest.approx(expected)
+
+
 def test_odd_rows_each_get_their_own_result(spark):
     texts = [*ODD_ROWS, (None, "cc by nc"), (21, "cc by nc"), (50, "cc by nc"), (50, "cc by nc")]
     scanned = scan_licenses(documents(spark, texts))

@@ -3,8 +3,8 @@
 Every word k-gram of a document is joined to the places where a template has it. The hits of one
 notice share a diagonal, the document position minus the template position, and inserted or dropped
 words shift the rest to a neighbouring one. Where neighbouring diagonals gather enough votes, the
-span is aligned with the template word by word. A hit carries the few words around it, so the
-texts themselves are never shuffled.
+span is aligned with the template word by word. A run of hits carries the words that its notice can
+reach, so the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from wordmill.storage.shipping import ship_package
 
 GRAM_WORDS = 3
-# A hit carries this many words on either side. Words further from any hit count as edited.
-CONTEXT_WORDS = 6
 # The templates are broadcast, so their size is checked.
 MAX_TEMPLATE_WORDS = 1_000_000
 # ASCII letters and digits, and every character beyond ASCII.
@@ -106,6 +104,11 @@ def _grams(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn(position, F.explode(starts)).withColumn("gram", gram)
 
 
+def _neighbours(position: str) -> tuple[Column, Column]:
+    """The words before and after the k-gram at ``position``, or null where there is none."""
+    return F.get("words", F.col(position) - 1), F.get("words", F.col(position) + GRAM_WORDS)
+
+
 def _template_grams(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     words = [template.words() for template in templates]
     if sum(map(len, words)) > MAX_TEMPLATE_WORDS:
@@ -121,7 +124,23 @@ def _template_grams(documents: DataFrame, templates: Sequence[Template]) -> Data
         }
     )
     grams = _grams(documents.sparkSession.createDataFrame(table), "place")
-    return grams.withColumn("n_grams", F.size("words") - GRAM_WORDS + 1).drop("words")
+    before, after = _neighbours("place")
+    n_grams = F.size("words") - GRAM_WORDS + 1
+    return grams.withColumns({"n_grams": n_grams, "before": before, "after": after}).drop("words")
+
+
+def _context_bounds(diagonal: Column) -> tuple[Column, Column]:
+    """Where the words that a hit carries start and stop.
+
+    A span lies within ``edits`` words of where its hits put the template. Only the first and last
+    hit of a run reach out that far, so that a long notice is not copied once per word.
+    """
+    before, after = _neighbours("at")
+    at, edits = F.col("at"), F.col("edits")
+    end = diagonal + F.col("n_grams") + GRAM_WORDS - 1
+    first = F.when((edits == 0) | (before == F.col("before")), at).otherwise(diagonal - edits)
+    stop = F.when((edits == 0) | (after == F.col("after")), at + GRAM_WORDS).otherwise(end + edits)
+    return F.greatest(first, F.lit(0)), stop
 
 
 def _candidates(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
@@ -130,12 +149,12 @@ def _candidates(documents: DataFrame, templates: Sequence[Template]) -> DataFram
     words = F.regexp_extract_all(folded, F.lit(WORD), 0)
     worded = documents.select(_identity(), words.alias("words"))
     hits = _grams(worded, "at").join(F.broadcast(_template_grams(documents, templates)), "gram")
-    first = F.greatest(F.col("at") - CONTEXT_WORDS, F.lit(0))
-    context = F.slice("words", first + 1, F.col("at") - first + GRAM_WORDS + CONTEXT_WORDS)
-    diagonal = (F.col("at") - F.col("place")).alias("diagonal")
+    diagonal = F.col("at") - F.col("place")
+    first, stop = _context_bounds(diagonal)
+    context = F.slice("words", first + 1, stop - first)
     diagonals = (
         hits.withColumn("hit", F.struct(first.alias("first"), context.alias("words"), "place"))
-        .groupBy("document", "template", "edits", "n_grams", diagonal)
+        .groupBy("document", "template", "edits", "n_grams", diagonal.alias("diagonal"))
         .agg(F.collect_set("hit").alias("hits"))
         .withColumn("votes", F.size("hits"))
     )
