@@ -22,6 +22,7 @@ TIGHT_LIMITS = {
     session.TILE_VECTORS.key: "4",
     session.VECTOR_ENTRIES.key: "60",
     session.TILE_ENTRIES.key: "300",
+    session.BAND_ENTRIES.key: "400",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
