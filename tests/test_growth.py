@@ -1,10 +1,16 @@
 """As the input grows, tasks stay small and data moves no more often than it has to."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.conftest import settings
+from wordmill import Tokenizer
+from wordmill.analysis import phrases
 from wordmill.operators import matrices
+from wordmill.storage.scratch import materialize
 
 
 def test_only_frequent_keys_are_sent_to_many_bands(spark):
@@ -21,3 +27,26 @@ def test_only_frequent_keys_are_sent_to_many_bands(spark):
             product = rows(tiled.times(ones, 1))
     assert sent == [(key, [8 if key < 5 else 1]) for key in range(405)]
     assert product == [(key, [400 if key < 5 else 5]) for key in range(405)]
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Settings under which the given stored table needs about four tasks per core."""
+
+    def limit(table):
+        sizes = spark.read.format("binaryFile").load(table.inputFiles()).agg(F.sum("length"))
+        share = sizes.first()[0] // (4 * spark.sparkContext.defaultParallelism)
+        return settings(spark, {"spark.wordmill.taskBytes": str(max(share, 1))})
+
+    return limit
+
+
+def test_phrases_are_shuffled_once_and_a_file_counts_once(spark, small_tasks, tight_limits, capsys):
+    places = [("long", 1), ("long", 9), ("unnumbered", 1), ("unnumbered", None), ("short", 1)]
+    table = spark.createDataFrame(places, "file_name string, line_no long")
+    lines = materialize(table.withColumn("text", F.lit("old king o o o")))
+    with small_tasks(lines):
+        counted = phrases.phrase_counts(lines, Tokenizer.standard())
+    counted.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*phrase", capsys.readouterr().out)) == 1
+    assert rows(counted) == [("old king", 2, 5, 3)]

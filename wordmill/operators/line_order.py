@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.periods import floor_to
 from wordmill.operators.joins import lookup
+from wordmill.operators.tasks import deal
 from wordmill.session import BLOCK_LINES
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
@@ -34,6 +35,11 @@ class Scan:
     merge: Callable[[Column, Column], Column]
 
 
+def line_block(lines: DataFrame) -> Column:
+    """The block that a line belongs to. :func:`scan_lines` leaves each block whole in one task."""
+    return floor_to(F.col("line_no"), BLOCK_LINES.of(lines.sparkSession))
+
+
 def scan_lines(
     lines: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows, **scans: Scan
 ) -> DataFrame:
@@ -42,10 +48,10 @@ def scan_lines(
     ``prepare`` derives, line by line, the columns that the scans use. It runs after the shuffle,
     because text is smaller than the tokens made from it.
     """
-    block = floor_to(F.col("line_no"), BLOCK_LINES.of(lines.sparkSession))
+    block = line_block(lines)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return prepare(rows.repartition("file_name", block)).withColumn("_block", block)
+        return prepare(deal(rows, "file_name", block)).withColumn("_block", block)
 
     spans = lines.groupBy("file_name").agg((F.min(block) < F.max(block)).alias("is_long"))
     long_files = materialize(spans.where("is_long").select("file_name"))
