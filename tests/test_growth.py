@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
-from wordmill import Tokenizer
-from wordmill.analysis import phrases
+from wordmill import Library, Tokenizer
+from wordmill.analysis import documents, phrases
 from wordmill.operators import matrices
+from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL
 from wordmill.storage.scratch import materialize
 
 
@@ -50,3 +51,12 @@ def test_phrases_are_shuffled_once_and_a_file_counts_once(spark, small_tasks, ti
     counted.explain()
     assert len(re.findall(r"Exchange hashpartitioning\(.*phrase", capsys.readouterr().out)) == 1
     assert rows(counted) == [("old king", 2, 5, 3)]
+
+
+def test_long_vectors_are_matched_without_weighing_all_counts_again(spark, odd_library):
+    library = Library(spark, odd_library)
+    counts = library.document_counts()
+    with settings(spark, {"spark.wordmill.vectorEntries": "20"}):
+        related = documents.related_files(counts, library.catalogue())
+    assert not set(related.inputFiles()) & set(counts.inputFiles())
+    assert_matches_sql(related, odd_library, RELATED_FILES_ON_SHELF_SQL)

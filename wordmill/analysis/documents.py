@@ -125,5 +125,6 @@ def related_files(document_counts: DataFrame, catalogue: DataFrame, k: int = 3)
     weights = tfidf_weights(document_counts, reread=True)
     vectors = weights.selectExpr("file_name AS item", "word AS feature", "weight")
     shelves = catalogue.selectExpr("file_name AS item", "shelf AS group").dropna()
-    matches = most_similar(lookup(vectors, shelves, "item", reread=True), k)
+    # Every reading of unstored weights would broadcast the vocabulary again.
+    matches = most_similar(materialize(lookup(vectors, shelves, "item")), k)
     return matches.selectExpr("item AS file_name", "rank", "match AS other_file", "cosine")

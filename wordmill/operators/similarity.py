@@ -24,10 +24,11 @@ LONG_VECTORS_PER_TILE = 10
 
 
 class _Vectors(NamedTuple):
-    """Unit vectors: the entries of all, the short ones packed, and whether any is long."""
+    """Unit vectors: the entries of all, the short ones packed, and the groups of long ones."""
 
     entries: DataFrame
     packed: DataFrame
+    long_groups: DataFrame
     has_long: bool
 
 
@@ -48,6 +49,10 @@ def most_similar(queries: DataFrame, k: int, candidates: DataFrame | None = None
     left = _prepare(queries, k)
     right = left if skip_self else _prepare(candidates, k)
     matches = match_packed(left.packed, right.packed.where("can_win"), k, skip_self)
+    if left.has_long or right.has_long:
+        groups = materialize(left.long_groups.union(right.long_groups).distinct())
+        left = _within(left, groups)
+        right = left if skip_self else _within(right, groups)
     eligible = right.entries.where("can_win")
     if right.has_long:
         matches = matches.unionByName(inner_products(left.entries, eligible.where("is_long")))
@@ -71,6 +76,12 @@ def inner_products(entries: DataFrame, few: DataFrame) -> DataFrame:
     )
 
 
+def _within(vectors: _Vectors, groups: DataFrame) -> _Vectors:
+    """Store the entries of ``groups``, which the joins of long vectors read several times."""
+    entries = lookup(vectors.entries, groups, "group", "left_semi")
+    return vectors._replace(entries=materialize(entries))
+
+
 def _prepare(entries: DataFrame, k: int) -> _Vectors:
     """Scale and pack the vectors, and mark those that ``can_win`` a place among the ``k`` best.
 
@@ -87,7 +98,8 @@ def _prepare(entries: DataFrame, k: int) -> _Vectors:
             F.array(*digest).alias("digest"),
         )
     )
-    has_long = not items.where("is_long").isEmpty()
+    long_groups = items.where("is_long").select("group")
+    has_long = not long_groups.isEmpty()
     leading = top_per_group(items, ["group", "digest"], [F.asc("item")], k + 1)
     marked = items.join(leading.select("group", "item", "rank"), ["group", "item"], "left")
     items = marked.selectExpr("group", "item", "norm", "is_long", "rank IS NOT NULL AS can_win")
@@ -100,7 +112,7 @@ def _prepare(entries: DataFrame, k: int) -> _Vectors:
         .withColumns({"features": F.col("cells.feature"), "weights": F.col("cells.weight")})
         .select("group", "item", "can_win", "features", "weights", F.size("cells").alias("size"))
     )
-    return _Vectors(unit, materialize(packed), has_long)
+    return _Vectors(unit, materialize(packed), long_groups, has_long)
 
 
 def match_packed(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
