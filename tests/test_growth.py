@@ -60,3 +60,15 @@ def test_long_vectors_are_matched_without_weighing_all_counts_again(spark, odd_l
         related = documents.related_files(counts, library.catalogue())
     assert not set(related.inputFiles()) & set(counts.inputFiles())
     assert_matches_sql(related, odd_library, RELATED_FILES_ON_SHELF_SQL)
+
+
+def test_routed_vectors_return_to_their_bands_without_a_join(spark, capsys):
+    entries = spark.range(700).selectExpr("id AS row", "id % 7 AS column", "300L AS weight")
+    ones = entries.selectExpr("row", "array(1D) AS vector")
+    with settings(spark, {"spark.wordmill.bandEntries": "5"}):
+        with matrices.TiledMatrix(entries) as tiled:
+            product = tiled.times(materialize(tiled.times(ones, 1, routed=True)), 1)
+            product.explain()
+            assert rows(product) == [(row, [100 * 300 * 300]) for row in range(700)]
+    sending = capsys.readouterr().out.partition("Generate explode(bands")[2]
+    assert "FileScan" in sending and "Join" not in sending and "Exchange" not in sending
