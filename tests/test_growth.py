@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
 from wordmill import Library, Tokenizer
 from wordmill.analysis import documents, phrases
-from wordmill.operators import matrices
+from wordmill.models import topics
+from wordmill.operators import kernels, matrices
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL
 from wordmill.storage.scratch import materialize
 
@@ -72,3 +75,22 @@ def test_routed_vectors_return_to_their_bands_without_a_join(spark, capsys):
             assert rows(product) == [(row, [100 * 300 * 300]) for row in range(700)]
     sending = capsys.readouterr().out.partition("Generate explode(bands")[2]
     assert "FileScan" in sending and "Join" not in sending and "Exchange" not in sending
+
+
+def test_a_count_takes_a_few_bytes_of_a_tile():
+    cells = np.arange(100_000)
+    entries = {"tile": cells * 0, "row": cells // 500, "column": cells % 500, "weight": cells % 300}
+    packed = kernels.pack_tile(pa.table(entries))
+    assert packed.nbytes < 6 * len(cells)
+    assert np.array_equal(kernels.Tile(packed, {}).weights, entries["weight"])
+
+
+def test_topic_words_do_not_depend_on_the_tiling(spark, odd_library):
+    counts = Library(spark, odd_library).document_counts()
+    longest = counts.groupBy("file_name").count().agg(F.max("count")).first()[0]
+    whole = rows(topics.learn_topics(counts, n_topics=3, passes=2).words)
+    limits = {"spark.wordmill.tileEntries": longest, "spark.wordmill.bandEntries": longest}
+    with settings(spark, limits):
+        tiled = rows(topics.learn_topics(counts, n_topics=3, passes=2).words)
+    assert counts.count() > 2 * longest
+    assert tiled == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in whole]
