@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
 from wordmill import Library, Tokenizer
-from wordmill.analysis import documents, phrases
+from wordmill.analysis import documents, phrases, search
 from wordmill.models import topics
 from wordmill.operators import kernels, matrices
+from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL
 from wordmill.storage.scratch import materialize
 
@@ -94,3 +95,28 @@ def test_topic_words_do_not_depend_on_the_tiling(spark, odd_library):
         tiled = rows(topics.learn_topics(counts, n_topics=3, passes=2).words)
     assert counts.count() > 2 * longest
     assert tiled == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in whole]
+
+
+@pytest.fixture
+def stored_parts(spark, monkeypatch):
+    """Record, by its columns, how many tasks per core make each table that a module stores."""
+    parts = {}
+
+    def record(table):
+        tasks = table.rdd.getNumPartitions()
+        parts[tuple(table.columns)] = tasks / spark.sparkContext.defaultParallelism
+        return materialize(table)
+
+    def watch(module):
+        monkeypatch.setattr(module, "materialize", record)
+        return parts
+
+    return watch
+
+
+def test_a_large_index_is_built_by_more_tasks(spark, odd_library, small_tasks, stored_parts):
+    parts = stored_parts(search)
+    with small_tasks(Library(spark, odd_library).lines()):
+        index = contexts.inverted_index(spark, odd_library)
+    assert parts["word", "file_name", "cnt", "line_nos"] >= 4
+    assert_matches_sql(index, odd_library, contexts.INVERTED_INDEX_SQL)

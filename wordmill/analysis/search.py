@@ -17,6 +17,7 @@ from wordmill.operators.line_order import (
     tokens_before,
 )
 from wordmill.operators.ranking import best_score_first, top_per_group
+from wordmill.operators.tasks import deal_in_order, per_group
 from wordmill.session import BLOCK_LINES
 from wordmill.sinks.tables import write_table
 from wordmill.storage.files import literal
@@ -45,18 +46,22 @@ def write_index(lines: DataFrame, path: str, tokenizer: Tokenizer) -> DataFrame:
     """
     block = floor_to(F.col("line_no"), BLOCK_LINES.of(lines.sparkSession)).alias("block")
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_nos")))["line_nos"]
-    # Sets are built per block of lines, so a long file's lines meet only as compact arrays.
-    postings = materialize(
-        tokenizer.words(lines, "file_name", "line_no")
-        .groupBy("word", "file_name", block)
-        .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-        .groupBy("word", "file_name")
-        .agg(F.sum("cnt").alias("cnt"), F.flatten(in_order).alias("line_nos"))
-    )
+
+    def post(part: DataFrame) -> DataFrame:
+        # Sets are built per block of lines, so a long file's lines meet only as compact arrays.
+        line_nos = F.sort_array(F.collect_set("line_no"))
+        return (
+            tokenizer.words(part, "file_name", "line_no")
+            .groupBy("word", "file_name", block)
+            .agg(F.count("*").alias("cnt"), line_nos.alias("line_nos"))
+            .groupBy("word", "file_name")
+            .agg(F.sum("cnt").alias("cnt"), F.flatten(in_order).alias("line_nos"))
+        )
+
+    postings = materialize(per_group(lines, "file_name", post, F.octet_length("text")))
     holders = materialize(word_totals(postings).select("word", "n_files"))
-    layout = ["shard", "word", "file_name"]
     index = lookup(postings, holders, "word").withColumn("shard", _shard(F.col("word")))
-    ordered = index.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    ordered = deal_in_order(index, "shard", "word", "file_name")
     return write_table(ordered, path, partition_by=["shard"]).drop("shard")
 
 

@@ -7,13 +7,21 @@ tasks by compressed bytes, so left to itself it makes tasks that spill most of w
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wordmill.operators.joins import lookup, overall
 from wordmill.session import TASK_BYTES
+from wordmill.storage.scratch import materialize
 
 # The size that Spark reports for a source that it cannot measure.
 UNKNOWN_BYTES = (1 << 63) - 1
+# A group that would fill more than this share of a task is not dealt whole.
+HEAVY_SHARE = 0.5
+# A task that only sorts its rows can take this many times the usual input.
+SORT_ALLOWANCE = 4
 
 
 def bounded_tasks(rows: DataFrame) -> int:
@@ -34,3 +42,29 @@ def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
     if is_large(rows):
         return rows.repartition(bounded_tasks(rows), *keys)
     return rows.repartition(*keys)
+
+
+def deal_in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort by ``keys`` into ranges of bounded size."""
+    if not is_large(rows):
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, bounded_tasks(rows) // SORT_ALLOWANCE)
+    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def per_group(
+    rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], size: Column | int = 1
+) -> DataFrame:
+    """Apply a ``step`` whose groupings and windows all lie within ``key`` to stored ``rows``.
+
+    Groups are dealt whole to tasks of bounded size, where the step needs no further shuffle. The
+    few whose ``size`` adds up to too much for that stay spread, and the step shuffles them itself.
+    """
+    if not is_large(rows):
+        return step(rows)
+    sizes = rows.groupBy(key).agg(F.sum(F.lit(size)).alias("_size"))
+    limit = overall(sizes, F.sum("_size")) * HEAVY_SHARE / bounded_tasks(rows)
+    heavy = materialize(sizes.where(F.col("_size") > limit).select(key))
+    light = deal(lookup(rows, heavy, key, "left_anti"), key)
+    return step(light).unionByName(step(lookup(rows, heavy, key, "left_semi")))
