@@ -120,3 +120,12 @@ def test_a_large_index_is_built_by_more_tasks(spark, odd_library, small_tasks, s
         index = contexts.inverted_index(spark, odd_library)
     assert parts["word", "file_name", "cnt", "line_nos"] >= 4
     assert_matches_sql(index, odd_library, contexts.INVERTED_INDEX_SQL)
+
+
+def test_watched_lines_are_found_in_a_large_index(spark, odd_library, small_tasks, stored_parts):
+    parts = stored_parts(search)
+    with small_tasks(Library(spark, odd_library).lines()):
+        with settings(spark, {"spark.wordmill.broadcastBytes": "0"}):
+            found = contexts.index_lookup(spark, odd_library)
+    assert parts["word", "file_name", "cnt", "line_nos"] >= 4
+    assert_matches_sql(found, odd_library, contexts.INDEX_LOOKUP_SQL)
