@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
 from wordmill import Library, Tokenizer
-from wordmill.analysis import documents, phrases, search
+from wordmill.analysis import documents, keywords, phrases, search
 from wordmill.models import topics
 from wordmill.operators import kernels, matrices
 from wordmill.queries import contexts
-from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL
+from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
 from wordmill.storage.scratch import materialize
 
 
@@ -129,3 +129,14 @@ def test_watched_lines_are_found_in_a_large_index(spark, odd_library, small_task
             found = contexts.index_lookup(spark, odd_library)
     assert parts["word", "file_name", "cnt", "line_nos"] >= 4
     assert_matches_sql(found, odd_library, contexts.INDEX_LOOKUP_SQL)
+
+
+def test_many_words_are_counted_and_ranked_by_more_tasks(spark, odd_library, small_tasks):
+    library, cores = Library(spark, odd_library), spark.sparkContext.defaultParallelism
+    with small_tasks(library.lines()):
+        counts = library.document_counts()
+    assert len(counts.inputFiles()) > len(library.document_counts().inputFiles())
+    with small_tasks(counts):
+        best = keywords.tfidf_keywords(counts)
+    assert best.rdd.getNumPartitions() >= 4 * cores
+    assert_matches_sql(best, odd_library, TFIDF_KEYWORDS_SQL)

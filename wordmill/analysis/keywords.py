@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordmill.operators.counts import count_files, count_words, word_totals
 from wordmill.operators.joins import lookup, overall
 from wordmill.operators.ranking import best_score_first, top_per_group
+from wordmill.operators.tasks import per_group
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
@@ -31,8 +32,9 @@ def tfidf_weights(
 
 def tfidf_keywords(document_counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words of each file with the highest TF-IDF ``score``."""
-    scored = tfidf_weights(document_counts).withColumnRenamed("weight", "score")
-    best = top_per_group(scored, ["file_name"], best_score_first("score", "word"), k)
+    scored = tfidf_weights(document_counts, reread=True).withColumnRenamed("weight", "score")
+    order = best_score_first("score", "word")
+    best = per_group(scored, "file_name", lambda part: top_per_group(part, ["file_name"], order, k))
     return best.select("file_name", "rank", "word", "cnt", "n_files", "score")
 
 

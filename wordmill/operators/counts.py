@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.joins import lookup
+from wordmill.operators.tasks import per_group
 from wordmill.storage.scratch import materialize
 from wordmill.tokenizer import Tokenizer
 
@@ -22,7 +23,11 @@ def count_words(lines: DataFrame, tokenizer: Tokenizer, *keys: str) -> DataFrame
 
 def stored_document_counts(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``(file_name, word, cnt)`` as a scratch table, for analyses that read it several times."""
-    return materialize(count_words(lines, tokenizer, "file_name"))
+
+    def count(part: DataFrame) -> DataFrame:
+        return count_words(part, tokenizer, "file_name")
+
+    return materialize(per_group(lines, "file_name", count, F.octet_length("text")))
 
 
 def merge_counts(counts: DataFrame, *keys: str) -> DataFrame:
