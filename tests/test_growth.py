@@ -12,7 +12,7 @@ from tests.conftest import settings
 from wordmill import Library, Tokenizer
 from wordmill.analysis import documents, keywords, phrases, search
 from wordmill.models import topics
-from wordmill.operators import kernels, matrices
+from wordmill.operators import kernels, matrices, similarity
 from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
 from wordmill.storage.scratch import materialize
@@ -140,3 +140,15 @@ def test_many_words_are_counted_and_ranked_by_more_tasks(spark, odd_library, sma
         best = keywords.tfidf_keywords(counts)
     assert best.rdd.getNumPartitions() >= 4 * cores
     assert_matches_sql(best, odd_library, TFIDF_KEYWORDS_SQL)
+
+
+def test_common_features_meet_large_profiles_without_a_shuffle(spark, capsys):
+    cells = ["'all' AS group", "id DIV 2 AS item", "id % 2 * id AS feature", "0.5D AS weight"]
+    entries = materialize(spark.range(1_000).selectExpr(cells))
+    limits = {"spark.wordmill.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        products = similarity.inner_products(entries, entries.where("item = 0"))
+        products.explain()
+        found = rows(products.select("item", "cosine"))
+    assert re.search("BroadcastHashJoin.*feature.*Inner", capsys.readouterr().out)
+    assert found == [(item, 0.25 if item else 0.5) for item in range(500)]

@@ -36,6 +36,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     reread: bool = False,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a stored ``table`` that has few rows per key.
 
@@ -43,21 +44,22 @@ def lookup(
     ``rows`` with those keys stay where they are, and the others are shuffled. That reads ``rows``
     up to three times, so they should be cheap to read. ``reread`` keeps the result cheap to read
     in turn, by storing it if it took a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    ``left_anti``. With ``hot_rows``, a key of more rows than that is hot even if it fits a task.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows, keys, hot_rows)
     joined = rows.join(table, keys, how) if hot.isEmpty() else _split_join(rows, table, hot, how)
     return materialize(joined) if reread else joined
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that are too frequent for one task."""
+def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame:
+    """The keys that are too frequent for one task, or have more than ``hot_rows`` rows."""
+    per_task = ROWS_PER_KEY.of(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > ROWS_PER_KEY.of(rows.sparkSession))
+    hot = sizes.where(F.col("_rows") > min(per_task, hot_rows or per_task))
     return materialize(hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys))
 
 

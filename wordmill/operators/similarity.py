@@ -21,6 +21,8 @@ from wordmill.storage.scratch import materialize
 
 # A tile holds about as many entries as this number of the longest vectors that it may hold.
 LONG_VECTORS_PER_TILE = 10
+# The features of more items than this are few, yet hold most entries, which then need no shuffle.
+COMMON_FEATURE_ITEMS = 100
 
 
 class _Vectors(NamedTuple):
@@ -70,7 +72,7 @@ def inner_products(entries: DataFrame, few: DataFrame) -> DataFrame:
     others = materialize(few.select("group", "feature", "item", "weight"))
     others = others.toDF("group", "feature", "match", "match_weight")
     return (
-        lookup(entries, others, ["group", "feature"])
+        lookup(entries, others, ["group", "feature"], hot_rows=COMMON_FEATURE_ITEMS)
         .groupBy("group", "item", "match")
         .agg(F.sum(F.col("weight") * F.col("match_weight")).alias("cosine"))
     )
