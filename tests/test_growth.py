@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
 from wordmill import Library, Tokenizer
 from wordmill.analysis import documents, keywords, phrases, search
-from wordmill.models import topics
+from wordmill.models import document_space, topics
 from wordmill.operators import kernels, matrices, similarity
 from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
@@ -152,3 +152,13 @@ def test_common_features_meet_large_profiles_without_a_shuffle(spark, capsys):
         found = rows(products.select("item", "cosine"))
     assert re.search("BroadcastHashJoin.*feature.*Inner", capsys.readouterr().out)
     assert found == [(item, 0.25 if item else 0.5) for item in range(500)]
+
+
+def test_a_large_matrix_is_hashed_by_more_tasks(spark, small_tasks, stored_parts):
+    cells = ["id DIV 4 AS row", "1 + id % 8 AS column", "0.5D AS weight"]
+    matrix, parts = materialize(spark.range(800).selectExpr(cells)), stored_parts(document_space)
+    with small_tasks(matrix):
+        clusters = rows(document_space.cluster_files(matrix, k=2))
+    assert parts["row", "features", "digest"] >= 4
+    assert len(clusters) == 200 and len({(row % 2, cluster) for row, cluster, _ in clusters}) == 2
+    assert all(distance == pytest.approx(0) for _, _, distance in clusters)

@@ -12,6 +12,7 @@ from wordmill.analysis.keywords import tfidf_weights
 from wordmill.functions.vectors import sparse_vector
 from wordmill.operators.matrices import TiledMatrix, truncated_svd
 from wordmill.operators.similarity import unit_vectors
+from wordmill.operators.tasks import per_group
 from wordmill.storage.scratch import Latest, materialize, scratch_scope
 
 # The rough clustering holds its means in one process, so their length has to be bounded.
@@ -77,7 +78,11 @@ def _rough_clusters(matrix: DataFrame, k: int, seed: int) -> DataFrame:
     index = F.pmod("column", F.lit(HASHED_WIDTH)).alias("index")
     signed = F.sum(F.signum("column") * F.col("weight")).alias("value")
     in_order = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells")
-    packed = matrix.groupBy("row", index).agg(signed).groupBy("row").agg(in_order)
+
+    def pack(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("row", index).agg(signed).groupBy("row").agg(in_order)
+
+    packed = per_group(matrix, "row", pack)
     features = sparse_vector(HASHED_WIDTH, F.col("cells.index"), F.col("cells.value"))
     vectors = materialize(
         packed.select("row", features.alias("features"), F.xxhash64("cells").alias("digest"))
@@ -91,16 +96,22 @@ def _rough_clusters(matrix: DataFrame, k: int, seed: int) -> DataFrame:
     )
     # The default start prefers distant points, which among texts are outliers that stay alone.
     kmeans = KMeans(k=k, seed=seed, initMode="random", maxIter=ROUGH_ITERATIONS, weightCol="copies")
-    assigned = kmeans.fit(distinct).transform(vectors)
+    assigned = kmeans.fit(_shuffled_once(distinct)).transform(vectors)
     return materialize(assigned.selectExpr("row", "prediction AS cluster"))
 
 
+def _shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same partitions as one RDD, so that the several queries of a fit share its shuffle."""
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+
+
 def _distances(matrix: TiledMatrix, members: DataFrame, k: int, scratch: Latest) -> DataFrame:
     """``(row, distances)``: the squared distance of each unit vector to each cluster's mean."""
     clusters = range(k)
     membership = [(F.col("cluster") == cluster).cast("double") for cluster in clusters]
     indicators = members.select("row", F.array(membership).alias("vector"))
-    sums = scratch.store(matrix.times(indicators, k))
+    sums = scratch.store(matrix.times(indicators, k, routed=True))
     components = [F.col("vector")[cluster] for cluster in clusters]
     squares = sums.agg(*[F.sum(component * component) for component in components]).first()
     sizes = members.agg(*map(F.sum, membership)).first()
