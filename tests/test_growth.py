@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, rows
 from tests.conftest import settings
 from wordmill import Library, Tokenizer
 from wordmill.analysis import documents, keywords, phrases, search
-from wordmill.models import document_space, topics
+from wordmill.models import catalogue_models, document_space, topics
 from wordmill.operators import kernels, matrices, similarity
 from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
@@ -162,3 +162,15 @@ def test_a_large_matrix_is_hashed_by_more_tasks(spark, small_tasks, stored_parts
     assert parts["row", "features", "digest"] >= 4
     assert len(clusters) == 200 and len({(row % 2, cluster) for row, cluster, _ in clusters}) == 2
     assert all(distance == pytest.approx(0) for _, _, distance in clusters)
+
+
+def test_many_author_profiles_are_summed_by_more_tasks(
+    spark, odd_library, small_tasks, stored_parts
+):
+    library = Library(spark, odd_library)
+    counts, catalogue = library.document_counts(), library.catalogue()
+    expected = rows(catalogue_models.attribute_authors(counts, catalogue))
+    parts = stored_parts(catalogue_models)
+    with small_tasks(counts):
+        assert rows(catalogue_models.attribute_authors(counts, catalogue)) == expected
+    assert parts["group", "item", "feature", "weight"] >= 4

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordmill.operators.joins import lookup, overall
 from wordmill.operators.ranking import best_score_first, top_per_group
 from wordmill.operators.similarity import inner_products, most_similar, unit_vectors
+from wordmill.operators.tasks import deal
 from wordmill.storage.scratch import materialize
 
 
@@ -53,8 +54,8 @@ def _file_vectors(document_counts: DataFrame, files: DataFrame) -> DataFrame:
 def _profiles(vectors: DataFrame) -> DataFrame:
     """The sum of the training files' vectors for each label."""
     training = vectors.dropna(subset="label").withColumn("item", F.col("label"))
-    sums = training.groupBy("group", "item", "feature").agg(F.sum("weight").alias("weight"))
-    return materialize(sums)
+    cell = ["group", "item", "feature"]
+    return materialize(deal(training, *cell).groupBy(*cell).agg(F.sum("weight").alias("weight")))
 
 
 def _predictions(files: DataFrame, matches: DataFrame) -> DataFrame:
