@@ -15,6 +15,7 @@ from wordmill.models import catalogue_models, document_space, topics
 from wordmill.operators import kernels, matrices, similarity
 from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
+from wordmill.sources import listing
 from wordmill.storage.scratch import materialize
 
 
@@ -174,3 +175,13 @@ def test_many_author_profiles_are_summed_by_more_tasks(
     with small_tasks(counts):
         assert rows(catalogue_models.attribute_authors(counts, catalogue)) == expected
     assert parts["group", "item", "feature", "weight"] >= 4
+
+
+def test_a_flat_folder_is_listed_in_small_batches(tmp_path):
+    names = [f"{number:04}.txt" for number in range(2_500)]
+    for name in names:
+        (tmp_path / name).touch()
+    (tmp_path / "broken-link").symlink_to(tmp_path / "missing")
+    batches = list(listing._walk([listing._as_batch([(0, f"file:{tmp_path}", "", [], None)])]))
+    assert max(map(len, batches)) <= 1_000
+    assert sorted(pa.Table.from_batches(batches)["file_path"].to_pylist()) == names

@@ -6,9 +6,11 @@ Spark's own listing silently leaves out folders like ``_drafts`` and names that
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ from wordmill.storage.task_files import resolve
 
 # A task that has seen this many entries hands its remaining folders to all tasks of a next round.
 ENTRIES_PER_TASK = 20_000
+# A folder's entries are passed on this many at a time, however many it has.
+ENTRIES_PER_BATCH = 1_000
 HIDDEN_PREFIXES = ("_", ".")
 
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
@@ -122,10 +126,12 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files below the given folders, and the folders that are left, which have no size."""
     waiting, seen = [tuple(row.values()) for batch in batches for row in batch.to_pylist()], 0
     while waiting and seen < ENTRIES_PER_TASK:
-        children = list(_children(*waiting.pop()[:-1]))
-        waiting += [child for child in children if child[-1] is None]
-        seen += len(children) + 1
-        yield _as_batch([child for child in children if child[-1] is not None])
+        children = _children(*waiting.pop()[:-1])
+        seen += 1
+        while some := list(islice(children, ENTRIES_PER_BATCH)):
+            waiting += [child for child in some if child[-1] is None]
+            seen += len(some)
+            yield _as_batch([child for child in some if child[-1] is not None])
     yield _as_batch(waiting)
 
 
@@ -134,7 +140,7 @@ def _children(input_no: int, path: str, file_path: str, unmatched: list[str]) ->
     if not file_path and (root := system.get_file_info(inner)).is_file:
         path, entries = path.rpartition("/")[0], [] if unmatched else [root]
     else:
-        entries = system.get_file_info(fs.FileSelector(inner))
+        entries = _folder_entries(system, inner)
     for entry in entries:
         name, rest = entry.base_name, unmatched[1:]
         if unmatched and not fnmatchcase(name, unmatched[0]):
@@ -144,3 +150,12 @@ def _children(input_no: int, path: str, file_path: str, unmatched: list[str]) ->
             yield *place, None
         elif entry.is_file and not rest and not name.startswith(HIDDEN_PREFIXES):
             yield *place, entry.size
+
+
+def _folder_entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """PyArrow lists a folder only as a whole, so a mounted one is read entry by entry."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))

@@ -30,6 +30,8 @@ from wordmill.storage.task_files import resolve
 
 PLAIN = "plain"
 PACKINGS = {".gz": "gzip", ".bz2": "bzip2", ".zip": "zip"}
+# Chunks leave Python once they add up to this size, since handing them over copies them.
+BATCH_BYTES = 1 << 20
 
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _READ_ERRORS = (OSError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error)
@@ -72,7 +74,7 @@ def read_chunks(files: DataFrame, unpack: bool = False, lenient: bool = False) -
             for chunk in _read_split(split, split_bytes, lenient):
                 held.append(chunk)
                 size += len(chunk["content"]) + len(chunk["file_path"])
-                if size >= split_bytes:
+                if size >= min(split_bytes, BATCH_BYTES):
                     yield pa.RecordBatch.from_pylist(held, _CHUNKS)
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, _CHUNKS)
