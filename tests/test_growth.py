@@ -185,3 +185,16 @@ def test_a_flat_folder_is_listed_in_small_batches(tmp_path):
     batches = list(listing._walk([listing._as_batch([(0, f"file:{tmp_path}", "", [], None)])]))
     assert max(map(len, batches)) <= 1_000
     assert sorted(pa.Table.from_batches(batches)["file_path"].to_pylist()) == names
+
+
+def test_a_product_unpacks_a_small_part_of_its_band_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "USUAL_TILE", 500)
+    entries = spark.range(5_000).selectExpr("id AS row", "id % 10 AS column", "1D AS weight")
+    ones = entries.selectExpr("row", "array(1D) AS vector")
+
+    def tile_size(tile):
+        return {"row": tile.vectors["row"] * len(tile.weights)}
+
+    with matrices.TiledMatrix(entries) as tiled:
+        assert max(size for _, _, (size,) in rows(tiled.gather(tile_size, 1, ones))) < 600
+        assert rows(tiled.times(ones, 1)) == [(column, [500]) for column in range(10)]
