@@ -1,6 +1,8 @@
 """As the input grows, tasks stay small and data moves no more often than it has to."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from wordmill.operators import kernels, matrices, similarity
 from wordmill.queries import contexts
 from wordmill.queries.documents import RELATED_FILES_ON_SHELF_SQL, TFIDF_KEYWORDS_SQL
 from wordmill.sources import listing
+from wordmill.storage import scratch
 from wordmill.storage.scratch import materialize
 
 
@@ -98,6 +101,36 @@ def test_topic_words_do_not_depend_on_the_tiling(spark, odd_library):
     assert tiled == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in whole]
 
 
+@pytest.fixture
+def moved_bytes(spark, monkeypatch):
+    """The size of each new shuffle and scratch file, noted whenever a table has been stored."""
+    roots = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {str(path) for root in roots for path in Path(root).glob("*/shuffle*.data")}
+
+    def store_and_note(*arguments):
+        table = store(*arguments)
+        written = {urlparse(file).path for file in table.inputFiles()}
+        for path in (shuffle_files() | written) - sizes.keys():
+            sizes[path] = spark._jvm.java.io.File(path).length()
+        return table
+
+    sizes, store = dict.fromkeys(shuffle_files(), 0), scratch._stored
+    monkeypatch.setattr(scratch, "_stored", store_and_note)
+    return sizes
+
+
+def test_topic_passes_do_not_move_the_words_of_a_single_file(spark, moved_bytes):
+    cells = ["string(id % 40) AS file_name", "string(if(id < 400, id DIV 40, id)) AS word", "2 cnt"]
+    counts = materialize(spark.range(20_000).selectExpr(cells))
+    with settings(spark, {"spark.wordmill.bandEntries": "2500"}):
+        learned = topics.learn_topics(counts, n_topics=12, passes=4)
+    all_vectors = 20_000 * 12 * 8
+    assert all_vectors < sum(moved_bytes.values()) < 5 * all_vectors
+    assert learned.words.count() == 120
+
+
 @pytest.fixture
 def stored_parts(spark, monkeypatch):
     """Record, by its columns, how many tasks per core make each table that a module stores."""
