@@ -1,11 +1,13 @@
 """As the input grows, tasks stay small and data moves no more often than it has to."""
 
 import re
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +167,33 @@ def test_watched_lines_are_found_in_a_large_index(spark, odd_library, small_task
     assert_matches_sql(found, odd_library, contexts.INDEX_LOOKUP_SQL)
 
 
+def test_postings_of_a_large_vocabulary_are_shuffled_once(
+    spark, corpus, tmp_path, monkeypatch, capsys
+):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=4)]
+    texts = {f"file-{n:02}": [" ".join(words[n % 16 :: 16]), "king king"] for n in range(32)}
+    lines, write_table = materialize(corpus(texts)), search.write_table
+
+    def explain_and_write(index, path, **options):
+        index.explain()
+        return write_table(index, path, **options)
+
+    monkeypatch.setattr(search, "write_table", explain_and_write)
+    limits = {
+        "spark.wordmill.broadcastBytes": "4096",
+        "spark.wordmill.rowsPerKey": "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, limits):
+        index = search.write_index(lines, str(tmp_path / "index"), Tokenizer.standard())
+    assert len(re.findall(r"Exchange \w+partitioning", capsys.readouterr().out)) == 1
+    rare = [(word, name, 1, [1], 2) for name, (line, _) in texts.items() for word in line.split()]
+    assert rows(index) == sorted(rare + [("king", name, 2, [2], 32) for name in texts])
+    for file in (tmp_path / "index").glob("*/*.parquet"):
+        stored = pq.read_table(file, columns=["word", "file_name"])
+        assert stored == stored.sort_by([("word", "ascending"), ("file_name", "ascending")])
+
+
 def test_many_words_are_counted_and_ranked_by_more_tasks(spark, odd_library, small_tasks):
     library, cores = Library(spark, odd_library), spark.sparkContext.defaultParallelism
     with small_tasks(library.lines()):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.periods import floor_to
@@ -17,8 +17,8 @@ from wordmill.operators.line_order import (
     tokens_before,
 )
 from wordmill.operators.ranking import best_score_first, top_per_group
-from wordmill.operators.tasks import deal_in_order, per_group
-from wordmill.session import BLOCK_LINES
+from wordmill.operators.tasks import deal_in_ranges, per_group
+from wordmill.session import BLOCK_LINES, ROWS_PER_KEY
 from wordmill.sinks.tables import write_table
 from wordmill.storage.files import literal
 from wordmill.storage.scratch import materialize
@@ -59,10 +59,27 @@ def write_index(lines: DataFrame, path: str, tokenizer: Tokenizer) -> DataFrame:
         )
 
     postings = materialize(per_group(lines, "file_name", post, F.octet_length("text")))
-    holders = materialize(word_totals(postings).select("word", "n_files"))
-    index = lookup(postings, holders, "word").withColumn("shard", _shard(F.col("word")))
-    ordered = deal_in_order(index, "shard", "word", "file_name")
-    return write_table(ordered, path, partition_by=["shard"]).drop("shard")
+    return write_table(_in_index_order(postings), path, partition_by=["shard"]).drop("shard")
+
+
+def _in_index_order(postings: DataFrame) -> DataFrame:
+    """Sort stored postings and add ``n_files`` and ``shard``, all in one shuffle.
+
+    A word's rows meet in one range and are counted there. Only the few words with too many rows for
+    that bring their count along, and may be cut into pieces at any file.
+    """
+    too_many = F.col("n_files") > ROWS_PER_KEY.of(postings.sparkSession)
+    common = materialize(word_totals(postings).select("word", "n_files").where(too_many))
+    piece = F.when(F.col("n_files").isNotNull(), F.col("file_name"))
+    placed = lookup(postings, common, "word", "left").withColumns(
+        {"shard": _shard(F.col("word")), "piece": piece}
+    )
+    keys = ["shard", "word", "piece"]
+    by_file = Window.partitionBy(*keys).orderBy("file_name")
+    whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_files = F.coalesce("n_files", F.count("*").over(whole))
+    counted = deal_in_ranges(placed, *keys).withColumn("n_files", n_files)
+    return counted.sortWithinPartitions(*keys, "file_name").drop("piece")
 
 
 def _read_index(spark: SparkSession, path: str) -> DataFrame:

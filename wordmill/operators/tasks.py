@@ -44,13 +44,13 @@ def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(*keys)
 
 
-def deal_in_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort by ``keys`` into ranges of bounded size."""
+def deal_in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into ranges of bounded size."""
     if not is_large(rows):
-        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return rows.repartitionByRange(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, bounded_tasks(rows) // SORT_ALLOWANCE)
-    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(tasks, *keys)
 
 
 def per_group(
